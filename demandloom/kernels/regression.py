@@ -34,14 +34,14 @@ def pairwise_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     Entry ``[a, b]`` of each matrix describes column ``a`` where column ``b`` is known too.
     """
-    names = pivot = None
+    names = None
     count = sums = squares = products = 0.0
-    lowest = highest = np.nan
+    pivot = lowest = highest = np.nan
     for batch in batches:
-        values = batch.to_numpy(dtype=float, na_value=np.nan)
-        if pivot is None:
-            # Sums taken around a typical value lose no digits when the mean is removed.
-            names, pivot = batch.columns, batch.median().fillna(0.0).to_numpy()
+        names, values = batch.columns, batch.to_numpy(dtype=float, na_value=np.nan)
+        if np.isnan(pivot).any():
+            # Sums taken around a column's first values lose no digits when the mean is removed.
+            pivot = np.where(np.isnan(pivot), batch.mean(), pivot)
         known = ~np.isnan(values)
         weights, shifted = known.astype(float), np.where(known, values - pivot, 0.0)
         count = count + weights.T @ weights

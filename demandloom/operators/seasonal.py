@@ -21,12 +21,19 @@ from demandloom.session import checkpoint, task_count
 Order = tuple[int, int, int, int]
 
 # Orders are (p, q, seasonal P, seasonal Q). The stepwise search of Hyndman and Khandakar (2008)
-# starts from four models and moves, in either direction, for as long as the AIC falls.
-MAX_ORDER: Order = (3, 3, 2, 2)
+# starts from four models and moves, in either direction, for as long as the AIC falls. Seasonal
+# orders stop at 1: with a handful of years, a second term only replays one-off events.
+MAX_ORDER: Order = (3, 3, 1, 1)
 STEPWISE_START = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (2, 2, 1, 1))
 MOVES = ((1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1))
 ALL_ORDERS = tuple(product(*(range(limit + 1) for limit in MAX_ORDER)))
 
+# Weights on the variance that a difference leaves. An ordinary difference makes forecasts follow
+# the noise of the last months, so it must earn its place. A seasonal one is favoured, because a
+# seasonal moving-average term can take back the noise that it adds.
+DIFFERENCE_WEIGHT = 2.0
+SEASONAL_DIFFERENCE_WEIGHT = 2 / 3
+
 ORDER_COLUMNS = ["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q"]
 
 # The half width of a 95% interval, in standard errors.
@@ -118,11 +125,7 @@ def seasonal_means(rows: DataFrame, keys: Sequence[str], horizon: int) -> DataFr
 
 
 def _training_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series with its gap-free ``history`` and its differencing.
-
-    The differencing that leaves the least variance wins. An ordinary difference must halve the
-    variance to count, as it makes forecasts follow the noise of the last months.
-    """
+    """One row per series: its gap-free ``history``, and the differencing of least variance."""
     in_order = Window.partitionBy(*keys).orderBy("date")
     value = F.col("value")
     back_1, back_12, back_13 = (F.lag(value, months).over(in_order) for months in (1, 12, 13))
@@ -136,8 +139,9 @@ def _training_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     for (d, seasonal_d), difference in differences.items():
         name = f"difference_{d}_{seasonal_d}"
         columns[name] = difference
+        weight = DIFFERENCE_WEIGHT**d * SEASONAL_DIFFERENCE_WEIGHT**seasonal_d
         option = F.struct(
-            F.round(F.var_pop(name) * 2**d, 9).alias("variance"),
+            F.round(weight * F.var_pop(name), 9).alias("variance"),
             F.lit(d).alias("d"),
             F.lit(seasonal_d).alias("seasonal_d"),
         )
