@@ -102,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
             )
         command.set_defaults(run=_run_job, job=job)
 
-    about = "Check any CSV or Parquet panels for drift, and judge a known MAPE."
+    about = "Check any CSV or Parquet panels for drift, and assess a known MAPE."
     command = commands.add_parser("monitor", help=about, description=about)
     command.add_argument("--reference", required=True, help="the training data")
     command.add_argument("--current", help="new data; without it, drift is not checked")
@@ -131,7 +131,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given, keywords = vars(arguments), {}
     for parameter in _keywords(arguments.job):
         if dataclasses.is_dataclass(parameter.default):
-            fields = {field.name: given[field.name] for field in dataclasses.fields(parameter.default)}
+            names = [field.name for field in dataclasses.fields(parameter.default)]
+            fields = {name: given[name] for name in names}
             keywords[parameter.name] = dataclasses.replace(parameter.default, **fields)
         elif parameter.name in given:
             keywords[parameter.name] = given[parameter.name]

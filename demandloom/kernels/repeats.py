@@ -1,0 +1,13 @@
+"""Thinning out repeated records where Spark has no map-side step for it."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def first_per_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep each batch's first row for every value of the non-null integer column ``key``."""
+    for batch in batches:
+        _, first = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch if len(first) == batch.num_rows else batch.take(first)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions import calendar
+from demandloom.functions.arrays import computed_once, dot
 from demandloom.operators.panel import add_missing_months, with_sales
 from demandloom.schemas import PANEL_KEY, SERIES_KEY
 
@@ -180,10 +181,6 @@ def _per_lag(correlograms: DataFrame, entries: Column, coefficient: str) -> Data
 def _durbin_levinson(acf: Column) -> Column:
     """The last coefficient of the Yule-Walker equations of each order up to the size of ``acf``."""
 
-    def dot(left: Column, right: Column) -> Column:
-        products = F.zip_with(left, right, lambda a, b: a * b)
-        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-
     def raise_order(state: Column, correlation: Column) -> Column:
         weights = state["weights"]
         known = F.slice(acf, 1, F.size(weights))
@@ -196,8 +193,7 @@ def _durbin_levinson(acf: Column) -> Column:
                 F.concat(state["found"], F.array(last)).alias("found"),
             )
 
-        # Passing through a one-element array computes the value once, not once per weight.
-        return F.transform(F.array(newest), extended)[0]
+        return computed_once(newest, extended)
 
     empty = F.array().cast("array<double>")
     start = F.struct(empty.alias("weights"), empty.alias("found"))

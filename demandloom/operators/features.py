@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions import calendar
+from demandloom.functions.arithmetic import holds
 from demandloom.operators.encoding import encode
 from demandloom.schemas import FEATURE_TABLE_COLUMNS, PANEL_KEY, SERIES_KEY
 
@@ -71,20 +72,20 @@ def new_feature_rows(
 ) -> DataFrame:
     """Feature rows for those keys of ``recent`` that ``history`` lacks.
 
-    Lags reach into both tables. Of the history only the key and the sales are read. A restated
-    key sorts directly behind its original, which tells it apart without a join.
+    Lags reach into both tables. Of the history only key and sales are read, and only the rows
+    that a lag can reach get features. A restated key sorts directly behind its original, which
+    tells it apart without a join.
     """
-    combined = (
-        history.select(*PANEL_KEY, "sales", F.lit(False).alias("is_recent"))
-        .unionByName(recent.withColumn("is_recent", F.lit(True)), allowMissingColumns=True)
+    combined = history.select(*PANEL_KEY, "sales", F.lit(False).alias("is_recent")).unionByName(
+        recent.withColumn("is_recent", F.lit(True)), allowMissingColumns=True
     )
-    previous_date = F.lag("date").over(Window.partitionBy(*SERIES_KEY).orderBy("date", "is_recent"))
-    lagged = (
-        combined.withColumn("is_restated", F.col("date").eqNullSafe(previous_date))
-        .where(~F.col("is_restated"))
-        .withColumns(lag_columns())
-    )
-    return _finish(lagged.where("is_recent"), dictionaries)
+    series = Window.partitionBy(*SERIES_KEY).orderBy("date", "is_recent")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_recent = F.min(F.when(F.col("is_recent"), F.col("date"))).over(whole)
+    out_of_reach = F.lead("date", max(LAGS)).over(series) < first_recent
+    is_restated = F.col("date") == F.lag("date").over(series)
+    needed = combined.withColumn("is_needed", ~holds(out_of_reach | is_restated)).where("is_needed")
+    return _finish(needed.withColumns(lag_columns()).where("is_recent"), dictionaries)
 
 
 def _finish(lagged: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions import calendar
+from demandloom.functions.arithmetic import total
 from demandloom.operators.panel import date_span
 from demandloom.schemas import PANEL_KEY
 
@@ -18,8 +19,8 @@ def demand_panel(
 ) -> DataFrame:
     """Units and mean price for every brand, world region and month, empty cells included.
 
-    The joins are plain equi-joins of scans: Spark broadcasts the sides that it finds small and
-    splits a hot order, part or customer among the others.
+    Lines are summed per order and brand before they meet their order, so one huge order overloads
+    no task. Spark broadcasts the sides that it finds small, and splits a hot part or customer.
     """
     brands = parts.select("p_partkey", F.col("p_brand").alias("brand")).dropna()
     places = regions.select("r_regionkey", F.col("r_name").alias("region")).dropna(subset="region")
@@ -33,17 +34,22 @@ def demand_panel(
     sold = (
         lines.where(_is_finite("l_quantity") & _is_finite("l_extendedprice"))
         .join(brands, F.col("l_partkey") == F.col("p_partkey"))
+        .groupBy("l_orderkey", "brand")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("l_quantity").alias("units"),
+            F.sum("l_extendedprice").alias("revenue"),
+        )
         .join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
-        .select(*PANEL_KEY, "l_quantity", "l_extendedprice")
+        .select(*PANEL_KEY, "lines", "units", "revenue")
     )
-    sales = F.coalesce(F.sum("l_quantity"), F.lit(0.0))
     return (
         sold.unionByName(_empty_cells(brands, places, dated), allowMissingColumns=True)
         .groupBy(*PANEL_KEY)
         .agg(
-            F.count("l_quantity").alias("line_count"),
-            sales.alias("sales"),
-            F.try_divide(F.sum("l_extendedprice"), sales).alias("price_avg"),
+            total("lines").alias("line_count"),
+            total("units").alias("sales"),
+            F.try_divide(F.sum("revenue"), F.sum("units")).alias("price_avg"),
         )
         .withColumn("is_holiday_month", calendar.is_holiday_month())
     )

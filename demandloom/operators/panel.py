@@ -103,6 +103,7 @@ def month_dimension(panel: DataFrame, months_ahead: int) -> DataFrame:
     months = bounds.withColumn("step", F.explode(F.sequence(F.lit(0), length)))
     months = months.withColumn("date", F.add_months("first", F.col("step")))
     year_index = F.year("date") - F.year("first")
+    ahead = calendar.month_index() - calendar.month_index("last")
     return months.withColumns(calendar.calendar_columns()).select(
         "date",
         "year",
@@ -116,7 +117,7 @@ def month_dimension(panel: DataFrame, months_ahead: int) -> DataFrame:
         calendar.month_label().alias("month_label"),
         year_index.alias("year_index"),
         trend_factor(year_index).alias("trend_factor"),
-        F.greatest(calendar.month_index() - calendar.month_index("last"), F.lit(0)).alias("horizon"),
+        F.greatest(ahead, F.lit(0)).alias("horizon"),
     )
 
 

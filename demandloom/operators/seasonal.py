@@ -1,4 +1,4 @@
-"""Seasonal ARIMA models for any number of series. A fitted model is one row of a table.
+"""Seasonal ARIMA models for any number of series. A series, and its model, is one row.
 
 Spark fills gaps, chooses the differencing and runs the search over orders. Only the estimation
 of given orders and the forecast recursion run in NumPy, on batches of series.
@@ -9,13 +9,13 @@ from functools import reduce
 from itertools import product
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.functions import calendar
+from demandloom.functions import arrays, calendar
 from demandloom.functions.arithmetic import not_negative
 from demandloom.kernels import arima
-from demandloom.operators.panel import add_missing_months, with_sales
+from demandloom.operators.panel import with_sales
 from demandloom.session import checkpoint, task_count
 
 Order = tuple[int, int, int, int]
@@ -47,23 +47,41 @@ _PATHS = "expected array<double>, standard_error array<double>"
 _SERIES_PER_TASK = (100, 20_000)
 
 
-def fit_models(
-    rows: DataFrame, keys: Sequence[str], start: Sequence[Order] = STEPWISE_START
-) -> DataFrame:
-    """One model per series of ``rows``, with the orders of lowest AIC found from ``start``.
+def gather_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series with sales: its ``observations``, ``last_date`` and sorted ``points``."""
+    sales = F.col("sales").cast("double")
+    point = F.struct(calendar.month_index().alias("time"), sales.alias("sales"))
+    sold = with_sales(rows)
+    # Lists do not shrink before a shuffle, so they are only built after it.
+    together = sold.repartition(*keys) if keys else sold
+    return (
+        together.groupBy(*keys)
+        .agg(
+            F.count("*").alias("observations"),
+            F.max("date").alias("last_date"),
+            F.sort_array(F.collect_list(point)).alias("points"),
+        )
+        .where(F.col("observations") > 0)
+    )
+
+
+def fit_models(series: DataFrame, start: Sequence[Order] = STEPWISE_START) -> DataFrame:
+    """For each gathered series, the model of lowest AIC that a search from ``start`` finds.
 
     Each step fits the untried neighbours of every series' best order. Series that find nothing
     better drop out, so later steps are small. A candidate that fails is passed over, and the
     model without ARMA terms, which cannot fail, is always among the starting points.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    filled = series.withColumn("history", _without_gaps(F.col("points"))).drop("points")
     state = checkpoint(
-        _training_series(rows, keys).withColumns(
-            {
-                "best": F.lit(None).cast(f"struct<{_FIT}>"),
-                "tried": F.array().cast("array<array<int>>"),
-                "untried": _orders(sorted({(0, 0, 0, 0), *start})),
-            }
+        filled.withColumn("differencing", _differencing(F.col("history"))).select(
+            *filled.columns,
+            "differencing.d",
+            "differencing.seasonal_d",
+            F.lit(None).cast(f"struct<{_FIT}>").alias("best"),
+            F.array().cast("array<array<int>>").alias("tried"),
+            _orders(sorted({(0, 0, 0, 0), *start})).alias("untried"),
         )
     )
     is_searching = F.size("untried") > 0
@@ -77,11 +95,12 @@ def fit_models(
 
     settled = [state.limit(0)]
     while searching := state.where(is_searching).count():
-        spread = state.where(is_searching).repartition(task_count(searching, cores, _SERIES_PER_TASK))
-        advanced = spread.withColumn("fit", fit).withColumns(progress).drop("fit")
+        tasks = task_count(searching, cores, _SERIES_PER_TASK)
+        fitted = state.where(is_searching).repartition(tasks).withColumn("fit", fit)
+        advanced = fitted.withColumns(progress).drop("fit")
         state = checkpoint(advanced.withColumn("untried", next_steps))
         settled.append(state.where(~is_searching))
-    return _model_table(reduce(DataFrame.unionByName, settled), keys)
+    return _model_table(reduce(DataFrame.unionByName, settled), filled.columns)
 
 
 def forecast(models: DataFrame, keys: Sequence[str], horizon: Column) -> DataFrame:
@@ -107,89 +126,71 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: Column) -> DataFra
     )
 
 
-def seasonal_means(rows: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """The simple model for short series: each calendar month's mean, else the overall mean."""
-    means = [
-        F.coalesce(F.avg(F.when(F.month("date") == month, F.col("sales"))), F.avg("sales"))
-        for month in range(1, 13)
-    ]
+def forecast_month_means(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """The simple forecast for short gathered series: the mean of the same calendar month."""
+    usual = _same_month(F.col("points"), calendar.month_index())
     return (
-        with_sales(rows)
-        .groupBy(*keys)
-        .agg(F.max("date").alias("last_date"), F.array(*means).alias("means"))
-        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        series.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("date", F.add_months("last_date", F.col("horizon")))
-        .withColumn("predicted", not_negative(F.element_at("means", F.month("date"))))
+        .withColumn("predicted", not_negative(arrays.array_mean(usual["sales"])))
         .select(*keys, "horizon", "date", "predicted")
     )
 
 
-def _training_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series: its gap-free ``history``, and the differencing of least variance."""
-    in_order = Window.partitionBy(*keys).orderBy("date")
-    value = F.col("value")
-    back_1, back_12, back_13 = (F.lag(value, months).over(in_order) for months in (1, 12, 13))
-    differences = {
-        (0, 0): value,
-        (1, 0): value - back_1,
-        (0, 1): value - back_12,
-        (1, 1): value - back_1 - back_12 + back_13,
-    }
-    columns, options = {}, []
-    for (d, seasonal_d), difference in differences.items():
-        name = f"difference_{d}_{seasonal_d}"
-        columns[name] = difference
+def _same_month(points: Column, time: Column) -> Column:
+    """The points in the calendar month of ``time``, or all points if there are none."""
+    alike = F.filter(points, lambda point: (point["time"] - time) % arima.PERIOD == 0)
+    return F.when(F.size(alike) > 0, alike).otherwise(points)
+
+
+def _without_gaps(points: Column) -> Column:
+    """All months' sales. A gap gets the mean of its calendar month, weighted by nearness."""
+
+    def estimate(time: Column) -> Column:
+        def weighted_mean(alike: Column) -> Column:
+            weights = F.transform(alike["time"], lambda other: 1 / (other - time) ** 2)
+            return arrays.dot(weights, alike["sales"]) / arrays.array_total(weights)
+
+        return arrays.computed_once(_same_month(points, time), weighted_mean)
+
+    def up_to_the_next(point: Column, index: Column) -> Column:
+        own, following = F.array(point["sales"]), F.get(points, index + 1)["time"]
+        gap = F.transform(F.sequence(point["time"] + 1, following - 1), estimate)
+        return F.when(following > point["time"] + 1, F.concat(own, gap)).otherwise(own)
+
+    return F.flatten(F.transform(points, up_to_the_next))
+
+
+def _differencing(history: Column) -> Column:
+    """``d`` and ``seasonal_d`` of least weighted variance among those that leave a year of data."""
+    options = []
+    for d, seasonal_d in product((0, 1), repeat=2):
+        left = arrays.differences(history, arima.PERIOD) if seasonal_d else history
+        left = arrays.differences(left, 1) if d else left
         weight = DIFFERENCE_WEIGHT**d * SEASONAL_DIFFERENCE_WEIGHT**seasonal_d
         option = F.struct(
-            F.round(weight * F.var_pop(name), 9).alias("variance"),
+            (weight * arrays.array_variance(left)).alias("variance"),
             F.lit(d).alias("d"),
             F.lit(seasonal_d).alias("seasonal_d"),
         )
-        options.append(F.when(F.count(name) >= (arima.PERIOD if d or seasonal_d else 1), option))
-    return (
-        _without_gaps(with_sales(rows), keys)
-        .withColumns(columns)
-        .groupBy(*keys)
-        .agg(
-            F.count("sales").alias("observations"),
-            F.max("date").alias("last_date"),
-            F.sort_array(F.collect_list(F.struct("date", "value")))["value"].alias("history"),
-            F.least(*options).alias("chosen"),
-        )
-        .where(F.col("observations") > 0)
-        .select(*keys, "observations", "last_date", "history", "chosen.d", "chosen.seasonal_d")
-    )
-
+        lost = d + arima.PERIOD * seasonal_d
+        options.append(F.when(F.size(history) >= lost + arima.PERIOD, option) if lost else option)
+    return F.least(*options)
 
-def _without_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``value``: sales, or in a gap the series' linear trend plus that month's usual offset."""
-    series, same_month = Window.partitionBy(*keys), Window.partitionBy(*keys, F.month("date"))
-    sales, time = F.col("sales"), calendar.month_index()
-    intercept, slope = F.regr_intercept(sales, time), F.regr_slope(sales, time)
-    offset = F.coalesce(F.avg(sales - F.col("line")).over(same_month), F.lit(0.0))
-    return (
-        add_missing_months(rows.select(*keys, "date", "sales"), keys)
-        .withColumn("line", intercept.over(series) + slope.over(series) * time)
-        .withColumn("value", F.coalesce(sales, F.col("line") + offset))
-    )
 
-
-def _model_table(settled: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _model_table(settled: DataFrame, series_columns: Sequence[str]) -> DataFrame:
     order = F.col("best.order")
     orders = {"p": order[0], "q": order[1], "seasonal_p": order[2], "seasonal_q": order[3]}
     # Filled months bring no noise of their own, so they must not dilute its estimate.
     sigma2 = F.col("best.sigma2") * F.size("history") / F.col("observations")
     return settled.withColumns(orders).select(
-        *keys,
-        "observations",
+        *series_columns,
         *ORDER_COLUMNS,
         *(f"best.{name}" for name in arima.POLYNOMIALS),
         "best.constant",
         sigma2.alias("sigma2"),
         "best.aic",
         F.size("tried").alias("candidates_tried"),
-        "last_date",
-        "history",
     )
 
 

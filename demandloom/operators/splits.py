@@ -1,4 +1,4 @@
-"""Splitting by time alone, so that no model is judged on months that it has seen."""
+"""Splitting by time alone, so that no model is scored on months that it has seen."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -105,8 +105,9 @@ def fold_ranges(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def fold_baselines(panel: DataFrame, folds: int = FOLDS) -> DataFrame:
     """The fold ranges with ``baseline_mape``, the error of repeating last year's month."""
+    last_year = calendar.months_earlier("sales", 12, SERIES_KEY)
     months = (
-        panel.withColumn("predicted", calendar.months_earlier("sales", 12, SERIES_KEY).cast("double"))
+        panel.withColumn("predicted", last_year.cast("double"))
         .groupBy("date")
         .agg(
             F.count("*").alias("rows"),

@@ -16,7 +16,8 @@ def newest(rows: DataFrame, key: Sequence[str], version: str, values: Sequence[s
 
 def newest_values(version: str, values: Sequence[str]) -> list[Column]:
     """Aggregates: the values of the highest ``version``, followed by that version."""
-    return [*(F.max_by(name, version).alias(name) for name in values), F.max(version).alias(version)]
+    chosen = [F.max_by(name, version).alias(name) for name in values]
+    return [*chosen, F.max(version).alias(version)]
 
 
 def with_usable_key(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,13 @@ def overview_kpis(
     return kpis.headline_figures(_selected(spark, data_dir, selection, "promotion"))
 
 
+def overview_cards(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """The four cards at the top of the dashboard, formatted for display."""
+    return kpis.headline_cards(overview_kpis(spark, data_dir, selection=selection))
+
+
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every saved selection, computed ahead of time."""
     tables = Tables(spark, data_dir)

@@ -13,7 +13,8 @@ growth AS (
     SELECT max(year) - min(year) AS span,
            arg_max(total, year) / nullif(arg_min(total, year), 0) AS overall,
            arg_max(total, year) / nullif(
-               (SELECT total FROM years WHERE year = (SELECT max(year) - 1 FROM years)), 0) AS latest
+               (SELECT total FROM years WHERE year = (SELECT max(year) - 1 FROM years)), 0)
+               AS latest
     FROM years)
 SELECT sum(sales)::BIGINT AS total_sales,
        (SELECT brand FROM brands ORDER BY total DESC, brand LIMIT 1) AS top_brand,
@@ -88,7 +89,8 @@ FROM monthly
 
 BRAND_RANKING = f"""
 WITH {HISTORY},
-series AS (SELECT brand, region, coalesce(sum(sales), 0)::BIGINT AS total FROM history GROUP BY ALL),
+series AS (
+    SELECT brand, region, coalesce(sum(sales), 0)::BIGINT AS total FROM history GROUP BY ALL),
 brands AS (
     SELECT brand, sum(total)::BIGINT AS sales,
            first(region ORDER BY total DESC, region) AS top_region, max(total) AS top_region_sales

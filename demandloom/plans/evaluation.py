@@ -1,18 +1,23 @@
 """How good the issued forecasts were, and what their errors cost.
 
-All jobs judge a model by its newest forecast for a series and month, raised to 0 if negative.
+All jobs assess a model by its newest forecast for a series and month, raised to 0 if negative.
+Those that take ``trained_dir`` can assess the test-year predictions that training left in that
+workspace instead, where the champion is ``trees_a``. They then need no forecast log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandloom.functions import errors, policy
 from demandloom.operators import accuracy, costs, leaderboard, sketches
 from demandloom.operators.accuracy import CHAMPION
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
+from demandloom.operators.trees import LIVE_MODEL
+from demandloom.plans.training import TEST_PREDICTIONS
 from demandloom.schemas import PANEL_KEY
 from demandloom.session import checkpoint
 from demandloom.sources.literals import literal_rows
-from demandloom.sources.tables import Tables
+from demandloom.sources.tables import Tables, read_metrics_folder
 from demandloom.sources.workspace import Workspace
 
 
@@ -58,19 +63,28 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_forecast_vs_actual(
-    spark: SparkSession, data_dir: str, *, split: YearSplit = DEFAULT_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: YearSplit = DEFAULT_SPLIT,
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """Each model's forecasts for the test year, summed to the market, and its worst month."""
-    return accuracy.market_errors(_pairs(Tables(spark, data_dir)).where(split.in_test()))
+    return accuracy.market_errors(_test_pairs(Tables(spark, data_dir), split, trained_dir))
 
 
 def brand_drilldown(
-    spark: SparkSession, data_dir: str, *, split: YearSplit = DEFAULT_SPLIT, model: str = CHAMPION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: YearSplit = DEFAULT_SPLIT,
+    model: str = CHAMPION,
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """Every brand's monthly history, followed by actual and predicted demand in the test year."""
     tables = Tables(spark, data_dir)
     history = tables.history("sales").where(split.before_test())
-    return accuracy.brand_timeline(history, _pairs(tables, model).where(split.in_test()))
+    return accuracy.brand_timeline(history, _test_pairs(tables, split, trained_dir, model))
 
 
 def top_error_series(
@@ -88,10 +102,15 @@ def interval_width_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_health_trend(
-    spark: SparkSession, data_dir: str, *, split: YearSplit = DEFAULT_SPLIT, model: str = CHAMPION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: YearSplit = DEFAULT_SPLIT,
+    model: str = CHAMPION,
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """The live model's error by quarter, and when it would cross the limits if left alone."""
-    pairs = _pairs(Tables(spark, data_dir), model).where(split.in_test())
+    pairs = _test_pairs(Tables(spark, data_dir), split, trained_dir, model)
     return accuracy.quarterly_health(pairs, scenario_year=split.test_year + 1)
 
 
@@ -136,13 +155,19 @@ def cost_minimizing_uplift(
 
 
 def compare_saved_metrics(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
     """Every past training run's models with the best marked and their health status.
 
-    Files that cannot be read are written to ``unreadable_metric_files``.
+    The files are the rows of ``metric_files``, or the documents in ``metrics_dir``, such as a
+    workspace's ``metrics`` folder. Unreadable ones are written to ``unreadable_metric_files``.
     """
-    files = Tables(spark, data_dir).raw("metric_files")
+    tables = Tables(spark, data_dir)
+    files = read_metrics_folder(spark, metrics_dir) if metrics_dir else tables.raw("metric_files")
     report = Workspace(spark, output_dir).table("unreadable_metric_files")
     report.replace(leaderboard.unreadable_metric_files(files))
     return leaderboard.compare_runs(files)
@@ -159,6 +184,17 @@ def _pairs(tables: Tables, model: str | None = None, *values: str) -> DataFrame:
     return accuracy.pair_with_actuals(forecasts, tables.history("sales", *values))
 
 
+def _test_pairs(
+    tables: Tables, split: YearSplit, trained_dir: str | None, model: str | None = None
+) -> DataFrame:
+    if trained_dir is None:
+        return _pairs(tables, model).where(split.in_test())
+    stored = Workspace(tables.spark, trained_dir).table(TEST_PREDICTIONS)
+    pairs = stored.read().where(split.in_test())
+    name = LIVE_MODEL if model == CHAMPION else model
+    return pairs if name is None else pairs.where(F.col("model") == name)
+
+
 def _priced_pairs(tables: Tables, model: str | None = None) -> DataFrame:
     pairs = _pairs(tables, model, "price_avg", "is_holiday_month")
     return costs.with_unit_costs(pairs, tables.history("price_avg"), tables.raw("brand_catalog"))

@@ -99,7 +99,8 @@ months AS (
                                   date_trunc('month', max(o_orderdate)),
                                   INTERVAL 1 MONTH))::DATE AS date
     FROM orders),
-brand_months AS (SELECT date, unnest((SELECT list(DISTINCT p_brand) FROM part)) AS brand FROM months),
+brand_months AS (
+    SELECT date, unnest((SELECT list(DISTINCT p_brand) FROM part)) AS brand FROM months),
 grid AS (SELECT *, unnest((SELECT list(DISTINCT r_name) FROM region)) AS region FROM brand_months)
 SELECT date, brand, region, coalesce(lines, 0) AS line_count, coalesce(units, 0) AS sales,
        revenue / nullif(units, 0) AS price_avg, (month(date) IN (3, 4, 12))::INT AS is_holiday_month

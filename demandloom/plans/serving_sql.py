@@ -4,7 +4,8 @@ from demandloom.plans.shared_sql import FORECASTS, MAPE, PAIRS
 from demandloom.schemas import MODEL_INPUTS
 
 _NAMED_CELLS = ", ".join(
-    f"try_cast(cells ->> '$[{index}]' AS DOUBLE) AS {name}" for index, name in enumerate(MODEL_INPUTS)
+    f"try_cast(cells ->> '$[{index}]' AS DOUBLE) AS {name}"
+    for index, name in enumerate(MODEL_INPUTS)
 )
 
 CHECKED_REQUESTS = f"""

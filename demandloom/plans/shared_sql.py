@@ -26,7 +26,9 @@ SCORES = f"""
     avg(abs(sales - predicted)) AS mae,
     sqrt(avg(pow(sales - predicted, 2))) AS rmse,
     {MAPE} AS mape"""
-STATUS = "CASE WHEN mape < 10 THEN 'KEEP' WHEN mape < 15 THEN 'WATCH' WHEN mape >= 15 THEN 'RETRAIN' END"
+STATUS = """
+    CASE WHEN mape < 10 THEN 'KEEP' WHEN mape < 15 THEN 'WATCH'
+         WHEN mape >= 15 THEN 'RETRAIN' END"""
 
 NEWEST_UPDATES = """
 valid_updates AS (

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 from statistics import fmean
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from demandloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+TEST_PREDICTIONS = "tree_predictions"
+
 TUNING_CANDIDATES = (TreeSettings(rounds=200, max_depth=4), TreeSettings(rounds=300, max_depth=5))
 RECURSIVE_SETTINGS = TreeSettings(rounds=50, learning_rate=0.1)
 
@@ -35,6 +38,11 @@ _TRIALS_SCHEMA = (
 )
 
 
+class _TestedTrees(NamedTuple):
+    predictions: DataFrame
+    importances: DataFrame
+
+
 def train_tree_models(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +59,7 @@ def train_tree_models(
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     steps = _tree_steps(workspace, tables, model_store(tables, output_dir), models, split, scaled)
-    predictions = _by_model(run_together(spark, steps))
+    predictions = _store_diagnostics(workspace, run_together(spark, steps))
     scores = predictions.groupBy("model").agg(*errors.scores())
     workspace.documents("tree_metrics").publish(leaderboard.metrics_document(scores))
     return predictions
@@ -77,16 +85,18 @@ def train_and_compare_models(
             train_market_model, spark, data_dir, output_dir=workspace.folder, split=split
         )
     attempts = {name: partial(_attempt, name, step) for name, step in steps.items()}
-    trained = {
-        name: predictions.select("sales", "predicted")
-        for name, predictions in run_together(spark, attempts).items()
-        if predictions is not None
-    }
+    outcomes = run_together(spark, attempts)
+    trained = {name: outcome for name, outcome in outcomes.items() if outcome is not None}
     if not trained:
         raise RuntimeError("No model could be trained; the log has the reasons.")
 
-    by_model = _by_model(trained).groupBy("model")
-    scores = by_model.agg(F.count("*").alias("test_rows"), *errors.scores())
+    tested = []
+    if MARKET_MODEL in trained:
+        tested.append(_by_model({MARKET_MODEL: trained.pop(MARKET_MODEL)}))
+    if trained:
+        tested.append(_store_diagnostics(workspace, trained))
+    pairs = reduce(DataFrame.union, (rows.select("model", "sales", "predicted") for rows in tested))
+    scores = pairs.groupBy("model").agg(F.count("*").alias("test_rows"), *errors.scores())
     ranked = checkpoint(leaderboard.mark_best(scores.withColumns(errors.rounded_scores())))
     workspace.documents("metrics").publish(leaderboard.metrics_document(ranked))
     table = leaderboard.comparison_tables(ranked, "model").first()
@@ -203,27 +213,33 @@ def _tree_steps(
     models: Mapping[str, TreeSettings],
     split: YearSplit,
     scaled: bool = False,
-) -> dict[str, Callable[[], DataFrame]]:
-    """Build the features once; each returned step trains one model and gives its predictions."""
+) -> dict[str, Callable[[], _TestedTrees]]:
+    """Build the features once; each returned step trains, saves and applies one model."""
     features, codes = store_features(workspace, tables)
     training = features.read().where(split.in_final_fit())
     test = with_sales(features.read([split.test_year]))
     scaler = store_scaler(workspace, training) if scaled else None
 
-    def train(name: str) -> DataFrame:
+    def train(name: str) -> _TestedTrees:
         model = trees.fit_trees(training, models[name], scaler, concurrent_fits=len(models))
         store.save_trees(name, model, codes)
-        predicted = model.predict(test).select(*PANEL_KEY, "sales", "predicted")
-        predictions = workspace.table(f"{name}_predictions").replace(predicted).read()
-        workspace.table(f"{name}_importances").replace(model.importances(workspace.spark))
-        histogram = accuracy.residual_bins(_by_model({name: predictions}))
-        workspace.table(f"{name}_residual_histogram").replace(histogram)
-        return predictions
+        predictions = model.predict(test).select(*PANEL_KEY, "sales", "predicted")
+        return _TestedTrees(predictions, model.importances(workspace.spark))
 
     return {name: partial(train, name) for name in models}
 
 
-def _attempt(name: str, step: Callable[[], DataFrame]) -> DataFrame | None:
+def _store_diagnostics(workspace: Workspace, trained: Mapping[str, _TestedTrees]) -> DataFrame:
+    """Write the models' predictions, importances and residual histograms; return the first."""
+    predictions = _by_model({name: tested.predictions for name, tested in trained.items()})
+    importances = _by_model({name: tested.importances for name, tested in trained.items()})
+    stored = workspace.table(TEST_PREDICTIONS).replace(predictions).read()
+    workspace.table("tree_importances").replace(importances)
+    workspace.table("tree_residual_histograms").replace(accuracy.residual_bins(stored))
+    return stored
+
+
+def _attempt(name: str, step: Callable[[], Any]) -> Any:
     try:
         return step()
     except Exception:

@@ -12,6 +12,8 @@ from demandloom.sources import files
 from demandloom.sources.documents import DocumentLog
 from demandloom.sources.literals import literal_rows
 
+_VERSIONS = "_versions"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -60,6 +62,15 @@ class StoredTable:
         version = self._versions.latest() or {"folders": []}
         return [f"{self.path}/{folder}" for folder in version["folders"]]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of replaced and unfinished writes, which can go once no job is running."""
+        if not files.exists(self.spark, self.path):
+            return []
+        current = self.folders()
+        names = [name for name in files.subfolders(self.spark, self.path) if name != _VERSIONS]
+        writes = [f"{self.path}/{name}" for name in names]
+        return [write for write in writes if not any(kept.startswith(write) for kept in current)]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, optionally of some partitions. Later writes don't affect them."""
         version = self._versions.latest()
@@ -131,7 +142,7 @@ class StoredTable:
 
     @property
     def _versions(self) -> DocumentLog:
-        return DocumentLog(self.spark, f"{self.path}/_versions")
+        return DocumentLog(self.spark, f"{self.path}/{_VERSIONS}")
 
     def _write(
         self,

@@ -97,17 +97,24 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``<anything><file_id>.csv`` files in the shape of ``demand_files``.
+    """A folder of ``<anything><file_id>.csv`` files in the shape of ``demand_files``."""
+    found = _numbered_files(spark, folder, "csv").toDF("file_id", "received_at", "content")
+    return found.withColumn("declared_rows", F.lit(None).cast("int"))
 
-    A missing folder gives no rows. A file whose name holds no id stops the read.
-    """
+
+def read_metrics_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of ``<anything><run_id>.json`` files in the shape of ``metric_files``."""
+    return _numbered_files(spark, folder, "json").toDF("run_id", "finished_at", "content")
+
+
+def _numbered_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """One row per file. A missing folder gives none; a name without a number stops the read."""
     if not files.exists(spark, folder):
-        return literal_rows(spark, [], TABLE_SCHEMAS["demand_files"])
-    digits = F.regexp_extract("_metadata.file_name", r"([0-9]{1,18})\.csv$", 1)
-    no_id = F.raise_error(F.concat(F.lit("No file id in "), F.col("_metadata.file_path")))
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
-        F.coalesce(digits.try_cast("bigint"), no_id).alias("file_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.lit(None).cast("int").alias("declared_rows"),
+        return literal_rows(spark, [], "number bigint, changed timestamp_ntz, content string")
+    digits = F.regexp_extract("_metadata.file_name", rf"([0-9]+)\.{extension}$", 1)
+    no_number = F.raise_error(F.concat(F.lit("No id in the name of "), "_metadata.file_path"))
+    return spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}").select(
+        F.coalesce(digits.try_cast("bigint"), no_number).alias("number"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("changed"),
         F.col("value").alias("content"),
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from demandloom.functions import errors, policy
 from demandloom.functions.arithmetic import total
 from demandloom.operators import accuracy, updates
-from demandloom.operators.panel import with_sales
+from demandloom.operators.joins import salted_join
+from demandloom.operators.panel import date_span, with_sales
 from demandloom.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES
-from demandloom.session import checkpoint
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 from demandloom.streaming.runner import DEFAULT_OPTIONS, StreamOptions, run_stream
@@ -19,6 +19,9 @@ FOLLOW_UPS = {"WATCH": "warning", "RETRAIN": "retraining_request"}
 # Windows are laid out from a Thursday midnight. This offset makes them start on a Saturday at
 # 08:00, so that they end 30 days later on a Monday at 08:00.
 _RUN_WINDOW = {"windowDuration": "30 days", "slideDuration": "7 days", "startTime": "56 hours"}
+_RUNS_SCHEMA = (
+    "run_date date, pairs bigint, ape_sum double, ape_count bigint, mape double, mape_action string"
+)
 
 
 def stream_panel_upsert(
@@ -78,8 +81,9 @@ def stream_brand_totals(
         versions = corrections.read(months).unionByName(arrived)
         newest = updates.newest(versions, PANEL_KEY, "update_id", ["sales"])
         corrected = corrections.replace_partitions(newest, batch_id).read(months)
-        fresh = _brand_totals(history.where(F.col("date").isin(months)), corrected)
-        totals.upsert(fresh, ["date", "brand"], batch_id)
+        is_touched = F.col("date").isin(months)
+        fresh = _brand_totals(history.where(is_touched), corrected)
+        totals.replace(totals.read().where(~is_touched).unionByName(fresh), batch_id)
 
     valid = updates.with_usable_key(options.read(tables, "demand_updates"))
     stream = valid.select(*PANEL_KEY, "sales", "update_id")
@@ -94,46 +98,55 @@ def stream_weekly_monitor(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Judge the live model for every Monday 08:00 on the actuals received in the 30 days before.
+    """Assess the live model every Monday at 08:00 on the actuals received in the 30 days before.
 
-    Late actuals revise the runs that they fall in. ``weekly_follow_ups`` holds one warning or
-    retraining request for each run whose verdict calls for it.
+    A batch is paired with the forecasts of its own months only, and its errors are added to the
+    runs that they fall in, also if they come late. ``weekly_summaries`` has one row per run, and
+    ``weekly_follow_ups`` one warning or retraining request per run whose verdict calls for it.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    schema = "run_date date, pairs bigint, mape double, mape_action string"
-    summaries = workspace.table("weekly_summaries", schema=schema)
+    live = accuracy.current_forecasts(tables.raw("forecast_log"), accuracy.CHAMPION)
+    forecasts = live.select(*PANEL_KEY, "predicted").dropna()
+    summaries = workspace.table("weekly_summaries", schema=_RUNS_SCHEMA)
     follow_ups = workspace.table("weekly_follow_ups")
-    follow_up = F.coalesce(
-        *(F.when(F.col("mape_action") == verdict, name) for verdict, name in FOLLOW_UPS.items())
-    )
 
-    def write_batch(revised: DataFrame, batch_id: int) -> None:
-        runs = summaries.upsert(revised, ["run_date"], batch_id).read()
-        follow_ups.replace(runs.withColumn("follow_up", follow_up).dropna(), batch_id)
+    def write_batch(actuals: DataFrame, batch_id: int) -> None:
+        span = date_span(actuals)
+        in_reach = forecasts.where(F.col("date").between(span["first"], span["last"]))
+        pairs = salted_join(actuals, in_reach, PANEL_KEY, "update_id")
+        runs = summaries.replace(_add_to_runs(summaries.read(), pairs), batch_id).read()
+        follow_ups.replace(_follow_ups(runs), batch_id)
 
-    live = accuracy.current_forecasts(tables.raw("forecast_log"), accuracy.CHAMPION)
-    forecasts = checkpoint(live.select(*PANEL_KEY, "predicted").dropna())
     received = with_sales(options.read(tables, "demand_updates"))
-    actuals = options.once_each(received, "update_id", "received_at")
-    run_stream(weekly_runs(actuals, forecasts), workspace, "weekly_monitor", write_batch, options)
-    return summaries.read()
+    needed = received.select("update_id", "received_at", *PANEL_KEY, "sales")
+    stream = options.once_each(needed, "update_id", "received_at")
+    run_stream(stream, workspace, "weekly_monitor", write_batch, options)
+    return summaries.read().select("run_date", "pairs", "mape", "mape_action")
 
 
-def weekly_runs(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """MAPE and verdict per Monday run, from a stream or a table of actuals."""
+def _add_to_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    covered = pairs.groupBy(F.window("received_at", **_RUN_WINDOW)).agg(
+        F.count("*").alias("pairs"),
+        F.sum(errors.ape()).alias("ape_sum"),
+        F.count(errors.ape()).alias("ape_count"),
+    )
+    tallies = ["pairs", "ape_sum", "ape_count"]
     return (
-        actuals.join(forecasts, PANEL_KEY)
-        .groupBy(F.window("received_at", **_RUN_WINDOW))
-        .agg(F.count("*").alias("pairs"), errors.mape().alias("mape"))
-        .select(
-            F.to_date("window.end").alias("run_date"),
-            "pairs",
-            "mape",
-            policy.health_status(F.col("mape")).alias("mape_action"),
-        )
+        runs.select("run_date", *tallies)
+        .unionByName(covered.select(F.to_date("window.end").alias("run_date"), *tallies))
+        .groupBy("run_date")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .withColumn("mape", F.try_divide("ape_sum", "ape_count"))
+        .withColumn("mape_action", policy.health_status(F.col("mape")))
     )
 
 
+def _follow_ups(runs: DataFrame) -> DataFrame:
+    calling = runs.where(F.col("mape_action").isin(*FOLLOW_UPS))
+    verdicts = calling.select("run_date", "mape", F.col("mape_action").alias("follow_up"))
+    return verdicts.replace(FOLLOW_UPS, subset=["follow_up"])
+
+
 def _brand_totals(history: DataFrame, corrections: DataFrame) -> DataFrame:
     current = history.join(corrections, PANEL_KEY, "left_anti").unionByName(
         corrections, allowMissingColumns=True

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.session import cached
+from demandloom.kernels.repeats import first_per_batch
+from demandloom.session import checkpoint
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 
@@ -17,8 +19,7 @@ class StreamOptions:
 
     By default a job works through the files that have arrived and stops, so a scheduler can
     start it again with the same workspace. With ``every`` (such as ``"1 minute"``) it keeps
-    running. ``max_batch_bytes`` bounds a batch, and with it the copies of one record that a task
-    can meet.
+    running. ``max_batch_bytes`` bounds the input of one batch.
 
     No row is ever too late, which means that all ids stay in the state store. ``max_delay`` (such
     as ``"60 days"``) gives that up: older rows may be dropped and their ids are forgotten.
@@ -33,7 +34,12 @@ class StreamOptions:
         return tables.stream(name, self.max_batch_bytes)
 
     def once_each(self, stream: DataFrame, record_id: str, event_time: str) -> DataFrame:
-        """Let each record pass once, however many batches lie between its copies."""
+        """Let each record pass once, however many batches lie between its copies.
+
+        A stream's ``dropDuplicates`` shuffles every copy to one task, so copies are first thinned
+        out where they are read. Select the needed columns before calling this.
+        """
+        stream = stream.mapInArrow(partial(first_per_batch, key=record_id), stream.schema)
         if self.max_delay is None:
             return stream.dropDuplicates([record_id])
         # A watermark needs a timestamp with a zone.
@@ -59,10 +65,8 @@ def run_stream(
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            # Stateful operators commit only when read to the end, even if every write is skipped.
-            rows.count()
-            write_batch(rows, batch_id)
+        # The stateful operators must run exactly once, however often the writes read the batch.
+        write_batch(checkpoint(rows), batch_id)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     query = (

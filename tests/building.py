@@ -1,6 +1,7 @@
 """Building small input tables. Every name and figure in the tests is made up."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -18,7 +19,7 @@ NOON = datetime(2025, 3, 5, 12)
 QUICK = TreeSettings(rounds=8, learning_rate=0.25, max_depth=4)
 QUICK_MODELS = {
     "trees_a": QUICK,
-    "trees_b": TreeSettings(rounds=8, learning_rate=0.25, max_depth=4, row_fraction=1.0, min_leaf_rows=20),
+    "trees_b": replace(QUICK, row_fraction=1.0, min_leaf_rows=20),
 }
 
 _ARROW_TYPES = {

@@ -17,7 +17,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, margin: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: pa.Table, margin: float = 1e-9
+) -> None:
     """Columns, types and rows must agree; doubles to nine digits or within ``margin``."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()

@@ -74,7 +74,9 @@ def output_dir(tmp_path):
 def trained(spark, small_dir, tmp_path_factory):
     """A workspace with both tree models in a quick size, and their test-year predictions."""
     folder = str(tmp_path_factory.mktemp("trained"))
-    predictions = training.train_tree_models(spark, small_dir, output_dir=folder, models=QUICK_MODELS)
+    predictions = training.train_tree_models(
+        spark, small_dir, output_dir=folder, models=QUICK_MODELS
+    )
     return folder, predictions
 
 

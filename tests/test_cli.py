@@ -31,14 +31,15 @@ def test_a_missing_model_is_a_message_and_a_failure_status(awkward_dir, output_d
 
 def test_the_monitor_takes_any_two_panels(tmp_path, output_dir, capsys):
     for name, sales in (("old", (10, 12)), ("new", (30,))):
-        lines = [f"2024-0{number}-01,A,r,{units},5,0,0,low" for number, units in enumerate(sales, 1)]
+        lines = [f"2024-0{n}-01,A,r,{units},5,0,0,low" for n, units in enumerate(sales, 1)]
         (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *lines]))
     common = ["monitor", "--reference", str(tmp_path / "old.csv"), "--output-dir", output_dir]
 
     cli.main([*common, "--current", str(tmp_path / "new.csv"), "--mape", "12.5"])
     summary = json.loads(capsys.readouterr().out)
     assert (summary["mape_action"], summary["drift"]["sales"]["mean_shift_std"]) == ("WATCH", 19)
-    assert summary["reference"] == {"rows": 2, "first_date": "2024-01-01", "last_date": "2024-02-01"}
+    extent = {"rows": 2, "first_date": "2024-01-01", "last_date": "2024-02-01"}
+    assert summary["reference"] == extent
 
     cli.main([*common, "--current", str(tmp_path / "missing.csv")])
     assert json.loads(capsys.readouterr().out).keys() == {"reference", "thresholds"}

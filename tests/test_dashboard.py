@@ -5,7 +5,7 @@ import pytest
 from demandloom.operators import kpis
 from demandloom.operators.panel import Selection
 from demandloom.plans import dashboard, evaluation
-from tests.building import month, panel_frame, panel_row, series_rows, values
+from tests.building import month, panel_frame, panel_row, series_rows, values, write_tables
 
 
 def test_a_selection_gives_the_figures_of_the_same_saved_filter(spark, awkward_dir):
@@ -36,6 +36,12 @@ def test_growth_over_a_missing_year_is_compound_only(spark):
     assert (figures["yoy_growth_pct"], figures["cagr_pct"]) == (None, pytest.approx(20))
 
 
+def test_cards_show_the_figures_as_text(spark, tmp_path):
+    rows = [panel_row(month(0), sales=1000), panel_row(month(2), sales=1153, promotion=1)] * 2
+    cards = dashboard.overview_cards(spark, write_tables(tmp_path, monthly_demand=rows))
+    assert values(cards, "card_no", "text") == [(1, "2,153"), (2, "A"), (3, "March"), (4, "+15.3%")]
+
+
 def test_past_runs_are_laid_out_as_comparison_tables(spark, awkward_dir):
     tables = evaluation.run_comparison_tables(spark, awkward_dir)
     first, second = values(tables, "run_id", "best_model", "best_mape", "comparison")

@@ -39,20 +39,23 @@ def rows(spark, records):
 def test_positions_equal_those_of_a_window(rows, groups):
     order = [F.desc("amount"), "id"]
     group = Window.partitionBy(*groups)
-    expected = rows.select("id", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    position, size = F.row_number().over(group.orderBy(*order)), F.count("*").over(group)
+    expected = rows.select("id", position, size).collect()
     numbered = ordering.number_rows(rows, order, groups)
-    assert values(numbered, "id", "position", "group_size") == sorted(map(tuple, expected.collect()))
+    assert values(numbered, "id", "position", "group_size") == sorted(map(tuple, expected))
 
 
 def test_numbered_rows_lie_in_order_across_partitions(rows):
-    partitions = ordering.number_rows(rows, ["id"]).select(F.spark_partition_id(), "position").collect()
+    numbered = ordering.number_rows(rows, ["id"])
+    partitions = numbered.select(F.spark_partition_id(), "position").collect()
     assert len({partition for partition, _ in partitions}) > 4
     assert [position for _, position in partitions] == list(range(1, 402))
 
 
 def test_running_totals_equal_those_of_a_window(rows):
     team = Window.partitionBy("team")
-    expected = rows.select("id", F.sum("amount").over(team.orderBy("id")), F.sum("amount").over(team))
+    amount = F.sum("amount")
+    expected = rows.select("id", amount.over(team.orderBy("id")), amount.over(team))
     running = ordering.running_totals(rows, ["id"], ["amount"], ["team"])
     found = values(running, "id", "amount_so_far", "amount_total")
     assert found == sorted(map(tuple, expected.collect()))
@@ -68,6 +71,7 @@ def test_medians_are_exact(rows, records):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, rows, how):
     askers = rows.withColumn("team", F.nullif("team", F.lit("cold")))
-    answers = literal_rows(spark, [("hot", 1), ("hot", 2), (None, 3), ("x", 4)], "team string, n int")
+    known = [("hot", 1), ("hot", 2), (None, 3), ("unasked", 4)]
+    answers = literal_rows(spark, known, "team string, n int")
     salted = joins.salted_join(askers, answers, ["team"], "id", how)
     assert values(salted, "id", "n") == values(askers.join(answers, "team", how), "id", "n")

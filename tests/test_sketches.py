@@ -64,7 +64,8 @@ def test_distribution_distances(spark, data_dir):
 
 def test_new_months_are_screened_against_the_stored_baseline_alone(spark, tmp_path, output_dir):
     recent = series_rows([75], start=200)
-    full = write_tables(tmp_path / "a", monthly_demand=series_rows(range(100)), recent_demand=recent)
+    history = series_rows(range(100))
+    full = write_tables(tmp_path / "a", monthly_demand=history, recent_demand=recent)
     monitoring.approx_drift_ks(spark, full, output_dir=output_dir)
     without_history = write_tables(tmp_path / "b", recent_demand=recent)
     distances = monitoring.approx_drift_ks(spark, without_history, output_dir=output_dir)

@@ -44,19 +44,23 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(workspace):
 def test_a_failed_write_leaves_the_earlier_table(spark, workspace, frame, write):
     table = workspace.table("t", "year").replace(frame((1, 2020, "old")))
     text = F.when(F.col("id") < 90, "new").otherwise(F.raise_error(F.lit("lost executor")))
-    failing = spark.range(100).select(F.col("id").cast("int"), F.lit(2020).alias("year"), text.alias("text"))
+    columns = {"id": F.col("id").cast("int"), "year": F.lit(2020), "text": text}
+    failing = spark.range(100).withColumns(columns)
     with pytest.raises(Exception, match="lost executor"):
         getattr(table, write)(failing)
     assert content(table) == [(1, 2020, "old")]
-    assert content(table.append(frame((2, 2020, "later")))) == [(1, 2020, "old"), (2, 2020, "later")]
+    table.append(frame((2, 2020, "later")))
+    assert content(table) == [(1, 2020, "old"), (2, 2020, "later")]
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(workspace, frame):
-    table = workspace.table("t", "year").replace(frame((1, 2020, "a"), (2, 2021, "b"), (3, 2021, "c")))
+    table = workspace.table("t", "year")
+    table.replace(frame((1, 2020, "a"), (2, 2021, "b"), (3, 2021, "c")))
     untouched, reader = table.folders()[0], table.read()
     table.upsert(frame((2, 2021, None), (4, 2022, "d")), ["id"])
     assert content(table) == [(1, 2020, "a"), (2, 2021, None), (3, 2021, "c"), (4, 2022, "d")]
     assert untouched in table.folders() and untouched.endswith("year=2020")
+    assert table.superseded_folders() == []
     assert values(reader, "text") == [("a",), ("b",), ("c",)]
 
 
@@ -70,12 +74,13 @@ def test_a_replayed_batch_is_skipped_even_after_compaction(workspace, frame):
     table = workspace.table("t").append(frame((1, 2020, "a")), 0).append(frame((2, 2020, "b")), 1)
     table.replace(table.read()).append(frame((2, 2020, "b")), 1)
     assert content(table) == [(1, 2020, "a"), (2, 2020, "b")]
-    assert len(table.folders()) == 1
+    assert (len(table.folders()), len(table.superseded_folders())) == (1, 2)
 
 
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES, PARQUET], ids=lambda kind: kind.name)
 def test_text_and_nulls_survive_a_round_trip(workspace, frame, file_format):
-    texts = [None, "", " ", " pad ", "a,b", '"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "#x", "NULL", "Ž"]
+    texts = [None, "", " ", " pad ", "a,b", '"', '""', "back\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "#x", "NULL", "Ž"]
     rows = [(number, None, text) for number, text in enumerate(texts)]
     assert content(workspace.table("t", file_format=file_format).replace(frame(*rows))) == rows
 
@@ -113,10 +118,11 @@ def test_jobs_run_on_a_csv_history(spark, tmp_path):
 def test_the_fingerprint_follows_content_alone(spark, tmp_path):
     one, two = panel_row(month(0), sales=None, price=5), panel_row(month(1))
     variants = [[one, two], [two, one], [panel_row(month(0), sales=5, price=None), two]]
-    first, reordered, changed = (
-        Tables(spark, write_tables(tmp_path / str(number), monthly_demand=rows)).fingerprint("monthly_demand")
+    folders = (
+        Tables(spark, write_tables(tmp_path / str(number), monthly_demand=rows))
         for number, rows in enumerate(variants)
     )
+    first, reordered, changed = (tables.fingerprint("monthly_demand") for tables in folders)
     assert first == reordered != changed
 
 

@@ -71,10 +71,12 @@ def test_late_actuals_revise_a_runs_follow_up_instead_of_adding_one(spark, tmp_p
     forecast = (1, NOON, "champion", month(84), "A", "r", 88.0, None, None)
     data, seen = write_tables(tmp_path, forecast_log=[forecast]), []
     for update_id, sales in enumerate([100, 110, 88, 88]):
-        write_tables(tmp_path, demand_updates=[(update_id, NOON, *panel_row(month(84), sales=sales))])
+        update = (update_id, NOON, *panel_row(month(84), sales=sales))
+        write_tables(tmp_path, demand_updates=[update])
         if update_id != 2:
             runs = demand.stream_weekly_monitor(spark, data, output_dir=output_dir)
-            seen.append(values(Workspace(spark, output_dir).table("weekly_follow_ups").read(), "follow_up"))
+            follow_ups = Workspace(spark, output_dir).table("weekly_follow_ups").read()
+            seen.append(values(follow_ups, "follow_up"))
     assert [day.day for (day,) in values(runs, "run_date")] == [10, 17, 24, 31]
     assert seen == [[("warning",)] * 4, [("retraining_request",)] * 4, []]
 
@@ -85,13 +87,15 @@ def test_late_calls_can_clear_an_alert(spark, tmp_path, output_dir):
     for calls, expected in zip(arrivals, [[("e", 12, True, True)], []]):
         data = write_tables(tmp_path, endpoint_log=calls)
         service.stream_endpoint_alerts(spark, data, output_dir=output_dir)
-        assert values(alerts.read(), "endpoint", "call_hour", "error_alert", "latency_alert") == expected
+        found = values(alerts.read(), "endpoint", "call_hour", "error_alert", "latency_alert")
+        assert found == expected
 
 
 def test_a_maximum_delay_drops_only_rows_beyond_it(spark, tmp_path, output_dir):
-    first, late, too_late = ((n, NOON - timedelta(days=d), "e", 200, 1) for n, d in enumerate([0, 1, 9]))
+    first, late, too_late = ((age, NOON - timedelta(days=age), "e", 200, 1) for age in (0, 1, 9))
     for calls in ([first], [first, late, too_late]):
         data = write_tables(tmp_path, endpoint_log=calls)
         options = StreamOptions(max_delay="2 days")
         hours = service.stream_endpoint_alerts(spark, data, output_dir=output_dir, options=options)
-    assert [(day.day, calls) for day, calls in values(hours, "call_date", "calls")] == [(4, 1), (5, 1)]
+    counted = [(day.day, calls) for day, calls in values(hours, "call_date", "calls")]
+    assert counted == [(4, 1), (5, 1)]

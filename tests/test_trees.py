@@ -4,14 +4,13 @@ import logging
 from dataclasses import asdict, replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from demandloom.operators import trees
 from demandloom.operators.trees import TREE_MODELS, NothingToFit, TreeSettings
-from demandloom.plans import maintenance, preparation_sql, training
+from demandloom.plans import evaluation, maintenance, preparation_sql, training
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY
 from demandloom.sources.models import PRODUCTION, ModelNotFound, ModelStore, read_dictionaries
 from demandloom.sources.tables import Tables
@@ -29,7 +28,7 @@ def labelled(small_dir):
 
 
 def test_the_standard_models_have_the_agreed_settings():
-    shared = {"rounds": 300, "learning_rate": 0.05, "max_depth": 5, "input_fraction": 0.8, "seed": 42}
+    shared = dict(rounds=300, learning_rate=0.05, max_depth=5, input_fraction=0.8, seed=42)
     assert TREE_MODELS == {
         "trees_a": TreeSettings(**shared, row_fraction=0.8, min_leaf_rows=1),
         "trees_b": TreeSettings(**shared, row_fraction=1.0, min_leaf_rows=20),
@@ -40,7 +39,8 @@ def test_both_models_beat_last_years_month_on_every_test_row(spark, trained, lab
     folder, predictions = trained
     test = labelled[labelled["year"] == 2024]
     published = Workspace(spark, folder).documents("tree_metrics").latest()
-    for record, (name, rows) in zip(published, predictions.toPandas().groupby("model"), strict=True):
+    by_model = predictions.toPandas().groupby("model")
+    for record, (name, rows) in zip(published, by_model, strict=True):
         rows = rows.merge(test[[*PANEL_KEY, "sales", "lag_12"]], validate="1:1")
         error = (rows["sales"] - rows["predicted"]).abs().mean()
         assert len(rows) == len(test) and (rows["predicted"] >= 0).all()
@@ -58,28 +58,45 @@ def test_a_reloaded_model_predicts_the_same(spark, trained, labelled, name):
     test = workspace.table("features", "year").read([2024]).dropna(subset="sales")
     expected = values(predictions.where(F.col("model") == name), *PANEL_KEY, "predicted")
     assert values(saved.model.predict(test), *PANEL_KEY, "predicted") == expected
-    histogram = values(workspace.table(f"{name}_residual_histogram").read(), "bin", "pairs")
+    histograms = workspace.table("tree_residual_histograms").read()
+    histogram = values(histograms.where(F.col("model") == name), "bin", "pairs")
     assert len(histogram) == 40 and sum(pairs for _, pairs in histogram) == len(expected)
 
 
+def test_fresh_predictions_can_be_evaluated_without_a_forecast_log(spark, trained):
+    folder, predictions = trained
+    market = evaluation.market_forecast_vs_actual(spark, "unused", trained_dir=folder)
+    assert values(market.where("is_worst"), "model") == [("trees_a",), ("trees_b",)]
+    rows = predictions.where("model = 'trees_a' AND month(date) > 9 AND sales <> 0").toPandas()
+    mape = 100 * (1 - rows["predicted"] / rows["sales"]).abs().mean()
+    trend = evaluation.quarterly_health_trend(spark, "unused", trained_dir=folder)
+    expected = [("2024Q4", pytest.approx(mape)), ("2025Q1", pytest.approx(1.08 * mape))]
+    assert values(trend, "quarter_label", "mape")[3:5] == expected
+
+
 def test_importances_add_up_and_past_sales_lead(spark, small_dir, trained):
     rows = training.tree_feature_importance(spark, small_dir, output_dir=trained[0]).toPandas()
     assert sorted(rows["feature"]) == sorted(MODEL_INPUTS)
     assert rows.sort_values(["importance", "feature"])["sort_order"].tolist() == list(range(1, 18))
     assert rows["importance"].sum() == pytest.approx(1) and rows["importance"].min() >= 0
     past_sales = rows[rows["feature"].str.match("lag|rolling_mean")]
-    assert past_sales["importance"].sum() > 0.4 and past_sales["is_top"].sum() == rows["is_top"].sum() == 1
+    assert past_sales["importance"].sum() > 0.4
+    assert past_sales["is_top"].sum() == rows["is_top"].sum() == 1
 
 
 def test_the_test_year_takes_no_part_in_the_fit_and_scaling_changes_no_split(spark, tmp_path):
+    pattern = 20 + np.arange(72) % 12
+
     def january(name, test_year_sales, scaled):
         rows = [
             row
             for level in range(1, 9)
-            for row in series_rows([level * (20 + m % 12) for m in range(72)] + test_year_sales, str(level))
+            for row in series_rows([*(level * pattern), *test_year_sales], str(level))
         ]
-        data, output = write_tables(tmp_path / name, monthly_demand=rows), str(tmp_path / name / "out")
-        training.train_tree_models(spark, data, output_dir=output, models={"m": TINY}, scaled=scaled)
+        data, output = write_tables(tmp_path / name, monthly_demand=rows), f"{tmp_path}/{name}-out"
+        training.train_tree_models(
+            spark, data, output_dir=output, models={"m": TINY}, scaled=scaled
+        )
         workspace = Workspace(spark, output)
         model = ModelStore.of(workspace).load_trees("m").model
         assert (model.layout.scaler is not None) == scaled
@@ -89,10 +106,12 @@ def test_the_test_year_takes_no_part_in_the_fit_and_scaling_changes_no_split(spa
     assert january("plain", [5] * 12, scaled=False) == january("other", [9000] * 12, scaled=True)
 
 
-def test_the_main_job_compares_all_models_and_publishes_the_scores(spark, small_dir, output_dir, caplog):
+def test_the_main_job_compares_all_models_and_publishes(spark, small_dir, output_dir, caplog):
     models = {"trees_a": TINY, "trees_b": STUMP, "broken": replace(TINY, max_depth=-1)}
     with caplog.at_level(logging.INFO, "demandloom"):
-        ranked = training.train_and_compare_models(spark, small_dir, output_dir=output_dir, models=models)
+        ranked = training.train_and_compare_models(
+            spark, small_dir, output_dir=output_dir, models=models
+        )
     assert values(ranked, "model", "grain", "is_best", "best_in_grain") == [
         ("market_arima", "market", True, True),
         ("trees_a", "series", False, True),
@@ -102,15 +121,19 @@ def test_the_main_job_compares_all_models_and_publishes_the_scores(spark, small_
     published = [tuple(record.values()) for record in workspace.documents("metrics").latest()]
     assert published == values(ranked, "model", "mae", "rmse", "mape")
     assert all(ModelStore.of(workspace).has(name) for name, *_ in published)
+    reread = evaluation.compare_saved_metrics(spark, "unused", metrics_dir=f"{output_dir}/metrics")
+    assert values(reread, "model", "mae", "rmse", "mape") == published
     assert "Model broken is unavailable" in caplog.text and caplog.text.count("(best)") == 1
 
 
-def test_jobs_without_a_workspace_share_models_by_the_content_of_the_history(spark, tmp_path, monkeypatch):
+def test_jobs_without_a_workspace_share_the_models_of_one_history(spark, tmp_path, monkeypatch):
     first, second = (
         write_tables(tmp_path / str(step), monthly_demand=series_rows(range(0, 84 * step, step)))
         for step in (1, 2)
     )
-    ranked = training.train_and_compare_models(spark, first, models={"trees_a": TINY}, skip_market=True)
+    ranked = training.train_and_compare_models(
+        spark, first, models={"trees_a": TINY}, skip_market=True
+    )
     assert values(ranked, "model", "test_rows") == [("trees_a", 12)]
     monkeypatch.setitem(TREE_MODELS, "trees_a", STUMP)
     assert training.load_trees(Tables(spark, first), None, PRODUCTION).model.settings == TINY
@@ -118,8 +141,9 @@ def test_jobs_without_a_workspace_share_models_by_the_content_of_the_history(spa
 
 
 def test_training_needs_feature_rows(spark, tmp_path):
+    data = write_tables(tmp_path, monthly_demand=series_rows([1] * 12))
     with pytest.raises(NothingToFit):
-        training.train_tree_models(spark, write_tables(tmp_path, monthly_demand=series_rows([1] * 12)))
+        training.train_tree_models(spark, data)
 
 
 def test_recursive_forecasts_equal_a_step_by_step_loop(spark, awkward_dir, trained):
@@ -132,7 +156,7 @@ def test_recursive_forecasts_equal_a_step_by_step_loop(spark, awkward_dir, train
     for (brand, region), rows in last_year.groupby(["brand", "region"]):
         path, latest = rows["sales"].tolist(), rows.iloc[-1]
         coded = [codes.get((n, latest[n]), -1) for n in ("brand", "region", "competitor_discount")]
-        price = saved.model.layout.medians[3] if pd.isna(latest["price_avg"]) else latest["price_avg"]
+        price = np.nan_to_num(latest["price_avg"], nan=saved.model.layout.medians[3])
         for step in range(1, 6) if len(rows) == 12 else ():
             calendar = [step in (3, 4), step, (step + 2) // 3, 2025, 0, step <= 3]
             lags = [path[-1], path[-3], path[-12], np.mean(path[-3:]), np.mean(path[-6:])]
@@ -156,17 +180,21 @@ def test_recursive_forecasts_stay_close_to_last_year(spark, small_dir):
     assert totals["predicted"].sum() == pytest.approx(totals["earlier"].sum(), rel=0.1)
 
 
-def test_tuning_validates_on_later_months_and_saves_the_winner(spark, small_dir, output_dir, labelled):
+def test_tuning_validates_on_later_months_and_saves_the_winner(
+    spark, small_dir, output_dir, labelled
+):
     trials = training.tune_trees_rolling_origin(
         spark, small_dir, output_dir=output_dir, candidates=[STUMP, TINY]
     ).collect()
     rows = labelled[labelled["year"] < 2024]
     dates = sorted(set(rows["date"]))
     run = len(dates) // 6
-    assert sorted(trial[:3] for trial in trials) == [(*s, k) for s in ((1, 1), (2, 3)) for k in range(1, 6)]
+    expected = [(*settings, fold) for settings in ((1, 1), (2, 3)) for fold in range(1, 6)]
+    assert sorted(trial[:3] for trial in trials) == expected
     for trial in trials:
         cut = len(dates) - (6 - trial["fold"]) * run
-        train, val = (rows[rows["date"].isin(part)] for part in (dates[:cut], dates[cut : cut + run]))
+        train = rows[rows["date"] < dates[cut]]
+        val = rows[rows["date"].isin(dates[cut : cut + run])]
         assert trial[3:6] == (dates[cut], len(train), len(val))
         assert trial["mae"] < (val["sales"] - train["sales"].mean()).abs().mean()
         assert trial["is_chosen"] == (trial["max_depth"] == TINY.max_depth)
@@ -198,13 +226,16 @@ def test_a_healthy_model_is_left_alone(spark, incumbent, output_dir):
     assert Workspace(spark, output_dir).table("history").read().count() == 4 * 90
 
 
-def test_only_a_better_candidate_is_promoted_and_a_stop_does_no_harm(spark, incumbent, output_dir, monkeypatch):
+def test_only_a_better_candidate_is_promoted_and_a_stop_does_no_harm(
+    spark, incumbent, output_dir, monkeypatch
+):
     data, store = incumbent
     write_tables(data, recent_demand=levels(84, factor=3, start=84))
     better = replace(TINY, max_depth=4)
 
     def maintain():
-        return maintenance.retrain_and_promote(spark, data, output_dir=output_dir, settings=better).first()
+        options = {"output_dir": output_dir, "settings": better}
+        return maintenance.retrain_and_promote(spark, data, **options).first()
 
     with monkeypatch.context() as patch:
         patch.setattr(maintenance, "_holdout_mape", lambda saved, holdout: 20.0)
