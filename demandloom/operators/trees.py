@@ -18,8 +18,10 @@ from demandloom.schemas import MODEL_INPUTS, PANEL_KEY, SERIES_KEY
 from demandloom.session import checkpoint, task_count
 from demandloom.sources.literals import literal_rows
 
-_ROWS_PER_TASK = (8_000, 2_000_000)
-_MEDIAN_ACCURACY = 1000
+_ROWS_PER_TASK = (10_000, 2_000_000)
+
+# Rounding keeps the order in which a mean was summed out of the model.
+_MEAN_DECIMALS = 6
 
 
 class NothingToFit(ValueError):
@@ -51,19 +53,19 @@ LIVE_MODEL = "trees_a"
 class InputLayout:
     """How columns become a model's input vector.
 
-    Spark's trees take no missing values, so a missing input is replaced by its training median.
+    Spark's trees take no missing values, so a missing input is replaced by its training mean.
     A model that was trained on standardized inputs carries its ``scaler``.
     """
 
     names: Sequence[str]
-    medians: Sequence[float]
+    means: Sequence[float]
     scaler: Moments | None = None
 
     def vector(self) -> Column:
         """The input vector of a row."""
         cells = [
-            F.coalesce(value, F.lit(median))
-            for value, median in zip(_inputs(self.names, self.scaler), self.medians, strict=True)
+            F.coalesce(value, F.lit(mean))
+            for value, mean in zip(_inputs(self.names, self.scaler), self.means, strict=True)
         ]
         return array_to_vector(F.array(*cells))
 
@@ -97,27 +99,26 @@ def fit_trees(
     features: DataFrame,
     settings: TreeSettings,
     scaler: Moments | None = None,
-    concurrent_fits: int = 1,
+    cores: int | None = None,
 ) -> TreeModel:
     """Fit sales on the model inputs of stored or checkpointed feature rows.
 
     Boosting makes one pass per tree level, so the rows are laid out once for all passes: spread
-    evenly by their key over this fit's share of the cores, in a fixed order that makes the row
+    evenly by their key over ``cores`` (by default all), in a fixed order that makes the row
     sampling repeatable, and checkpointed so that a lost executor rereads instead of rebuilding.
     """
     labelled = with_sales(features)
-    count = labelled.count()
+    averages = [F.round(F.avg(value), _MEAN_DECIMALS) for value in _inputs(MODEL_INPUTS, scaler)]
+    count, *means = labelled.agg(F.count("*"), *averages).first()
     if not count:
         raise NothingToFit("No feature rows with sales: a series needs 13 months to give one.")
-    cores = features.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-    spread = checkpoint(
+    layout = InputLayout(MODEL_INPUTS, [mean or 0.0 for mean in means], scaler)
+    cores = cores or features.sparkSession.sparkContext.defaultParallelism
+    examples = checkpoint(
         labelled.repartition(task_count(count, cores, _ROWS_PER_TASK), *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
-        .select("sales", *MODEL_INPUTS)
+        .select("sales", layout.vector().alias("_inputs"))
     )
-    inputs = _inputs(MODEL_INPUTS, scaler)
-    medians = spread.agg(*(F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY) for value in inputs))
-    layout = InputLayout(MODEL_INPUTS, [median or 0.0 for median in medians.first()], scaler)
     booster = GBTRegressor(
         featuresCol="_inputs",
         labelCol="sales",
@@ -132,8 +133,7 @@ def fit_trees(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    ensemble = booster.fit(checkpoint(spread.select("sales", layout.vector().alias("_inputs"))))
-    return TreeModel(ensemble, layout, settings)
+    return TreeModel(booster.fit(examples), layout, settings)
 
 
 def forecast_recursively(

@@ -1,6 +1,7 @@
 """Training, comparing and tuning the boosted-tree models."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
@@ -148,10 +149,11 @@ def tune_trees_rolling_origin(
     rows = with_sales(features.read()).where(split.before_test())
     ranges = sorted(splits.fold_ranges(rows, folds).collect())
     trials = [(settings, fold) for settings in candidates for fold in ranges]
+    cores_per_trial = math.ceil(spark.sparkContext.defaultParallelism / (len(candidates) * folds))
 
     def validate(settings: TreeSettings, fold: Row) -> Row:
         training = rows.where(F.col("date") <= fold["train_to"])
-        model = trees.fit_trees(training, settings, concurrent_fits=len(trials))
+        model = trees.fit_trees(training, settings, cores=cores_per_trial)
         held_out = rows.where(F.col("date").between(fold["val_from"], fold["val_to"]))
         return model.predict(held_out).agg(*errors.scores()).first()
 
@@ -221,7 +223,7 @@ def _tree_steps(
     scaler = store_scaler(workspace, training) if scaled else None
 
     def train(name: str) -> _TestedTrees:
-        model = trees.fit_trees(training, models[name], scaler, concurrent_fits=len(models))
+        model = trees.fit_trees(training, models[name], scaler)
         store.save_trees(name, model, codes)
         predictions = model.predict(test).select(*PANEL_KEY, "sales", "predicted")
         return _TestedTrees(predictions, model.importances(workspace.spark))

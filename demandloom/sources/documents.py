@@ -38,9 +38,12 @@ class DocumentLog:
         count = self.count()
         return self.read(count) if count else None
 
-    def publish(self, document: Any) -> int:
-        """Make ``document`` the current one and return its number. Dates become ISO text."""
-        number = self.count() + 1
+    def publish(self, document: Any, after: int | None = None) -> int:
+        """Make ``document`` the current one and return its number. Dates become ISO text.
+
+        A document that builds on number ``after`` is refused if another has followed that one.
+        """
+        number = (self.count() if after is None else after) + 1
         text = json.dumps(document, indent=2, default=str)
         files.create_text(self.spark, self.folder, _file_name(number), text)
         return number

@@ -42,7 +42,7 @@ class StoredTable:
 
     Spark's own overwrite deletes before it writes, and its append can leave half a job behind.
     Here every write goes to a new folder that counts only once the list names it, so a stop at
-    any point leaves the earlier table readable. A table has one writer at a time.
+    any point leaves the earlier table readable. A write that another has overtaken fails.
 
     Streams pass their ``batch_id`` to a write, which is skipped if that batch is already in.
     """
@@ -150,7 +150,8 @@ class StoredTable:
         batch_id: int | None,
         keep: Callable[[list[str], list[str]], list[str]],
     ) -> "StoredTable":
-        version = self._versions.latest() or {"folders": [], "batch_id": -1}
+        number = self._versions.count()
+        version = self._versions.read(number) if number else {"folders": [], "batch_id": -1}
         if batch_id is not None and batch_id <= version["batch_id"]:
             return self
         folder = f"write=w{uuid.uuid4().hex}"
@@ -160,11 +161,10 @@ class StoredTable:
         written = [folder]
         if self.partition_by:
             written = [f"{folder}/{name}" for name in files.subfolders(self.spark, target)]
-        self._versions.publish(
-            {
-                "folders": keep(version["folders"], written) + written,
-                "batch_id": version["batch_id"] if batch_id is None else batch_id,
-                "schema": rows.schema.jsonValue(),
-            }
-        )
+        next_version = {
+            "folders": keep(version["folders"], written) + written,
+            "batch_id": version["batch_id"] if batch_id is None else batch_id,
+            "schema": rows.schema.jsonValue(),
+        }
+        self._versions.publish(next_version, after=number)
         return self

@@ -53,6 +53,20 @@ def test_a_failed_write_leaves_the_earlier_table(spark, workspace, frame, write)
     assert content(table) == [(1, 2020, "old"), (2, 2020, "later")]
 
 
+def test_an_overtaken_write_fails_instead_of_undoing_the_other(workspace, frame, monkeypatch):
+    table = workspace.table("t", "year")
+
+    def overtake(spark, path):
+        monkeypatch.undo()
+        table.append(frame((2, 2020, "faster")))
+        return files.subfolders(spark, path)
+
+    monkeypatch.setattr(files, "subfolders", overtake)
+    with pytest.raises(FileExistsError):
+        table.append(frame((1, 2020, "slower")))
+    assert content(table) == [(2, 2020, "faster")]
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(workspace, frame):
     table = workspace.table("t", "year")
     table.replace(frame((1, 2020, "a"), (2, 2021, "b"), (3, 2021, "c")))

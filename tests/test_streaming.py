@@ -27,8 +27,8 @@ def run_with_a_stop(spark, job, table, folder, output_dir, monkeypatch):
 
     publish = DocumentLog.publish
 
-    def publish_and_stop(log, document):
-        publish(log, document)
+    def publish_and_stop(log, document, after=None):
+        publish(log, document, after)
         raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):

@@ -156,7 +156,7 @@ def test_recursive_forecasts_equal_a_step_by_step_loop(spark, awkward_dir, train
     for (brand, region), rows in last_year.groupby(["brand", "region"]):
         path, latest = rows["sales"].tolist(), rows.iloc[-1]
         coded = [codes.get((n, latest[n]), -1) for n in ("brand", "region", "competitor_discount")]
-        price = np.nan_to_num(latest["price_avg"], nan=saved.model.layout.medians[3])
+        price = np.nan_to_num(latest["price_avg"], nan=saved.model.layout.means[3])
         for step in range(1, 6) if len(rows) == 12 else ():
             calendar = [step in (3, 4), step, (step + 2) // 3, 2025, 0, step <= 3]
             lags = [path[-1], path[-3], path[-12], np.mean(path[-3:]), np.mean(path[-6:])]
