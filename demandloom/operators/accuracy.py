@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.functions import bins, calendar, errors, policy
 from demandloom.functions.arithmetic import holds, not_negative, share_pct, total
 from demandloom.operators.joins import broadcast_if_small
-from demandloom.operators.panel import date_span, with_sales
+from demandloom.operators.panel import since_start_of, with_sales
 from demandloom.operators.updates import newest
 from demandloom.schemas import PANEL_KEY, SERIES_KEY
 from demandloom.session import checkpoint
@@ -38,6 +38,12 @@ def pair_with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     return known.join(_actuals_for(forecasts, actuals), PANEL_KEY)
 
 
+def pair_with_recent(forecasts: DataFrame, recent: DataFrame) -> DataFrame:
+    """The same pairs, for actuals that cover a shorter period than the forecasts."""
+    known = forecasts.where(F.col("predicted").isNotNull() & since_start_of(recent))
+    return known.join(with_sales(recent), PANEL_KEY)
+
+
 def is_lowest(score: str, within: Sequence[str] = ()) -> Column:
     """Whether a row has its group's lowest non-null score. Meant for a few models per group."""
     return holds(F.col(score) == F.min(score).over(Window.partitionBy(*within)))
@@ -250,9 +256,8 @@ def quality_shift(forecasts: DataFrame, reference: DataFrame, current: DataFrame
 
 
 def _actuals_for(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    # Forecasts cover a small part of the history. This filter drops the rest at the scan.
-    span = date_span(forecasts)
-    return with_sales(actuals).where(F.col("date").between(span["first"], span["last"]))
+    # Forecasts cover only the end of the history, and the rest need not be shuffled.
+    return with_sales(actuals).where(since_start_of(forecasts))
 
 
 def _sums() -> list[Column]:

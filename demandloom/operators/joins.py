@@ -23,9 +23,10 @@ def salted_join(
     """Join rows that may crowd on a few keys with a table too large to broadcast.
 
     Askers are spread over salts by their id, and an answer is copied only to the salts that ask
-    for it, so the large table is neither replicated nor shuffled twice.
+    for it, so the large table is never replicated as a whole. ``askers`` is read twice.
     """
     salts = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = askers.withColumn("_salt", F.pmod(F.xxhash64(asker_id), F.lit(salts)))
-    wanted = salted.select(*key, "_salt").distinct().join(answers, list(key))
+    asked = salted.groupBy(*key).agg(F.collect_set("_salt").alias("_salt"))
+    wanted = asked.join(answers, list(key)).withColumn("_salt", F.explode("_salt"))
     return salted.join(wanted, [*key, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from demandloom.functions import errors
 from demandloom.operators.accuracy import pair_with_actuals
 from demandloom.operators.joins import salted_join
 from demandloom.schemas import PANEL_KEY
+from demandloom.session import checkpoint
 
 _WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 _MONTH = r"\A(?!0000)[0-9]{4}-(0[1-9]|1[0-2])\z"
@@ -38,7 +39,8 @@ def answer_questions(lookups: DataFrame, forecasts: DataFrame, actuals: DataFram
     is_bad = F.col("date").isNull() | F.col("brand").isNull() | F.col("region").isNull()
     status = F.when(is_bad, "bad_question").when(F.col("predicted").isNull(), "not_found")
     units = F.floor("predicted")
-    return salted_join(parse_questions(lookups), answers, PANEL_KEY, "lookup_id", "left").select(
+    questions = checkpoint(parse_questions(lookups))
+    return salted_join(questions, answers, PANEL_KEY, "lookup_id", "left").select(
         "lookup_id",
         status.otherwise("ok").alias("status"),
         units.alias("units"),

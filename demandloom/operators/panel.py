@@ -49,6 +49,11 @@ def date_span(rows: DataFrame) -> Column:
     return rows.select(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
 
 
+def since_start_of(rows: DataFrame) -> Column:
+    """A condition for dates from the first date of ``rows`` on. It reaches the Parquet scan."""
+    return F.col("date") >= rows.select(F.min("date")).scalar()
+
+
 def add_missing_months(
     rows: DataFrame, keys: Sequence[str], span: Column | None = None
 ) -> DataFrame:

@@ -131,7 +131,7 @@ def series_retrain_policy(
     bands = literal_rows(spark, policy.POLICY, policy.POLICY_SCHEMA)
     Workspace(spark, output_dir).table("retraining_policy").replace(bands)
     forecasts = accuracy.current_forecasts(tables.raw("forecast_log"), model)
-    return accuracy.series_health(accuracy.pair_with_actuals(forecasts, tables.recent("sales")))
+    return accuracy.series_health(accuracy.pair_with_recent(forecasts, tables.recent("sales")))
 
 
 def regression_quality_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from demandloom.functions import errors, policy
 from demandloom.functions.arithmetic import total
 from demandloom.operators import accuracy, updates
 from demandloom.operators.joins import salted_join
-from demandloom.operators.panel import date_span, with_sales
+from demandloom.operators.panel import with_sales
 from demandloom.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
@@ -111,13 +111,13 @@ def stream_weekly_monitor(
     follow_ups = workspace.table("weekly_follow_ups")
 
     def write_batch(actuals: DataFrame, batch_id: int) -> None:
-        span = date_span(actuals)
-        in_reach = forecasts.where(F.col("date").between(span["first"], span["last"]))
+        months = [day for (day,) in actuals.select("date").distinct().collect()]
+        in_reach = forecasts.where(F.col("date").isin(months))
         pairs = salted_join(actuals, in_reach, PANEL_KEY, "update_id")
         runs = summaries.replace(_add_to_runs(summaries.read(), pairs), batch_id).read()
         follow_ups.replace(_follow_ups(runs), batch_id)
 
-    received = with_sales(options.read(tables, "demand_updates"))
+    received = with_sales(updates.with_usable_key(options.read(tables, "demand_updates")))
     needed = received.select("update_id", "received_at", *PANEL_KEY, "sales")
     stream = options.once_each(needed, "update_id", "received_at")
     run_stream(stream, workspace, "weekly_monitor", write_batch, options)
