@@ -30,7 +30,11 @@ class NothingToFit(ValueError):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The settings of a boosted-tree fit with squared error."""
+    """The settings of a boosted-tree fit with squared error.
+
+    ``learning_rate`` is Spark's step along the gradient, which is twice the residual.
+    ``row_fraction`` is drawn per tree and ``input_fraction`` per split.
+    """
 
     rounds: int = 300
     learning_rate: float = 0.05

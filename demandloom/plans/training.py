@@ -1,18 +1,16 @@
 """Training, comparing and tuning the boosted-tree models."""
 
 import logging
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
-from statistics import fmean
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions import errors
-from demandloom.operators import accuracy, leaderboard, splits, trees
+from demandloom.operators import accuracy, leaderboard, splits, trees, tuning
 from demandloom.operators.leaderboard import MARKET_MODEL
 from demandloom.operators.panel import with_sales
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
@@ -21,7 +19,6 @@ from demandloom.plans.forecasting import train_market_model
 from demandloom.plans.preparation import store_features, store_scaler
 from demandloom.schemas import PANEL_KEY
 from demandloom.session import checkpoint, run_together, shared_folder
-from demandloom.sources.literals import literal_rows
 from demandloom.sources.models import PRODUCTION, ModelStore, SavedTrees, read_dictionaries
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
@@ -33,11 +30,6 @@ TEST_PREDICTIONS = "tree_predictions"
 TUNING_CANDIDATES = (TreeSettings(rounds=200, max_depth=4), TreeSettings(rounds=300, max_depth=5))
 RECURSIVE_SETTINGS = TreeSettings(rounds=50, learning_rate=0.1)
 
-_TRIALS_SCHEMA = (
-    "rounds int, max_depth int, fold int, val_from date, train_rows bigint, val_rows bigint, "
-    "mae double, mape double, is_chosen boolean"
-)
-
 
 class _TestedTrees(NamedTuple):
     predictions: DataFrame
@@ -85,17 +77,11 @@ def train_and_compare_models(
         steps[MARKET_MODEL] = partial(
             train_market_model, spark, data_dir, output_dir=workspace.folder, split=split
         )
-    attempts = {name: partial(_attempt, name, step) for name, step in steps.items()}
-    outcomes = run_together(spark, attempts)
-    trained = {name: outcome for name, outcome in outcomes.items() if outcome is not None}
-    if not trained:
-        raise RuntimeError("No model could be trained; the log has the reasons.")
+    trained = _run_available(spark, steps)
 
-    tested = []
-    if MARKET_MODEL in trained:
-        tested.append(_by_model({MARKET_MODEL: trained.pop(MARKET_MODEL)}))
-    if trained:
-        tested.append(_store_diagnostics(workspace, trained))
+    market = trained.pop(MARKET_MODEL, None)
+    tested = [_store_diagnostics(workspace, trained)] if trained else []
+    tested += [] if market is None else [_by_model({MARKET_MODEL: market})]
     pairs = reduce(DataFrame.union, (rows.select("model", "sales", "predicted") for rows in tested))
     scores = pairs.groupBy("model").agg(F.count("*").alias("test_rows"), *errors.scores())
     ranked = checkpoint(leaderboard.mark_best(scores.withColumns(errors.rounded_scores())))
@@ -141,45 +127,16 @@ def tune_trees_rolling_origin(
 ) -> DataFrame:
     """Choose tree settings by expanding-window validation on the months before the test year.
 
-    The lowest mean MAPE wins, and the shallower trees on a tie. All trials run concurrently and
-    are recorded in ``tuning_trials``; the winner is published as ``chosen_settings``.
+    The lowest mean MAPE wins, and the shallower trees on a tie. Every trial's settings and scores
+    are published as ``tuning_trials``, and the winner as ``chosen_settings``.
     """
     workspace = Workspace(spark, output_dir)
     features, _ = store_features(workspace, Tables(spark, data_dir))
-    rows = with_sales(features.read()).where(split.before_test())
-    ranges = sorted(splits.fold_ranges(rows, folds).collect())
-    trials = [(settings, fold) for settings in candidates for fold in ranges]
-    cores_per_trial = math.ceil(spark.sparkContext.defaultParallelism / (len(candidates) * folds))
-
-    def validate(settings: TreeSettings, fold: Row) -> Row:
-        training = rows.where(F.col("date") <= fold["train_to"])
-        model = trees.fit_trees(training, settings, cores=cores_per_trial)
-        held_out = rows.where(F.col("date").between(fold["val_from"], fold["val_to"]))
-        return model.predict(held_out).agg(*errors.scores()).first()
-
-    scores = run_together(spark, {trial: partial(validate, *trial) for trial in trials})
-
-    def rank(settings: TreeSettings) -> tuple[float, int]:
-        mapes = [scores[settings, fold]["mape"] for fold in ranges]
-        known = [mape for mape in mapes if mape is not None]
-        return fmean(known or [float("inf")]), settings.max_depth
-
-    chosen = min(candidates, key=rank)
-    records = [
-        (
-            settings.rounds,
-            settings.max_depth,
-            *(fold[name] for name in ("fold", "val_from", "train_rows", "val_rows")),
-            score["mae"],
-            score["mape"],
-            settings == chosen,
-        )
-        for (settings, fold), score in scores.items()
-    ]
-    if records:
-        workspace.documents("chosen_settings").publish(asdict(chosen))
-    table = workspace.table("tuning_trials")
-    return table.replace(literal_rows(spark, records, _TRIALS_SCHEMA)).read()
+    trials = tuning.run_trials(features.read().where(split.before_test()), candidates, folds)
+    if trials:
+        workspace.documents("tuning_trials").publish([asdict(trial) for trial in trials])
+        workspace.documents("chosen_settings").publish(asdict(tuning.best_settings(trials)))
+    return tuning.trial_table(spark, trials)
 
 
 def model_store(tables: Tables, output_dir: str | None) -> ModelStore:
@@ -241,12 +198,21 @@ def _store_diagnostics(workspace: Workspace, trained: Mapping[str, _TestedTrees]
     return stored
 
 
-def _attempt(name: str, step: Callable[[], Any]) -> Any:
-    try:
-        return step()
-    except Exception:
-        log.exception("Model %s is unavailable and is left out.", name)
-        return None
+def _run_available(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """The results of those training steps that succeed. At least one must."""
+
+    def attempt(name: str) -> Any:
+        try:
+            return steps[name]()
+        except Exception:
+            log.exception("Model %s is unavailable and is left out.", name)
+            return None
+
+    outcomes = run_together(spark, {name: partial(attempt, name) for name in steps})
+    succeeded = {name: outcome for name, outcome in outcomes.items() if outcome is not None}
+    if not succeeded:
+        raise RuntimeError("No model could be trained; the log has the reasons.")
+    return succeeded
 
 
 def _by_model(predictions: Mapping[str, DataFrame]) -> DataFrame:

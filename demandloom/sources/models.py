@@ -75,7 +75,7 @@ class ModelStore:
         scaler = Moments(**saved["scaler"]) if saved["scaler"] else None
         model = TreeModel(
             GBTRegressionModel.load(f"{self.folder}/{name}/{card['files']}/ensemble"),
-            InputLayout(saved["names"], saved["medians"], scaler),
+            InputLayout(**{**saved, "scaler": scaler}),
             TreeSettings(**card["settings"]),
         )
         return SavedTrees(model, self._codes(name, card["files"]), version)

@@ -105,15 +105,14 @@ def stream_weekly_monitor(
     ``weekly_follow_ups`` one warning or retraining request per run whose verdict calls for it.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    live = accuracy.current_forecasts(tables.raw("forecast_log"), accuracy.CHAMPION)
-    forecasts = live.select(*PANEL_KEY, "predicted").dropna()
     summaries = workspace.table("weekly_summaries", schema=_RUNS_SCHEMA)
     follow_ups = workspace.table("weekly_follow_ups")
 
     def write_batch(actuals: DataFrame, batch_id: int) -> None:
         months = [day for (day,) in actuals.select("date").distinct().collect()]
-        in_reach = forecasts.where(F.col("date").isin(months))
-        pairs = salted_join(actuals, in_reach, PANEL_KEY, "update_id")
+        issued = tables.raw("forecast_log").where(F.col("date").isin(months))
+        live = accuracy.current_forecasts(issued, accuracy.CHAMPION).dropna(subset="predicted")
+        pairs = salted_join(actuals, live, PANEL_KEY, "update_id")
         runs = summaries.replace(_add_to_runs(summaries.read(), pairs), batch_id).read()
         follow_ups.replace(_follow_ups(runs), batch_id)
 

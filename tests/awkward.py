@@ -16,9 +16,9 @@ REGIONS = ["north", ' say "hi", then\nleave ', "x" * 300]
 MISSING_MONTH = 17
 
 
-def tables() -> dict[str, list]:
+def tables(seed: int = 7) -> dict[str, list]:
     """The rows of every table, by name."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     history, recent = _history(chance), _recent(chance)
     return {
         "monthly_demand": _with_copies(history, chance),

@@ -1,5 +1,8 @@
 """Streams reach the batch result whatever the batch cuts, and across stops and restarts."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -91,6 +94,33 @@ def test_late_calls_can_clear_an_alert(spark, tmp_path, output_dir):
         assert found == expected
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
+    panel = Workspace(spark, output_dir).table("live_panel", schema="update_id bigint")
+    data = write_tables(tmp_path / "data", demand_updates=[(1, NOON, *panel_row(month(0)))])
+    later = write_tables(tmp_path / "later", demand_updates=[(2, NOON, *panel_row(month(0)))])
+    options = {"output_dir": output_dir, "options": StreamOptions(every="200 milliseconds")}
+
+    def wait_for(update_id):
+        deadline = time.monotonic() + 120
+        while values(panel.read(), "update_id") != [(update_id,)]:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(demand.stream_panel_upsert, spark, data, **options)
+        try:
+            wait_for(1)
+            # A link makes the whole file appear at once, as a file stream requires.
+            table = "demand_updates.parquet"
+            os.link(f"{later}/{table}/part-000.parquet", f"{data}/{table}/part-001.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "update_id", "versions") == [(2, 2)]
+
+
 def test_a_maximum_delay_drops_only_rows_beyond_it(spark, tmp_path, output_dir):
     first, late, too_late = ((age, NOON - timedelta(days=age), "e", 200, 1) for age in (0, 1, 9))
     for calls in ([first], [first, late, too_late]):

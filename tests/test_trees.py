@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from demandloom.operators import trees
+from demandloom.operators import trees, tuning
 from demandloom.operators.trees import TREE_MODELS, NothingToFit, TreeSettings
 from demandloom.plans import evaluation, maintenance, preparation_sql, training
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY
@@ -201,6 +201,14 @@ def test_tuning_validates_on_later_months_and_saves_the_winner(
     assert Workspace(spark, output_dir).documents("chosen_settings").latest() == asdict(TINY)
 
 
+def test_the_shallower_candidate_wins_a_tie_and_too_few_months_give_no_trials(spark, tmp_path):
+    scores = [(TINY, 1.0), (TINY, 3.0), (STUMP, 2.0), (STUMP, None)]
+    trials = [tuning.Trial(settings, 1, month(0), 1, 1, 0.0, mape) for settings, mape in scores]
+    assert tuning.best_settings(trials) == STUMP
+    data = write_tables(tmp_path, monthly_demand=series_rows(range(17)))
+    assert training.tune_trees_rolling_origin(spark, data).collect() == []
+
+
 def levels(months, factor=1, start=0):
     return [
         row
