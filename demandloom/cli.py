@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators.trees import NothingToFit
+from demandloom.exceptions import NothingToFit
 from demandloom.plans import (
     dashboard,
     evaluation,
@@ -24,9 +24,9 @@ from demandloom.plans import (
     serving,
     training,
 )
+from demandloom.schemas import PANEL_KEY
 from demandloom.session import build_session
 from demandloom.sources import files
-from demandloom.sources.models import ModelNotFound
 from demandloom.sources.tables import read_panel
 from demandloom.sources.workspace import Workspace
 from demandloom.streaming import demand, service
@@ -79,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         arguments.run(spark, arguments)
-    except (ModelNotFound, NothingToFit) as error:
+    except (FileNotFoundError, NothingToFit) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -142,10 +142,16 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
     current = None
     if arguments.current and files.exists(spark, arguments.current):
-        current = read_panel(spark, arguments.current)
+        current = _read_side(spark, arguments.current)
     elif arguments.current:
         log.warning("%s does not exist, so drift is not checked.", arguments.current)
     workspace = Workspace(spark, arguments.output_dir)
-    reference = read_panel(spark, arguments.reference)
+    reference = _read_side(spark, arguments.reference)
     result = monitoring.monitor(workspace, reference, current, arguments.mape)
     print(json.dumps(result.summary, indent=2, default=str))
+
+
+def _read_side(spark: SparkSession, path: str) -> DataFrame:
+    panel = read_panel(spark, path)
+    # Without the whole key, equal rows may well be different records.
+    return panel.distinct() if set(PANEL_KEY) <= set(panel.columns) else panel

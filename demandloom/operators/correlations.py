@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.arithmetic import total
 from demandloom.kernels.regression import pairwise_moments
-from demandloom.sources.literals import literal_rows
+from demandloom.literals import literal_rows
 
 _PAIR = ["feature_a", "feature_b"]
 _MOMENTS = (

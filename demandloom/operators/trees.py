@@ -8,15 +8,16 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.exceptions import NothingToFit
 from demandloom.functions import calendar
 from demandloom.functions.arithmetic import not_negative
+from demandloom.literals import literal_rows
 from demandloom.operators.encoding import encode
 from demandloom.operators.features import LAGS, next_lag_columns
 from demandloom.operators.moments import Moments
 from demandloom.operators.panel import with_sales
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY, SERIES_KEY
 from demandloom.session import checkpoint, task_count
-from demandloom.sources.literals import literal_rows
 
 _ROWS_PER_TASK = (10_000, 2_000_000)
 
@@ -24,10 +25,6 @@ _ROWS_PER_TASK = (10_000, 2_000_000)
 _MEAN_DECIMALS = 6
 
 
-class NothingToFit(ValueError):
-    """There are no rows to train a model on."""
-
-
 @dataclass(frozen=True)
 class TreeSettings:
     """The settings of a boosted-tree fit with squared error.
@@ -108,8 +105,9 @@ def fit_trees(
     """Fit sales on the model inputs of stored or checkpointed feature rows.
 
     Boosting makes one pass per tree level, so the rows are laid out once for all passes: spread
-    evenly by their key over ``cores`` (by default all), in a fixed order that makes the row
-    sampling repeatable, and checkpointed so that a lost executor rereads instead of rebuilding.
+    evenly by their key, in a fixed order that makes the row sampling repeatable, and checkpointed
+    so that a lost executor rereads instead of rebuilding. Unless its size calls for more tasks,
+    a fit keeps to ``cores``: by default half of all, because models are trained in pairs.
     """
     labelled = with_sales(features)
     averages = [F.round(F.avg(value), _MEAN_DECIMALS) for value in _inputs(MODEL_INPUTS, scaler)]
@@ -117,7 +115,7 @@ def fit_trees(
     if not count:
         raise NothingToFit("No feature rows with sales: a series needs 13 months to give one.")
     layout = InputLayout(MODEL_INPUTS, [mean or 0.0 for mean in means], scaler)
-    cores = cores or features.sparkSession.sparkContext.defaultParallelism
+    cores = cores or features.sparkSession.sparkContext.defaultParallelism // 2
     examples = checkpoint(
         labelled.repartition(task_count(count, cores, _ROWS_PER_TASK), *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions import errors, policy
+from demandloom.literals import literal_rows
 from demandloom.operators import accuracy, costs, leaderboard, sketches
 from demandloom.operators.accuracy import CHAMPION
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
@@ -16,7 +17,6 @@ from demandloom.operators.trees import LIVE_MODEL
 from demandloom.plans.training import TEST_PREDICTIONS
 from demandloom.schemas import PANEL_KEY
 from demandloom.session import checkpoint
-from demandloom.sources.literals import literal_rows
 from demandloom.sources.tables import Tables, read_metrics_folder
 from demandloom.sources.workspace import Workspace
 

@@ -35,10 +35,8 @@ def extend_feature_table(
     Stored rows and codes stay as they are. The table is built first if the workspace lacks it.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    table = _feature_table(workspace)
-    if not table.exists():
-        store_features(workspace, tables)
-    dictionaries = read_dictionaries(_code_table(workspace))
+    table, codes = store_features(workspace, tables, reuse=True)
+    dictionaries = read_dictionaries(codes)
     rows = features.new_feature_rows(tables.history("sales"), tables.recent(), dictionaries)
     arrived = workspace.table("recent_features").replace(rows).read()
     table.append_new(arrived, PANEL_KEY)
@@ -100,20 +98,28 @@ def standardize_features(
     *,
     output_dir: str | None = None,
     split: YearSplit = DEFAULT_SPLIT,
+    reuse_features: bool = False,
 ) -> DataFrame:
     """Fit and save the optional input scaler before the test year, and apply it to that year.
 
     ``train_tree_models(scaled=True)`` trains on scaled inputs and hands the scaler on to scoring.
     """
     workspace = Workspace(spark, output_dir)
-    table, _ = store_features(workspace, Tables(spark, data_dir))
+    table, _ = store_features(workspace, Tables(spark, data_dir), reuse_features)
     scaler = store_scaler(workspace, table.read().where(split.before_test()))
     inputs = [scaler.standardized(name).alias(name) for name in MODEL_INPUTS]
     return table.read([split.test_year]).select(*PANEL_KEY, *inputs)
 
 
-def store_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable, StoredTable]:
-    """Write the feature table and its codes from the history, and return both."""
+def store_features(
+    workspace: Workspace, tables: Tables, reuse: bool = False
+) -> tuple[StoredTable, StoredTable]:
+    """Write the feature table and its codes from the history, and return both.
+
+    With ``reuse``, a table that the workspace already has is taken as it is.
+    """
+    if reuse and _feature_table(workspace).exists():
+        return _feature_table(workspace), _code_table(workspace)
     codes = _code_table(workspace).replace(encoding.fit_codes(tables.raw("monthly_demand")))
     rows = features.feature_rows(tables.history(), read_dictionaries(codes))
     return _feature_table(workspace).replace(rows), codes

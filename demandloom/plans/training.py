@@ -1,4 +1,8 @@
-"""Training, comparing and tuning the boosted-tree models."""
+"""Training, comparing and tuning the boosted-tree models.
+
+Each job first rebuilds the workspace's feature table. With ``reuse_features`` it trains on the
+stored one instead, including the months that ``extend_feature_table`` has added.
+"""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from demandloom.functions import errors
 from demandloom.operators import accuracy, leaderboard, splits, trees, tuning
 from demandloom.operators.leaderboard import MARKET_MODEL
+from demandloom.operators.moments import Moments
 from demandloom.operators.panel import with_sales
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
 from demandloom.operators.trees import LIVE_MODEL, TREE_MODELS, TreeSettings
@@ -20,6 +25,7 @@ from demandloom.plans.preparation import store_features, store_scaler
 from demandloom.schemas import PANEL_KEY
 from demandloom.session import checkpoint, run_together, shared_folder
 from demandloom.sources.models import PRODUCTION, ModelStore, SavedTrees, read_dictionaries
+from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 
@@ -44,6 +50,7 @@ def train_tree_models(
     split: YearSplit = DEFAULT_SPLIT,
     models: Mapping[str, TreeSettings] = TREE_MODELS,
     scaled: bool = False,
+    reuse_features: bool = False,
 ) -> DataFrame:
     """Train the tree models on the training and validation years, and predict the test year.
 
@@ -51,7 +58,9 @@ def train_tree_models(
     feature importances and residual histogram are written, and the scores are published.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    steps = _tree_steps(workspace, tables, model_store(tables, output_dir), models, split, scaled)
+    features, codes = store_features(workspace, tables, reuse_features)
+    scaler = store_scaler(workspace, features.read().where(split.before_test())) if scaled else None
+    steps = _tree_steps(features, codes, model_store(tables, output_dir), models, split, scaler)
     predictions = _store_diagnostics(workspace, run_together(spark, steps))
     scores = predictions.groupBy("model").agg(*errors.scores())
     workspace.documents("tree_metrics").publish(leaderboard.metrics_document(scores))
@@ -66,13 +75,15 @@ def train_and_compare_models(
     split: YearSplit = DEFAULT_SPLIT,
     models: Mapping[str, TreeSettings] = TREE_MODELS,
     skip_market: bool = False,
+    reuse_features: bool = False,
 ) -> DataFrame:
     """Train and save the market model and the tree models, compare them, publish ``metrics``.
 
     A model whose training fails is logged and left out of the comparison.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    steps = _tree_steps(workspace, tables, model_store(tables, output_dir), models, split)
+    features, codes = store_features(workspace, tables, reuse_features)
+    steps = _tree_steps(features, codes, model_store(tables, output_dir), models, split)
     if not skip_market:
         steps[MARKET_MODEL] = partial(
             train_market_model, spark, data_dir, output_dir=workspace.folder, split=split
@@ -107,10 +118,11 @@ def recursive_tree_forecast(
     output_dir: str | None = None,
     horizon: int = 6,
     settings: TreeSettings = RECURSIVE_SETTINGS,
+    reuse_features: bool = False,
 ) -> DataFrame:
     """Fit trees on the whole history and forecast every active series month by month."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    features, codes = store_features(workspace, tables)
+    features, codes = store_features(workspace, tables, reuse_features)
     model, dictionaries = trees.fit_trees(features.read(), settings), read_dictionaries(codes)
     forecasts = trees.forecast_recursively(model, tables.history(), dictionaries, horizon)
     return workspace.table("tree_forecasts").replace(forecasts).read()
@@ -124,6 +136,7 @@ def tune_trees_rolling_origin(
     split: YearSplit = DEFAULT_SPLIT,
     candidates: Sequence[TreeSettings] = TUNING_CANDIDATES,
     folds: int = splits.FOLDS,
+    reuse_features: bool = False,
 ) -> DataFrame:
     """Choose tree settings by expanding-window validation on the months before the test year.
 
@@ -131,7 +144,7 @@ def tune_trees_rolling_origin(
     are published as ``tuning_trials``, and the winner as ``chosen_settings``.
     """
     workspace = Workspace(spark, output_dir)
-    features, _ = store_features(workspace, Tables(spark, data_dir))
+    features, _ = store_features(workspace, Tables(spark, data_dir), reuse_features)
     trials = tuning.run_trials(features.read().where(split.before_test()), candidates, folds)
     if trials:
         workspace.documents("tuning_trials").publish([asdict(trial) for trial in trials])
@@ -166,24 +179,22 @@ def load_trees(tables: Tables, output_dir: str | None, name: str) -> SavedTrees:
 
 
 def _tree_steps(
-    workspace: Workspace,
-    tables: Tables,
+    features: StoredTable,
+    codes: StoredTable,
     store: ModelStore,
     models: Mapping[str, TreeSettings],
     split: YearSplit,
-    scaled: bool = False,
+    scaler: Moments | None = None,
 ) -> dict[str, Callable[[], _TestedTrees]]:
-    """Build the features once; each returned step trains, saves and applies one model."""
-    features, codes = store_features(workspace, tables)
+    """One step per model, which trains it, saves it and applies it to the test year."""
     training = features.read().where(split.in_final_fit())
     test = with_sales(features.read([split.test_year]))
-    scaler = store_scaler(workspace, training) if scaled else None
 
     def train(name: str) -> _TestedTrees:
         model = trees.fit_trees(training, models[name], scaler)
         store.save_trees(name, model, codes)
         predictions = model.predict(test).select(*PANEL_KEY, "sales", "predicted")
-        return _TestedTrees(predictions, model.importances(workspace.spark))
+        return _TestedTrees(predictions, model.importances(store.spark))
 
     return {name: partial(train, name) for name in models}
 

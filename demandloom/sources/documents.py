@@ -15,7 +15,7 @@ class DocumentLog:
     """A folder of ``000001.json``, ``000002.json``, ... in which the last one is current.
 
     Publishing never touches an earlier document, so readers always find a complete one and the
-    folder doubles as an audit trail.
+    folder doubles as an audit trail. The numbers must stay unbroken, so none may be removed.
     """
 
     spark: SparkSession

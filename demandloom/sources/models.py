@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from demandloom.exceptions import ModelNotFound
 from demandloom.operators.encoding import CODE_COLUMNS
 from demandloom.operators.moments import Moments
 from demandloom.operators.seasonal import ORDER_COLUMNS
@@ -19,10 +20,6 @@ from demandloom.sources.workspace import Workspace
 PRODUCTION = "production"
 
 
-class ModelNotFound(FileNotFoundError):
-    """A model was asked for that has not been trained."""
-
-
 def read_dictionaries(codes: StoredTable) -> Mapping[str, DataFrame]:
     """One dictionary per category from a stored code table.
 

@@ -8,9 +8,9 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from demandloom.literals import literal_rows
 from demandloom.sources import files
 from demandloom.sources.documents import DocumentLog
-from demandloom.sources.literals import literal_rows
 
 _VERSIONS = "_versions"
 

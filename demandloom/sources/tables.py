@@ -5,16 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.literals import literal_rows
 from demandloom.schemas import COPY_KEYS, PANEL_KEY, PANEL_SCHEMA, PANEL_TYPES, TABLE_SCHEMAS
 from demandloom.sources import files
-from demandloom.sources.literals import literal_rows
+from demandloom.sources.workspace import Workspace
+
+# The workspace table that deliveries and corrections are merged into.
+HISTORY = "history"
 
 
 @dataclass(frozen=True)
 class Tables:
     """A folder with one ``<name>.parquet`` file or directory per table.
 
-    The two panel tables may be given as ``<name>.csv`` instead.
+    The two panel tables may be given as ``<name>.csv`` instead. The folder may also be a
+    workspace, whose maintained history then stands in for ``monthly_demand``.
     """
 
     spark: SparkSession
@@ -24,8 +29,12 @@ class Tables:
         """The table as it was delivered, repeated rows included."""
         parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
         schema = TABLE_SCHEMAS[name]
-        if schema == PANEL_SCHEMA and not self._has(parquet) and self._has(csv):
-            return read_panel(self.spark, csv)
+        if schema == PANEL_SCHEMA and not self._has(parquet):
+            maintained = Workspace(self.spark, self.folder).table(HISTORY)
+            if self._has(csv):
+                return read_panel(self.spark, csv)
+            if name == "monthly_demand" and maintained.exists():
+                return maintained.read().select(*PANEL_TYPES)
         return self.spark.read.schema(schema).parquet(parquet)
 
     def records(self, name: str) -> DataFrame:

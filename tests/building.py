@@ -8,9 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from demandloom.literals import literal_rows
 from demandloom.operators.trees import TreeSettings
 from demandloom.schemas import PANEL_COLUMNS, PANEL_SCHEMA, TABLE_SCHEMAS
-from demandloom.sources.literals import literal_rows
 
 HEADER = ",".join(PANEL_COLUMNS)
 NOON = datetime(2025, 3, 5, 12)

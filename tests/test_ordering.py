@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from demandloom.literals import literal_rows
 from demandloom.operators import joins, ordering
-from demandloom.sources.literals import literal_rows
 from tests.building import values
 
 

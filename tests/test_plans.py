@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from demandloom.literals import literal_rows
 from demandloom.operators import encoding, features, joins, orders, requests
 from demandloom.operators.panel import Selection
 from demandloom.plans import dashboard, evaluation, exploration, preparation, serving
-from demandloom.sources.literals import literal_rows
 from demandloom.sources.tables import Tables
 
 

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from demandloom.literals import literal_rows
 from demandloom.plans import dashboard
 from demandloom.schemas import PANEL_COLUMNS
 from demandloom.session import shared_folder, task_count
 from demandloom.sources import files
-from demandloom.sources.literals import literal_rows
 from demandloom.sources.stored import CSV, JSON_LINES, PARQUET
 from demandloom.sources.tables import Tables, read_panel
 from demandloom.sources.workspace import Workspace

@@ -8,11 +8,13 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from demandloom.exceptions import ModelNotFound, NothingToFit
 from demandloom.operators import trees, tuning
-from demandloom.operators.trees import TREE_MODELS, NothingToFit, TreeSettings
-from demandloom.plans import evaluation, maintenance, preparation_sql, training
+from demandloom.operators.splits import YearSplit
+from demandloom.operators.trees import TREE_MODELS, TreeSettings
+from demandloom.plans import evaluation, maintenance, preparation, preparation_sql, training
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY
-from demandloom.sources.models import PRODUCTION, ModelNotFound, ModelStore, read_dictionaries
+from demandloom.sources.models import PRODUCTION, ModelStore, read_dictionaries
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 from tests.building import QUICK, QUICK_MODELS, month, series_rows, values, write_tables
@@ -140,6 +142,14 @@ def test_jobs_without_a_workspace_share_the_models_of_one_history(spark, tmp_pat
     assert training.load_trees(Tables(spark, second), None, PRODUCTION).model.settings == STUMP
 
 
+def test_training_can_use_the_extended_feature_table(spark, small_dir, trained_dir):
+    arrived = preparation.extend_feature_table(spark, small_dir, output_dir=trained_dir)
+    options = {"split": YearSplit(2024, 2025), "models": {"m": STUMP}, "reuse_features": True}
+    predictions = training.train_tree_models(spark, "unused", output_dir=trained_dir, **options)
+    expected = arrived.where("year = 2025 AND sales IS NOT NULL")
+    assert values(predictions, *PANEL_KEY) == values(expected, *PANEL_KEY) != []
+
+
 def test_training_needs_feature_rows(spark, tmp_path):
     data = write_tables(tmp_path, monthly_demand=series_rows([1] * 12))
     with pytest.raises(NothingToFit):
