@@ -14,6 +14,11 @@ def month_index(date: Column | str = "date") -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def new_year(year: int) -> Column:
+    """The first of January as a constant, which unlike ``year(date)`` a scan can filter on."""
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1))
+
+
 def by_month(keys: Sequence[str]) -> WindowSpec:
     """A window over one series, whose range frames are measured in calendar months."""
     return Window.partitionBy(*keys).orderBy(month_index())

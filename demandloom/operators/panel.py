@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +29,9 @@ class Selection:
         if self.regions is not None:
             panel = panel.where(F.col("region").isin(list(self.regions)))
         if self.year_from is not None:
-            panel = panel.where(F.col("date") >= date(max(self.year_from, MINYEAR), 1, 1))
+            panel = panel.where(F.col("date") >= calendar.new_year(self.year_from))
         if self.year_to is not None:
-            panel = panel.where(F.col("date") <= date(min(self.year_to, MAXYEAR), 12, 31))
+            panel = panel.where(F.col("date") < calendar.new_year(self.year_to + 1))
         return panel
 
 

@@ -1,7 +1,6 @@
 """Splitting by time alone, so that no model is scored on months that it has seen."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,14 +25,9 @@ class YearSplit:
         if self.val_year >= self.test_year:
             raise ValueError("The validation year must come before the test year.")
 
-    @property
-    def test_start(self) -> date:
-        """The first day of the test year."""
-        return date(self.test_year, 1, 1)
-
     def in_train(self) -> Column:
         """The years before the validation year."""
-        return F.col("date") < date(self.val_year, 1, 1)
+        return F.col("date") < calendar.new_year(self.val_year)
 
     def in_val(self) -> Column:
         """The validation year."""
@@ -49,7 +43,7 @@ class YearSplit:
 
     def before_test(self) -> Column:
         """Everything before the test year, for models that need an unbroken series."""
-        return F.col("date") < self.test_start
+        return F.col("date") < calendar.new_year(self.test_year)
 
     def labels(self) -> dict[str, Column]:
         """``split``, ``in_final_fit`` and ``drift_side``."""
@@ -126,4 +120,5 @@ def fold_baselines(panel: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def _in_year(year: int) -> Column:
-    return F.col("date").between(date(year, 1, 1), date(year, 12, 31))
+    day = F.col("date")
+    return (day >= calendar.new_year(year)) & (day < calendar.new_year(year + 1))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from demandloom.functions import errors, policy
 from demandloom.functions.arithmetic import total
 from demandloom.operators import accuracy, updates
-from demandloom.operators.joins import salted_join
+from demandloom.operators.joins import broadcast_if_small, salted_join
 from demandloom.operators.panel import with_sales
 from demandloom.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES
+from demandloom.session import checkpoint
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 from demandloom.streaming.runner import DEFAULT_OPTIONS, StreamOptions, run_stream
@@ -65,25 +66,33 @@ def stream_brand_totals(
 ) -> DataFrame:
     """Keep monthly brand totals live, starting from the history; corrections replace figures.
 
-    Each batch merges into a table of every updated key's sales, and the totals of the months
-    that it touched are summed again. Taking the newest version is idempotent, so this stream
-    needs no state.
+    A batch takes back what its keys have contributed so far and adds their newest figures, so no
+    total is ever summed again. Taking the newest version is idempotent, which spares this stream
+    a state store.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     schema = "date date, brand string, region string, sales bigint, update_id bigint"
     corrections = workspace.table("live_sales", partition_by="date", schema=schema)
     totals, history = workspace.table("live_brand_totals"), tables.history("sales")
     if not totals.exists():
-        totals.replace(_brand_totals(history, corrections.read()))
+        totals.replace(_brand_totals(_contributions(history, corrections.read())))
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
         months = corrections.partitions_of(arrived)
-        versions = corrections.read(months).unionByName(arrived)
-        newest = updates.newest(versions, PANEL_KEY, "update_id", ["sales"])
-        corrected = corrections.replace_partitions(newest, batch_id).read(months)
-        is_touched = F.col("date").isin(months)
-        fresh = _brand_totals(history.where(is_touched), corrected)
-        totals.replace(totals.read().where(~is_touched).unionByName(fresh), batch_id)
+        keys = broadcast_if_small(checkpoint(arrived.select(*PANEL_KEY).distinct()))
+        original = history.where(F.col("date").isin(months)).join(keys, PANEL_KEY, "left_semi")
+        stored = corrections.read(months)
+        earlier = stored.join(keys, PANEL_KEY, "left_semi")
+        versions = earlier.unionByName(arrived)
+        newest = checkpoint(updates.newest(versions, PANEL_KEY, "update_id", ["sales"]))
+
+        taken_back = _contributions(original, earlier, sign=-1)
+        added = _contributions(original.limit(0), newest)
+        # The totals go first: a replay must still find the figures that they take back.
+        changed = totals.read().unionByName(taken_back).unionByName(added)
+        totals.replace(_brand_totals(changed), batch_id)
+        others = stored.join(keys, PANEL_KEY, "left_anti")
+        corrections.replace_partitions(others.unionByName(newest), batch_id)
 
     valid = updates.with_usable_key(options.read(tables, "demand_updates"))
     stream = valid.select(*PANEL_KEY, "sales", "update_id")
@@ -146,12 +155,18 @@ def _follow_ups(runs: DataFrame) -> DataFrame:
     return verdicts.replace(FOLLOW_UPS, subset=["follow_up"])
 
 
-def _brand_totals(history: DataFrame, corrections: DataFrame) -> DataFrame:
-    current = history.join(corrections, PANEL_KEY, "left_anti").unionByName(
-        corrections, allowMissingColumns=True
-    )
-    return current.groupBy("date", "brand").agg(
-        total("sales").alias("sales"),
-        F.count("*").alias("regions"),
-        F.count("update_id").alias("updated_regions"),
+def _contributions(history: DataFrame, corrections: DataFrame, sign: int = 1) -> DataFrame:
+    """What each key adds to its brand's totals: its correction, or else its history row."""
+    uncorrected = history.join(corrections, PANEL_KEY, "left_anti")
+    return uncorrected.unionByName(corrections, allowMissingColumns=True).select(
+        "date",
+        "brand",
+        (sign * F.col("sales")).alias("sales"),
+        F.lit(sign).alias("regions"),
+        F.when(F.col("update_id").isNotNull(), sign).alias("updated_regions"),
     )
+
+
+def _brand_totals(contributions: DataFrame) -> DataFrame:
+    sums = [total(name).alias(name) for name in ("sales", "regions", "updated_regions")]
+    return contributions.groupBy("date", "brand").agg(*sums)

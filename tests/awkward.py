@@ -221,7 +221,7 @@ def _lookups() -> list:
         *(f"brand={brand} region=north month=2025-0{n}" for brand in BRANDS for n in range(1, 7)),
         *(good.replace("2025-12", text) for text in ("2030-01", "2025-13", "2025-1", "2025-12-01")),
         *(f"{good} {extra}" for extra in ("please", "a=b=c")),
-        good.replace(" ", " "),
+        good.replace(" ", "\N{NO-BREAK SPACE}"),
         good.replace("brand", "Brand"),
         good.lower(),
         "",

@@ -36,7 +36,8 @@ def test_a_selection_reaches_the_scan_and_unused_columns_do_not(spark, small_dir
     selection = Selection(["a", "b"], ["r"], 2020, 2021)
     plan = plan_of(dashboard.brand_monthly_trend(spark, small_dir, selection=selection))
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan)
-    for condition in ("In(brand", "EqualTo(region", "date,2020-01-01", "date,2021-12-31"):
+    years = ["GreaterThanOrEqual(date,2020-01-01)", "LessThan(date,2022-01-01)"]
+    for condition in ("In(brand", "EqualTo(region", *years):
         assert condition in pushed
     assert "ReadSchema: struct<date:date,brand:string,region:string,sales:bigint>" in plan
 
