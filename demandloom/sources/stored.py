@@ -34,6 +34,7 @@ CSV = FileFormat(
     # Under the default null marker a quoted empty text would be read as null too.
     {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"},
 )
+_FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON_LINES, CSV)}
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,14 @@ class StoredTable:
     schema: StructType | str | None = None
     file_format: FileFormat = PARQUET
 
+    def as_written(self) -> "StoredTable":
+        """This table with the partitioning and format that it already has, if it exists."""
+        version = self._versions.latest()
+        if version is None:
+            return self
+        file_format = _FORMATS[version["format"]]
+        return StoredTable(self.spark, self.path, version["partition_by"], self.schema, file_format)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._versions.count() > 0
@@ -164,6 +173,8 @@ class StoredTable:
         next_version = {
             "folders": keep(version["folders"], written) + written,
             "batch_id": version["batch_id"] if batch_id is None else batch_id,
+            "partition_by": self.partition_by,
+            "format": self.file_format.name,
             "schema": rows.schema.jsonValue(),
         }
         self._versions.publish(next_version, after=number)

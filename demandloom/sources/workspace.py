@@ -28,8 +28,12 @@ class Workspace:
         schema: StructType | str | None = None,
         file_format: FileFormat = PARQUET,
     ) -> StoredTable:
-        """The table of that name. With a ``schema`` it reads as empty until it is written."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by, schema, file_format)
+        """The table of that name. With a ``schema`` it reads as empty until it is written.
+
+        Partitioning and format apply to a new table; an existing one keeps its own.
+        """
+        table = StoredTable(self.spark, f"{self.folder}/{name}", partition_by, schema, file_format)
+        return table.as_written()
 
     def documents(self, name: str) -> DocumentLog:
         """The JSON documents of that name."""

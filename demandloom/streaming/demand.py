@@ -68,14 +68,14 @@ def stream_brand_totals(
 
     A batch takes back what its keys have contributed so far and adds their newest figures, so no
     total is ever summed again. Taking the newest version is idempotent, which spares this stream
-    a state store.
+    a state store. The history must stay as it was when the workspace was started.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     schema = "date date, brand string, region string, sales bigint, update_id bigint"
     corrections = workspace.table("live_sales", partition_by="date", schema=schema)
     totals, history = workspace.table("live_brand_totals"), tables.history("sales")
     if not totals.exists():
-        totals.replace(_brand_totals(_contributions(history, corrections.read())))
+        totals.replace(_brand_totals(_contributions(_corrected(history, corrections.read()))))
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
         months = corrections.partitions_of(arrived)
@@ -86,10 +86,9 @@ def stream_brand_totals(
         versions = earlier.unionByName(arrived)
         newest = checkpoint(updates.newest(versions, PANEL_KEY, "update_id", ["sales"]))
 
-        taken_back = _contributions(original, earlier, sign=-1)
-        added = _contributions(original.limit(0), newest)
+        taken_back = _contributions(_corrected(original, earlier), sign=-1)
+        changed = totals.read().unionByName(taken_back).unionByName(_contributions(newest))
         # The totals go first: a replay must still find the figures that they take back.
-        changed = totals.read().unionByName(taken_back).unionByName(added)
         totals.replace(_brand_totals(changed), batch_id)
         others = stored.join(keys, PANEL_KEY, "left_anti")
         corrections.replace_partitions(others.unionByName(newest), batch_id)
@@ -155,10 +154,14 @@ def _follow_ups(runs: DataFrame) -> DataFrame:
     return verdicts.replace(FOLLOW_UPS, subset=["follow_up"])
 
 
-def _contributions(history: DataFrame, corrections: DataFrame, sign: int = 1) -> DataFrame:
-    """What each key adds to its brand's totals: its correction, or else its history row."""
+def _corrected(history: DataFrame, corrections: DataFrame) -> DataFrame:
     uncorrected = history.join(corrections, PANEL_KEY, "left_anti")
-    return uncorrected.unionByName(corrections, allowMissingColumns=True).select(
+    return uncorrected.unionByName(corrections, allowMissingColumns=True)
+
+
+def _contributions(figures: DataFrame, sign: int = 1) -> DataFrame:
+    """What each key's figure adds to its brand's totals, or takes from them."""
+    return figures.select(
         "date",
         "brand",
         (sign * F.col("sales")).alias("sales"),

@@ -91,6 +91,14 @@ def test_a_replayed_batch_is_skipped_even_after_compaction(workspace, frame):
     assert (len(table.folders()), len(table.superseded_folders())) == (1, 2)
 
 
+def test_a_table_keeps_its_partitions_and_format_however_it_is_opened(workspace, frame):
+    table = workspace.table("t", "year", file_format=CSV).replace(frame((1, 2020, "a")))
+    by_name = workspace.table("t")
+    by_name.replace(by_name.read())
+    assert content(table.upsert(frame((1, 2020, "b")), ["id"])) == [(1, 2020, "b")]
+    assert content(by_name) == [(1, 2020, "b")]
+
+
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES, PARQUET], ids=lambda kind: kind.name)
 def test_text_and_nulls_survive_a_round_trip(workspace, frame, file_format):
     texts = [None, "", " ", " pad ", "a,b", '"', '""', "back\\", '\\"']
