@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandloom.literals import literal_rows
@@ -97,9 +98,10 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.load(paths, self.file_format.name, schema).select(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in: years or dates, so never more than a calendar."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        names = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return [name for (name,) in names.collect()]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Make ``rows`` the whole table."""

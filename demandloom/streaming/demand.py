@@ -7,7 +7,7 @@ from demandloom.functions import errors, policy
 from demandloom.functions.arithmetic import total
 from demandloom.operators import accuracy, updates
 from demandloom.operators.joins import broadcast_if_small, salted_join
-from demandloom.operators.panel import with_sales
+from demandloom.operators.panel import in_months_of, with_sales
 from demandloom.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES
 from demandloom.session import checkpoint
 from demandloom.sources.tables import Tables
@@ -78,10 +78,9 @@ def stream_brand_totals(
         totals.replace(_brand_totals(_contributions(_corrected(history, corrections.read()))))
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
-        months = corrections.partitions_of(arrived)
         keys = broadcast_if_small(checkpoint(arrived.select(*PANEL_KEY).distinct()))
-        original = history.where(F.col("date").isin(months)).join(keys, PANEL_KEY, "left_semi")
-        stored = corrections.read(months)
+        original = history.where(in_months_of(arrived)).join(keys, PANEL_KEY, "left_semi")
+        stored = corrections.read(corrections.partitions_of(arrived))
         earlier = stored.join(keys, PANEL_KEY, "left_semi")
         versions = earlier.unionByName(arrived)
         newest = checkpoint(updates.newest(versions, PANEL_KEY, "update_id", ["sales"]))
@@ -117,8 +116,7 @@ def stream_weekly_monitor(
     follow_ups = workspace.table("weekly_follow_ups")
 
     def write_batch(actuals: DataFrame, batch_id: int) -> None:
-        months = [day for (day,) in actuals.select("date").distinct().collect()]
-        issued = tables.raw("forecast_log").where(F.col("date").isin(months))
+        issued = tables.raw("forecast_log").where(in_months_of(actuals))
         live = accuracy.current_forecasts(issued, accuracy.CHAMPION).dropna(subset="predicted")
         pairs = salted_join(actuals, live, PANEL_KEY, "update_id")
         runs = summaries.replace(_add_to_runs(summaries.read(), pairs), batch_id).read()

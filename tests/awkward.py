@@ -131,6 +131,7 @@ def _updates(rows: list, chance: random.Random) -> list:
         panel_row(month(85), brand=None),
         panel_row(month(85), region=None),
         panel_row(date(2025, 2, 15), "Orvanto", "north"),
+        *(panel_row(date(year, 2, 1), sales=sales) for year in (225, 9025) for sales in range(4)),
     ]
     return [(number, chance.choice(moments), *row) for number, row in enumerate(changed)]
 
