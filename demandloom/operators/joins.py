@@ -2,23 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether both the rows and the bytes of a stored or checkpointed table are few enough."""
+    if side.count() > MAX_BROADCAST_ROWS:
+        return False
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark a narrow join side for broadcast if a count shows that it is small.
+    """Mark a join side for broadcast if it has been measured as small.
 
     A larger side is shuffled, and adaptive execution splits its hot keys. The side is read
-    twice, so pass a stored or checkpointed one.
+    again, so pass a stored or checkpointed one.
     """
-    return F.broadcast(side) if side.count() <= MAX_BROADCAST_ROWS else side
+    return F.broadcast(side) if fits_broadcast(side) else side
+
+
+def look_up(
+    askers: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    asker_id: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join by broadcast if ``answers`` is measured as small, and with salted keys otherwise."""
+    if fits_broadcast(answers):
+        return askers.join(F.broadcast(answers), list(key), how)
+    return salted_join(askers, answers, key, asker_id, how)
 
 
 def salted_join(
-    askers: DataFrame, answers: DataFrame, key: Sequence[str], asker_id: str, how: str = "inner"
+    askers: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    asker_id: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows that may crowd on a few keys with a table too large to broadcast.
 

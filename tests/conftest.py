@@ -2,23 +2,24 @@
 
 import os
 import shutil
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from demandloom.plans import training
 from demandloom.schemas import TABLE_SCHEMAS
-from demandloom.session import build_session
+from demandloom.session import build_session, settings_of
 from tests import awkward
 from tests.building import QUICK_MODELS, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, to show that no result depends on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -30,29 +31,23 @@ def spark():
 @pytest.fixture
 def with_settings(spark):
     """A context manager that changes session settings for a while."""
+    return partial(settings_of, spark)
 
-    @contextmanager
-    def changed(settings):
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
 
-    return changed
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
