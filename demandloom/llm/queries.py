@@ -3,11 +3,28 @@
 The folder has ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.llm import decontamination, line_dedup, packing, quality, tokenization
+from demandloom.llm import (
+    chosen_path,
+    decontamination,
+    language_id,
+    line_dedup,
+    packing,
+    ppm,
+    quality,
+    repeated_spans,
+    tokenization,
+    unigrams,
+    warc,
+    wrappers,
+)
+from demandloom.llm.columns import in_fold, utf8_bytes
 from demandloom.llm.scratch import Scratch
+from demandloom.session import shared_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,12 +32,57 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a byte PPM model and under word unigrams.
+
+    Both learn from six sevenths of the documents, so the held-out seventh shows how they do on
+    text that they have not seen.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(7, 2)
+    by_bytes = ppm.score(docs, ~held_out).drop("doc_id").dropDuplicates(["key"])
+    scores = unigrams.score(docs, ~held_out).join(by_bytes, "key")
+    by_words = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scores.select("doc_id", held_out.alias("held_out"), *by_words, "score", "bits_per_symbol")
+
+
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line exactly or nearly."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_similar_lines(docs)
 
 
+def wrapper_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and the like."""
+    return wrappers.extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", "n_chars", "host"
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.length(utf8_bytes()).cast("long")
+    return repeated_spans.remove_repeated_spans(docs).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def crf_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of its parts, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(5, 0)
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans"
+    )
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     pieces = tokenization.cut_into_pieces(read_table(spark, data_dir, "documents"))
@@ -38,6 +100,25 @@ def risk_controlled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(measured, cutoffs).select("doc_id", *counts, *verdict)
 
 
+def zstandard_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page, storing equal payloads once, and index the archives by reading them.
+
+    The archives go to the new folder ``output_dir``, by default one in the shared folder.
+    """
+    folder = output_dir or f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = Scratch(spark).store(warc.read_archives(spark, folder).drop("headers", "payload"))
+    content = ["payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return warc.resolve_revisits(records).select("page_id", *content, "url", "problem")
+
+
+def chosen_path_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and to how many documents it is linked."""
+    return chosen_path.similarity_classes(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "class_id", "n_links"
+    )
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats the benchmark, which items, and in which byte spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -1,6 +1,7 @@
 """Intermediate tables that outlive executors and do not pile up."""
 
 import uuid
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ class Scratch:
                 file_system.delete(location, True)
                 del self._tables[path]
 
+    def release_since(self, first: DataFrame, kept: DataFrame) -> None:
+        """Release ``first`` and all that was stored after it, except the table it all led to."""
+        later = list(dropwhile(lambda table: table is not first, self._tables.values()))
+        self.release(*(table for table in later if table is not kept))
+
     def keep_only(self, *tables: DataFrame) -> None:
         """Release everything but the tables that the job's result still reads."""
         stored = self._tables.values()
