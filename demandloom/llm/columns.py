@@ -80,5 +80,6 @@ def unpack_rows(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """
     names = rows.schema["row"].dataType.names
     columns = {name.lower(): F.col("row").getField(name).alias(name) for name in names}
-    columns |= {name: result.alias(name) for name, result in results.items()}
-    return rows.select(*columns.values())
+    columns |= {name: F.col("results").getField(name).alias(name) for name in results}
+    computed = F.struct(*(result.alias(name) for name, result in results.items()))
+    return rows.select("row", computed.alias("results")).select(*columns.values())
