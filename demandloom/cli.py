@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.exceptions import NothingToFit
+from demandloom.operators.seasonal import Order
 from demandloom.plans import (
     dashboard,
     evaluation,
@@ -55,6 +56,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     str: {},
     str | None: {},
+    Order: {"nargs": 4, "type": int},
     Sequence[str]: {"nargs": "*"},
     Sequence[str] | None: {"nargs": "*"},
 }

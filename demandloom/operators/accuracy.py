@@ -35,7 +35,7 @@ def current_forecasts(log: DataFrame, model: str | None = None) -> DataFrame:
 def pair_with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Forecasts with the actual row of their series and month, where both numbers are known."""
     known = forecasts.where(F.col("predicted").isNotNull())
-    return known.join(_actuals_for(forecasts, actuals), PANEL_KEY)
+    return known.join(with_sales(actuals), PANEL_KEY)
 
 
 def pair_with_recent(forecasts: DataFrame, recent: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def largest_errors(pairs: DataFrame, count: int) -> DataFrame:
     Spark applies a limit on ``row_number`` in every task before the shuffle, so a month's rows
     never meet in one place.
     """
-    missed = pairs.select(*PANEL_KEY, "sales", "predicted", errors.residual().alias("residual"))
+    residual = errors.residual().alias("residual")
+    missed = checkpoint(pairs.select(*PANEL_KEY, "sales", "predicted", residual))
     worst_first = Window.partitionBy("date").orderBy(F.abs("residual").desc(), *SERIES_KEY)
     worst = missed.withColumn("error_rank", F.row_number().over(worst_first))
     months = missed.groupBy("date").agg(F.sum(F.abs("residual")).alias("all_error"))
@@ -158,7 +159,7 @@ def interval_quality(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     intervals = forecasts.dropna(subset=["lower_95", "upper_95"])
     inside = F.col("sales").between(F.col("lower_95"), F.col("upper_95"))
     return (
-        intervals.join(_actuals_for(forecasts, actuals), PANEL_KEY, "left")
+        intervals.join(with_sales(actuals), PANEL_KEY, "left")
         .groupBy("model", "brand")
         .agg(
             F.count("*").alias("intervals"),
@@ -255,9 +256,52 @@ def quality_shift(forecasts: DataFrame, reference: DataFrame, current: DataFrame
     return quality.withColumn("mape_change", F.when(is_current, F.col("mape") - record))
 
 
-def _actuals_for(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    # Forecasts cover only the end of the history, and the rest need not be shuffled.
-    return with_sales(actuals).where(since_start_of(forecasts))
+def compare_on_market(pairs: DataFrame, market: DataFrame) -> DataFrame:
+    """Each model's predictions summed by month, judged on the sales that they cover."""
+    months = pairs.groupBy("model", "date").agg(*_sums())
+    by_model = Window.partitionBy("model")
+    return (
+        months.join(market.select("date", F.col("sales").alias("market_sales")), "date")
+        .select(
+            "model",
+            "date",
+            "market_sales",
+            F.col("sales").alias("covered_sales"),
+            "predicted",
+            errors.ape().alias("ape"),
+            errors.mae().over(by_model).alias("market_mae"),
+            errors.mape().over(by_model).alias("market_mape"),
+        )
+        .withColumn("is_best", is_lowest("market_mape"))
+    )
+
+
+def value_added(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    """A model's errors beside those of last year's number and of a trend line, by brand and in all.
+
+    The three methods are judged on the same rows: those that all of them can predict.
+    """
+    time = calendar.month_index()
+    earlier = calendar.by_month(SERIES_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    slope = F.regr_slope("sales", time).over(earlier)
+    on_line = F.avg("sales").over(earlier) + slope * (time - F.avg(time).over(earlier))
+    simple = {"last_year": calendar.months_earlier("sales", 12, SERIES_KEY), "trend_line": on_line}
+    live = forecasts.select(*PANEL_KEY, F.col("predicted").alias(CHAMPION))
+    rows = with_sales(history).withColumns(simple).join(live, PANEL_KEY).dropna()
+    pairs = rows.unpivot(["brand", "sales"], [CHAMPION, *simple], "method", "predicted")
+    scores = (
+        pairs.withColumn("predicted", not_negative(F.col("predicted")))
+        .groupingSets([["method", "brand"], ["method"]], "method", "brand")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.sum(not_negative(-errors.residual())).alias("over_units"),
+            F.sum(not_negative(errors.residual())).alias("short_units"),
+            errors.mape().alias("mape"),
+        )
+    )
+    to_beat = F.max(F.when(F.col("method") == CHAMPION, F.col("mape")))
+    gain = F.col("mape") - to_beat.over(Window.partitionBy("brand"))
+    return scores.withColumn("gain_points", gain)
 
 
 def _sums() -> list[Column]:

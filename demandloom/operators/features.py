@@ -68,18 +68,16 @@ def feature_rows(panel: DataFrame, dictionaries: Mapping[str, DataFrame]) -> Dat
 
 
 def new_feature_rows(
-    history: DataFrame, recent: DataFrame, dictionaries: Mapping[str, DataFrame]
+    history: DataFrame, arrived: DataFrame, dictionaries: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Feature rows for those keys of ``recent`` that ``history`` lacks.
+    """Feature rows for the rows of ``arrived`` that are ``is_recent`` and that ``history`` lacks.
 
-    Lags reach into both tables. Of the history only key and sales are read, and only the rows
-    that a lag can reach get features. A restated key sorts directly behind its original, which
-    tells it apart without a join.
+    Lags reach into all rows of both tables. Of the history only key and sales are read, and only
+    the rows that a lag can reach get features. A restated key sorts directly behind its original,
+    which tells it apart without a join.
     """
-    combined = history.select(*PANEL_KEY, "sales", F.lit(False).alias("is_recent")).unionByName(
-        recent.withColumn("is_recent", F.lit(True)), allowMissingColumns=True
-    )
-    series = Window.partitionBy(*SERIES_KEY).orderBy("date", "is_recent")
+    combined = history.select(*PANEL_KEY, "sales").unionByName(arrived, allowMissingColumns=True)
+    series = Window.partitionBy(*SERIES_KEY).orderBy("date", F.asc_nulls_first("is_recent"))
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_recent = F.min(F.when(F.col("is_recent"), F.col("date"))).over(whole)
     out_of_reach = F.lead("date", max(LAGS)).over(series) < first_recent

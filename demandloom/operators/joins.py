@@ -1,20 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.session import run_together
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 def fits_broadcast(side: DataFrame) -> bool:
     """Whether both the rows and the bytes of a stored or checkpointed table are few enough."""
-    if side.count() > MAX_BROADCAST_ROWS:
-        return False
-    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    sizes = side.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    rows, size = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -26,6 +28,13 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side
 
 
+def broadcast_each_if_small(sides: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``broadcast_if_small`` for several named sides, measured at the same time."""
+    spark = next(iter(sides.values())).sparkSession
+    steps = {name: partial(broadcast_if_small, side) for name, side in sides.items()}
+    return run_together(spark, steps)
+
+
 def look_up(
     askers: DataFrame,
     answers: DataFrame,

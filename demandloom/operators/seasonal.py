@@ -22,7 +22,7 @@ Order = tuple[int, int, int, int]
 
 # Orders are (p, q, seasonal P, seasonal Q). The stepwise search of Hyndman and Khandakar (2008)
 # starts from four models and moves, in either direction, for as long as the AIC falls. Seasonal
-# orders stop at 1: with a handful of years, a second term only replays one-off events.
+# orders by default stop at 1: with a handful of years, a second term only replays one-off events.
 MAX_ORDER: Order = (3, 3, 1, 1)
 STEPWISE_START = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (2, 2, 1, 1))
 MOVES = ((1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1))
@@ -41,7 +41,7 @@ Z_95 = 1.959964
 
 _FIT = (
     "aic double, order array<int>, constant double, sigma2 double, ar array<double>, "
-    "ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>"
+    "ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>, converged boolean"
 )
 _PATHS = "expected array<double>, standard_error array<double>"
 _SERIES_PER_TASK = (100, 20_000)
@@ -65,13 +65,19 @@ def gather_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_models(series: DataFrame, start: Sequence[Order] = STEPWISE_START) -> DataFrame:
+def fit_models(
+    series: DataFrame, start: Sequence[Order] = STEPWISE_START, max_order: Order = MAX_ORDER
+) -> DataFrame:
     """For each gathered series, the model of lowest AIC that a search from ``start`` finds.
 
     Each step fits the untried neighbours of every series' best order. Series that find nothing
     better drop out, so later steps are small. A candidate that fails is passed over, and the
     model without ARMA terms, which cannot fail, is always among the starting points.
+
+    ``at_max_order`` marks a model that has reached ``max_order`` in some place, so that a wider
+    search might improve on it. ``converged`` is false if its estimation ran out of iterations.
     """
+    start = [tuple(map(min, order, max_order)) for order in start]
     cores = series.sparkSession.sparkContext.defaultParallelism
     filled = series.withColumn("history", _without_gaps(F.col("points"))).drop("points")
     state = checkpoint(
@@ -91,7 +97,7 @@ def fit_models(series: DataFrame, start: Sequence[Order] = STEPWISE_START) -> Da
         "best": F.when(stays_best, F.col("best")).otherwise(F.col("fit")),
         "tried": F.concat("tried", "untried"),
     }
-    next_steps = F.array_except(_neighbours(F.col("best.order")), "tried")
+    next_steps = F.array_except(_neighbours(F.col("best.order"), max_order), "tried")
 
     settled = [state.limit(0)]
     while searching := state.where(is_searching).count():
@@ -100,7 +106,7 @@ def fit_models(series: DataFrame, start: Sequence[Order] = STEPWISE_START) -> Da
         advanced = fitted.withColumns(progress).drop("fit")
         state = checkpoint(advanced.withColumn("untried", next_steps))
         settled.append(state.where(~is_searching))
-    return _model_table(reduce(DataFrame.unionByName, settled), filled.columns)
+    return _model_table(reduce(DataFrame.unionByName, settled), filled.columns, max_order)
 
 
 def forecast(models: DataFrame, keys: Sequence[str], horizon: Column) -> DataFrame:
@@ -178,7 +184,7 @@ def _differencing(history: Column) -> Column:
     return F.least(*options)
 
 
-def _model_table(settled: DataFrame, series_columns: Sequence[str]) -> DataFrame:
+def _model_table(settled: DataFrame, series_columns: Sequence[str], max_order: Order) -> DataFrame:
     order = F.col("best.order")
     orders = {"p": order[0], "q": order[1], "seasonal_p": order[2], "seasonal_q": order[3]}
     # Filled months bring no noise of their own, so they must not dilute its estimate.
@@ -191,6 +197,8 @@ def _model_table(settled: DataFrame, series_columns: Sequence[str]) -> DataFrame
         sigma2.alias("sigma2"),
         "best.aic",
         F.size("tried").alias("candidates_tried"),
+        F.greatest(*(order[i] == limit for i, limit in enumerate(max_order))).alias("at_max_order"),
+        "best.converged",
     )
 
 
@@ -199,12 +207,12 @@ def _orders(orders: Sequence[Order]) -> Column:
     return F.expr(f"array({listed})")
 
 
-def _neighbours(order: Column) -> Column:
+def _neighbours(order: Column, max_order: Order) -> Column:
     moves = [tuple(sign * step for step in move) for move in MOVES for sign in (1, -1)]
     reached = F.transform(_orders(moves), lambda move: F.zip_with(order, move, lambda a, b: a + b))
 
     def is_allowed(candidate: Column) -> Column:
-        limits = [candidate[index].between(0, limit) for index, limit in enumerate(MAX_ORDER)]
+        limits = [candidate[index].between(0, limit) for index, limit in enumerate(max_order)]
         return reduce(and_, limits)
 
     return F.filter(reached, is_allowed)

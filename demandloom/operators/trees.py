@@ -1,11 +1,12 @@
 """One gradient-boosted tree model across all series, on Spark ML."""
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.exceptions import NothingToFit
@@ -17,9 +18,10 @@ from demandloom.operators.features import LAGS, next_lag_columns
 from demandloom.operators.moments import Moments
 from demandloom.operators.panel import with_sales
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY, SERIES_KEY
-from demandloom.session import checkpoint, task_count
+from demandloom.session import checkpoint
 
-_ROWS_PER_TASK = (10_000, 2_000_000)
+_ROWS_WORTH_A_TASK = 25_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 # Rounding keeps the order in which a mean was summed out of the model.
 _MEAN_DECIMALS = 6
@@ -43,10 +45,13 @@ class TreeSettings:
     seed: int = 42
 
 
-TREE_MODELS = {
-    "trees_a": TreeSettings(),
-    "trees_b": TreeSettings(row_fraction=1.0, min_leaf_rows=20),
-}
+def model_pair(settings: TreeSettings) -> dict[str, TreeSettings]:
+    """The settings as they are, and a variant that uses all rows but keeps its leaves large."""
+    return {"trees_a": settings, "trees_b": replace(settings, row_fraction=1.0, min_leaf_rows=20)}
+
+
+STANDARD_SETTINGS = TreeSettings()
+TREE_MODELS = model_pair(STANDARD_SETTINGS)
 LIVE_MODEL = "trees_a"
 
 
@@ -73,11 +78,12 @@ class InputLayout:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble with everything needed to feed it."""
+    """A fitted ensemble with everything needed to feed it and to fit it again."""
 
     ensemble: GBTRegressionModel
     layout: InputLayout
     settings: TreeSettings
+    partitions: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never null or negative."""
@@ -85,29 +91,47 @@ class TreeModel:
         predicted = not_negative(F.col("_output"))
         return scored.withColumn("predicted", predicted).drop("_inputs", "_output")
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each input's share of the error reduction over all splits, least important first."""
-        shares = self.ensemble.featureImportances.toArray().tolist()
-        ranked = [
-            (name, share, place, share == max(shares))
-            for place, (share, name) in enumerate(sorted(zip(shares, self.layout.names)), start=1)
-        ]
-        schema = "feature string, importance double, sort_order int, is_top boolean"
-        return literal_rows(spark, ranked, schema)
+
+def training_partitions(rows: int) -> int:
+    """How many partitions a fit uses. That shapes the model, so it depends on the rows alone.
+
+    Both a partition's rows and the number of histograms to merge grow with the square root of the
+    rows, until a partition is full.
+    """
+    balanced = math.sqrt(rows / _ROWS_WORTH_A_TASK)
+    return max(math.ceil(balanced), math.ceil(rows / _MOST_ROWS_PER_TASK))
+
+
+def importances(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each input's share of the squared error that all splits remove, least important first.
+
+    ``nodes`` is the node table of a saved ensemble. Its first tree is fitted to sales and the
+    others to twice the residual, so their gains are quartered to put all in squared units.
+    """
+    unit = F.when(F.col("treeID") == 0, 1.0).otherwise(0.25)
+    removed = F.sum(unit * F.col("nodeData.gain") * F.col("nodeData.rawCount"))
+    splits = nodes.where(F.col("nodeData.leftChild") >= 0)
+    gains = dict(splits.groupBy("nodeData.split.featureIndex").agg(removed).collect())
+    # An ensemble without any split has no reason to prefer an input.
+    weights = [gains.get(index, 0.0) if gains else 1.0 for index in range(len(names))]
+    shares = [weight / sum(weights) for weight in weights]
+    ranked = [
+        (name, share, place, share == max(shares))
+        for place, (share, name) in enumerate(sorted(zip(shares, names)), start=1)
+    ]
+    schema = "feature string, importance double, sort_order int, is_top boolean"
+    return literal_rows(nodes.sparkSession, ranked, schema)
 
 
 def fit_trees(
-    features: DataFrame,
-    settings: TreeSettings,
-    scaler: Moments | None = None,
-    cores: int | None = None,
+    features: DataFrame, settings: TreeSettings, scaler: Moments | None = None
 ) -> TreeModel:
     """Fit sales on the model inputs of stored or checkpointed feature rows.
 
-    Boosting makes one pass per tree level, so the rows are laid out once for all passes: spread
-    evenly by their key, in a fixed order that makes the row sampling repeatable, and checkpointed
-    so that a lost executor rereads instead of rebuilding. Unless its size calls for more tasks,
-    a fit keeps to ``cores``: by default half of all, because models are trained in pairs.
+    Boosting makes one pass per tree level, so the rows are laid out once for all passes, and
+    checkpointed so that a lost executor rereads instead of rebuilding. Spark ML samples by
+    partition. The layout therefore follows from the rows' number and keys and from nothing else:
+    the same data and seed give the same model on any cluster.
     """
     labelled = with_sales(features)
     averages = [F.round(F.avg(value), _MEAN_DECIMALS) for value in _inputs(MODEL_INPUTS, scaler)]
@@ -115,9 +139,9 @@ def fit_trees(
     if not count:
         raise NothingToFit("No feature rows with sales: a series needs 13 months to give one.")
     layout = InputLayout(MODEL_INPUTS, [mean or 0.0 for mean in means], scaler)
-    cores = cores or features.sparkSession.sparkContext.defaultParallelism // 2
+    partitions = training_partitions(count)
     examples = checkpoint(
-        labelled.repartition(task_count(count, cores, _ROWS_PER_TASK), *PANEL_KEY)
+        labelled.repartition(partitions, *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
         .select("sales", layout.vector().alias("_inputs"))
     )
@@ -135,32 +159,40 @@ def fit_trees(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return TreeModel(booster.fit(examples), layout, settings)
+    return TreeModel(booster.fit(examples), layout, settings, partitions)
 
 
 def forecast_recursively(
-    model: TreeModel, panel: DataFrame, dictionaries: Mapping[str, DataFrame], horizon: int
+    model: TreeModel,
+    panel: DataFrame,
+    dictionaries: Mapping[str, DataFrame],
+    horizon: int,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Forecast every series with a complete last year, feeding predictions back in as lags.
 
+    With ``fill_gaps`` one month of sales in that year is enough, and the others get their mean.
     A series is one row that carries its recent sales as an array, so all steps run in one stage
     without a shuffle. Future months have no promotion and keep the latest price and discount.
     """
     needed = max(LAGS)
     latest = panel.select(F.max("date")).scalar()
-    ordered_sales = F.sort_array(F.collect_list(F.struct("date", "sales")))["sales"]
-    active = (
+    age = calendar.month_index("last_date") - calendar.month_index()
+    last_year = (
         with_sales(panel)
         .where(F.col("date") > F.add_months(latest, -needed))
-        .groupBy(*SERIES_KEY)
+        .withColumn("last_date", latest)
+        .groupBy(*SERIES_KEY, "last_date")
         .agg(
-            F.max("date").alias("last_date"),
-            ordered_sales.cast("array<double>").alias("path"),
+            F.map_from_entries(F.collect_list(F.struct(age, "sales"))).alias("by_age"),
+            F.avg("sales").alias("usual"),
             F.max_by("price_avg", "date").alias("price_avg"),
             F.max_by("competitor_discount", "date").alias("competitor_discount"),
         )
-        .where(F.size("path") == needed)
+        .where(F.size("by_age") >= (1 if fill_gaps else needed))
     )
+    path = [F.coalesce(F.col("by_age")[back], "usual") for back in reversed(range(needed))]
+    active = last_year.withColumn("path", F.array(*path)).drop("by_age", "usual")
     series = encode(active, dictionaries)
     lags = next_lag_columns(F.col("path"))
     for step in range(1, horizon + 1):

@@ -12,6 +12,7 @@ from demandloom.functions import errors, policy
 from demandloom.literals import literal_rows
 from demandloom.operators import accuracy, costs, leaderboard, sketches
 from demandloom.operators.accuracy import CHAMPION
+from demandloom.operators.panel import since_start_of
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
 from demandloom.operators.trees import LIVE_MODEL
 from demandloom.plans.training import TEST_PREDICTIONS
@@ -52,6 +53,13 @@ def accuracy_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.score_grains(_pairs(Tables(spark, data_dir)))
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live model gains over planning with last year's number or with a trend line."""
+    tables = Tables(spark, data_dir)
+    forecasts = accuracy.current_forecasts(tables.raw("forecast_log"), CHAMPION)
+    return accuracy.value_added(forecasts, tables.history("sales"))
+
+
 def residual_histogram(spark: SparkSession, data_dir: str, *, bins: int = 40) -> DataFrame:
     """The distribution of each model's errors, which reveals bias and skew."""
     return accuracy.residual_bins(_pairs(Tables(spark, data_dir)), bins)
@@ -98,7 +106,7 @@ def interval_width_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide the issued 95% intervals are, and how often demand falls inside them."""
     tables = Tables(spark, data_dir)
     forecasts = accuracy.current_forecasts(tables.raw("forecast_log"))
-    return accuracy.interval_quality(forecasts, tables.history("sales"))
+    return accuracy.interval_quality(forecasts, _forecast_period(tables))
 
 
 def quarterly_health_trend(
@@ -138,7 +146,7 @@ def regression_quality_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's bias, spread and error on current data against its earlier record."""
     tables = Tables(spark, data_dir)
     forecasts = accuracy.current_forecasts(tables.raw("forecast_log"))
-    return accuracy.quality_shift(forecasts, tables.history("sales"), tables.recent("sales"))
+    return accuracy.quality_shift(forecasts, _forecast_period(tables), tables.recent("sales"))
 
 
 def forecast_error_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +189,12 @@ def run_comparison_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs(tables: Tables, model: str | None = None, *values: str) -> DataFrame:
     forecasts = accuracy.current_forecasts(tables.raw("forecast_log"), model)
-    return accuracy.pair_with_actuals(forecasts, tables.history("sales", *values))
+    return accuracy.pair_with_actuals(forecasts, _forecast_period(tables, *values))
+
+
+def _forecast_period(tables: Tables, *values: str) -> DataFrame:
+    # Forecasts cover only the end of the history, and the rest need not be shuffled.
+    return tables.history("sales", *values).where(since_start_of(tables.raw("forecast_log")))
 
 
 def _test_pairs(

@@ -218,3 +218,28 @@ SELECT *, coalesce(mape = min(mape) OVER (PARTITION BY run_id), false) AS is_bes
        {STATUS} AS status
 FROM scores
 """
+
+VALUE_ADDED = f"""
+WITH {HISTORY}, {FORECASTS},
+timed AS (SELECT *, year(date) * 12 + month(date) AS t FROM history WHERE sales IS NOT NULL),
+simple AS (
+    SELECT now.date, now.brand, now.region, now.sales,
+           max(past.sales) FILTER (past.t = now.t - 12)::DOUBLE AS last_year,
+           regr_intercept(past.sales, past.t - now.t) AS trend_line
+    FROM timed now JOIN timed past
+      ON now.brand = past.brand AND now.region = past.region AND past.t < now.t
+    GROUP BY ALL HAVING count(*) >= 2),
+kept AS (
+    SELECT brand, sales, predicted AS champion, last_year, trend_line
+    FROM simple JOIN forecasts USING (date, brand, region)
+    WHERE model = 'champion' AND predicted IS NOT NULL AND last_year IS NOT NULL),
+pairs AS (
+    SELECT method, brand, sales, greatest(guess, 0) AS predicted
+    FROM (UNPIVOT kept ON champion, last_year, trend_line INTO NAME method VALUE guess)),
+scores AS (
+    SELECT method, brand, count(*) AS pairs, sum(greatest(predicted - sales, 0)) AS over_units,
+           sum(greatest(sales - predicted, 0)) AS short_units, {MAPE} AS mape
+    FROM pairs GROUP BY GROUPING SETS ((method, brand), (method)))
+SELECT *, mape - max(mape) FILTER (method = 'champion') OVER (PARTITION BY brand) AS gain_points
+FROM scores
+"""

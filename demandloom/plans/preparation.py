@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.operators import encoding, features, panel, splits
 from demandloom.operators.moments import Moments
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
-from demandloom.schemas import MODEL_INPUTS, PANEL_KEY
+from demandloom.schemas import MODEL_INPUTS, PANEL_KEY, PANEL_SCHEMA
 from demandloom.sources.models import read_dictionaries
 from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables
@@ -21,9 +21,9 @@ def build_feature_table(
     """Build and store the tree models' table of codes, calendar, lag and rolling features.
 
     Lags count a series' rows, and a row is kept once all three are known. The code dictionaries
-    are fitted anew and stored with the table.
+    are fitted anew and stored with the table. No other job replaces either.
     """
-    table, _ = store_features(Workspace(spark, output_dir), Tables(spark, data_dir))
+    table, _ = _rebuild_features(Workspace(spark, output_dir), Tables(spark, data_dir))
     return table.read()
 
 
@@ -35,9 +35,8 @@ def extend_feature_table(
     Stored rows and codes stay as they are. The table is built first if the workspace lacks it.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    table, codes = store_features(workspace, tables, reuse=True)
-    dictionaries = read_dictionaries(codes)
-    rows = features.new_feature_rows(tables.history("sales"), tables.recent(), dictionaries)
+    table, codes = open_features(workspace, tables)
+    rows = recent_feature_rows(workspace, tables, codes)
     arrived = workspace.table("recent_features").replace(rows).read()
     table.append_new(arrived, PANEL_KEY)
     return arrived
@@ -98,39 +97,47 @@ def standardize_features(
     *,
     output_dir: str | None = None,
     split: YearSplit = DEFAULT_SPLIT,
-    reuse_features: bool = False,
 ) -> DataFrame:
     """Fit and save the optional input scaler before the test year, and apply it to that year.
 
     ``train_tree_models(scaled=True)`` trains on scaled inputs and hands the scaler on to scoring.
     """
     workspace = Workspace(spark, output_dir)
-    table, _ = store_features(workspace, Tables(spark, data_dir), reuse_features)
+    table, _ = open_features(workspace, Tables(spark, data_dir))
     scaler = store_scaler(workspace, table.read().where(split.before_test()))
     inputs = [scaler.standardized(name).alias(name) for name in MODEL_INPUTS]
     return table.read([split.test_year]).select(*PANEL_KEY, *inputs)
 
 
-def store_features(
-    workspace: Workspace, tables: Tables, reuse: bool = False
-) -> tuple[StoredTable, StoredTable]:
-    """Write the feature table and its codes from the history, and return both.
-
-    With ``reuse``, a table that the workspace already has is taken as it is.
-    """
-    if reuse and _feature_table(workspace).exists():
-        return _feature_table(workspace), _code_table(workspace)
-    codes = _code_table(workspace).replace(encoding.fit_codes(tables.raw("monthly_demand")))
-    rows = features.feature_rows(tables.history(), read_dictionaries(codes))
-    return _feature_table(workspace).replace(rows), codes
+def open_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable, StoredTable]:
+    """The workspace's feature table, with any added months, and its codes. Built if missing."""
+    if _feature_table(workspace).exists():
+        return _feature_table(workspace), open_codes(workspace, tables)
+    return _rebuild_features(workspace, tables)
 
 
 def open_codes(workspace: Workspace, tables: Tables) -> StoredTable:
-    """The workspace's category codes, fitted on the history if it has none yet."""
+    """The codes of the workspace's feature table; without one, codes fitted once on the history."""
     codes = _code_table(workspace)
     if not codes.exists():
         codes.replace(encoding.fit_codes(tables.raw("monthly_demand")))
-    return codes
+    return codes.at(_feature_table(workspace).notes().get("codes_version"))
+
+
+def recent_feature_rows(workspace: Workspace, tables: Tables, codes: StoredTable) -> DataFrame:
+    """The feature rows of those keys of ``recent_demand`` that the history lacks.
+
+    The workspace remembers the latest version of every row that has arrived. So lags also reach
+    the months of earlier deliveries, and months may be delivered one at a time.
+    """
+    arrived = workspace.table("arrived_months", partition_by="date", schema=PANEL_SCHEMA)
+    recent = tables.recent()
+    earlier = arrived.read().join(recent, PANEL_KEY, "left_anti")
+    arrived.upsert(recent, PANEL_KEY)
+    rows = recent.withColumn("is_recent", F.lit(True)).unionByName(
+        earlier.withColumn("is_recent", F.lit(False))
+    )
+    return features.new_feature_rows(tables.history("sales"), rows, read_dictionaries(codes))
 
 
 def store_scaler(workspace: Workspace, training_rows: DataFrame) -> Moments:
@@ -140,6 +147,13 @@ def store_scaler(workspace: Workspace, training_rows: DataFrame) -> Moments:
     return Moments(**saved.read(number))
 
 
+def _rebuild_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable, StoredTable]:
+    """New codes count only once the table that names their version does."""
+    codes = _code_table(workspace).replace(encoding.fit_codes(tables.raw("monthly_demand"))).at()
+    rows = features.feature_rows(tables.history(), read_dictionaries(codes))
+    return _feature_table(workspace).replace(rows, codes_version=codes.version), codes
+
+
 def _feature_table(workspace: Workspace) -> StoredTable:
     return workspace.table("features", partition_by="year")
 

@@ -1,7 +1,8 @@
 """Training, comparing and tuning the boosted-tree models.
 
-Each job first rebuilds the workspace's feature table. With ``reuse_features`` it trains on the
-stored one instead, including the months that ``extend_feature_table`` has added.
+The jobs learn from the workspace's feature table, including the months that
+``extend_feature_table`` has added. They build it only if it is missing; ``build_feature_table``
+renews it after the history has changed.
 """
 
 import logging
@@ -10,21 +11,24 @@ from dataclasses import asdict
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.exceptions import NothingToFit
 from demandloom.functions import errors
-from demandloom.operators import accuracy, leaderboard, splits, trees, tuning
+from demandloom.operators import accuracy, cold_start, kpis, leaderboard, splits, trees, tuning
 from demandloom.operators.leaderboard import MARKET_MODEL
 from demandloom.operators.moments import Moments
 from demandloom.operators.panel import with_sales
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
-from demandloom.operators.trees import LIVE_MODEL, TREE_MODELS, TreeSettings
-from demandloom.plans.forecasting import train_market_model
-from demandloom.plans.preparation import store_features, store_scaler
-from demandloom.schemas import PANEL_KEY
-from demandloom.session import checkpoint, run_together, shared_folder
-from demandloom.sources.models import PRODUCTION, ModelStore, SavedTrees, read_dictionaries
+from demandloom.operators.trees import LIVE_MODEL, STANDARD_SETTINGS, TreeSettings
+from demandloom.plans.forecasting import MARKET_PREDICTIONS, check_horizon, train_market_model
+from demandloom.plans.preparation import open_features, store_scaler
+from demandloom.schemas import PANEL_KEY, SERIES_KEY
+from demandloom.session import checkpoint, run_together
+from demandloom.sources.issued import issue
+from demandloom.sources.models import ModelStore, load_trees, read_dictionaries
 from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
@@ -33,8 +37,11 @@ log = logging.getLogger(__name__)
 
 TEST_PREDICTIONS = "tree_predictions"
 
+# Models that are kept apart from the standard pair: the tuned one, and one that has seen all years.
+TUNED_MODEL = "trees_tuned"
+PLANNING_MODEL = "trees_full"
+
 TUNING_CANDIDATES = (TreeSettings(rounds=200, max_depth=4), TreeSettings(rounds=300, max_depth=5))
-RECURSIVE_SETTINGS = TreeSettings(rounds=50, learning_rate=0.1)
 
 
 class _TestedTrees(NamedTuple):
@@ -48,19 +55,23 @@ def train_tree_models(
     *,
     output_dir: str | None = None,
     split: YearSplit = DEFAULT_SPLIT,
-    models: Mapping[str, TreeSettings] = TREE_MODELS,
+    settings: TreeSettings = STANDARD_SETTINGS,
+    use_tuned: bool = False,
+    models: Mapping[str, TreeSettings] | None = None,
     scaled: bool = False,
-    reuse_features: bool = False,
 ) -> DataFrame:
     """Train the tree models on the training and validation years, and predict the test year.
 
     Each model is saved with its codes, and with an input scaler if ``scaled``. Its predictions,
     feature importances and residual histogram are written, and the scores are published.
+    The pair of models follows from ``settings``, or with ``use_tuned`` from the settings that
+    tuning has saved in the workspace. ``models`` names any others instead.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    features, codes = store_features(workspace, tables, reuse_features)
+    models = models or trees.model_pair(_chosen_settings(workspace) if use_tuned else settings)
+    features, codes = open_features(workspace, tables)
     scaler = store_scaler(workspace, features.read().where(split.before_test())) if scaled else None
-    steps = _tree_steps(features, codes, model_store(tables, output_dir), models, split, scaler)
+    steps = _tree_steps(features, codes, ModelStore.of(workspace), models, split, scaler)
     predictions = _store_diagnostics(workspace, run_together(spark, steps))
     scores = predictions.groupBy("model").agg(*errors.scores())
     workspace.documents("tree_metrics").publish(leaderboard.metrics_document(scores))
@@ -73,17 +84,20 @@ def train_and_compare_models(
     *,
     output_dir: str | None = None,
     split: YearSplit = DEFAULT_SPLIT,
-    models: Mapping[str, TreeSettings] = TREE_MODELS,
+    settings: TreeSettings = STANDARD_SETTINGS,
+    use_tuned: bool = False,
+    models: Mapping[str, TreeSettings] | None = None,
     skip_market: bool = False,
-    reuse_features: bool = False,
 ) -> DataFrame:
     """Train and save the market model and the tree models, compare them, publish ``metrics``.
 
-    A model whose training fails is logged and left out of the comparison.
+    A model that has no data to learn from, or invalid settings, is logged and left out of the
+    comparison. Any other failure stops the job before anything is published.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    features, codes = store_features(workspace, tables, reuse_features)
-    steps = _tree_steps(features, codes, model_store(tables, output_dir), models, split)
+    models = models or trees.model_pair(_chosen_settings(workspace) if use_tuned else settings)
+    features, codes = open_features(workspace, tables)
+    steps = _tree_steps(features, codes, ModelStore.of(workspace), models, split)
     if not skip_market:
         steps[MARKET_MODEL] = partial(
             train_market_model, spark, data_dir, output_dir=workspace.folder, split=split
@@ -104,11 +118,36 @@ def train_and_compare_models(
     )
 
 
+def compare_models_on_market(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    split: YearSplit = DEFAULT_SPLIT,
+    settings: TreeSettings = STANDARD_SETTINGS,
+    use_saved: bool = False,
+) -> DataFrame:
+    """Compare the market model and the tree models on one footing: the market's monthly sales.
+
+    All three are trained first, unless ``use_saved`` takes the workspace's test-year predictions.
+    """
+    workspace = Workspace(spark, output_dir)
+    if not use_saved:
+        train_and_compare_models(
+            spark, data_dir, output_dir=workspace.folder, split=split, settings=settings
+        )
+    by_market = _by_model({MARKET_MODEL: workspace.table(MARKET_PREDICTIONS).read()})
+    by_series = workspace.table(TEST_PREDICTIONS).read().select(*by_market.columns)
+    market = kpis.market_totals(Tables(spark, data_dir).history("sales").where(split.in_test()))
+    comparison = accuracy.compare_on_market(by_market.union(by_series), market)
+    return workspace.table("market_comparison").replace(comparison).read()
+
+
 def tree_feature_importance(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model: str = LIVE_MODEL
+    spark: SparkSession, data_dir: str, *, model: str = LIVE_MODEL, model_dir: str | None = None
 ) -> DataFrame:
     """Rank the inputs of a saved tree model by their share of its reduction in error."""
-    return load_trees(Tables(spark, data_dir), output_dir, model).model.importances(spark)
+    return load_trees(spark, model_dir, model).importances()
 
 
 def recursive_tree_forecast(
@@ -117,17 +156,46 @@ def recursive_tree_forecast(
     *,
     output_dir: str | None = None,
     horizon: int = 6,
-    settings: TreeSettings = RECURSIVE_SETTINGS,
-    reuse_features: bool = False,
+    settings: TreeSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Fit trees on the whole history and forecast every active series month by month."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    features, codes = store_features(workspace, tables, reuse_features)
-    model, dictionaries = trees.fit_trees(features.read(), settings), read_dictionaries(codes)
+    model, dictionaries = _fit_for_planning(workspace, tables, settings)
     forecasts = trees.forecast_recursively(model, tables.history(), dictionaries, horizon)
     return workspace.table("tree_forecasts").replace(forecasts).read()
 
 
+def issue_series_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    horizon: int = 6,
+    settings: TreeSettings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Issue the coming months of every series that has sold in the last year, as one forecast log.
+
+    Series with a year of observations get the trees' forecast, also if months are missing. Younger
+    ones get the level of their peers, or else their own. Jobs that are given the workspace as a
+    data folder, as in ``work,data``, read this log in place of ``forecast_log``.
+    """
+    check_horizon(horizon)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    selling = checkpoint(cold_start.selling_series(tables.history("sales")))
+    baselines = cold_start.peer_baselines(tables.history("sales"), tables.raw("brand_catalog"))
+    forecasts = cold_start.flat_forecasts(selling, baselines, horizon)
+    established = selling.where(F.col("observations") >= cold_start.ESTABLISHED_MONTHS)
+    if not established.isEmpty():
+        model, dictionaries = _fit_for_planning(workspace, tables, settings)
+        sold = with_sales(tables.history())
+        paths = trees.forecast_recursively(model, sold, dictionaries, horizon, fill_gaps=True)
+        modelled = paths.join(established, SERIES_KEY).withColumn("method", F.lit("trees"))
+        forecasts = forecasts.union(modelled.select(*forecasts.columns))
+    forecasts = checkpoint(forecasts.select(F.lit(accuracy.CHAMPION).alias("model"), "*"))
+    cold_start.check_complete(forecasts, selling, horizon)
+    return issue(workspace, forecasts).select(*forecasts.columns)
+
+
 def tune_trees_rolling_origin(
     spark: SparkSession,
     data_dir: str,
@@ -136,46 +204,84 @@ def tune_trees_rolling_origin(
     split: YearSplit = DEFAULT_SPLIT,
     candidates: Sequence[TreeSettings] = TUNING_CANDIDATES,
     folds: int = splits.FOLDS,
-    reuse_features: bool = False,
 ) -> DataFrame:
     """Choose tree settings by expanding-window validation on the months before the test year.
 
     The lowest mean MAPE wins, and the shallower trees on a tie. Every trial's settings and scores
-    are published as ``tuning_trials``, and the winner as ``chosen_settings``.
+    are published as ``tuning_trials``, and the winner as ``chosen_settings``, which the training
+    jobs read with ``use_tuned``.
     """
     workspace = Workspace(spark, output_dir)
-    features, _ = store_features(workspace, Tables(spark, data_dir), reuse_features)
-    trials = tuning.run_trials(features.read().where(split.before_test()), candidates, folds)
-    if trials:
-        workspace.documents("tuning_trials").publish([asdict(trial) for trial in trials])
-        workspace.documents("chosen_settings").publish(asdict(tuning.best_settings(trials)))
-    return tuning.trial_table(spark, trials)
+    features, _ = open_features(workspace, Tables(spark, data_dir))
+    return tuning.trial_table(spark, _tune(workspace, features, split, candidates, folds))
 
 
-def model_store(tables: Tables, output_dir: str | None) -> ModelStore:
-    """Where tree models are saved: in the workspace, if the job was given one.
+def tune_and_train_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    split: YearSplit = DEFAULT_SPLIT,
+    candidates: Sequence[TreeSettings] = TUNING_CANDIDATES,
+    folds: int = splits.FOLDS,
+    settings: TreeSettings | None = None,
+    name: str = TUNED_MODEL,
+) -> DataFrame:
+    """Tune on past folds, train a model of its own ``name`` with the winner, and test it once.
 
-    Jobs without a workspace share a store for as long as the application runs, so that scoring
-    finds what training has saved. It is tied to the content of the history, never to its path.
+    Given ``settings`` replace the tuning. The run's name, settings and scores are published in
+    ``training_runs``, and the scoring jobs can load the model by that name.
     """
-    if output_dir:
-        return ModelStore.of(Workspace(tables.spark, output_dir))
-    fingerprint = tables.fingerprint("monthly_demand")
-    return ModelStore(tables.spark, f"{shared_folder(tables.spark)}/models-{fingerprint}")
+    workspace = Workspace(spark, output_dir)
+    features, codes = open_features(workspace, Tables(spark, data_dir))
+    trials = [] if settings else _tune(workspace, features, split, candidates, folds)
+    settings = settings or _chosen_settings(workspace)
+    train = _tree_steps(features, codes, ModelStore.of(workspace), {name: settings}, split)[name]
+    predictions = workspace.table(f"{name}_predictions").replace(train().predictions).read()
+    scores = predictions.agg(*errors.scores()).first()
+    run = {"model": name, "settings": asdict(settings), **scores.asDict()}
+    workspace.documents("training_runs").publish(run)
+
+    cv_mape, rival_cv_mape, *_ = [*tuning.mean_mapes(trials).values(), None, None]
+    mapes = {"cv_mape": cv_mape, "rival_cv_mape": rival_cv_mape, "test_mape": scores["mape"]}
+    return predictions.select(
+        "*",
+        F.lit(settings.rounds).alias("rounds"),
+        F.lit(settings.max_depth).alias("max_depth"),
+        *(F.lit(mape).cast("double").alias(column) for column, mape in mapes.items()),
+    )
+
+
+def _tune(
+    workspace: Workspace,
+    features: StoredTable,
+    split: YearSplit,
+    candidates: Sequence[TreeSettings],
+    folds: int,
+) -> list[tuning.Trial]:
+    """Run and publish the trials. If no fold can be scored, the standard settings are chosen."""
+    trials = tuning.run_trials(features.read().where(split.before_test()), candidates, folds)
+    chosen = tuning.best_settings([trial for trial in trials if trial.mape is not None])
+    workspace.documents("tuning_trials").publish([asdict(trial) for trial in trials])
+    workspace.documents("chosen_settings").publish(asdict(chosen or STANDARD_SETTINGS))
+    return trials
 
 
-def load_trees(tables: Tables, output_dir: str | None, name: str) -> SavedTrees:
-    """The newest saved tree model of that name.
+def _chosen_settings(workspace: Workspace) -> TreeSettings:
+    chosen = workspace.documents("chosen_settings").latest()
+    if chosen is None:
+        raise FileNotFoundError(f"No settings have been tuned in {workspace.folder}.")
+    return TreeSettings(**chosen)
 
-    A workspace must already hold it. Without one, a standard model is trained on first use.
-    """
-    store = model_store(tables, output_dir)
-    standard = LIVE_MODEL if name == PRODUCTION else name
-    if output_dir is None and standard in TREE_MODELS and not store.has(standard):
-        features, codes = store_features(Workspace(tables.spark), tables)
-        training = features.read().where(DEFAULT_SPLIT.in_final_fit())
-        store.save_trees(standard, trees.fit_trees(training, TREE_MODELS[standard]), codes)
-    return store.load_trees(name)
+
+def _fit_for_planning(
+    workspace: Workspace, tables: Tables, settings: TreeSettings
+) -> tuple[trees.TreeModel, Mapping[str, DataFrame]]:
+    """Fit and save a model on all feature rows; return it with its dictionaries."""
+    features, codes = open_features(workspace, tables)
+    model = trees.fit_trees(features.read(), settings)
+    ModelStore.of(workspace).save_trees(PLANNING_MODEL, model, codes)
+    return model, read_dictionaries(codes)
 
 
 def _tree_steps(
@@ -192,9 +298,9 @@ def _tree_steps(
 
     def train(name: str) -> _TestedTrees:
         model = trees.fit_trees(training, models[name], scaler)
-        store.save_trees(name, model, codes)
+        saved = store.save_trees(name, model, codes)
         predictions = model.predict(test).select(*PANEL_KEY, "sales", "predicted")
-        return _TestedTrees(predictions, model.importances(store.spark))
+        return _TestedTrees(predictions, saved.importances())
 
     return {name: partial(train, name) for name in models}
 
@@ -215,14 +321,14 @@ def _run_available(spark: SparkSession, steps: Mapping[str, Callable[[], Any]])
     def attempt(name: str) -> Any:
         try:
             return steps[name]()
-        except Exception:
+        except (NothingToFit, IllegalArgumentException):
             log.exception("Model %s is unavailable and is left out.", name)
             return None
 
     outcomes = run_together(spark, {name: partial(attempt, name) for name in steps})
     succeeded = {name: outcome for name, outcome in outcomes.items() if outcome is not None}
     if not succeeded:
-        raise RuntimeError("No model could be trained; the log has the reasons.")
+        raise NothingToFit("No model could be trained; the log has the reasons.")
     return succeeded
 
 

@@ -1,4 +1,4 @@
-"""Small-file access on whichever file system Spark reads the path from. Nothing is deleted."""
+"""Small-file access on whichever file system Spark reads the path from."""
 
 import uuid
 from contextlib import closing
@@ -24,6 +24,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself named and written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

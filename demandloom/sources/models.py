@@ -8,7 +8,9 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.exceptions import ModelNotFound
+from demandloom.operators import trees
 from demandloom.operators.encoding import CODE_COLUMNS
+from demandloom.operators.joins import broadcast_each_if_small
 from demandloom.operators.moments import Moments
 from demandloom.operators.seasonal import ORDER_COLUMNS
 from demandloom.operators.trees import LIVE_MODEL, InputLayout, TreeModel, TreeSettings
@@ -23,10 +25,10 @@ PRODUCTION = "production"
 def read_dictionaries(codes: StoredTable) -> Mapping[str, DataFrame]:
     """One dictionary per category from a stored code table.
 
-    Each is read from its own folder, so Spark sees its size on disk and broadcasts it only while
-    that is under the broadcast threshold. A larger one is shuffled and its hot keys are split.
+    Each is marked for broadcast if it is measured as small, so the few values of a category never
+    become hot keys. A larger one is shuffled.
     """
-    return {category: codes.read([category]) for category in CODE_COLUMNS}
+    return broadcast_each_if_small({category: codes.read([category]) for category in CODE_COLUMNS})
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,24 @@ class SavedTrees:
     model: TreeModel
     codes: StoredTable
     version: int
+    folder: str
+
+    def importances(self) -> DataFrame:
+        """Each input's share of the model's reduction in squared error."""
+        nodes = self.codes.spark.read.parquet(f"{self.folder}/ensemble/data")
+        return trees.importances(nodes, self.model.layout.names)
+
+
+@dataclass(frozen=True)
+class Promotion:
+    """The ``number``-th switch of the production model, with what it is to be monitored against."""
+
+    number: int
+    model: str
+    version: int
+    mape: float
+    baseline: Moments
+    trained_before: str
 
 
 @dataclass(frozen=True)
@@ -57,36 +77,57 @@ class ModelStore:
     def save_trees(self, name: str, model: TreeModel, codes: StoredTable) -> SavedTrees:
         """Save a tree model as a new version, with its settings, input layout and codes."""
         files = f"trees-{uuid.uuid4().hex}"
-        model.ensemble.save(f"{self.folder}/{name}/{files}/ensemble")
-        own_codes = self._codes(name, files).replace(codes.read())
-        card = {"files": files, "settings": asdict(model.settings), "layout": asdict(model.layout)}
-        return SavedTrees(model, own_codes, self._cards(name).publish(card))
+        folder = f"{self.folder}/{name}/{files}"
+        model.ensemble.save(f"{folder}/ensemble")
+        own_codes = self._codes(folder).replace(codes.read())
+        card = {
+            "files": files,
+            "settings": asdict(model.settings),
+            "partitions": model.partitions,
+            "layout": asdict(model.layout),
+        }
+        return SavedTrees(model, own_codes, self._cards(name).publish(card), folder)
 
     def load_trees(self, name: str, version: int | None = None) -> SavedTrees:
         """Load a version of a tree model, by default the newest."""
         if name == PRODUCTION:
-            promotion = self._cards(PRODUCTION).latest() or {"model": LIVE_MODEL, "version": None}
-            name, version = promotion["model"], promotion["version"]
+            latest = self.promotion()
+            name, version = (latest.model, latest.version) if latest else (LIVE_MODEL, None)
         version, card = self._card(name, version)
-        saved = card["layout"]
+        folder, saved = f"{self.folder}/{name}/{card['files']}", card["layout"]
         scaler = Moments(**saved["scaler"]) if saved["scaler"] else None
         model = TreeModel(
-            GBTRegressionModel.load(f"{self.folder}/{name}/{card['files']}/ensemble"),
+            GBTRegressionModel.load(f"{folder}/ensemble"),
             InputLayout(**{**saved, "scaler": scaler}),
             TreeSettings(**card["settings"]),
+            card["partitions"],
         )
-        return SavedTrees(model, self._codes(name, card["files"]), version)
+        return SavedTrees(model, self._codes(folder), version, folder)
+
+    def promote(
+        self, name: str, version: int, mape: float, baseline: Moments, trained_before: str
+    ) -> None:
+        """Make a saved tree model the production model, and reset what monitoring compares to.
 
-    def promote(self, name: str, version: int, mape: float, baseline: Moments) -> None:
-        """Make a saved tree model the production model, and reset what monitoring compares to."""
+        That is the history before ``trained_before``, whose moments are the ``baseline``.
+        Promoting the production model again changes nothing.
+        """
         self._card(name, version)
-        promotion = {"model": name, "version": version, "mape": mape, "baseline": asdict(baseline)}
-        self._cards(PRODUCTION).publish(promotion)
+        current = self.promotion()
+        if current is None or (current.model, current.version) != (name, version):
+            earlier = current.number if current else 0
+            promotion = Promotion(earlier + 1, name, version, mape, baseline, trained_before)
+            self._cards(PRODUCTION).publish(asdict(promotion), after=earlier)
+
+    def promotion(self) -> Promotion | None:
+        """The latest promotion, if there has been one."""
+        card = self._cards(PRODUCTION).latest()
+        return card and Promotion(**{**card, "baseline": Moments(**card["baseline"])})
 
     def production_baseline(self) -> Moments | None:
         """The moments of the production model's training data; None before any promotion."""
-        promotion = self._cards(PRODUCTION).latest()
-        return Moments(**promotion["baseline"]) if promotion else None
+        promotion = self.promotion()
+        return promotion and promotion.baseline
 
     def save_seasonal(self, name: str, model: DataFrame) -> int:
         """Save the one-row table of a seasonal model; its card shows the chosen orders."""
@@ -111,5 +152,12 @@ class ModelStore:
             raise ModelNotFound(f"There is no {which} '{name}' in {self.folder}. Train it first.")
         return wanted, self._cards(name).read(wanted)
 
-    def _codes(self, name: str, files: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}/{files}/codes", "category")
+    def _codes(self, folder: str) -> StoredTable:
+        return StoredTable(self.spark, f"{folder}/codes", "category")
+
+
+def load_trees(spark: SparkSession, workspace_dir: str | None, name: str) -> SavedTrees:
+    """The newest tree model of that name in a workspace. Nothing is trained if it is missing."""
+    if workspace_dir is None:
+        raise ModelNotFound(f"Name the workspace that holds the model '{name}'.")
+    return ModelStore.of(Workspace(spark, workspace_dir)).load_trees(name)

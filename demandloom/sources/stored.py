@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,22 +54,32 @@ class StoredTable:
     partition_by: str | None = None
     schema: StructType | str | None = None
     file_format: FileFormat = PARQUET
+    version: int | None = None
+    _own_writes: list[str] = field(default_factory=list, compare=False, repr=False)
+
+    def at(self, version: int | None = None) -> "StoredTable":
+        """The table at one version, by default the current one. It can only be written on that."""
+        return replace(self, version=self._number() if version is None else version)
 
     def as_written(self) -> "StoredTable":
         """This table with the partitioning and format that it already has, if it exists."""
-        version = self._versions.latest()
+        version = self._document()
         if version is None:
             return self
         file_format = _FORMATS[version["format"]]
-        return StoredTable(self.spark, self.path, version["partition_by"], self.schema, file_format)
+        return replace(self, partition_by=version["partition_by"], file_format=file_format)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._versions.count() > 0
+        return self._number() > 0
+
+    def notes(self) -> dict:
+        """What was noted when the table was last replaced, such as what it was built from."""
+        return (self._document() or {}).get("notes", {})
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        version = self._versions.latest() or {"folders": []}
+        version = self._document() or {"folders": []}
         return [f"{self.path}/{folder}" for folder in version["folders"]]
 
     def superseded_folders(self) -> list[str]:
@@ -81,9 +91,18 @@ class StoredTable:
         writes = [f"{self.path}/{name}" for name in names]
         return [write for write in writes if not any(kept.startswith(write) for kept in current)]
 
+    def expire(self, keep_versions: int) -> None:
+        """Delete the folders that this object has written and that no recent version lists."""
+        latest = self._versions.count()
+        recent = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+        listed = {name.split("/")[0] for n in recent for name in self._versions.read(n)["folders"]}
+        for folder in [own for own in self._own_writes if own not in listed]:
+            files.delete_own_folder(self.spark, f"{self.path}/{folder}")
+            self._own_writes.remove(folder)
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, optionally of some partitions. Later writes don't affect them."""
-        version = self._versions.latest()
+        version = self._document()
         if version is None:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
@@ -103,9 +122,9 @@ class StoredTable:
         names = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [name for (name,) in names.collect()]
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        """Make ``rows`` the whole table."""
-        return self._write(rows, batch_id, keep=lambda earlier, written: [])
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **notes) -> "StoredTable":
+        """Make ``rows`` the whole table. The ``notes`` take effect in the same step."""
+        return self._write(rows, batch_id, keep=lambda earlier, written: [], notes=notes)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
@@ -124,10 +143,12 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "StoredTable":
         """Add the rows whose key their partitions lack, so that a rerun adds nothing."""
-        if self.exists():
-            stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+        seen = self.at()
+        if seen.exists():
+            stored = seen.read(self.partitions_of(rows) if self.partition_by else None)
             rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
-        return self.append(rows)
+        seen.append(rows)
+        return self
 
     def merge(
         self,
@@ -136,8 +157,18 @@ class StoredTable:
         batch_id: int | None = None,
     ) -> "StoredTable":
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``."""
-        stored = self.read(self.partitions_of(changes))
-        return self.replace_partitions(combine(stored, changes), batch_id)
+        seen = self.at()
+        if self.partition_by is None:
+            seen.replace(combine(seen.read(), changes), batch_id)
+            return self
+        touched = self.partitions_of(changes)
+        names = {f"{self.partition_by}={value}" for value in touched}
+
+        def untouched(earlier: list[str], written: list[str]) -> list[str]:
+            return [folder for folder in earlier if basename(folder) not in names]
+
+        seen._write(combine(seen.read(touched), changes), batch_id, keep=untouched)
+        return self
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None
@@ -147,21 +178,27 @@ class StoredTable:
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return changes.unionByName(stored.join(changes, list(key), "left_anti"))
 
-        if self.partition_by is None:
-            return self.replace(combine(self.read(), rows), batch_id)
         return self.merge(rows, combine, batch_id)
 
     @property
     def _versions(self) -> DocumentLog:
         return DocumentLog(self.spark, f"{self.path}/{_VERSIONS}")
 
+    def _number(self) -> int:
+        return self._versions.count() if self.version is None else self.version
+
+    def _document(self) -> dict | None:
+        number = self._number()
+        return self._versions.read(number) if number else None
+
     def _write(
         self,
         rows: DataFrame,
         batch_id: int | None,
         keep: Callable[[list[str], list[str]], list[str]],
+        notes: dict | None = None,
     ) -> "StoredTable":
-        number = self._versions.count()
+        number = self._number()
         version = self._versions.read(number) if number else {"folders": [], "batch_id": -1}
         if batch_id is not None and batch_id <= version["batch_id"]:
             return self
@@ -178,6 +215,8 @@ class StoredTable:
             "partition_by": self.partition_by,
             "format": self.file_format.name,
             "schema": rows.schema.jsonValue(),
+            "notes": version.get("notes", {}) if notes is None else notes,
         }
         self._versions.publish(next_version, after=number)
+        self._own_writes.append(folder)
         return self

@@ -4,14 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandloom.literals import literal_rows
 from demandloom.schemas import COPY_KEYS, PANEL_KEY, PANEL_SCHEMA, PANEL_TYPES, TABLE_SCHEMAS
 from demandloom.sources import files
 from demandloom.sources.workspace import Workspace
 
-# The workspace table that deliveries and corrections are merged into.
+# The workspace tables that deliveries and corrections are merged into, and forecasts issued to.
 HISTORY = "history"
+ISSUED_FORECASTS = "issued_forecasts"
+_STAND_INS = {"monthly_demand": HISTORY, "forecast_log": ISSUED_FORECASTS}
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,9 @@ class Tables:
     """A folder with one ``<name>.parquet`` file or directory per table.
 
     The two panel tables may be given as ``<name>.csv`` instead. The folder may also be a
-    workspace, whose maintained history then stands in for ``monthly_demand``.
+    workspace, whose maintained history then stands in for ``monthly_demand`` and whose issued
+    forecasts for ``forecast_log``. Of several folders, separated by commas, the first one that has
+    a table supplies it.
     """
 
     spark: SparkSession
@@ -27,15 +32,17 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         """The table as it was delivered, repeated rows included."""
-        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
         schema = TABLE_SCHEMAS[name]
-        if schema == PANEL_SCHEMA and not self._has(parquet):
-            maintained = Workspace(self.spark, self.folder).table(HISTORY)
-            if self._has(csv):
-                return read_panel(self.spark, csv)
-            if name == "monthly_demand" and maintained.exists():
-                return maintained.read().select(*PANEL_TYPES)
-        return self.spark.read.schema(schema).parquet(parquet)
+        for folder in self.folder.split(","):
+            if self._has(f"{folder}/{name}.parquet"):
+                break
+            if schema == PANEL_SCHEMA and self._has(f"{folder}/{name}.csv"):
+                return read_panel(self.spark, f"{folder}/{name}.csv")
+            if name in _STAND_INS:
+                maintained = Workspace(self.spark, folder).table(_STAND_INS[name])
+                if maintained.exists():
+                    return maintained.read().select(*StructType.fromDDL(schema).names)
+        return self.spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
     def records(self, name: str) -> DataFrame:
         """The table with each record once.
@@ -55,7 +62,7 @@ class Tables:
 
     def deliveries(self) -> DataFrame:
         """Each delivered CSV file once; no rows if nothing has been delivered yet."""
-        if not self._has(f"{self.folder}/demand_files.parquet"):
+        if not self._has(f"{self._folder_of('demand_files')}/demand_files.parquet"):
             return literal_rows(self.spark, [], TABLE_SCHEMAS["demand_files"])
         return self.records("demand_files")
 
@@ -63,16 +70,12 @@ class Tables:
         """The table's files as a stream, in batches of bounded size."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        pattern = f"{self._folder_of(name)}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
-    def fingerprint(self, name: str) -> str:
-        """A digest of the table's content that ignores row order and file layout."""
-        rows = self.raw(name)
-        # The hash skips nulls, so their places are hashed as well.
-        digest = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
-        count, summed = rows.agg(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
-        return f"{count}-{int(summed or 0) % 2**64:016x}"
+    def _folder_of(self, name: str) -> str:
+        *others, last = self.folder.split(",")
+        return next((own for own in others if self._has(f"{own}/{name}.parquet")), last)
 
     def _has(self, path: str) -> bool:
         return files.exists(self.spark, path)

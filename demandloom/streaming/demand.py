@@ -10,9 +10,10 @@ from demandloom.operators.joins import broadcast_if_small, salted_join
 from demandloom.operators.panel import in_months_of, with_sales
 from demandloom.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES
 from demandloom.session import checkpoint
-from demandloom.sources.tables import Tables
+from demandloom.sources.stored import StoredTable
+from demandloom.sources.tables import Tables, distinct_panel
 from demandloom.sources.workspace import Workspace
-from demandloom.streaming.runner import DEFAULT_OPTIONS, StreamOptions, run_stream
+from demandloom.streaming.runner import DEFAULT_OPTIONS, StreamOptions, once_each, run_stream
 
 # What a weekly verdict sets in motion.
 FOLLOW_UPS = {"WATCH": "warning", "RETRAIN": "retraining_request"}
@@ -34,27 +35,36 @@ def stream_panel_upsert(
 ) -> DataFrame:
     """Keep the newest record of every series and month, and count its versions.
 
-    A batch rewrites only the months that it touches. Updates without a usable key are set aside.
+    A batch only appends its own newest records, whatever the size of the table; ``live_panel``
+    reads them merged. Updates without a usable key are set aside.
     """
     workspace = Workspace(spark, output_dir)
-    schema = f"{PANEL_SCHEMA}, update_id bigint, versions bigint"
-    panel = workspace.table("live_panel", partition_by="date", schema=schema)
-    rejects = workspace.table("live_panel_rejects")
-
-    def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        versions = arrived.withColumn("versions", F.lit(1)).select(*stored.columns)
-        newest = updates.newest_values("update_id", PANEL_VALUES)
-        by_key = stored.unionByName(versions).groupBy(*PANEL_KEY)
-        return by_key.agg(*newest, F.sum("versions").alias("versions"))
+    changes, rejects = _panel_changes(workspace), workspace.table("live_panel_rejects")
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
         rejects.append(updates.without_usable_key(arrived), batch_id)
-        panel.merge(updates.with_usable_key(arrived), keep_newest, batch_id)
+        versions = updates.with_usable_key(arrived).withColumn("versions", F.lit(1))
+        changes.append(_newest_records(versions), batch_id)
+
+    stream = once_each(options.read(Tables(spark, data_dir), "demand_updates"), "update_id")
+    run_stream(stream, workspace, "panel_upsert", write_batch, [changes, rejects], options)
+    return live_panel(workspace)
 
-    stream = options.read(Tables(spark, data_dir), "demand_updates")
-    distinct = options.once_each(stream, "update_id", "received_at")
-    run_stream(distinct, workspace, "panel_upsert", write_batch, options)
-    return panel.read()
+
+def live_panel(workspace: Workspace) -> DataFrame:
+    """What ``stream_panel_upsert`` has stored, as one row per series and month."""
+    return _newest_records(_panel_changes(workspace).read())
+
+
+def compact_live_tables(workspace: Workspace) -> None:
+    """Fold the batches of ``stream_panel_upsert`` and ``stream_brand_totals`` into one write each.
+
+    That keeps reads fast and changes no result. Run it while these streams are stopped.
+    """
+    folds = (_panel_changes(workspace), _newest_records), (_corrections(workspace), _newest_sales)
+    for table, fold in folds:
+        if (seen := table.at()).exists():
+            seen.replace(fold(seen.read()))
 
 
 def stream_brand_totals(
@@ -71,30 +81,28 @@ def stream_brand_totals(
     a state store. The history must stay as it was when the workspace was started.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    schema = "date date, brand string, region string, sales bigint, update_id bigint"
-    corrections = workspace.table("live_sales", partition_by="date", schema=schema)
-    totals, history = workspace.table("live_brand_totals"), tables.history("sales")
+    corrections, totals = _corrections(workspace), workspace.table("live_brand_totals")
     if not totals.exists():
-        totals.replace(_brand_totals(_contributions(_corrected(history, corrections.read()))))
+        start = _corrected(tables.history("sales"), corrections.read())
+        totals.replace(_brand_totals(_contributions(start)))
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
-        keys = broadcast_if_small(checkpoint(arrived.select(*PANEL_KEY).distinct()))
-        original = history.where(in_months_of(arrived)).join(keys, PANEL_KEY, "left_semi")
+        keys = _keys_of(arrived)
+        months = tables.raw("monthly_demand").where(in_months_of(arrived))
+        original = distinct_panel(months.join(keys, PANEL_KEY, "left_semi"), "sales")
         stored = corrections.read(corrections.partitions_of(arrived))
-        earlier = stored.join(keys, PANEL_KEY, "left_semi")
-        versions = earlier.unionByName(arrived)
-        newest = checkpoint(updates.newest(versions, PANEL_KEY, "update_id", ["sales"]))
+        earlier = checkpoint(_newest_sales(stored.join(keys, PANEL_KEY, "left_semi")))
+        newest = checkpoint(_newest_sales(earlier.unionByName(arrived)))
 
         taken_back = _contributions(_corrected(original, earlier), sign=-1)
         changed = totals.read().unionByName(taken_back).unionByName(_contributions(newest))
         # The totals go first: a replay must still find the figures that they take back.
         totals.replace(_brand_totals(changed), batch_id)
-        others = stored.join(keys, PANEL_KEY, "left_anti")
-        corrections.replace_partitions(others.unionByName(newest), batch_id)
+        corrections.append(newest, batch_id)
 
     valid = updates.with_usable_key(options.read(tables, "demand_updates"))
     stream = valid.select(*PANEL_KEY, "sales", "update_id")
-    run_stream(stream, workspace, "brand_totals", write_batch, options)
+    run_stream(stream, workspace, "brand_totals", write_batch, [totals, corrections], options)
     return totals.read()
 
 
@@ -107,7 +115,7 @@ def stream_weekly_monitor(
 ) -> DataFrame:
     """Assess the live model every Monday at 08:00 on the actuals received in the 30 days before.
 
-    A batch is paired with the forecasts of its own months only, and its errors are added to the
+    A batch is paired with the forecasts of its own keys only, and its errors are added to the
     runs that they fall in, also if they come late. ``weekly_summaries`` has one row per run, and
     ``weekly_follow_ups`` one warning or retraining request per run whose verdict calls for it.
     """
@@ -116,7 +124,8 @@ def stream_weekly_monitor(
     follow_ups = workspace.table("weekly_follow_ups")
 
     def write_batch(actuals: DataFrame, batch_id: int) -> None:
-        issued = tables.raw("forecast_log").where(in_months_of(actuals))
+        months = tables.raw("forecast_log").where(in_months_of(actuals))
+        issued = months.join(_keys_of(actuals), PANEL_KEY, "left_semi")
         live = accuracy.current_forecasts(issued, accuracy.CHAMPION).dropna(subset="predicted")
         pairs = salted_join(actuals, live, PANEL_KEY, "update_id")
         runs = summaries.replace(_add_to_runs(summaries.read(), pairs), batch_id).read()
@@ -124,11 +133,34 @@ def stream_weekly_monitor(
 
     received = with_sales(updates.with_usable_key(options.read(tables, "demand_updates")))
     needed = received.select("update_id", "received_at", *PANEL_KEY, "sales")
-    stream = options.once_each(needed, "update_id", "received_at")
-    run_stream(stream, workspace, "weekly_monitor", write_batch, options)
+    stream = once_each(needed, "update_id")
+    run_stream(stream, workspace, "weekly_monitor", write_batch, [summaries, follow_ups], options)
     return summaries.read().select("run_date", "pairs", "mape", "mape_action")
 
 
+def _panel_changes(workspace: Workspace) -> StoredTable:
+    schema = f"{PANEL_SCHEMA}, update_id bigint, versions bigint"
+    return workspace.table("live_panel", partition_by="date", schema=schema)
+
+
+def _corrections(workspace: Workspace) -> StoredTable:
+    schema = "date date, brand string, region string, sales bigint, update_id bigint"
+    return workspace.table("live_sales", partition_by="date", schema=schema)
+
+
+def _newest_records(versions: DataFrame) -> DataFrame:
+    newest = updates.newest_values("update_id", PANEL_VALUES)
+    return versions.groupBy(*PANEL_KEY).agg(*newest, F.sum("versions").alias("versions"))
+
+
+def _newest_sales(versions: DataFrame) -> DataFrame:
+    return updates.newest(versions, PANEL_KEY, "update_id", ["sales"])
+
+
+def _keys_of(batch: DataFrame) -> DataFrame:
+    return broadcast_if_small(checkpoint(batch.select(*PANEL_KEY).distinct()))
+
+
 def _add_to_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     covered = pairs.groupBy(F.window("received_at", **_RUN_WINDOW)).agg(
         F.count("*").alias("pairs"),

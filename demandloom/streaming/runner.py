@@ -1,17 +1,24 @@
 """Running a stream into stored tables, with every batch taking effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.kernels.repeats import first_per_batch
-from demandloom.session import checkpoint
+from demandloom.session import checkpoint, settings_of
+from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 
+# No row is ever too late, so streams remember every id, and that must not have to fit on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -19,36 +26,30 @@ class StreamOptions:
 
     By default a job works through the files that have arrived and stops, so a scheduler can
     start it again with the same workspace. With ``every`` (such as ``"1 minute"``) it keeps
-    running. ``max_batch_bytes`` bounds the input of one batch.
-
-    No row is ever too late, which means that all ids stay in the state store. ``max_delay`` (such
-    as ``"60 days"``) gives that up: older rows may be dropped and their ids are forgotten.
+    running. ``max_batch_bytes`` bounds the input of one batch. What a running job has written and
+    then replaced stays for ``keep_versions`` batches, so that readers can finish.
     """
 
     every: str | None = None
-    max_delay: str | None = None
     max_batch_bytes: int = 2**30
+    keep_versions: int = 10
 
     def read(self, tables: Tables, name: str) -> DataFrame:
         """An input table as a stream."""
         return tables.stream(name, self.max_batch_bytes)
 
-    def once_each(self, stream: DataFrame, record_id: str, event_time: str) -> DataFrame:
-        """Let each record pass once, however many batches lie between its copies.
 
-        A stream's ``dropDuplicates`` shuffles every copy to one task, so copies are first thinned
-        out where they are read. Select the needed columns before calling this.
-        """
-        stream = stream.mapInArrow(partial(first_per_batch, key=record_id), stream.schema)
-        if self.max_delay is None:
-            return stream.dropDuplicates([record_id])
-        # A watermark needs a timestamp with a zone.
-        timed = stream.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-        watermarked = timed.withWatermark("_event_time", self.max_delay)
-        return watermarked.dropDuplicatesWithinWatermark([record_id]).drop("_event_time")
+DEFAULT_OPTIONS = StreamOptions()
+
 
+def once_each(stream: DataFrame, record_id: str) -> DataFrame:
+    """Let each record pass once, however many batches lie between its copies.
 
-DEFAULT_OPTIONS = StreamOptions()
+    A stream's ``dropDuplicates`` shuffles every copy to one task, so copies are first thinned out
+    to one per input partition. Select the needed columns before calling this.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([record_id, "_salt"]).drop("_salt").dropDuplicates([record_id])
 
 
 def run_stream(
@@ -56,26 +57,30 @@ def run_stream(
     workspace: Workspace,
     name: str,
     write_batch: Callable[[DataFrame, int], None],
+    outputs: Sequence[StoredTable],
     options: StreamOptions,
 ) -> None:
     """Hand each batch's new or changed rows to ``write_batch``, until the stream ends.
 
-    The checkpoint lives in the workspace beside the tables that it feeds. After a stop Spark
+    The checkpoint lives in the workspace beside the ``outputs`` that it feeds. After a stop Spark
     repeats the unfinished batch under the same id, and tables that already hold it skip it.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # The stateful operators must run exactly once, however often the writes read the batch.
         write_batch(checkpoint(rows), batch_id)
+        for table in outputs:
+            table.expire(options.keep_versions)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{workspace.folder}/_streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    with settings_of(workspace.spark, _STATE_ON_DISK):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

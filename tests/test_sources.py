@@ -137,15 +137,32 @@ def test_jobs_run_on_a_csv_history(spark, tmp_path):
     assert dashboard.overview_kpis(spark, str(tmp_path)).first()["total_sales"] == 7
 
 
-def test_the_fingerprint_follows_content_alone(spark, tmp_path):
-    one, two = panel_row(month(0), sales=None, price=5), panel_row(month(1))
-    variants = [[one, two], [two, one], [panel_row(month(0), sales=5, price=None), two]]
-    folders = (
-        Tables(spark, write_tables(tmp_path / str(number), monthly_demand=rows))
-        for number, rows in enumerate(variants)
-    )
-    first, reordered, changed = (tables.fingerprint("monthly_demand") for tables in folders)
-    assert first == reordered != changed
+def test_the_first_of_several_folders_that_has_a_table_supplies_it(spark, tmp_path):
+    first = write_tables(tmp_path / "a", recent_demand=[panel_row(month(0), sales=1)])
+    panel = [panel_row(month(0), sales=2)]
+    second = write_tables(tmp_path / "b", recent_demand=panel, monthly_demand=panel)
+    tables = Tables(spark, f"{first},{second}")
+    assert (tables.recent().first()["sales"], tables.history().first()["sales"]) == (1, 2)
+
+
+def test_a_merge_fails_if_a_write_overtakes_it_after_it_has_read(workspace, frame):
+    table = workspace.table("t", "year").replace(frame((1, 2020, "a")))
+
+    def overtaken(stored, changes):
+        table.append(frame((2, 2020, "meanwhile")))
+        return stored.union(changes)
+
+    with pytest.raises(FileExistsError):
+        table.merge(frame((3, 2020, "late")), overtaken)
+    assert content(table) == [(1, 2020, "a"), (2, 2020, "meanwhile")]
+
+
+def test_only_own_writes_that_no_recent_version_lists_expire(workspace, frame):
+    foreign = workspace.table("t").replace(frame((0, 2020, "a"))).folders()
+    table = workspace.table("t")
+    own = [table.replace(frame((number, 2020, "a"))).folders() for number in (1, 2, 3)]
+    table.expire(keep_versions=2)
+    assert [Path(folder).exists() for (folder,) in (foreign, *own)] == [True, False, True, True]
 
 
 def test_default_workspaces_are_new_folders_in_the_shared_folder(spark):
@@ -154,8 +171,7 @@ def test_default_workspaces_are_new_folders_in_the_shared_folder(spark):
 
 
 class FakeContext:
-    def __init__(self, master):
-        self.master, self.folder = master, None
+    folder = None
 
     def getCheckpointDir(self):
         return self.folder
@@ -164,14 +180,13 @@ class FakeContext:
         self.folder = folder
 
 
-def test_only_a_single_machine_may_do_without_a_configured_shared_folder():
-    def session(master, **settings):
-        return SimpleNamespace(sparkContext=FakeContext(master), conf=settings)
+def test_the_shared_folder_is_the_configured_one_or_lies_in_the_warehouse():
+    def session(**settings):
+        conf = {"spark.sql.warehouse.dir": "/warehouse", **settings}
+        return SimpleNamespace(sparkContext=FakeContext(), conf=conf)
 
-    assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "/shared"})) == "/shared"
-    assert Path(shared_folder(session("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+    assert shared_folder(session(**{"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert shared_folder(session()) == "/warehouse/_checkpoints"
 
 
 @pytest.mark.parametrize(("rows", "tasks"), [(0, 1), (25, 3), (500, 8), (10_000, 100)])

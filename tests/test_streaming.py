@@ -1,17 +1,20 @@
 """Streams reach the batch result whatever the batch cuts, and across stops and restarts."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from demandloom.plans import serving
 from demandloom.sources.documents import DocumentLog
+from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 from demandloom.streaming import demand, demand_sql, service, service_sql
-from demandloom.streaming.runner import StreamOptions
+from demandloom.streaming.runner import StreamOptions, once_each
 from tests import awkward
 from tests.building import NOON, month, panel_row, values, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -121,11 +124,43 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     assert values(running.result(), "update_id", "versions") == [(2, 2)]
 
 
-def test_a_maximum_delay_drops_only_rows_beyond_it(spark, tmp_path, output_dir):
-    first, late, too_late = ((age, NOON - timedelta(days=age), "e", 200, 1) for age in (0, 1, 9))
-    for calls in ([first], [first, late, too_late]):
+def test_no_row_is_too_late_and_the_ids_are_kept_on_disk(spark, tmp_path, output_dir):
+    first, late = ((age, NOON - timedelta(days=age), "e", 200, 1) for age in (0, 3650))
+    for calls in ([first], [first, late]):
         data = write_tables(tmp_path, endpoint_log=calls)
-        options = StreamOptions(max_delay="2 days")
-        hours = service.stream_endpoint_alerts(spark, data, output_dir=output_dir, options=options)
-    counted = [(day.day, calls) for day, calls in values(hours, "call_date", "calls")]
-    assert counted == [(4, 1), (5, 1)]
+        hours = service.stream_endpoint_alerts(spark, data, output_dir=output_dir)
+    counted = [(day.year, calls) for day, calls in values(hours, "call_date", "calls")]
+    assert counted == [(2015, 1), (2025, 1)]
+    assert "RocksDB" in Path(output_dir, "_streams/endpoint_alerts/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_copies_are_dropped_without_python(spark, awkward_dir, capsys):
+    once_each(FILE_BY_FILE.read(Tables(spark, awkward_dir), "endpoint_log"), "call_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("StreamingDeduplicate") == 2 and not re.search("Arrow|Python|Pandas", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(demand.stream_panel_upsert, "live_panel"), (demand.stream_brand_totals, "live_sales")],
+)
+def test_a_one_row_batch_writes_one_row_until_compaction(spark, tmp_path, output_dir, job, name):
+    workspace = Workspace(spark, output_dir)
+    month_long = [(n, NOON, *panel_row(month(0), region=str(n))) for n in range(20)]
+    for updates in (month_long, [(20, NOON, *panel_row(month(0), region="0", sales=5))]):
+        data = write_tables(tmp_path, demand_updates=updates, monthly_demand=[])
+        result = job(spark, data, output_dir=output_dir).toArrow()
+    assert [spark.read.parquet(path).count() for path in workspace.table(name).folders()] == [20, 1]
+    demand.compact_live_tables(workspace)
+    assert workspace.table(name).read().count() == 20
+    assert_same_rows(job(spark, data, output_dir=output_dir), result)
+
+
+def test_a_stream_frees_what_it_has_replaced(spark, tmp_path, output_dir):
+    for number in range(3):
+        data = write_tables(tmp_path, endpoint_log=[(number, NOON, "e", 200, 1)])
+    options = StreamOptions(max_batch_bytes=1, keep_versions=1)
+    hours = service.stream_endpoint_alerts(spark, data, output_dir=output_dir, options=options)
+    assert values(hours, "calls") == [(3,)]
+    assert Workspace(spark, output_dir).table("endpoint_hours").superseded_folders() == []

@@ -9,10 +9,18 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from demandloom.exceptions import ModelNotFound, NothingToFit
+from demandloom.literals import literal_rows
 from demandloom.operators import trees, tuning
 from demandloom.operators.splits import YearSplit
 from demandloom.operators.trees import TREE_MODELS, TreeSettings
-from demandloom.plans import evaluation, maintenance, preparation, preparation_sql, training
+from demandloom.plans import (
+    evaluation,
+    maintenance,
+    preparation,
+    preparation_sql,
+    serving,
+    training,
+)
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY
 from demandloom.sources.models import PRODUCTION, ModelStore, read_dictionaries
 from demandloom.sources.tables import Tables
@@ -77,7 +85,7 @@ def test_fresh_predictions_can_be_evaluated_without_a_forecast_log(spark, traine
 
 
 def test_importances_add_up_and_past_sales_lead(spark, small_dir, trained):
-    rows = training.tree_feature_importance(spark, small_dir, output_dir=trained[0]).toPandas()
+    rows = training.tree_feature_importance(spark, small_dir, model_dir=trained[0]).toPandas()
     assert sorted(rows["feature"]) == sorted(MODEL_INPUTS)
     assert rows.sort_values(["importance", "feature"])["sort_order"].tolist() == list(range(1, 18))
     assert rows["importance"].sum() == pytest.approx(1) and rows["importance"].min() >= 0
@@ -128,23 +136,59 @@ def test_the_main_job_compares_all_models_and_publishes(spark, small_dir, output
     assert "Model broken is unavailable" in caplog.text and caplog.text.count("(best)") == 1
 
 
-def test_jobs_without_a_workspace_share_the_models_of_one_history(spark, tmp_path, monkeypatch):
-    first, second = (
-        write_tables(tmp_path / str(step), monthly_demand=series_rows(range(0, 84 * step, step)))
-        for step in (1, 2)
-    )
-    ranked = training.train_and_compare_models(
-        spark, first, models={"trees_a": TINY}, skip_market=True
-    )
-    assert values(ranked, "model", "test_rows") == [("trees_a", 12)]
-    monkeypatch.setitem(TREE_MODELS, "trees_a", STUMP)
-    assert training.load_trees(Tables(spark, first), None, PRODUCTION).model.settings == TINY
-    assert training.load_trees(Tables(spark, second), None, PRODUCTION).model.settings == STUMP
+def test_a_failure_that_is_no_fault_of_a_model_publishes_nothing(
+    spark, small_dir, trained_dir, monkeypatch
+):
+    monkeypatch.setattr(training, "train_market_model", lambda *given, **options: 1 / 0)
+    options = {"output_dir": trained_dir, "models": {"m": STUMP}}
+    with pytest.raises(ZeroDivisionError):
+        training.train_and_compare_models(spark, small_dir, **options)
+    assert Workspace(spark, trained_dir).documents("metrics").count() == 0
+    ranked = training.train_and_compare_models(spark, small_dir, skip_market=True, **options)
+    assert values(ranked, "model") == [("m",)]
+
+
+def test_a_model_depends_on_the_data_and_not_on_the_cluster(spark, trained, monkeypatch):
+    rows = Workspace(spark, trained[0]).table("features").read()
+    monkeypatch.setattr(trees, "_ROWS_WORTH_A_TASK", 500)
+
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = trees.fit_trees(rows.repartition(cores), replace(TINY, rounds=4))
+        assert model.partitions == 3
+        return [row[-1] for row in values(model.predict(rows), *PANEL_KEY, "predicted")]
+
+    assert predictions(2) == pytest.approx(predictions(16), rel=1e-12)
+
+
+def test_importances_of_two_trees_worked_by_hand(spark, trained, tmp_path):
+    # The first tree splits on lag_1 and removes 4 * 20**2, the second on promotion, 4 * 10**2.
+    cases = [(lag, promotion, 40 * lag + 20 * promotion) for lag in (0, 1) for promotion in (0, 1)]
+    rows = literal_rows(spark, cases, "lag_1 int, promotion int, sales int")
+    rows = rows.withColumns({name: F.lit(0) for name in MODEL_INPUTS if name not in rows.columns})
+    model = trees.fit_trees(rows, replace(STUMP, rounds=2, row_fraction=1.0, input_fraction=1.0))
+    codes = Workspace(spark, trained[0]).table("category_codes")
+    shares = ModelStore(spark, str(tmp_path)).save_trees("m", model, codes).importances()
+    expected = [("lag_1", pytest.approx(0.8)), ("promotion", pytest.approx(0.2))]
+    assert values(shares.where("importance > 0"), "feature", "importance") == expected
+
+
+def test_the_standard_models_meet_their_accuracy_bars(spark, small_dir, output_dir, labelled):
+    predictions = training.train_tree_models(spark, small_dir, output_dir=output_dir).toPandas()
+    for _, rows in predictions.merge(labelled[[*PANEL_KEY, "lag_12"]]).groupby("model"):
+        error, naive = ((rows["sales"] - rows[it]).abs().mean() for it in ("predicted", "lag_12"))
+        assert error < naive
+    shares = training.tree_feature_importance(spark, small_dir, model_dir=output_dir).toPandas()
+    past_sales = shares[shares["feature"].str.match("lag|rolling_mean")]
+    assert past_sales["importance"].sum() >= 0.4 and past_sales["is_top"].any()
+    worth = serving.promotion_what_if(spark, small_dir, model_dir=output_dir).toPandas()
+    assert (worth["extra_units"] > 0).mean() >= 0.75
+    assert worth["month_uplift_pct"].between(5, 30).all()
 
 
 def test_training_can_use_the_extended_feature_table(spark, small_dir, trained_dir):
     arrived = preparation.extend_feature_table(spark, small_dir, output_dir=trained_dir)
-    options = {"split": YearSplit(2024, 2025), "models": {"m": STUMP}, "reuse_features": True}
+    options = {"split": YearSplit(2024, 2025), "models": {"m": STUMP}}
     predictions = training.train_tree_models(spark, "unused", output_dir=trained_dir, **options)
     expected = arrived.where("year = 2025 AND sales IS NOT NULL")
     assert values(predictions, *PANEL_KEY) == values(expected, *PANEL_KEY) != []
@@ -276,4 +320,4 @@ def test_an_unknown_version_cannot_be_loaded_or_promoted(spark, trained):
     with pytest.raises(ModelNotFound, match="version 2 of model 'trees_a'"):
         store.load_trees("trees_a", 2)
     with pytest.raises(ModelNotFound):
-        store.promote("trees_a", 2, 1.0, None)
+        store.promote("trees_a", 2, 1.0, None, "2024-01-01")
