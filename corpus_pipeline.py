@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm import chosen_path, decontamination, line_dedup, packing, quality, tokenization
-from demandloom.llm.columns import unpack_rows
+from demandloom.llm.columns import text_key, unpack_rows
 from demandloom.llm.queries import read_table
 from demandloom.llm.scratch import Scratch
 
@@ -20,9 +20,12 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and empty texts go. A repeated row stays as often as it came.
     """
-    measured = Scratch(spark).store(quality.measure(_set_aside(docs, "lang")))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(text_key(), "lang").alias("key"))
+    counts = quality.measure(rows.select("key", "row.doc_id", "row.text", "row.lang"))
+    measured = Scratch(spark).store(counts.drop("text"))
     cutoffs = quality.calibrate(measured, read_table(spark, sf_dir, "labels"))
-    return _restored(quality.judge(measured, cutoffs).where("kept"))
+    kept = quality.judge(measured, cutoffs).where("kept").select("key").distinct()
+    return rows.join(kept, "key", "semi").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,10 +83,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+def _set_aside(docs: DataFrame) -> DataFrame:
     """What an operator reads, with the whole row but its text where no result can replace it."""
     others = F.struct("*").withField("text", F.lit(""))
-    return docs.select("doc_id", "text", *needed, others.alias("row"))
+    return docs.select("doc_id", "text", others.alias("row"))
 
 
 def _restored(rows: DataFrame, changed: Column | None = None) -> DataFrame:
