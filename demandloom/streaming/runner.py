@@ -1,5 +1,6 @@
 """Running a stream into stored tables, with every batch taking effect exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams that start at the same time must not undo each other's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ def run_stream(
         .option("checkpointLocation", f"{workspace.folder}/_streams/{name}")
         .trigger(**trigger)
     )
-    with settings_of(workspace.spark, _STATE_ON_DISK):
+    with _STARTING, settings_of(workspace.spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()

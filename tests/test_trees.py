@@ -165,7 +165,8 @@ def test_importances_of_two_trees_worked_by_hand(spark, trained, tmp_path):
     # The first tree splits on lag_1 and removes 4 * 20**2, the second on promotion, 4 * 10**2.
     cases = [(lag, promotion, 40 * lag + 20 * promotion) for lag in (0, 1) for promotion in (0, 1)]
     rows = literal_rows(spark, cases, "lag_1 int, promotion int, sales int")
-    rows = rows.withColumns({name: F.lit(0) for name in MODEL_INPUTS if name not in rows.columns})
+    constant = [name for name in PANEL_KEY + MODEL_INPUTS if name not in rows.columns]
+    rows = rows.withColumns(dict.fromkeys(constant, F.lit(0)))
     model = trees.fit_trees(rows, replace(STUMP, rounds=2, row_fraction=1.0, input_fraction=1.0))
     codes = Workspace(spark, trained[0]).table("category_codes")
     shares = ModelStore(spark, str(tmp_path)).save_trees("m", model, codes).importances()
