@@ -121,7 +121,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     classes = with_group_figures(
         related, ["component"], "set_id", leader=F.min("first"), class_size=F.sum("copies")
     )
-    classes = salted_join(rows.drop("signature"), classes, ["fingerprint"], "row_id", "left").select(
+    classes = salted_join(rows, classes, ["fingerprint"], "row_id", "left").select(
         "doc_id",
         "key",
         F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
@@ -164,7 +164,9 @@ def _split_until_small(
         for _ in range(_SPLITS_PER_ROUND):
             paths = _split(paths, join)
         entries = paths.select("path", "set_id")
-        sizes = entries.groupBy("path").agg(F.count("*").alias("size"), F.min("set_id").alias("hub"))
+        sizes = entries.groupBy("path").agg(
+            F.count("*").alias("size"), F.min("set_id").alias("hub")
+        )
         sizes = scratch.store(sizes.where(F.col("size") > 1))
         members = scratch.store(entries.join(sizes, "path"))
         is_small = F.col("size") <= join.brute_force
@@ -174,7 +176,8 @@ def _split_until_small(
             yield links
             return
         large = members.where(~is_small).join(sets, "set_id")
-        sample = _gathered(large.where(F.pmod(F.xxhash64("signature", "path"), "size") < _DENSITY_SAMPLE))
+        is_drawn = F.pmod(F.xxhash64("signature", "path"), "size") < _DENSITY_SAMPLE
+        sample = _gathered(large.where(is_drawn))
         dense = scratch.store(sample.mapInArrow(partial(_dense, join.likely), "path long"))
         yield links.union(members.join(dense, "path").select("set_id", "hub"))
         paths = scratch.store(members.where(~is_small).join(dense, "path", "anti"))
@@ -197,7 +200,8 @@ def _split(paths: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _gathered(members: DataFrame) -> DataFrame:
     """Buckets of bounded size as rows."""
-    return members.groupBy("path").agg(F.collect_list(F.struct("set_id", "signature")).alias("sets"))
+    sets = F.collect_list(F.struct("set_id", "signature"))
+    return members.groupBy("path").agg(sets.alias("sets"))
 
 
 def _bucket_contents(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -249,7 +253,8 @@ def _shingle_sets(width: int, texts: pa.Array) -> list[np.ndarray]:
 
 def _shingle_lists(width: int, texts: pa.Array) -> pa.Array:
     sets = _shingle_sets(width, texts)
-    return pa.ListArray.from_arrays(bounds_of([*map(len, sets)]), np.concatenate(sets).view(np.int64))
+    shingles = np.concatenate(sets).view(np.int64)
+    return pa.ListArray.from_arrays(bounds_of([*map(len, sets)]), shingles)
 
 
 def _sketches(width: int, texts: pa.Array) -> pa.Array:

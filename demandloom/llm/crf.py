@@ -70,7 +70,8 @@ def forward_backward(
     active = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = bounds_of(active)
     lane = np.argsort(np.argsort(-lengths))
-    slots = steps[np.arange(len(emitted)) - np.repeat(bounds[:-1], lengths)] + np.repeat(lane, lengths)
+    places = np.arange(len(emitted)) - np.repeat(bounds[:-1], lengths)
+    slots = steps[places] + np.repeat(lane, lengths)
     forward = np.empty_like(emitted)
     forward[slots] = emitted
     backward = forward.copy()

@@ -46,7 +46,7 @@ def find_overlaps(
     spark = docs.sparkSession
     scratch = Scratch(spark)
     items = items.select(F.col("item_id").cast("string"), utf8_bytes().alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + F.octet_length(F.concat_ws("", "item_id")))).first()[0]
+    (size,) = items.agg(F.sum(F.length("text") + F.length(utf8_bytes("item_id")))).first()
     shards = max(1, math.ceil((size or 0) / bytes_per_automaton))
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FOUND).alias("found"))
     for shard in range(shards):
@@ -79,7 +79,8 @@ def _matcher(items: pa.Table, window: int) -> tuple:
     words = split_words(pa.array(items["text"].to_pylist(), pa.binary()), LETTER_OR_DIGIT)
     encoded = words.values.dictionary_encode()
     numbers = np.split(encoded.indices.to_numpy(), words.bounds[1:-1])
-    worded = [(i, own.tolist()) for i, own in zip(items["item_id"].to_pylist(), numbers) if len(own)]
+    ids = items["item_id"].to_pylist()
+    worded = [(item, own.tolist()) for item, own in zip(ids, numbers) if len(own)]
     shortest = min([window, *(len(own) for _, own in worded)])
     return encoded.dictionary, shortest, tuple(SuffixAutomaton.of(worded, window))
 
@@ -97,9 +98,9 @@ def _scan(matcher: Broadcast, texts: pa.Array, hit_words: pa.Array, item_ids: pa
     text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     runs = run_bounds(np.where(numbers < 0, -1, text_of_word))
     for run in np.flatnonzero((np.diff(runs) >= shortest) & (numbers[runs[:-1]] >= 0)):
-        text = text_of_word[runs[run]]
+        text, known = text_of_word[runs[run]], numbers[runs[run] : runs[run + 1]].tolist()
         before = int(runs[run] - words.bounds[text])
-        for start, end, owners in automaton.occurrences(numbers[runs[run] : runs[run + 1]].tolist()):
+        for start, end, owners in automaton.occurrences(known):
             hits[text].update(range(before + start, before + end))
             items[text] |= owners
 

@@ -44,7 +44,8 @@ def count_links(
         core_blocks=_blocks(in_core, block_sets),
         rim_blocks=_blocks(~in_core, block_sets),
     )
-    in_cores = placed.where(in_core).select("set_id", F.col("core_copies") - F.col("copies"), "pivot")
+    others = F.col("core_copies") - F.col("copies")
+    in_cores = placed.where(in_core).select("set_id", others, "pivot")
     in_tiles = _tiles(placed).applyInArrow(lambda tile: _compare(threshold, tile), _FINDINGS)
     findings = scratch.store(in_tiles.union(in_cores).where(F.col("links") > 0))
     components = connected_components(findings.select("set_id", "partner"), scratch)

@@ -138,6 +138,7 @@ class _TreeBuilder:
             return
         if text := " ".join("".join(self._pending).split()):
             is_menu = 2 * self._linked_chars > len(text) and self._names[-1] not in PROSE
-            self.stack[-1].children.append(Element(LINKS if is_menu else TEXT, [], len(self.blocks)))
+            block = Element(LINKS if is_menu else TEXT, [], len(self.blocks))
+            self.stack[-1].children.append(block)
             self.blocks.append(text)
         self._pending, self._linked_chars = [], 0

@@ -75,9 +75,8 @@ def train(docs: DataFrame, max_excerpts: int = 2000, lexicon_share: float = 2e-5
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     if not totals:
-        return LanguageModel(
-            [UNDETERMINED], pd.Series(dtype=int), np.zeros((crf.HASHED_FEATURES, 1)), np.zeros((1, 1))
-        )
+        no_weights = np.zeros((crf.HASHED_FEATURES, 1)), np.zeros((1, 1))
+        return LanguageModel([UNDETERMINED], pd.Series(dtype=int), *no_weights)
     languages, texts, words = map(list, zip(*totals))
     lexicon = _lexicon(counts.dropna(), languages, words, lexicon_share)
     scratch.release(counts)
@@ -137,8 +136,12 @@ def _excerpts(labelled: DataFrame, languages: list[str], sizes: list[int], each:
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARS).cast("binary")
     thinned = drawn.where(F.pmod("draw", stride) == 0).withColumn("text", excerpt).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
-    chosen = thinned.withColumn("place", place).where(F.col("place") <= each)
-    return chosen.toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
+    chosen = thinned.withColumn("place", place).where(F.col("place") <= each).toArrow()
+    if missed := set(range(len(languages))).difference(chosen["label"].to_pylist()):
+        # Thinning can miss a language whose texts are nearly all copies of each other.
+        unthinned = [1 if label in missed else size for label, size in enumerate(sizes)]
+        return _excerpts(labelled, languages, unthinned, each)
+    return chosen.sort_by([("label", "ascending"), ("place", "ascending")])
 
 
 def _spliced(words: int) -> np.ndarray:
@@ -153,7 +156,8 @@ def _words(texts: pa.Array) -> _Words:
     """The lower-cased words that have a letter, as places in their vocabulary."""
     words = split_words(texts, LETTER)
     encoded = words.values.dictionary_encode()
-    vocabulary, codes = pc.utf8_lower(encoded.dictionary.view(pa.string())), encoded.indices.to_numpy()
+    vocabulary = pc.utf8_lower(encoded.dictionary.view(pa.string()))
+    codes = encoded.indices.to_numpy()
     has_letter = pc.match_substring_regex(vocabulary, r"\pL").to_numpy(zero_copy_only=False)
     kept = np.flatnonzero(has_letter[codes])
     starts = words.starts[kept]
@@ -167,7 +171,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             words = _words(texts)
-            counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(texts))
+            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+            counts = np.append(uses, len(texts))
             columns = {
                 "lang": pa.repeat(language, len(counts)),
                 "word": pa.concat_arrays([words.vocabulary, pa.nulls(1, pa.string())]),
@@ -198,7 +203,9 @@ def _predict(shared: Broadcast, texts: pa.Array) -> pa.Array:
     labels = chances.argmax(axis=1)
     runs = run_bounds(text_of_word * len(names) + labels)
     first, last = runs[:-1], runs[1:] - 1
-    spans = struct_array(start=words.starts[first], end=words.ends[last], lang=names.take(labels[first]))
+    spans = struct_array(
+        start=words.starts[first], end=words.ends[last], lang=names.take(labels[first])
+    )
     return struct_array(
         lang_pred=names.take(np.where(determined, expected.argmax(axis=1), len(names) - 1)),
         score=share * determined,

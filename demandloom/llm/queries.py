@@ -43,7 +43,8 @@ def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     by_bytes = ppm.score(docs, ~held_out).drop("doc_id").dropDuplicates(["key"])
     scores = unigrams.score(docs, ~held_out).join(by_bytes, "key")
     by_words = ["n_tokens", "n_known", "train_tokens", "base_score"]
-    return scores.select("doc_id", held_out.alias("held_out"), *by_words, "score", "bits_per_symbol")
+    figures = [*by_words, "score", "bits_per_symbol"]
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,9 @@ def risk_controlled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(measured, cutoffs).select("doc_id", *counts, *verdict)
 
 
-def zstandard_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zstandard_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive every page, storing equal payloads once, and index the archives by reading them.
 
     The archives go to the new folder ``output_dir``, by default one in the shared folder.

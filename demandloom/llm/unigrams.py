@@ -21,7 +21,8 @@ def score(docs: DataFrame, learn: Column, broadcast_tokens: int = 1 << 18) -> Da
     scratch = Scratch(docs.sparkSession)
     tokens = Tokens("binary", _words_and_end)
     counts = scratch.store(count_tokens(docs, tokens, learn))
-    total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.expr("count_if(count > 0)")).first()
+    learned = counts.where(F.col("count") > 0)
+    total, distinct = learned.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     values = counts.withColumn("value", F.log10((F.col("count") + 1) / max(total + distinct, 1)))
     sums = sum_over_tokens(docs, tokens, values, broadcast_tokens)
     scratch.release(counts)

@@ -117,7 +117,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _archive(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's archive in parts. Its dictionary is trained on its first records."""
-    parts = ([_record(page, date) for page in part.to_pylist()] for part in sliced(batches, "payload"))
+    pages = (batch.to_pylist() for batch in sliced(batches, "payload"))
+    parts = ([_record(page, date) for page in some] for some in pages)
     if not (first := next(parts, None)):
         return
     try:

@@ -130,7 +130,9 @@ class FrameReader:
             dictionary = bytes(self._buffer[_SKIPPABLE_HEADER_BYTES : end])
             if dictionary.startswith(zstandard.FRAME_HEADER):
                 dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
-            self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+            self._decompressor = zstandard.ZstdDecompressor(
+                zstandard.ZstdCompressionDict(dictionary)
+            )
         self._advance(end)
         return None
 

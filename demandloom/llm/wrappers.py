@@ -41,6 +41,7 @@ _TEMPLATE_WEIGHT = 0.01
 _DOMINANT_SHARE = 0.7
 # A host's shapes are aligned in this many parts, which are then merged in ever fewer.
 _PARTS = (1024, 32, 1)
+_ALIGNED = "host string, order long, shape string, evidence string"
 _PARSED = "struct<shape: string, blocks: array<struct<slot: int, text: string>>>"
 _BLOCKS = pa.list_(pa.struct({"slot": pa.int32(), "text": pa.string()}))
 
@@ -94,7 +95,8 @@ def _shapes(parsed: DataFrame) -> DataFrame:
     by_slot = fills.groupBy("host", "shape_id", "slot").agg(F.array(*figures).alias("figures"))
     in_order = F.sort_array(F.collect_list(F.struct("slot", "figures")))["figures"]
     evidence = by_slot.groupBy("host", "shape_id").agg(F.to_json(in_order).alias("evidence"))
-    return parsed.select("host", "shape_id", "shape").distinct().join(evidence, ["host", "shape_id"])
+    shapes = parsed.select("host", "shape_id", "shape").distinct()
+    return shapes.join(evidence, ["host", "shape_id"])
 
 
 def _wrappers(shapes: DataFrame, max_slots: int) -> DataFrame:
@@ -103,7 +105,7 @@ def _wrappers(shapes: DataFrame, max_slots: int) -> DataFrame:
     for parts in _PARTS:
         dealt = rows.withColumn("part", F.pmod("order", F.lit(parts))).repartition("host", "part")
         rows = dealt.sortWithinPartitions("host", "part", "order").mapInArrow(
-            partial(_align_parts, max_slots), "host string, order long, shape string, evidence string"
+            partial(_align_parts, max_slots), _ALIGNED
         )
     return rows.select("host", F.col("shape").alias("wrapper"))
 
@@ -186,7 +188,11 @@ def _weight(term: Term) -> float:
     """How much varying text a term holds on an average page of its host."""
     if term.children:
         return sum(map(_weight, term.children))
-    return term.evidence.chars / term.evidence.pages * (_TEMPLATE_WEIGHT if _is_template(term) else 1)
+    return _mean_chars(term) * (_TEMPLATE_WEIGHT if _is_template(term) else 1)
+
+
+def _mean_chars(slot: Term) -> float:
+    return slot.evidence.chars / slot.evidence.pages
 
 
 def _article(region: Term | None) -> list[int]:
@@ -204,5 +210,5 @@ def _article(region: Term | None) -> list[int]:
         region = inner
     found = list(expressions.slots(region))
     # If even the longest slot never varies, the host's pages are copies of one article.
-    copies = _is_template(max(found, key=lambda slot: slot.evidence.chars / slot.evidence.pages))
+    copies = _is_template(max(found, key=_mean_chars))
     return [mark for slot in found if copies or not _is_template(slot) for mark in slot.marks]

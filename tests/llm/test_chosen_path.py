@@ -22,14 +22,17 @@ from tests.llm.corpus import (
 
 
 def linked_pairs(sets):
-    return [(a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    return [
+        (a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= 0.8
+    ]
 
 
 def by_brute_force(rows):
     texts = [words_of(lower_ascii(text)) for _, text in rows]
     sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} - {()} for own in texts]
     links = linked_pairs(sets)
-    groups, degrees = components(range(len(rows)), links), Counter(n for link in links for n in link)
+    groups = components(range(len(rows)), links)
+    degrees = Counter(n for link in links for n in link)
     return Counter(
         (doc_id, min((rows[other][0] for other in groups[n]), key=rank), degrees[n])
         for n, (doc_id, _) in enumerate(rows)
@@ -50,7 +53,7 @@ def corpus():
         long_text,
     ]
     writer.shuffle(texts)
-    return [*enumerate(texts), (500, "a repeated row"), (500, "a repeated row"), (None, long_text + " x")]
+    return [*enumerate(texts), *[(500, "a repeated row")] * 2, (None, long_text + " x")]
 
 
 @pytest.mark.parametrize("brute_force", [256, 12], ids=["small buckets", "large buckets"])
@@ -58,7 +61,9 @@ def test_classes_and_link_counts_equal_brute_force(spark, brute_force):
     rows = corpus()
     docs = documents(spark, rows, "key", "signature", "class_id")
     classes = chosen_path.similarity_classes(docs, JaccardJoin(brute_force=brute_force)).collect()
-    assert Counter((row.doc_id, row.class_id, row.n_links) for row in classes) == by_brute_force(rows)
+    assert Counter((row.doc_id, row.class_id, row.n_links) for row in classes) == (
+        by_brute_force(rows)
+    )
     assert all(row.is_first == (row.doc_id == row.class_id) for row in classes)
 
 

@@ -7,7 +7,9 @@ from demandloom.literals import literal_rows
 from tests.llm.corpus import Writer
 
 # The last three columns clash with names that the operators use.
-SCHEMA = "doc_id long, text string, lang string, n_chars long, kept string, row string, n_hit string"
+SCHEMA = (
+    "doc_id long, text string, lang string, n_chars long, kept string, row string, n_hit string"
+)
 
 WRITER = Writer(19)
 BOILERPLATE, QUESTION = WRITER.text(12), WRITER.text(55)

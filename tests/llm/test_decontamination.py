@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -61,12 +61,18 @@ def test_overlaps_equal_brute_force(spark, size):
     question, other = writer.words(25), writer.text(12, "east")
     items = [(2, " ".join(question)), (10, " ".join(question[5:15])), (3, "Tiny, item!"), (4, None)]
     items += [(5, "?!"), (None, other), (3, "Tiny, item!")]
-    texts = [None, "", " ".join(question[:9]), "-".join(question[:10]).upper(), "a TINY item", other]
+    texts = [
+        None, "", " ".join(question[:9]), "-".join(question[:10]).upper(), "a TINY item", other
+    ]
     texts += ["a TINY item", f"{writer.text(20_000, 'south')} {', '.join(question[3:20])}", "tiny"]
     docs = documents(spark, [(None, text) for text in texts], "found", "spans")
-    found = decontamination.find_overlaps(docs, literal_rows(spark, items, ITEMS), 10, size).collect()
-    assert sorted((row.text or "", row.n_words, row.n_hit, row.item_ids) for row in found) == sorted(
-        (text or "", *by_brute_force(items, text)) for text in texts
+    found = decontamination.find_overlaps(
+        docs, literal_rows(spark, items, ITEMS), 10, size
+    ).collect()
+    assert Counter((row.text, row.n_words, row.n_hit, *row.item_ids) for row in found) == Counter(
+        (text, words, hit, *ids)
+        for text in texts
+        for words, hit, ids in [by_brute_force(items, text)]
     )
 
 

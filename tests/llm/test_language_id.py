@@ -17,7 +17,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     chances, counts = np.zeros((8, 3)), np.zeros((3, 3))
     for places in filter(len, map(np.arange, bounds[:-1], bounds[1:])):
         paths = [np.array(path) for path in product(range(3), repeat=len(places))]
-        weights = [emitted[places, p].prod() * np.exp(transitions[p[:-1], p[1:]].sum()) for p in paths]
+        weights = [
+            emitted[places, p].prod() * np.exp(transitions[p[:-1], p[1:]].sum()) for p in paths
+        ]
         for path, weight in zip(paths, weights):
             chances[places, path] += weight / sum(weights)
             np.add.at(counts, (path[:-1], path[1:]), weight / sum(weights))
@@ -35,10 +37,14 @@ def model(spark):
 
 def test_code_switched_text_is_labelled_word_by_word(spark, model):
     writer = Writer(9)
-    parts = [(writer.text(size, own), own) for size, own in [(8, "south"), (20, "north"), (5, "east")]]
+    parts = [
+        (writer.text(size, own), own) for size, own in [(8, "south"), (20, "north"), (5, "east")]
+    ]
     text = ", ".join(part for part, _ in parts)
     (row,) = language_id.identify(documents(spark, [(1, text)]), model).collect()
-    assert [(text.encode()[start:end].decode(), lang) for start, end, lang in row.lang_spans] == parts
+    assert [
+        (text.encode()[start:end].decode(), lang) for start, end, lang in row.lang_spans
+    ] == parts
     assert (row.lang_pred, row.score) == ("north", pytest.approx(20 / 33, abs=0.03))
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
@@ -54,6 +60,14 @@ def test_odd_rows_have_defined_languages(spark, model):
     assert language_id.identify(documents(spark, []), model).count() == 0
 
 
+def test_a_language_is_learned_even_from_copies_of_one_text(spark):
+    writer = Writer(11)
+    rows = [(writer.text(40, language), language) for language in SYLLABLES] * 300
+    copied = language_id.train(literal_rows(spark, rows, "text string, lang string"), 3)
+    docs = documents(spark, [(0, writer.text(20, language)) for language in SYLLABLES])
+    assert [row.lang_pred for row in language_id.identify(docs, copied).collect()] == [*SYLLABLES]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     untrained = language_id.train(literal_rows(spark, [], "text string, lang string"))
     (row,) = language_id.identify(documents(spark, [(1, "kaka")]), untrained).collect()

@@ -36,13 +36,17 @@ def test_counts_equal_plain_python(spark):
     texts += ["".join(writer.choices("ab \n", k=300)) for _ in range(20)]
     docs = documents(spark, [(None, text) for text in texts], "words", "row", "n_words")
     measured = quality.measure(docs).select("text", "words", "row", *BASE).collect()
-    assert [tuple(row) for row in measured] == [(t, "words", "row", *plain_counts(t)) for t in texts]
+    assert [tuple(row) for row in measured] == [
+        (t, "words", "row", *plain_counts(t)) for t in texts
+    ]
 
 
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 1), (0, 19), (1, 21), (3, 90), (25, 700), (170, 4000)]
     rows = literal_rows(spark, [*cases, (5, 100), (0, 0)], "k long, n long")
-    found = [p for (p,) in rows.select(quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()]
+    found = [
+        p for (p,) in rows.select(quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()
+    ]
     exact = [
         float(Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n))
         for k, n in cases
@@ -78,7 +82,8 @@ def test_cutoffs_keep_the_risk_where_stricter_ones_would_make_fewer_errors(cutof
 
 @pytest.mark.parametrize(("pooling", "small"), [(True, (False, "pool")), (False, (True, "none"))])
 def test_each_stratum_is_judged_by_its_own_certificate(spark, cutoffs, pooling, small):
-    rows = [(1, "calm", 5.0, False), (2, None, 5.0, False), (3, None, 0.0, True), (4, "rare", 99.0, False)]
+    rows = [(1, "calm", 5.0, False), (2, None, 5.0, False), (3, None, 0.0, True)]
+    rows.append((4, "rare", 99.0, False))
     policy = RiskPolicy(pool_small_strata=pooling, rules=POLICY.rules)
     judged = quality.judge(literal_rows(spark, rows, MEASURED), cutoffs, policy).orderBy("doc_id")
     verdicts = [(False, "stratum"), (True, "stratum"), (False, "stratum"), small]
@@ -89,7 +94,9 @@ def test_each_stratum_is_judged_by_its_own_certificate(spark, cutoffs, pooling,
 def test_without_labels_only_the_base_check_applies(spark, rows):
     measured = literal_rows(spark, rows, MEASURED)
     none = quality.calibrate(measured, literal_rows(spark, [], "doc_id long, quality int"), POLICY)
-    assert [row.kept for row in quality.judge(measured, none, POLICY).collect()] == [True] * len(rows)
+    assert [row.kept for row in quality.judge(measured, none, POLICY).collect()] == (
+        [True] * len(rows)
+    )
 
 
 def test_the_job_rejects_junk_and_keeps_good_documents(spark, medium_dir):

@@ -25,7 +25,9 @@ def digest(html):
 @pytest.fixture(scope="module")
 def archived(spark, tmp_path_factory):
     writer, folder = Writer(15), tmp_path_factory.mktemp("crawl") / "archives"
-    pages = [(n, f"http://a.example/{n}", f"<p>{writer.text(80)}</p>", None) for n in range(10, 200)]
+    pages = [
+        (n, f"http://a.example/{n}", f"<p>{writer.text(80)}</p>", None) for n in range(10, 200)
+    ]
     pages += [
         (5, "http://b.example/é", pages[0][2], None),
         (None, None, pages[0][2], 5),

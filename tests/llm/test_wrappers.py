@@ -42,7 +42,9 @@ def test_blocks_are_decoded_and_free_of_markup():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <hr> <td> x y".split()), max_size=60))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <hr> <td> x y".split()), max_size=60)
+)
 def test_every_block_of_any_tag_soup_lies_in_exactly_one_slot(tokens):
     tree, blocks = html_tokens.parse("".join(tokens))
     marks = [mark for slot in expressions.slots(expressions.of_page(tree)) for mark in slot.marks]
@@ -51,7 +53,9 @@ def test_every_block_of_any_tag_soup_lies_in_exactly_one_slot(tokens):
 
 
 def semantic_site(writer, title, body):
-    comments = "".join(f"<article><p>{writer.text(90)}</article>" for _ in range(writer.randint(0, 3)))
+    comments = "".join(
+        f"<article><p>{writer.text(90)}</article>" for _ in range(writer.randint(0, 3))
+    )
     return f"""<body class=has-sidebar><form><header><h1>Site</h1></header>
         <div id=cookie-notice>{writer.text(9)}</div><main><article><header><h1>{title}</h1></header>
         {body}<aside>{writer.text(9)}</aside><div>Tell your friends</div>
