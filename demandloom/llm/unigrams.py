@@ -14,20 +14,19 @@ def score(docs: DataFrame, learn: Column, broadcast_tokens: int = 1 << 18) -> Da
     """Per row: ``doc_id``, ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end. The
-    score sums ``log10((count + 1) / (train_tokens + distinct tokens))`` over the whole text, with
-    the counts of the documents to ``learn``; it is null if there are none. Null and empty texts
-    are just the end. Repeated rows count and are scored as often as they occur.
+    score sums ``log10((count + 1) / (train_tokens + distinct tokens + 1))`` over the whole text,
+    with the counts of the documents to ``learn``; the last 1 stands for unknown words. Null and
+    empty texts are just the end. Repeated rows count and are scored as often as they occur.
     """
     scratch = Scratch(docs.sparkSession)
     tokens = Tokens("binary", _words_and_end)
     counts = scratch.store(count_tokens(docs, tokens, learn))
     learned = counts.where(F.col("count") > 0)
     total, distinct = learned.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    values = counts.withColumn("value", F.log10((F.col("count") + 1) / max(total + distinct, 1)))
+    values = counts.withColumn("value", F.log10((F.col("count") + 1) / (total + distinct + 1)))
     sums = sum_over_tokens(docs, tokens, values, broadcast_tokens)
     scratch.release(counts)
-    base_score = F.when(F.lit(total > 0), F.col("total"))
-    added = {"train_tokens": F.lit(total).cast("long"), "base_score": base_score}
+    added = {"train_tokens": F.lit(total).cast("long"), "base_score": F.col("total")}
     return sums.withColumns(added).drop("total")
 
 

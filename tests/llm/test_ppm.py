@@ -52,7 +52,7 @@ class PlainPpm:
 def plain_unigrams(training, text):
     counts = Counter(token for own in training for token in [*words_of(lower_ascii(own)), None])
     tokens, total = [*words_of(lower_ascii(text)), None], counts.total()
-    score = sum(math.log10((counts[token] + 1) / (total + len(counts))) for token in tokens)
+    score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
     return len(tokens), sum(token in counts for token in tokens), total, pytest.approx(score)
 
 
@@ -109,6 +109,13 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark):
     assert [row[2:] for row in scores] == [plain_unigrams(TRAINING, text) for _, text in ROWS]
 
 
+def test_a_unigram_score_worked_by_hand(spark):
+    # Training gives a, a, b and the end: four tokens, three of them distinct.
+    docs = documents(spark, [(0, "a A b"), (1, "a c")])
+    _, scored = in_order(unigrams.score(docs, F.col("doc_id") == 0))
+    assert scored[2:] == (3, 2, 4, pytest.approx(math.log10(3 / 8 * 1 / 8 * 2 / 8)))
+
+
 def test_the_job_holds_a_seventh_out(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(small_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
