@@ -64,6 +64,18 @@ def test_series_jobs_shuffle_once_for_copies_and_once_by_series(spark, small_dir
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (evaluation.accuracy_by_grain, 1),
+        (evaluation.top_error_series, 0),
+        (serving.answer_forecast_lookups, 0),
+    ],
+)
+def test_forecasts_are_read_once_or_from_a_checkpoint(spark, small_dir, plan_of, job, scans):
+    assert plan_of(job(spark, small_dir)).count("ReadSchema: struct<forecast_id") == scans
+
+
 def test_the_top_errors_are_cut_before_their_shuffle(spark, small_dir, plan_of):
     assert re.search(r"10, Partial", plan_of(evaluation.top_error_series(spark, small_dir)))
 
