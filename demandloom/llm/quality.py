@@ -5,7 +5,7 @@
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -60,6 +60,7 @@ _LEVELS_PER_DOUBLING = 8
 _STRICTEST, _LOOSEST = -16, 48
 _LEARNING_SHARE = 4
 _DEVIATIONS = 4
+_PLACE_BITS = 31
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -77,6 +78,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
     )
+    parts = parts.withColumn("hashed", F.sort_array(computed_once(F.col("words"), _hashed_windows)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -85,31 +87,46 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": computed_once(F.col("words"), _words_in_repeated_windows),
+        "n_repeat_words": _words_in_repeated_windows(F.col("words"), F.col("hashed")),
     }
     counted = unpack_rows(parts, {name: count.cast("long") for name, count in counts.items()})
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    def covered(ordered: Column) -> Column:
-        def is_repeated(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+def _hashed_windows(words: Column) -> Column:
+    """Each three-word window as one number: a hash in the upper bits, its place in the lower."""
 
-        repeated = F.filter(ordered, is_repeated)
-        places = F.transform(repeated, lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def hashed(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], third), _PLACE_BITS).bitwiseOR(at)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda it, at: F.struct(it.alias("window"), at.alias("at")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, computed_once(F.sort_array(entries), covered)).otherwise(0)
+    return F.transform(F.slice(words, 3, F.size(words)), hashed)
 
-    thirds = F.slice(words, 3, F.size(words))
-    windows = F.transform(thirds, lambda third, i: F.concat_ws(" ", words[i], words[i + 1], third))
-    return computed_once(windows, count)
+
+def _words_in_repeated_windows(words: Column, hashed: Column) -> Column:
+    """Only the few windows that share a hash, which sorting has put side by side, are compared."""
+
+    def same_hash(a: Column, b: Column) -> Column:
+        return F.shiftright(a.bitwiseXOR(b), _PLACE_BITS) == 0
+
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        window = F.array_join(F.slice(words, at + 1, 3), " ")
+        return F.struct(window.alias("window"), at.alias("at"))
+
+    suspects = F.sort_array(F.transform(_like_a_neighbour(hashed, same_hash), spelled_out))
+    repeated = _like_a_neighbour(suspects, lambda a, b: a["window"] == b["window"])
+    places = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _like_a_neighbour(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    def chosen(own: Column) -> Column:
+        return F.filter(
+            own, lambda it, i: alike(it, F.get(own, i - 1)) | alike(it, F.get(own, i + 1))
+        )
+
+    return computed_once(values, chosen)
 
 
 def calibrate(
@@ -209,7 +226,8 @@ def _errors_by_level(holdout: DataFrame) -> DataFrame:
     severity = F.array_max(F.zip_with("signals", "limits", lambda signal, limit: signal / limit))
     kept_from = F.greatest(F.ceil(_LEVELS_PER_DOUBLING * F.log2(severity)), F.lit(_STRICTEST))
     histogram = holdout.groupBy("stratum", "good", kept_from.alias("kept_from")).count()
-    trials = histogram.withColumn("level", F.explode(F.sequence(F.lit(_STRICTEST), F.lit(_LOOSEST))))
+    levels = F.sequence(F.lit(_STRICTEST), F.lit(_LOOSEST))
+    trials = histogram.withColumn("level", F.explode(levels))
     good, kept = F.col("good"), F.col("kept_from") <= F.col("level")
     cases = {"n_good": good, "good_rejected": good & ~kept, "bad_kept": ~good & kept}
     return trials.groupBy("stratum", "level").agg(
