@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -23,6 +24,8 @@ _REMEMBERED_WORDS = 400_000
 _BYTES_PER_CALL = 16 << 10
 # The bytes that some white space character begins with in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b",."))
 
 
 def cut_into_pieces(
@@ -39,19 +42,20 @@ def cut_into_pieces(
     are ignored, and an empty table gives an empty table.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(file).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": Path(file).read_text("utf-8")})
     text = utf8_bytes(F.make_valid_utf8("text")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text)
-    return texts.mapInArrow(partial(_pieces, definition, window, end_id), _PIECES)
+    return texts.mapInArrow(partial(_pieces, shared, window, end_id), _PIECES)
 
 
 def _pieces(
-    definition: Broadcast, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in sliced(batches, "text"):
-        encoder = encoder or _Encoder(definition.value)
-        ids, bounds = encoder.encode(batch["text"])
+        # A worker keeps its copy of a broadcast between tasks, and with it the remembered words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["json"])
+        ids, bounds = shared.value["encoder"].encode(batch["text"])
         doc_tokens = np.diff(bounds) + 1
         counts = -(-doc_tokens // window)
         owners = np.repeat(np.arange(len(batch)), counts)
@@ -72,8 +76,8 @@ def _pieces(
 class _Encoder:
     """A tokenizer that, if it is a plain byte-level one, sees each distinct word only once.
 
-    Such a tokenizer never merges across the space in front of a word, so a text's ids are those
-    of its words in a row. Any other tokenizer gets the whole texts.
+    Such a tokenizer never merges across the space in front of a word, nor a letter with a comma
+    or full stop, so a text's ids are those of its words in a row. Others get the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -95,6 +99,7 @@ class _Encoder:
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE.take(data[1:])
+        is_cut[1:-1] |= _IS_ASCII_LETTER.take(data[:-1]) & _IS_STOP.take(data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -107,7 +112,9 @@ class _Encoder:
 
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # The words that were met first are mostly the frequent ones.
+            while len(self._known) > _REMEMBERED_WORDS // 2:
+                self._known.popitem()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         unknown = [word for word in words if word not in self._known]
         for word in unknown:
@@ -134,6 +141,6 @@ class _Encoder:
         return (
             self._tokenizer.normalizer is None
             and plain.items() <= settings.items()
-            and all(token.content.isascii() and " " not in token.content for token in added)
+            and all(it.content.isascii() and set(" ,.").isdisjoint(it.content) for it in added)
             and not any(token.lstrip or token.rstrip for token in added)
         )
