@@ -20,7 +20,7 @@ def precedence(id_column: str = "doc_id") -> Column:
 
 def text_key() -> Column:
     """A never-null, sortable key. Rows share it if they repeat both ``doc_id`` and ``text``."""
-    return F.struct(precedence().alias("precedence"), F.xxhash64("text").alias("version"))
+    return F.struct(precedence(), F.xxhash64("text")).cast("struct<precedence:long,version:long>")
 
 
 def utf8_bytes(text: Column | str = "text") -> Column:

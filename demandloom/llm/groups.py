@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.llm.scratch import Scratch
@@ -24,35 +24,47 @@ def with_group_figures(
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, links_per_task: int = 100_000
+) -> DataFrame:
     """Each ``node`` of a two-column table of links with the smallest node of its ``component``.
 
     This is union-find by alternating large-star and small-star steps (Kiveris et al., 2014): the
-    links are rewired until they form stars, which takes few rounds even on long chains.
+    links are rewired until they form stars, which takes few rounds even on long chains. Up to
+    ``links_per_task`` links take the same steps without being shuffled.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     downward = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    forest = scratch.store(downward.distinct())
-    while not _only_stars(forest):
-        earlier, forest = forest, scratch.store(_small_star(_large_star(forest)))
+    stored = scratch.store(downward.distinct())
+    while True:
+        is_small = stored.count() <= links_per_task
+        forest = stored.coalesce(1) if is_small else stored
+        if _only_stars(forest):
+            roots = forest.select("parent").distinct().select("parent", "parent")
+            return stored.union(roots).toDF("node", "component")
+        rewired = _small_star(_large_star(forest, is_small), is_small)
+        earlier, stored = stored, scratch.store(rewired)
         scratch.release(earlier)
-    roots = forest.select("parent").distinct().select("parent", "parent")
-    return forest.union(roots).toDF("node", "component")
 
 
-def _large_star(forest: DataFrame) -> DataFrame:
+def _with_lowest(links: DataFrame, is_small: bool) -> DataFrame:
+    """Add the smallest ``parent`` of each link's ``node``."""
+    if is_small:
+        return links.withColumn("lowest", F.min("parent").over(Window.partitionBy("node")))
+    return with_group_figures(links, ["node"], "parent", lowest=F.min("parent"))
+
+
+def _large_star(forest: DataFrame, is_small: bool) -> DataFrame:
     """Hang the larger neighbours of every node on the smallest node around it."""
-    around = forest.union(forest.select("parent", "node")).toDF("centre", "neighbour")
-    around = with_group_figures(around, ["centre"], "neighbour", lowest=F.min("neighbour"))
-    larger = around.where(F.col("neighbour") > F.col("centre"))
-    return larger.select("neighbour", F.least("centre", "lowest")).toDF("node", "parent")
+    both_ways = forest.selectExpr("stack(2, node, parent, parent, node) AS (node, parent)")
+    larger = _with_lowest(both_ways, is_small).where(F.col("parent") > F.col("node"))
+    return larger.select("parent", F.least("node", "lowest")).toDF("node", "parent")
 
 
-def _small_star(forest: DataFrame) -> DataFrame:
+def _small_star(forest: DataFrame, is_small: bool) -> DataFrame:
     """Hang every node and all its parents on the smallest of those parents."""
-    parents = with_group_figures(forest, ["node"], "parent", lowest=F.min("parent"))
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return parents.select(moved, "lowest").toDF("node", "parent").distinct()
+    return _with_lowest(forest, is_small).select(moved, "lowest").toDF("node", "parent").distinct()
 
 
 def _only_stars(forest: DataFrame) -> bool:

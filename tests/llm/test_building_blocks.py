@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -40,30 +41,37 @@ def test_spans_merge_when_they_overlap_or_touch_and_can_be_cut_out(spark):
     rows = literal_rows(spark, [(given_spans,), ([],)], f"spans {SPANS}")
     merged = rows.select(merged_spans(F.col("spans")).alias("spans"))
     cut = merged.select("spans", without_spans(F.lit(b"01234567"), F.col("spans"), "-"))
-    assert [tuple(row) for row in cut.collect()] == [([(1, 5), (7, 8)], b"0-56-"), ([], b"01234567")]
+    assert [tuple(row) for row in cut.collect()] == [
+        ([(1, 5), (7, 8)], b"0-56-"), ([], b"01234567")
+    ]
 
 
 def test_a_hot_group_is_spread_over_tasks(spark, with_settings):
     rows = spark.range(4000).withColumn("key", F.least("id", F.lit(5)))
-    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"
+    }
     with with_settings(as_if_large):
         hot = with_group_figures(rows, ["key"], "id", size=F.count("*")).where("key = 5")
         tasks = hot.groupBy(F.spark_partition_id(), "size").count().collect()
     assert {size for _, size, _ in tasks} == {3995} and len(tasks) >= 4
 
 
-def test_components_of_chains_stars_and_repeated_links(spark):
+@pytest.mark.parametrize("links_per_task", [0, 1000], ids=["shuffled", "in one task"])
+def test_components_of_chains_stars_and_repeated_links(spark, links_per_task):
     chain = np.random.default_rng(0).permutation(12).tolist()
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(20, 60)), (70, 71), (71, 70)]
     frame = literal_rows(spark, [*links, (80, 80)], "a long, b long")
-    found = connected_components(frame, Scratch(spark)).collect()
+    found = connected_components(frame, Scratch(spark), links_per_task).collect()
     expected = components({node for link in links for node in link}, links)
     assert sorted(found) == sorted((node, min(group)) for node, group in expected.items())
 
 
 def test_scratch_deletes_only_tables_of_its_own(spark):
     scratch, other = Scratch(spark), Scratch(spark)
-    tables = scratch.store(spark.range(1)), scratch.store(spark.range(1)), other.store(spark.range(1))
+    tables = (
+        scratch.store(spark.range(1)), scratch.store(spark.range(1)), other.store(spark.range(1))
+    )
     paths = [urlparse(table.inputFiles()[0]).path for table in tables]
     scratch.release(tables[2])
     scratch.keep_only(tables[1])
