@@ -4,6 +4,7 @@ Exact copies collapse first. MinHash bands then bring similar lines into buckets
 link is verified by its exact Jaccard similarity, and each connected component keeps one line.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,10 @@ from demandloom.functions.arrays import computed_once
 from demandloom.llm.columns import WORD, text_key, unpack_rows
 from demandloom.llm.groups import connected_components, with_group_figures
 from demandloom.llm.scratch import Scratch
-from demandloom.operators.joins import broadcast_if_small, salted_join
+from demandloom.operators.joins import salted_join
 
-_BYTES_PER_CHARACTER = 4
-_LINES_PER_TILE = 1024
+_CHARACTER_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
+_LINES_PER_TILE = 8192
 
 
 @dataclass(frozen=True)
@@ -49,28 +50,34 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     """
     scratch = Scratch(docs.sparkSession)
     lines = scratch.store_with_ids(_distinct_lines(docs), "line_id")
-    linked = lines.join(_line_components(lines, similarity, scratch), "line_id", "left")
-    firsts = linked.groupBy(F.coalesce("component", "line_id")).agg(F.min("first").alias("first"))
-    by_document = firsts.select("first.*").groupBy("key")
+    linked = scratch.store(_line_components(lines, similarity, scratch))
+    alone = lines.join(linked.hint("shuffle_hash"), "line_id", "anti").select("first")
+    firsts = alone.union(linked.groupBy("component").agg(F.min("first")).drop("component"))
+    by_document = firsts.select("first.*").repartition("key").groupBy("key")
     kept = scratch.store(by_document.agg(F.collect_list("number").alias("kept")))
     scratch.keep_only(kept)
     return _with_kept_lines(docs, kept)
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each non-blank ``line`` once, with the place of its ``first`` occurrence."""
+    """Each non-blank ``line`` once, with its ``copies`` and the place of the ``first``."""
     keyed = docs.select(text_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    first = F.min(F.struct("key", "number")).alias("first")
-    return lines.where(F.col("line").rlike(WORD)).groupBy("line").agg(first)
+    first, copies = F.min(F.struct("key", "number")).alias("first"), F.count("*").alias("copies")
+    return lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(first, copies)
+
+
+def _is_blank(line: Column) -> Column:
+    """Nearly always, the first character settles it."""
+    return (F.ascii(line) <= ord(" ")) & ~line.rlike(WORD)
 
 
 def _with_kept_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key")).join(kept, "key", "left")
-    rows = rows.withColumns(
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
+    rows = rows.join(kept, "key", "left").withColumns(
         {"lines": F.split("row.text", "\n"), "kept": F.coalesce("kept", F.array())}
     )
-    blank = F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number))
+    blank = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
     rows = rows.withColumn("blank", F.array_compact(blank))
     staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: F.col("lines")[at])
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("long")
@@ -83,98 +90,105 @@ def _with_kept_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _line_components(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each ``line_id`` that may be similar to another.
+    """The ``component`` and the ``first`` place of each ``line_id`` that shares a bucket.
 
     Checking a bucket's lines against two pivots joins most of them in linear time. Only lines
     that are still apart after that are searched further.
     """
-    members = _bucket_members(lines, similarity, scratch)
-    involved = scratch.store(members.select("line_id").distinct())
-    texts = lines.select("line_id", "line").join(broadcast_if_small(involved), "line_id", "semi")
-    texts = scratch.store(texts)
-
+    involved = _lines_in_shared_buckets(lines, similarity, scratch)
+    members, texts = scratch.store(_bucket_members(involved)), involved.select("line_id", "line")
     to_pivots = members.select("line_id", "size", F.explode("pivots").alias("pivot"))
     to_pivots = to_pivots.where(_sizes_allow(F.col("size"), F.col("pivot.size"), similarity))
-    links = _verified(to_pivots.select("line_id", "pivot.line_id"), texts, similarity, scratch)
+    links = _verified(to_pivots.select("line_id", "pivot.line_id"), texts, similarity)
     stars = connected_components(links, scratch).toDF("line_id", "star")
-    stars = involved.join(stars, "line_id", "left").withColumn("star", F.coalesce("star", "line_id"))
-    stars = scratch.store(stars)
+    stars = involved.select("line_id", "first").join(stars, "line_id", "left")
+    stars = scratch.store(stars.withColumn("star", F.coalesce("star", "line_id")))
 
     others = members.where(~F.array_contains("pivots.line_id", F.col("line_id")))
-    others = scratch.store(others.drop("pivots").join(stars, "line_id"))
+    others = scratch.store(others.drop("pivots").join(stars.drop("first"), "line_id"))
     is_crowded = F.col("bucket_size") > similarity.crowded
     pairs = _pairs_in_small_buckets(others.where(~is_crowded), similarity).union(
         _pairs_in_crowded_buckets(others.where(is_crowded), texts, similarity, scratch)
     )
-    bridges = _verified(pairs, texts.join(stars, "line_id"), similarity, scratch, node="star")
+    bridges = _verified(pairs, texts.join(stars, "line_id"), similarity, node="star")
     merged = connected_components(bridges, scratch).toDF("star", "component")
     components = salted_join(stars, merged, ["star"], "line_id", "left")
-    return components.select("line_id", F.coalesce("component", "star").alias("component"))
+    return components.select("line_id", "first", F.coalesce("component", "star").alias("component"))
 
 
-def _shingles(line: Column | str, similarity: LineSimilarity, hashed=F.xxhash64) -> Column:
-    """The hashes of a line's distinct character shingles."""
-    width = _BYTES_PER_CHARACTER * similarity.shingle_chars
+def _shingles(
+    line: Column | str, similarity: LineSimilarity, charset: str = "UTF-32", hashed=F.xxhash64
+) -> Column:
+    """The hashes of a line's character shingles, repeated ones included."""
+    step = _CHARACTER_BYTES[charset]
+    width = step * similarity.shingle_chars
 
     def hashes(characters: Column) -> Column:
         last = F.greatest(F.length(characters) - (width - 1), F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHARACTER))
+        starts = F.sequence(F.lit(1), last, F.lit(step))
         return F.transform(starts, lambda start: hashed(F.substring(characters, start, width)))
 
     # With characters of fixed width, a shingle is found without scanning the line up to it.
-    return F.array_distinct(computed_once(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes))
+    return computed_once(F.encode(F.make_valid_utf8(line), charset), hashes)
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of shingles (``size``) and one bucket per band.
+    """Each line's ``bucket`` in each band, from its shingles of UTF-16 characters.
 
     A band is a bottom-k MinHash sketch: the ``band_size`` smallest shingle hashes, counted from
     the band's own origin on the circle of hash values. One hashing and sorting serves all bands.
     """
-    origins = [band * 2**32 // similarity.bands - 2**31 for band in range(similarity.bands)]
-    hashes = F.sort_array(_shingles("line", similarity, F.hash))
+    origins = F.lit([band * 2**32 // similarity.bands - 2**31 for band in range(similarity.bands)])
+    hashes = F.sort_array(_shingles("line", similarity, "UTF-16LE", F.hash))
     circles = lines.select("line_id", hashes.alias("hashes")).select(
         "line_id",
-        F.size("hashes").alias("size"),
-        F.concat("hashes", F.slice("hashes", 1, similarity.band_size)).alias("circle"),
-        F.sort_array(F.concat("hashes", F.lit(origins))).alias("with_origins"),
+        F.concat("hashes", "hashes").alias("circle"),
+        F.sort_array(F.concat("hashes", origins)).alias("with_origins"),
+    )
+    start = F.array_position("with_origins", F.col("origin")).cast("int") - F.col("band")
+    near, whole = (
+        F.array_distinct(F.slice("circle", "start", length))
+        for length in (2 * similarity.band_size, F.size("circle"))
     )
+    bands = circles.select("*", F.posexplode(origins).alias("band", "origin"))
+    bands = bands.withColumn("start", start).withColumn("near", near)
+    # Only in a very repetitive line do the next few hashes not hold enough distinct ones.
+    enough = F.when(F.size("near") >= similarity.band_size, F.col("near")).otherwise(whole)
+    bucket = F.xxhash64("band", F.slice(enough, 1, similarity.band_size))
+    return bands.select("line_id", bucket.alias("bucket"))
 
-    def bucket(band: int, origin: int) -> Column:
-        start = F.array_position("with_origins", origin).cast("int") - band
-        return F.xxhash64(F.lit(band), F.slice("circle", start, similarity.band_size))
 
-    buckets = F.array(*(bucket(band, origin) for band, origin in enumerate(origins)))
-    return circles.select("line_id", "size", buckets.alias("buckets"))
+def _lines_in_shared_buckets(
+    lines: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
+    """These lines with the ``buckets`` that they share and their number of shingles, ``size``."""
+    entries = scratch.store(_signatures(lines, similarity))
+    shared = scratch.store(entries.groupBy("bucket").count().where("count > 1"))
+    sharing = entries.join(shared.hint("shuffle_hash"), "bucket", "semi").groupBy("line_id")
+    sharing = scratch.store(sharing.agg(F.collect_list("bucket").alias("buckets")))
+    scratch.release(entries, shared)
+    involved = lines.join(sharing.hint("shuffle_hash"), "line_id")
+    size = F.size(F.array_distinct(_shingles("line", similarity)))
+    return scratch.store(involved.withColumn("size", size))
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """The lines of buckets with several lines, each with ``bucket_size`` and the ``pivots``.
+def _bucket_members(lines: DataFrame) -> DataFrame:
+    """A row for each line and bucket, with the ``bucket_size`` and the bucket's ``pivots``.
 
     The pivots are the shortest line, which is closest to a passage that all the lines contain,
-    and the line in most shared buckets, which is closest to an original that they all vary.
+    and the line with most copies, which is closest to an original that they all vary.
     """
-    signatures = scratch.store(_signatures(lines, similarity))
-    entries = signatures.select("line_id", "size", F.explode("buckets").alias("bucket"))
-    shared = scratch.store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    sharing = entries.join(broadcast_if_small(shared), "bucket", "semi")
-    sharing = scratch.store(
-        sharing.withColumn("shared", F.count("*").over(Window.partitionBy("line_id")))
-        .join(signatures.select("line_id", F.xxhash64("buckets").alias("tie")), "line_id")
-    )
+    entries = lines.withColumn("bucket", F.explode("buckets"))
     line = F.struct("line_id", "size")
-    members = with_group_figures(
-        sharing,
+    shortest = F.min_by(line, F.struct("size", "first"))
+    commonest = F.min_by(line, F.struct(-F.col("copies"), "size", "first"))
+    return with_group_figures(
+        entries.select("bucket", "line_id", "size", "copies", "first"),
         ["bucket"],
         "line_id",
         bucket_size=F.count("*"),
-        pivots=F.array(
-            F.min_by(line, F.struct("size", "tie")), F.max_by(line, F.struct("shared", "tie"))
-        ),
-    )
-    members = scratch.store(members.drop("shared", "tie"))
-    scratch.release(signatures, shared, sharing)
-    return members
+        pivots=F.array(shortest, commonest),
+    ).drop("copies", "first")
 
 
 def _sizes_allow(size: Column, other_size: Column, similarity: LineSimilarity) -> Column:
@@ -202,65 +216,72 @@ def _pairs_in_crowded_buckets(
     mixed = members.groupBy("bucket").agg((F.min("star") < F.max("star")).alias("mixed"))
     unsettled = salted_join(members, mixed.where("mixed"), ["bucket"], "line_id")
     unsettled = scratch.store(unsettled.select("line_id", "star").distinct())
-    if unsettled.isEmpty():
+    tiles = math.ceil(unsettled.count() / _LINES_PER_TILE)
+    if not tiles:
         return unsettled
     unsettled = with_group_figures(unsettled, ["star"], "line_id", star_size=F.count("*"))
+    prefixes = _rare_prefixes(unsettled.join(texts, "line_id"), similarity, tiles, scratch)
     entries = with_group_figures(
-        _rare_prefixes(unsettled.join(texts, "line_id"), similarity, scratch),
+        scratch.store(_postings(prefixes, tiles)),
         ["shingle"],
-        "line_id",
-        smallest=F.min("size"),
-        largest_star=F.max(F.struct("star_size", "star"))["star"],
-        tiles=F.ceil(F.count("*") / _LINES_PER_TILE),
+        "tile",
+        smallest=F.min(F.array_min("lines.size")),
+        largest_star=F.max(F.array_max("lines"))["star"],
+        tiles=F.collect_list("tile"),
     )
 
     def suffices(overlap: Column, size: Column, other_size: Column) -> Column:
         return overlap / (size + other_size - overlap) >= similarity.threshold
 
-    entries = scratch.store(entries.where(suffices(F.col("rest"), F.col("size"), F.col("smallest"))))
-    strays = entries.where(F.col("star") != F.col("largest_star"))
-    strays = strays.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("line_id"), "tiles"))
+    entries = entries.select("*", F.inline("lines")).drop("lines")
+    hopeful = suffices(F.col("rest"), F.col("size"), F.col("smallest"))
+    is_stray = F.col("star") != F.col("largest_star")
+    to_visit = F.when(is_stray, F.col("tiles"))
+    entries = scratch.store(entries.where(hopeful).withColumn("tiles", to_visit))
+    strays = entries.withColumn("tile", F.explode("tiles"))
     possible = (
         (F.col("a.shingle") == F.col("b.shingle"))
         & (F.col("a.tile") == F.col("b.tile"))
-        & (F.col("a.star") != F.col("b.star"))
+        & ((F.col("a.star") < F.col("b.star")) | F.col("b.tiles").isNull())
         & suffices(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
     )
-    return strays.alias("a").join(tiled.alias("b"), possible).select("a.line_id", "b.line_id")
+    return strays.alias("a").join(entries.alias("b"), possible).select("a.line_id", "b.line_id")
 
 
-def _rare_prefixes(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+def _rare_prefixes(
+    lines: DataFrame, similarity: LineSimilarity, tiles: int, scratch: Scratch
+) -> DataFrame:
     """Each line's rarest shingles that others share, with the number of shingles from there on."""
-    sets = lines.withColumn("shingles", _shingles("line", similarity)).drop("line")
-    sets = scratch.store(sets.withColumn("size", F.size("shingles")))
-    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shingles = with_group_figures(shingles, ["shingle"], "line_id", lines=F.count("*"))
-    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("lines"), "shingle")
-    ranked = shingles.withColumn("rest", F.row_number().over(commonest_first))
-    in_prefix = F.col("rest") / F.col("size") >= similarity.threshold
-    return scratch.store(ranked.where(in_prefix & (F.col("lines") > 1)).drop("lines"))
+    sets = lines.withColumn("shingles", F.array_distinct(_shingles("line", similarity)))
+    sets = scratch.store(sets.withColumn("size", F.size("shingles")).drop("line"))
+    line = ["star_size", "star", "line_id", "size"]
+    postings = _postings(sets.select(*line, F.explode("shingles").alias("shingle")), tiles)
+    counted = with_group_figures(postings, ["shingle"], "tile", uses=F.sum(F.size("lines")))
+    shared = counted.where(F.col("uses") > 1).select("shingle", "uses", F.inline("lines"))
+    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("uses"), "shingle")
+    ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
+    return ranked.where(F.col("rest") / F.col("size") >= similarity.threshold).drop("uses")
+
+
+def _postings(entries: DataFrame, tiles: int) -> DataFrame:
+    """For each ``shingle``, the ``lines`` that have it, in one list of bounded length per tile."""
+    tile = F.pmod(F.xxhash64("line_id"), F.lit(tiles)).alias("tile")
+    line = F.struct(*entries.drop("shingle").columns)
+    return entries.groupBy("shingle", tile).agg(F.collect_list(line).alias("lines"))
 
 
 def _verified(
-    pairs: DataFrame,
-    texts: DataFrame,
-    similarity: LineSimilarity,
-    scratch: Scratch,
-    node: str = "line_id",
+    pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, node: str = "line_id"
 ) -> DataFrame:
     """The ``node`` values of those pairs of line ids whose exact similarity is high enough."""
     pairs = pairs.toDF("a", "b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    pairs = scratch.store(pairs.distinct())
+    pairs = pairs.where(F.col("a") < F.col("b")).distinct()
     ends = pairs.withColumn("line_id", F.explode(F.array("a", "b")))
     ends = salted_join(ends, texts, ["line_id"], F.struct("a", "b"))
     both = ends.groupBy("a", "b").agg(F.collect_list(F.struct(node, "line")).alias("ends"))
-
-    def jaccard(sets: Column) -> Column:
-        total = F.size(sets[0]) + F.size(sets[1])
-        common = F.size(F.array_intersect(sets[0], sets[1]))
-        return computed_once(common, lambda overlap: overlap / (total - overlap))
-
-    sets = F.transform("ends", lambda end: _shingles(end["line"], similarity))
-    similar = both.where(computed_once(sets, jaccard) >= similarity.threshold)
+    one, other = (_shingles(F.col("ends")[end]["line"], similarity) for end in (0, 1))
+    # As the output of a generator, the shingles cannot be copied into each of their uses.
+    sets = both.select("ends", F.inline_outer(F.array(F.struct(one, other))).alias("one", "other"))
+    jaccard = F.size(F.array_intersect("one", "other")) / F.size(F.array_union("one", "other"))
+    similar = sets.where(jaccard >= similarity.threshold)
     return similar.select(F.col("ends")[0][node], F.col("ends")[1][node])

@@ -75,9 +75,11 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_use_no_python(spark):
     letters = [chr(point) for point in range(0x4E00, 0x5000)]
     # 160 shared shingles and 20 of its own in each line make a similarity of exactly 0.8.
     shared = ["".join(writer.choices(letters, k=167)) for _ in range(1000)]
-    lines = [(n, own + "".join(writer.choices(letters, k=20))) for n, own in [*enumerate(shared)] * 2]
+    lines = [
+        (n, own + "".join(writer.choices(letters, k=20))) for n, own in [*enumerate(shared)] * 2
+    ]
     signatures = line_dedup._signatures(documents(spark, lines).toDF("line_id", "line"), similarity)
-    uses = Counter((row.line_id, bucket) for row in signatures.collect() for bucket in row.buckets)
+    uses = Counter(map(tuple, signatures.collect()))
     assert len({pair for (pair, _), count in uses.items() if count > 1}) >= 990
     assert "Python" not in signatures._jdf.queryExecution().executedPlan().toString()
 
