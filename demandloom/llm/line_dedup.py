@@ -17,7 +17,7 @@ from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import salted_join
 
 _CHARACTER_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
-_LINES_PER_TILE = 8192
+_LINES_PER_TILE = 4096
 
 
 @dataclass(frozen=True)
@@ -233,11 +233,11 @@ def _pairs_in_crowded_buckets(
     def suffices(overlap: Column, size: Column, other_size: Column) -> Column:
         return overlap / (size + other_size - overlap) >= similarity.threshold
 
-    entries = entries.select("*", F.inline("lines")).drop("lines")
-    hopeful = suffices(F.col("rest"), F.col("size"), F.col("smallest"))
+    hopeful = F.filter("lines", lambda it: suffices(it["rest"], it["size"], F.col("smallest")))
+    entries = entries.select("*", F.inline(hopeful)).drop("lines")
     is_stray = F.col("star") != F.col("largest_star")
     to_visit = F.when(is_stray, F.col("tiles"))
-    entries = scratch.store(entries.where(hopeful).withColumn("tiles", to_visit))
+    entries = scratch.store(entries.withColumn("tiles", to_visit))
     strays = entries.withColumn("tile", F.explode("tiles"))
     possible = (
         (F.col("a.shingle") == F.col("b.shingle"))
