@@ -98,14 +98,14 @@ def test_late_calls_can_clear_an_alert(spark, tmp_path, output_dir):
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
-    panel = Workspace(spark, output_dir).table("live_panel", schema="update_id bigint")
+    workspace = Workspace(spark, output_dir)
     data = write_tables(tmp_path / "data", demand_updates=[(1, NOON, *panel_row(month(0)))])
     later = write_tables(tmp_path / "later", demand_updates=[(2, NOON, *panel_row(month(0)))])
     options = {"output_dir": output_dir, "options": StreamOptions(every="200 milliseconds")}
 
     def wait_for(update_id):
         deadline = time.monotonic() + 120
-        while values(panel.read(), "update_id") != [(update_id,)]:
+        while values(demand.live_panel(workspace), "update_id") != [(update_id,)]:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.2)
 
