@@ -87,7 +87,8 @@ def score(
 
 def _log_probabilities(counts: DataFrame, model: PpmModel) -> DataFrame:
     """Add to each longest edge the log10 probability (``value``) of its symbol in its context."""
-    levels = [counts]
+    # Known to be non-null, the tokens get no filters, so all uses of a level share its shuffle.
+    levels = [counts.fillna(0, "token")]
     for order in reversed(range(model.order)):
         # Update exclusion: a shorter context counts a symbol once for each longer one that has it.
         shorter = levels[-1].groupBy(_shortened(order).alias("token"))

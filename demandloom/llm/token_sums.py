@@ -5,6 +5,7 @@ Neither the vocabulary nor the table has to fit on one machine.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from demandloom.llm.scratch import Scratch
 BROADCAST_TOKENS = 1 << 19
 _LONGEST_BROADCAST_TOKEN = 32
 _SLICE_BYTES = 1 << 20
+_SLICES_ADDED_UP = 8
 
 
 class Tokens(NamedTuple):
@@ -57,7 +59,7 @@ def sum_over_tokens(
     token, value, known = (column.to_numpy() for column in common.columns)
     # A token that is not found gets place -1, where a neutral entry waits.
     table = (pd.Index(token), np.append(value, 0.0), np.append(known, False))
-    returns = f"struct<n_tokens: long, n_known: long, total: double, rare: array<{tokens.sql_type}>>"
+    returns = f"n_tokens long, n_known long, total double, rare array<{tokens.sql_type}>"
     compute = partial(_sum_common, tokens, docs.sparkSession.sparkContext.broadcast(table))
     sums = text_function(compute, returns, _SLICE_BYTES)(utf8_bytes()).alias("sums")
     rows = docs.select("doc_id", text_key().alias("key"), sums).select("doc_id", "key", "sums.*")
@@ -91,14 +93,23 @@ def _most_used(values: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_slices(tokens: Tokens, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text"):
+    """Counts by slice, of which a few at a time are added up before Spark adds up the rest."""
+
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, bounds = tokens.split(batch["text"])
-        encoded = values.dictionary_encode()
-        codes = encoded.indices.to_numpy()
         learned = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        uses = np.bincount(codes)
-        count = np.bincount(codes[learned], minlength=len(uses))
-        yield pa.record_batch({"token": encoded.dictionary, "count": count, "uses": uses})
+        return _added_up(values, learned, None)
+
+    parts = map(counted, sliced(batches, "text", _SLICE_BYTES))
+    while some := list(islice(parts, _SLICES_ADDED_UP)):
+        yield _added_up(*pa.concat_batches(some).columns)
+
+
+def _added_up(tokens: pa.Array, count, uses) -> pa.RecordBatch:
+    encoded = tokens.dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    count, uses = (np.bincount(codes, weights).astype(np.int64) for weights in (count, uses))
+    return pa.record_batch({"token": encoded.dictionary, "count": count, "uses": uses})
 
 
 def _sum_common(tokens: Tokens, table: Broadcast, texts: pa.Array) -> pa.Array:
