@@ -1,7 +1,7 @@
 """Ruling out the text that occurs in no other text, by minimizers (Schleimer et al., 2003).
 
 Equal windows have the same smallest hash among their shorter substrings. A window whose minimizer
-is found in no other text is therefore unique, and that is known from about one record in twelve.
+is found in no other text is therefore unique, and that is known from about one record in seven.
 """
 
 import math
@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 from demandloom.llm import packed
 from demandloom.llm.batches import chained_hash, flat_bytes, run_bounds, sliced
 
+TEXT_SPANS = "text_id long, start long, end long"
+
 _RECORDS_PER_GROUP = 1 << 19
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
+_CACHED_BYTES = 64 << 10
 _SHARED, _UNKNOWN = range(2)
 _TEXT, _START, _WINDOWS, _HASH = range(4)
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the ``width`` bytes from each position on, with zeros after the end."""
-    padded = np.pad(data, (0, width + 8))
+def window_hashes(data: np.ndarray, width: int, at: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes from some positions on, with zeros after the end."""
+    padded = np.concatenate([data, np.zeros(width + 8, np.uint8)])
     eights = np.ndarray(len(data) + width, "<u8", padded, strides=(1,))
     eights = eights & np.uint64((1 << 8 * min(width, 8)) - 1)
     starts = [*range(0, width - 8, 8), max(width - 8, 0)]
-    return chained_hash(eights[start : start + len(data)] for start in starts)
+    return chained_hash(eights[start:][at] for start in starts)
 
 
 def possibly_shared(texts: DataFrame, width: int) -> DataFrame:
@@ -36,20 +39,20 @@ def possibly_shared(texts: DataFrame, width: int) -> DataFrame:
 
     ``texts`` is a stored table of ``text_id``, ``size`` and at least ``width`` ``bytes``.
     """
-    substring = width * 9 // 16 + 1
+    substring = math.ceil(width * 3 / 4)
     records = (texts.agg(F.sum("size")).first()[0] or 0) * 2 / (width - substring + 2)
     groups = max(1, math.ceil(records / _RECORDS_PER_GROUP))
     anchors = texts.select("text_id", "bytes").mapInArrow(
         partial(_deal_minimizers, width, substring, groups), packed.SCHEMA
     )
     spans = partial(_shared_spans, width)
-    return packed.each_target(anchors, spans, "text_id long, start long, end long")
+    return packed.each_target(anchors, spans, TEXT_SPANS)
 
 
 def _minimizers(texts: pa.RecordBatch, width: int, substring: int) -> np.ndarray:
     """A record for each run of windows with the same minimizer."""
     data, bounds = flat_bytes(texts["bytes"])
-    least, covered = window_hashes(data, substring), 1
+    least, covered = window_hashes(data, substring, slice(len(data))), 1
     while step := min(covered, width - substring + 1 - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     ends = bounds[1:] - width + 1
@@ -59,13 +62,13 @@ def _minimizers(texts: pa.RecordBatch, width: int, substring: int) -> np.ndarray
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, bounds)))
     whole = cuts[:-1] < ends[text]
     starts, text, windows = cuts[:-1][whole], text[whole], np.diff(cuts)[whole]
-    hashes = chained_hash([least[starts]]).view(np.int64)
+    hashes = (chained_hash([least[starts]]) >> np.uint64(1)).view(np.int64)
     return np.array([texts["text_id"].to_numpy()[text], starts - bounds[text], windows, hashes])
 
 
 def _by_hash(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The records in the order of their hashes, and whether another text has the same hash."""
-    records = records.take(np.argsort(records[_HASH]), axis=1)
+    records = records.take(packed.sort_order(records[_HASH]), axis=1)
     runs, texts = run_bounds(records[_HASH]), records[_TEXT]
     several = np.minimum.reduceat(texts, runs[:-1]) < np.maximum.reduceat(texts, runs[:-1])
     return records, np.repeat(several, np.diff(runs))
@@ -80,14 +83,17 @@ def _deal_minimizers(
     without windows. So a passage that a large part of the corpus repeats overloads no group.
     """
     for batch in sliced(batches, "bytes", _SLICE_BYTES):
-        records, is_shared = _by_hash(_minimizers(batch, width, substring))
+        in_cache = sliced([batch], "bytes", _CACHED_BYTES)
+        records = np.hstack([_minimizers(texts, width, substring) for texts in in_cache])
+        # What is kept of a hash is its group and 32 more bits. A collision only rules out less.
+        records[_HASH] %= groups << 32
+        records, is_shared = _by_hash(records)
         shared = records[:, is_shared]
         witnesses = np.repeat(shared[:, run_bounds(shared[_HASH])[:-1]], 2, axis=1)
         witnesses[_TEXT, ::2] += 1
         witnesses[_WINDOWS] = 0
         asking = np.hstack([records[:, ~is_shared], witnesses])
-        targets = (asking[_HASH] >> 32) % groups
-        # The group stands for the upper half of the hash. A collision only rules out less.
+        targets = asking[_HASH] >> 32
         asking[_HASH] &= 0xFFFFFFFF
         parts = enumerate(packed.dealt(asking, targets, groups))
         rows = [(group, _UNKNOWN, part) for group, part in parts if part.size]

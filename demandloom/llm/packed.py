@@ -19,26 +19,57 @@ Received = list[tuple[int, np.ndarray]]
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """The bytes of a 64-bit integer matrix."""
+    """The bytes of a 64-bit integer matrix: each line's least value, and the rest byte by byte."""
     bases = matrix.min(axis=1) if matrix.size else np.zeros(len(matrix), np.int64)
-    lines = [(line - base).view(np.uint64) for line, base in zip(matrix, bases)]
-    lines = [line.astype(np.min_scalar_type(line.max(initial=0))) for line in lines]
-    header = np.array([*matrix.shape, *(line.itemsize for line in lines), *bases], np.int64)
-    return b"".join([header, *lines])
+    excess = np.subtract(matrix, bases[:, None], order="C")
+    used_bits = np.bitwise_or.reduce(excess, axis=1)
+    planes = _byte_planes(excess)[_byte_planes(used_bits[:, None])[:, :, 0] > 0]
+    return b"".join([np.array(matrix.shape, np.int64), bases, used_bits, planes.tobytes()])
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The inverse of ``pack``."""
     fields, records = np.frombuffer(data, np.int64, 2).tolist()
-    header = np.frombuffer(data, np.int64, 2 + 2 * fields)
-    matrix, position = np.empty((fields, records), np.int64), header.nbytes
-    for line, width in zip(matrix, header[2:].tolist()):
-        line[:] = np.frombuffer(data, f"u{width}", records, position)
-        position += width * records
-    matrix += header[2 + fields :, None]
+    bases, used_bits = np.frombuffer(data, np.int64, 2 * fields, 16).reshape(2, fields, 1)
+    matrix, used = np.zeros((fields, records), np.int64), _byte_planes(used_bits)[:, :, 0] > 0
+    planes = np.frombuffer(data, np.uint8)[16 * (fields + 1) :]
+    _byte_planes(matrix)[used] = planes.reshape(np.count_nonzero(used), records)
+    matrix += bases
     return matrix
 
 
+def _byte_planes(matrix: np.ndarray) -> np.ndarray:
+    return matrix[:, :, None].view(np.uint8).transpose(0, 2, 1)
+
+
+def sort_order(*fields: np.ndarray) -> np.ndarray:
+    """The stable order of records by some non-negative fields, the first of which counts most.
+
+    NumPy sorts values much faster than it ranks them, so this is a radix sort whose passes sort
+    one large digit together with the record's place.
+    """
+    places = np.arange(len(fields[0]))
+    place_bits = len(places).bit_length()
+    digits, used = [], 63
+    for field in reversed(fields) if len(places) else ():
+        field = field - field.min()
+        bits = int(field.max()).bit_length()
+        while bits:
+            if used == 63:
+                digits, used = [*digits, np.zeros_like(places)], place_bits
+            taken = min(bits, 63 - used)
+            digits[-1] |= (field & ((1 << taken) - 1)) << used
+            field >>= taken
+            bits, used = bits - taken, used + taken
+    order = places
+    for digit in digits:
+        ranked = (digit if order is places else digit[order]) | places
+        ranked.sort()
+        ranked &= (1 << place_bits) - 1
+        order = ranked if order is places else order[ranked]
+    return order
+
+
 def to_table(rows: Iterable[Row]) -> pa.Table:
     """Rows of target, tag and matrix for Spark."""
     records = [{"target": target, "tag": tag, "data": pack(data)} for target, tag, data in rows]

@@ -28,14 +28,19 @@ from demandloom.llm.columns import (
 )
 from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import salted_join
+from demandloom.session import settings_of
 
 # The tags of a block's list of texts, of its decided and undecided windows, and of range borders.
 _TEXTS, _REPEATED, _UNDECIDED, _BORDERS = -2, 0, 1, 2
 _PIECES_PER_BLOCK = 8
 _RECORDS_PER_ROW = 256
+_PASSES = 4
+_ALPHABET = 257
 
 
-def remove_repeated_spans(docs: DataFrame, width: int = 50, block_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, width: int = 50, block_bytes: int = 700_000
+) -> DataFrame:
     """Add the ``removed_spans`` of each text and its ``kept`` bytes, which may split a character.
 
     A byte is removed if it lies in ``width`` bytes of the text's UTF-8 that also occur in a
@@ -102,8 +107,9 @@ def _once_per_copy(
     )
     distinct = scratch.store_with_ids(distinct, "text_id")
     firsts = scratch.store(distinct.select("digest", "text_id", F.col("owner").alias("first")))
-    verdicts = firsts.join(search(distinct), "text_id", "left")
     places = scratch.store(parts.drop("bytes"))
+    scratch.release(parts)
+    verdicts = firsts.join(search(distinct), "text_id", "left")
     judged = salted_join(places, verdicts, ["digest"], "parent")
     whole = F.array(span(F.lit(0), F.col("size")))
     own = F.when(F.col("owner") > F.col("first"), whole).otherwise(F.col("spans"))
@@ -115,27 +121,31 @@ def _by_suffix_array(width: int, block_bytes: int, scratch: Scratch, texts: Data
     """The ``spans`` of each ``text_id`` that are covered by windows of earlier owners."""
     size = texts.agg(F.sum("size")).first()[0] or 0
     per_range = max(block_bytes, math.isqrt(size * _RECORDS_PER_ROW))
-    layout = suffix_array.Layout(size, max(1, math.ceil(size / per_range)), per_range)
+    n_blocks, per_pass = max(1, math.ceil(size / per_range)), size // _PASSES + 1
+    layout = suffix_array.Layout(size, n_blocks, _ALPHABET, per_range, per_pass)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(layout.blocks)))
     blocks = blocks.select("block", "text_id", "owner", "bytes").groupBy("block")
     blocks = scratch.store(blocks.applyInArrow(lambda own: _block(width, own), packed.SCHEMA))
-
-    findings = suffix_array.visit_in_order(
-        blocks.where(F.col("tag") == suffix_array.OWN),
-        layout,
-        width,
-        scratch,
-        partial(_compare_neighbours, layout.blocks),
-        partial(_whole_windows, width),
-    )
-    findings = scratch.store(findings)
+    scratch.release(texts)
+
+    # The row of a block holds megabytes, so rows are not read by the thousand.
+    with settings_of(texts.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": "2"}):
+        listings = scratch.store(blocks.where(F.col("tag") == _TEXTS))
+        findings = suffix_array.visit_in_order(
+            blocks.where(F.col("tag") == suffix_array.OWN),
+            layout,
+            width,
+            scratch,
+            partial(_compare_neighbours, layout.blocks),
+            partial(_whole_windows, width),
+        )
     first_owners: dict[int, int] = {}
     for (data,) in findings.where(F.col("tag") == _BORDERS).select("data").collect():
         for prefix, owner in packed.unpack(data).T.tolist():
             first_owners[prefix] = min(owner, first_owners.get(prefix, owner))
-    by_block = findings.where(F.col("tag") != _BORDERS).union(blocks.where(F.col("tag") == _TEXTS))
+    by_block = findings.where(F.col("tag") != _BORDERS).union(listings)
     spans = partial(_repeated_spans, width, first_owners)
-    return _gathered(packed.each_target(by_block, spans, "text_id long, start long, end long"), "text_id")
+    return _gathered(packed.each_target(by_block, spans, minimizers.TEXT_SPANS), "text_id")
 
 
 def _block(width: int, texts: pa.Table) -> pa.Table:
@@ -150,12 +160,12 @@ def _block(width: int, texts: pa.Table) -> pa.Table:
     return packed.to_table([(block, suffix_array.OWN, string), (block, _TEXTS, listing)])
 
 
-def _whole_windows(width: int, string: np.ndarray) -> np.ndarray:
-    """The suffixes that start a window, with a 64-bit hash of that prefix and with its owner."""
+def _whole_windows(width: int, string: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Those suffixes that start a window, with a 64-bit hash of that prefix and with its owner."""
     symbols, owners, starts_window = string
-    offsets = np.flatnonzero(starts_window)
-    prefixes = minimizers.window_hashes((symbols - 1).astype(np.uint8), width).view(np.int64)
-    return np.array([offsets, prefixes[offsets], owners[offsets]])
+    offsets = offsets[starts_window[offsets] > 0]
+    prefixes = minimizers.window_hashes((symbols - 1).astype(np.uint8), width, offsets)
+    return np.array([offsets, prefixes.view(np.int64), owners[offsets]])
 
 
 def _compare_neighbours(
@@ -173,7 +183,8 @@ def _compare_neighbours(
     undecided = ~repeated
     undecided[runs[1] : runs[-2]] = False
     yield number, _BORDERS, np.array([prefixes[[0, -1]], first_owners[[0, -1]]])
-    for tag, records, chosen in (_REPEATED, offsets[None], repeated), (_UNDECIDED, suffixes, undecided):
+    verdicts = (_REPEATED, offsets[None], repeated), (_UNDECIDED, suffixes, undecided)
+    for tag, records, chosen in verdicts:
         parts = enumerate(packed.dealt(records[:, chosen], senders[chosen], blocks))
         yield from ((block, tag, part) for block, part in parts if part.size)
 

@@ -1,7 +1,6 @@
 """Intermediate tables that outlive executors and do not pile up."""
 
 import uuid
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ _WHILE_WRITING = {
     # A written table replaces its lineage, so the shuffles behind it are never needed again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Rows may hold megabytes: row groups are small, and their size is checked from the first row on.
 _PARQUET = {
@@ -51,12 +51,11 @@ class Scratch:
                 file_system.delete(location, True)
                 del self._tables[path]
 
-    def release_since(self, first: DataFrame, kept: DataFrame) -> None:
-        """Release ``first`` and all that was stored after it, except the table it all led to."""
-        later = list(dropwhile(lambda table: table is not first, self._tables.values()))
-        self.release(*(table for table in later if table is not kept))
+    def tables(self) -> list[DataFrame]:
+        """The tables that are stored at present."""
+        return list(self._tables.values())
 
     def keep_only(self, *tables: DataFrame) -> None:
-        """Release everything but the tables that the job's result still reads."""
-        stored = self._tables.values()
+        """Release everything but the tables that are still needed."""
+        stored = self.tables()
         self.release(*(table for table in stored if not any(table is kept for kept in tables)))

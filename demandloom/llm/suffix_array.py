@@ -8,44 +8,58 @@ send their records to *ranges* of about the size of a block, and the ranges repl
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from demandloom.llm import packed
 from demandloom.llm.batches import bounds_of
-from demandloom.llm.packed import Received, Row
+from demandloom.llm.packed import Received, Row, sort_order
 from demandloom.llm.scratch import Scratch
 
 # The tag of a block's own string, which sorts before the replies of ranges.
 OWN = -1
-_SAMPLES_PER_RANGE = 48
+_SAMPLES_PER_RANGE = 64
+_LARGEST_SPELLED_ALPHABET = 1 << 10
 # A suffix record: its offset, two symbols, and the ranks of the next two sampled suffixes.
 _OFFSET, _FIRST, _SECOND, _NEAR, _FAR = range(5)
 _SUFFIX_FIELDS = 5
 
-Describe = Callable[[np.ndarray], np.ndarray]
+Describe = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Visit = Callable[[int, np.ndarray, np.ndarray], Iterable[Row]]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The number of ``symbols`` in all blocks, of ``blocks``, and of records that a task sorts."""
+    """The number of ``symbols`` in all ``blocks``, all of them below ``alphabet``.
+
+    A task sorts about ``per_range`` records. About ``per_pass`` suffix records are
+    shuffled at once, which bounds the disk that a merge takes.
+    """
 
     symbols: int
     blocks: int
+    alphabet: int
     per_range: int
+    per_pass: int
 
     @property
     def ranges(self) -> int:
         """How many ranges one record per symbol takes."""
         return max(1, math.ceil(self.symbols / self.per_range))
 
+    def passes(self, splitters: np.ndarray) -> list[range]:
+        """For each pass of a merge, the symbols that its suffixes begin with."""
+        firsts, count = splitters[_FIRST].tolist(), math.ceil(self.symbols / self.per_pass)
+        inner = (firsts[len(firsts) * number // count] for number in range(1, count) if firsts)
+        cuts = sorted({0, *inner, np.iinfo(np.int64).max})
+        return list(map(range, cuts, cuts[1:]))
+
     def sampled(self) -> "Layout":
         """The layout of the next level, which keeps two of three positions."""
-        return Layout(self.symbols * 2 // 3, self.blocks, self.per_range)
+        return replace(self, symbols=self.symbols * 2 // 3, alphabet=self.alphabet**3)
 
 
 def visit_in_order(
@@ -56,83 +70,72 @@ def visit_in_order(
     visit: Visit,
     describe: Describe | None = None,
 ) -> DataFrame:
-    """Sort all suffixes by at least their first ``depth`` symbols, and return what ``visit`` gives.
+    """Sort all suffixes by at least their first ``depth`` symbols, and store what ``visit`` gives.
 
     ``strings`` is a stored packed table with a row tagged ``OWN`` for each non-empty block. The
     first line of its matrix holds the symbols, all positive; further lines are the caller's.
-    ``describe`` turns that matrix into the offsets of the wanted suffixes, with any lines to carry
-    along below them. ``visit`` gets the number of a range and, in suffix order, the blocks and the
-    described records of its suffixes. Equal suffixes may be spread over neighbouring ranges.
+    ``describe`` gets that matrix and some offsets, and returns the wanted ones with any lines to
+    carry along below them. ``visit`` gets the number of a range and, in suffix order, the blocks
+    and the described records of its suffixes. Equal suffixes may lie in neighbouring ranges.
     """
-    reduced = scratch.store(_strings_of_names(strings, layout.sampled()))
+    callers_tables = scratch.tables()
+    reduced = scratch.store(_strings_of_names(strings, layout))
     if depth <= 3:
         ranks = packed.each_row(reduced, partial(_names_as_ranks, layout.blocks))
     else:
         reply = partial(_reply_with_ranks, layout.blocks)
         ranks = visit_in_order(reduced, layout.sampled(), math.ceil(depth / 3), scratch, reply)
-    ranked = scratch.store(packed.each_target(strings.union(ranks), _with_sample_ranks))
-    scratch.release_since(reduced, ranked)
-
-    suffixes = partial(_suffix_records, describe)
-    splitters = _splitters(ranked, layout, suffixes, _suffix_order)
-    in_ranges = packed.each_row(ranked, partial(_send, suffixes, _suffix_order, splitters))
-    return packed.each_target(in_ranges, partial(_merge_range, visit))
+    # Half of the blocks at a time, which like the passes below only serves to bound the disk.
+    halves = [strings.union(ranks).where(f"target % 2 = {half}") for half in range(2)]
+    halves = [scratch.store(packed.each_target(half, _with_sample_ranks)) for half in halves]
+    ranked = reduce(DataFrame.union, halves)
+    scratch.keep_only(*callers_tables, *halves)
+    scratch.release(strings)
+
+    splitters = _splitters(ranked, layout, partial(_sample_suffixes, describe), _suffix_order)
+    visited = []
+    for turn, firsts in enumerate(layout.passes(splitters)):
+        sent = packed.each_row(ranked, partial(_send_suffixes, describe, splitters, turn, firsts))
+        visited.append(scratch.store(packed.each_target(sent, partial(_merge_range, visit))))
+    scratch.release(*halves)
+    return reduce(DataFrame.union, visited)
 
 
 def _strings_of_names(strings: DataFrame, layout: Layout) -> DataFrame:
-    """Each block's sampled triples as their ranks among the distinct triples of all blocks."""
-    splitters = _splitters(strings, layout, _triples, _triple_order)
-    asked = packed.each_row(strings, partial(_send, _distinct_triples, _triple_order, splitters))
+    """Each block's sampled triples as numbers that keep their order among those of all blocks."""
+    if layout.alphabet <= _LARGEST_SPELLED_ALPHABET:
+        return packed.each_row(strings, partial(_spelled_names, layout.alphabet))
+    splitters = _splitters(strings, layout.sampled(), _sample_triples, _triple_order)
+    asked = packed.each_row(strings, partial(_send_triples, splitters))
     names = packed.each_target(asked, partial(_reply_with_names, layout.blocks))
     return packed.each_target(strings.union(names), _renamed)
 
 
-def _splitters(rows: DataFrame, layout: Layout, records_of: Callable, order: Callable) -> np.ndarray:
+def _splitters(rows: DataFrame, layout: Layout, sample: Callable, order: Callable) -> np.ndarray:
     """The records between the ranges, from a sample of fixed size per range."""
     if layout.ranges == 1:
-        return np.empty((0, 0), np.int64)
+        return np.empty((_SUFFIX_FIELDS, 0), np.int64)
+
+    def drawn(block: int, matrix: np.ndarray) -> Iterator[Row]:
+        def draw(size: int) -> np.ndarray:
+            count = math.ceil(size * _SAMPLES_PER_RANGE / layout.per_range)
+            return np.random.default_rng(block).choice(size, count)
 
-    def sample(block: int, matrix: np.ndarray) -> Iterator[Row]:
-        records = records_of(matrix)
-        count = math.ceil(records.shape[1] * _SAMPLES_PER_RANGE / layout.per_range)
-        yield 0, block, records[:, np.random.default_rng(block).choice(records.shape[1], count)]
+        yield 0, block, sample(matrix, draw)
 
-    samples = sorted(packed.each_row(rows, sample).select("tag", "data").collect())
+    samples = sorted(packed.each_row(rows, drawn).select("tag", "data").collect())
     records = np.hstack([packed.unpack(data) for _, data in samples])
     places = np.arange(1, layout.ranges) * records.shape[1] // layout.ranges
-    return records[:, order(records)[places]]
+    return records[:, order(records)[places]] if records.size else records
 
 
-def _send(
-    records_of: Callable, order: Callable, splitters: np.ndarray, block: int, matrix: np.ndarray
-) -> Iterator[Row]:
-    """Sort a block's records together with the splitters, and cut where those come to lie."""
-    records = records_of(matrix)
-    if not splitters.size:
-        yield 0, block, records
-        return
-    places = order(np.hstack([records, splitters]))
-    cuts = np.flatnonzero(places >= records.shape[1])
+def _cut_at(splitters: np.ndarray, records: np.ndarray, order: Callable) -> Iterator[tuple]:
+    """Each range's number and records: they are sorted with the splitters and cut at those."""
+    places = order(np.hstack([records, splitters]) if splitters.size else records)
+    cuts = np.flatnonzero(places >= records.shape[1]).tolist()
     for number, (start, end) in enumerate(zip([-1, *cuts], [*cuts, len(places)])):
         if start + 1 < end:
-            yield number, block, records.take(places[start + 1 : end], axis=1)
-
-
-def _sort_key(*fields: np.ndarray) -> np.ndarray:
-    """One integer per record that orders and ties the records as the fields do in turn."""
-    key = np.zeros(len(fields[0]), np.int64)
-    for field in fields if len(key) else ():
-        field = field - field.min()
-        if (int(key.max()) + 1) * (int(field.max()) + 1) >= 2**63:
-            key = _dense(key)
-        if (int(key.max()) + 1) * (int(field.max()) + 1) >= 2**63:
-            field = _dense(field)
-        key = key * (field.max() + 1) + field
-    return key
-
-
-def _dense(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+            yield number, records.take(places[start + 1 : end], axis=1)
 
 
 def _padded(symbols: np.ndarray) -> np.ndarray:
@@ -143,21 +146,40 @@ def _padded(symbols: np.ndarray) -> np.ndarray:
 def _triples(matrix: np.ndarray) -> np.ndarray:
     """The triples at positions 1, 4, 7, ... followed by those at 2, 5, 8, ..."""
     symbols = _padded(matrix[0])
-    return np.concatenate([symbols[1:-2], symbols[2:-1]]).reshape(-1, 3).T
+    return np.concatenate([symbols[1:-2], symbols[2:-1]]).reshape(-1, 3).T.copy()
 
 
-def _distinct_triples(matrix: np.ndarray) -> np.ndarray:
-    """In order. However frequent a triple is, its range hears of it only once per block."""
-    triples = _triples(matrix)
-    numbers = _dense(_sort_key(*triples))
-    examples = np.empty(numbers.max() + 1, np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return triples[:, examples]
+def _spelled_names(alphabet: int, block: int, matrix: np.ndarray) -> Iterator[Row]:
+    """Over a small alphabet, a triple read as a number is its own name."""
+    first, second, third = _triples(matrix)
+    yield block, OWN, ((first * alphabet + second) * alphabet + third)[None]
 
 
 def _triple_order(triples: np.ndarray) -> np.ndarray:
     """Stable, so that in every block a triple falls on the same side of an equal splitter."""
-    return np.argsort(_sort_key(*triples), kind="stable")
+    return sort_order(*triples)
+
+
+def _names(triples: np.ndarray) -> np.ndarray:
+    """The place of each triple among the distinct ones."""
+    order = _triple_order(triples)
+    ordered, is_new = triples.take(order, axis=1), np.ones(len(order), bool)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    names = np.empty_like(order)
+    names[order] = np.cumsum(is_new) - 1
+    return names
+
+
+def _sample_triples(matrix: np.ndarray, draw: Callable) -> np.ndarray:
+    triples = _triples(matrix)
+    return triples[:, draw(triples.shape[1])]
+
+
+def _send_triples(splitters: np.ndarray, block: int, matrix: np.ndarray) -> Iterator[Row]:
+    """However frequent a triple is, its range hears of it only once per block."""
+    for number, part in _cut_at(splitters, _triples(matrix), _triple_order):
+        is_new = np.append(True, (part[:, 1:] != part[:, :-1]).any(axis=0))
+        yield number, block, part.compress(is_new, axis=1)
 
 
 def _replies(number: int, total: int, parts: list[np.ndarray]) -> Iterator[Row]:
@@ -176,14 +198,14 @@ def _numbered_through(replies: Received) -> np.ndarray:
 
 def _reply_with_names(blocks: int, number: int, received: Received) -> Iterator[Row]:
     senders, triples = packed.side_by_side(received)
-    names = _dense(_sort_key(*triples))
+    names = _names(triples)
     return _replies(number, names.max() + 1, packed.dealt(names[None], senders, blocks))
 
 
 def _renamed(block: int, received: Received) -> Iterator[Row]:
     (tag, matrix), *replies = received
     if tag == OWN:
-        yield block, OWN, _numbered_through(replies)[:, _dense(_sort_key(*_triples(matrix)))]
+        yield block, OWN, _numbered_through(replies)[:, _names(_triples(matrix))]
 
 
 def _names_as_ranks(blocks: int, block: int, names: np.ndarray) -> Iterator[Row]:
@@ -208,8 +230,27 @@ def _with_sample_ranks(block: int, received: Received) -> Iterator[Row]:
         yield block, OWN, np.vstack([matrix, by_position[: matrix.shape[1]]])
 
 
-def _suffix_records(describe: Describe | None, matrix: np.ndarray) -> np.ndarray:
-    described = describe(matrix[:-1]) if describe else np.arange(matrix.shape[1])[None]
+def _sample_suffixes(describe: Describe | None, matrix: np.ndarray, draw: Callable) -> np.ndarray:
+    return _suffix_records(describe, matrix, draw(matrix.shape[1]))
+
+
+def _send_suffixes(
+    describe: Describe | None,
+    splitters: np.ndarray,
+    turn: int,
+    firsts: range,
+    block: int,
+    matrix: np.ndarray,
+) -> Iterator[Row]:
+    """The records of one pass. A range that two passes share becomes two ranges."""
+    offsets = np.flatnonzero((matrix[0] >= firsts.start) & (matrix[0] < firsts.stop))
+    records = _suffix_records(describe, matrix, offsets)
+    for number, part in _cut_at(splitters, records, _suffix_order):
+        yield number + turn, block, part
+
+
+def _suffix_records(describe: Describe | None, matrix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    described = describe(matrix[:-1], at) if describe else at[None]
     offsets, symbols, ranks = described[0], _padded(matrix[0]), _padded(matrix[-1])
     remainder = offsets % 3
     near, far = ranks[offsets + (remainder == 0)], ranks[offsets + 2 - (remainder == 1)]
@@ -223,20 +264,22 @@ def _suffix_order(records: np.ndarray) -> np.ndarray:
     steps after one at 2. So one or two symbols and a rank decide each comparison.
     """
     first, second, near, far = records[_FIRST : _FAR + 1]
-    remainder = records[_OFFSET] % 3
+    remainder = (records[_OFFSET] % 3).astype(np.int8)
     rest, ones, twos = (np.flatnonzero(remainder == own) for own in range(3))
 
     both = np.concatenate([rest, ones])
-    keys = _sort_key(first[both], np.concatenate([near[rest], far[ones]]))
-    order = np.argsort(keys[: len(rest)])
-    rest, smaller = rest[order], np.searchsorted(np.sort(keys[len(rest) :]), keys[order])
+    with_ones = both[sort_order(first[both], np.concatenate([near[rest], far[ones]]))]
     both = np.concatenate([rest, twos])
-    keys = _sort_key(first[both], second[both], far[both])
-    smaller += np.searchsorted(np.sort(keys[len(rest) :]), keys[: len(rest)])
+    with_twos = both[sort_order(first[both], second[both], far[both])]
+    smaller = np.zeros(len(remainder), np.int64)
+    for ordered in (with_twos, with_ones):
+        places = np.flatnonzero(remainder[ordered] == 0)
+        rest = ordered[places]
+        smaller[rest] += places - np.arange(len(places))
 
     # Suffixes that are equal to the full depth may compare either way; this keeps places distinct.
     is_rest = np.zeros(len(remainder), bool)
-    is_rest[np.maximum.accumulate(smaller) + np.arange(len(rest))] = True
+    is_rest[np.maximum.accumulate(smaller[rest]) + np.arange(len(rest))] = True
     sampled, merged = np.concatenate([ones, twos]), np.empty(len(remainder), np.int64)
     merged[is_rest], merged[~is_rest] = rest, sampled[np.argsort(near[sampled])]
     return merged
