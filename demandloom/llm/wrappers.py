@@ -1,17 +1,20 @@
 """The main text of web pages, found through a wrapper that is inferred for each host.
 
 Each page is reduced to its *shape*, the expression that it gives by itself. Pages of one shape
-collapse into evidence about its slots, a host's shapes are aligned into its wrapper, and the
-wrapper tells each shape which slots hold the article.
+collapse into evidence about its slots, and a host's shapes are aligned into its wrapper. Matching
+every shape to the wrapper gives each of its *parts*, the elements and slots, a *place*. What all
+pages of the host show at these places tells each shape which slots hold the article.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from demandloom.llm import expressions, html_tokens
 from demandloom.llm.batches import struct_array, text_function
 from demandloom.llm.columns import utf8_bytes
 from demandloom.llm.expressions import Evidence, Term
+from demandloom.llm.groups import with_group_figures
 from demandloom.llm.html_tokens import LINKS, tag_of
 from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import look_up
@@ -41,16 +45,28 @@ _TEMPLATE_WEIGHT = 0.01
 _DOMINANT_SHARE = 0.7
 # A host's shapes are aligned in this many parts, which are then merged in ever fewer.
 _PARTS = (1024, 32, 1)
-_ALIGNED = "host string, order long, shape string, evidence string"
+_ALIGNED = "host string, order long, shape string"
 _PARSED = "struct<shape: string, blocks: array<struct<slot: int, text: string>>>"
 _BLOCKS = pa.list_(pa.struct({"slot": pa.int32(), "text": pa.string()}))
+_PLACED = "array<struct<place: long, repeats: boolean, holds_main: boolean, own: array<long>>>"
+_PLACES = pa.list_(
+    pa.struct(
+        {
+            "place": pa.int64(),
+            "repeats": pa.bool_(),
+            "holds_main": pa.bool_(),
+            "own": pa.list_(pa.int64()),
+        }
+    )
+)
 
 
 def extract_main_text(pages: DataFrame, max_slots: int = 2000) -> DataFrame:
     """``page_id``, ``url``, ``host``, the main ``text`` and its ``n_chars`` for every row.
 
-    A host's wrapper grows to at most ``max_slots`` slots. Parts of a page that it has no room for
-    are judged by the pages of that shape alone, so every page is still read whole.
+    A host's wrapper stops growing at ``max_slots`` slots. Parts that it has no room for are
+    identified across pages by their path of labels and their turn among the parts of that path.
+    Either way, every slot is judged by all pages of the host that fill it.
 
     Null or empty html, or a page of furniture alone, gives an empty text. Pages with a null or
     unreadable url share the empty host. Repeated rows and null ids pass through like any other.
@@ -60,9 +76,10 @@ def extract_main_text(pages: DataFrame, max_slots: int = 2000) -> DataFrame:
     parsed = scratch.store(_parsed(pages))
     shapes = scratch.store(_shapes(parsed))
     wrappers = scratch.store(_wrappers(shapes, max_slots))
+    placed = scratch.store(_placed(shapes, wrappers))
     choose = text_function(_main_slots, "array<int>")
-    chosen = look_up(shapes, wrappers, ["host"], "shape_id").select(
-        "host", "shape_id", choose(utf8_bytes("wrapper"), "shape", "evidence").alias("main")
+    chosen = shapes.join(_host_figures(placed), ["host", "shape_id"]).select(
+        "host", "shape_id", choose(utf8_bytes("shape"), "figures").alias("main")
     )
     chosen = scratch.store(chosen)
     scratch.keep_only(parsed, chosen)
@@ -74,7 +91,10 @@ def extract_main_text(pages: DataFrame, max_slots: int = 2000) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame, max_slots: int = 2000) -> DataFrame:
-    """Each ``host`` with text and its ``wrapper``, which ``expressions.from_json`` reads."""
+    """Each ``host`` with text and its ``wrapper``, which ``expressions.from_json`` reads.
+
+    It is the expression of those shapes that fit into ``max_slots`` slots, without any evidence.
+    """
     return _wrappers(_shapes(Scratch(pages.sparkSession).store(_parsed(pages))), max_slots)
 
 
@@ -101,7 +121,7 @@ def _shapes(parsed: DataFrame) -> DataFrame:
 
 def _wrappers(shapes: DataFrame, max_slots: int) -> DataFrame:
     """Align in an order that depends on the shapes alone, not on how they are partitioned."""
-    rows = shapes.select("host", F.xxhash64("shape_id").alias("order"), "shape", "evidence")
+    rows = shapes.select("host", F.xxhash64("shape_id").alias("order"), "shape")
     for parts in _PARTS:
         dealt = rows.withColumn("part", F.pmod("order", F.lit(parts))).repartition("host", "part")
         rows = dealt.sortWithinPartitions("host", "part", "order").mapInArrow(
@@ -110,6 +130,31 @@ def _wrappers(shapes: DataFrame, max_slots: int) -> DataFrame:
     return rows.select("host", F.col("shape").alias("wrapper"))
 
 
+def _placed(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """A row for each ``part`` of each shape, with its ``place`` and what the shape shows there."""
+    place = text_function(_place_parts, _PLACED)
+    rows = look_up(shapes, wrappers, ["host"], "shape_id").select(
+        "host", "shape_id", place(utf8_bytes("wrapper"), "shape", "evidence").alias("parts")
+    )
+    parts = rows.select("host", "shape_id", F.posexplode("parts").alias("part", "placed"))
+    return parts.select("host", "shape_id", "part", "placed.*")
+
+
+def _host_figures(placed: DataFrame) -> DataFrame:
+    """For each shape, part by part, the ``figures`` of all its host's pages at that place."""
+    merges = F.sum, F.sum, F.min, F.max
+    pooled = with_group_figures(
+        placed,
+        ["host", "place"],
+        "shape_id",
+        ever_repeats=F.max("repeats"),
+        ever_holds_main=F.max("holds_main"),
+        evidence=F.array(*(merge(F.col("own")[at]) for at, merge in enumerate(merges))),
+    )
+    figures = F.collect_list(F.struct("part", "ever_repeats", "ever_holds_main", "evidence"))
+    return pooled.groupBy("host", "shape_id").agg(F.to_json(F.sort_array(figures)).alias("figures"))
+
+
 def _parse_pages(pages: pa.Array) -> pa.Array:
     shapes, blocks = [], []
     for html in pages.to_pylist():
@@ -125,44 +170,80 @@ def _align_parts(max_slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Generalise one expression after another, holding only the current wrapper."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for (host, part), members in groupby(rows, itemgetter("host", "part")):
-        terms = (_with_evidence(row["shape"], row["evidence"]) for row in members)
+        terms = (expressions.from_json(row["shape"]) for row in members)
         wrapper = next(terms)
         for term in terms:
             wider = expressions.generalise(wrapper, term)
             if sum(1 for _ in expressions.slots(wider)) <= max_slots:
                 wrapper = wider
-        row = {"host": host, "order": part, "shape": expressions.to_json(wrapper), "evidence": ""}
+        row = {"host": host, "order": part, "shape": expressions.to_json(wrapper)}
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _with_evidence(shape: str, evidence: str) -> Term:
-    if not evidence:
-        return expressions.from_json(shape)
-    return expressions.from_json(shape, evidence=map(Evidence._make, json.loads(evidence)))
+def _place_parts(wrappers: pa.Array, shapes: pa.Array, evidence: pa.Array) -> pa.Array:
+    placed = []
+    rows = zip(wrappers.to_pylist(), shapes.to_pylist(), evidence.to_pylist())
+    for text, members in groupby(rows, itemgetter(0)):
+        wrapper = _numbered(expressions.from_json(text), count())
+        for _, shape, own in members:
+            page = expressions.from_json(shape, evidence=map(Evidence._make, json.loads(own)))
+            placed.append(list(_places(wrapper, _numbered(page, count()))))
+    return pa.array(placed, _PLACES)
+
 
+def _numbered(term: Term, numbers: Iterator[int]) -> Term:
+    """Add its number to the marks of each part, in the order of ``_parts``."""
+    marks = () if expressions.is_group(term) else (*term.marks, next(numbers))
+    return term._replace(marks=marks, children=[_numbered(own, numbers) for own in term.children])
 
-def _main_slots(wrappers: pa.Array, shapes: pa.Array, evidence: pa.Array) -> pa.Array:
+
+def _parts(term: Term, path: int = 0, repeats: bool = False) -> Iterator[tuple[Term, int, bool]]:
+    """Each element and slot, the hash of its path of labels, and if it or its group repeats."""
+    repeats = repeats or term.repeated
+    if not expressions.is_group(term):
+        path = xxhash.xxh64_intdigest(term.label.encode(), path)
+        yield term, path, repeats
+        repeats = False
+    for child in term.children:
+        yield from _parts(child, path, repeats)
+
+
+def _places(wrapper: Term, page: Term) -> Iterator[tuple]:
+    """A part's place is its number in the wrapper, or else a negative hash of its path and turn."""
+    matched = (part.marks for part, _, _ in _parts(expressions.generalise(wrapper, page)))
+    in_wrapper = {marks[1]: marks[0] for marks in matched if len(marks) == 2}
+    turns = Counter()
+    for part, path, repeats in _parts(page):
+        turns[path] += 1
+        by_path = ~(xxhash.xxh64_intdigest(b"%d" % turns[path], path) >> 1)
+        yield in_wrapper.get(part.marks[0], by_path), repeats, _holds_main_part(part), part.evidence
+
+
+def _main_slots(shapes: pa.Array, figures: pa.Array) -> pa.Array:
     chosen = []
-    for wrapper, shape, own in zip(wrappers.to_pylist(), shapes.to_pylist(), evidence.to_pylist()):
-        page = expressions.from_json(shape, marks=zip(count()))
-        matched = expressions.generalise(expressions.from_json(wrapper), page)
-        chosen.append(_article(_candidates(matched, [*map(Evidence._make, json.loads(own))])))
+    for shape, own in zip(shapes.to_pylist(), figures.to_pylist()):
+        page = _numbered(expressions.from_json(shape, marks=zip(count())), count())
+        chosen.append(_article(_candidates(page, json.loads(own))))
     return pa.array(chosen, pa.list_(pa.int32()))
 
 
-def _candidates(term: Term, own: list[Evidence], in_article: bool = False) -> Term | None:
-    """The part of a wrapper that one page fills, without its furniture and its lists of links."""
-    if not term.children:
-        if term.label == LINKS or not term.marks:
-            return None
-        return term._replace(evidence=term.evidence or own[term.marks[0]])
-    tag, *words = term.label.split(".")
-    signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
-    if in_article:
-        signs -= {"header"}
-    if signs and tag not in ("html", "body", "main") and not _holds_main_part(term):
+def _candidates(term: Term, figures: list[dict], in_article: bool = False) -> Term | None:
+    """A numbered shape with its host's figures, without its furniture and its lists of links."""
+    if term.label == LINKS:
         return None
-    kept = [_candidates(child, own, in_article or tag == "article") for child in term.children]
+    tag, *words = term.label.split(".")
+    if not expressions.is_group(term):
+        *marks, number = term.marks
+        seen = figures[number]
+        term = term._replace(repeated=seen["ever_repeats"], marks=marks)
+        if not term.children:
+            return term._replace(evidence=Evidence(*seen["evidence"]))
+        signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
+        if in_article:
+            signs -= {"header"}
+        if signs and tag not in ("html", "body", "main") and not seen["ever_holds_main"]:
+            return None
+    kept = [_candidates(child, figures, in_article or tag == "article") for child in term.children]
     kept = [child for child in kept if child]
     return term._replace(children=kept) if kept else None
 

@@ -112,6 +112,36 @@ def test_a_full_wrapper_loses_no_text_and_no_pages_give_no_rows(spark):
     assert not extracted(spark, [])
 
 
+def varied_pages():
+    """Headings are constant within each shape, and a plea is fixed across shapes of one page."""
+    writer = Writer(5)
+    for number, kind in enumerate("aaabbbcccdddeeefghijk"):
+        title, body = f"About {kind}", writer.text(40)
+        box = "" if kind < "f" else "upper" if kind < "i" else "lower"
+        plea = box and f"<div class={box}>Tell your friends</div>"
+        page = f"<article><h1>{title}</h1><p class={kind}>{body}</p>{plea}</article>"
+        yield number, "//varied.example", page, f"{title} {body}"
+
+
+def pages_that_explain_each_other():
+    """Only other pages show that a box can repeat, and that a form wraps the whole page."""
+    writer = Writer(6)
+    for number, (kind, boxes) in enumerate(zip("abc", (1, 1, 2))):
+        parts = [writer.text(40) for _ in range(boxes)]
+        body = "".join(f"<div>{part}</div>" for part in parts)
+        page = f"<h2 class={kind}>{kind}</h2>{body}"
+        yield number, "//boxes.example", page, " ".join([kind, *parts])
+        page = f"<form>{'<main>' * (boxes - 1)}<p class={kind}>{parts[0]}</form>"
+        yield number, "//forms.example", page, parts[0]
+
+
+@pytest.mark.parametrize("max_slots", [1, 4, 10**6])
+def test_all_pages_of_a_host_count_whatever_the_size_of_its_wrapper(spark, max_slots):
+    pages = [*varied_pages(), *pages_that_explain_each_other(), *site_pages()]
+    expected = Counter((n, url, text) for n, url, _, text in pages)
+    assert extracted(spark, pages, max_slots=max_slots) == expected
+
+
 def test_the_job_gives_the_content_of_each_article_element(spark, small_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
