@@ -1,6 +1,7 @@
 """A web page as a well-nested stream of structural tags and text blocks."""
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -25,6 +26,19 @@ _ENDED_BY = {
     "tr": ("tr",),
     "option": ("option",),
 }
+# Element names, and words in class names, ids and roles, that announce something else than an
+# article.
+_FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form head header label menu nav select svg".split()
+)
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar "
+    "navigation newsletter notice popup promo related replies reply share sidebar social sponsor "
+    "sponsored subscribe widget".split()
+)
+_ARTICLE_TAGS = PROSE | {"article", "main"}
+# Expressions are walked recursively, so trees are flattened from this depth on.
 _MAX_DEPTH = 80
 
 _TOKEN = re.compile(
@@ -51,11 +65,22 @@ def tag_of(label: str) -> str:
     return label.partition(".")[0]
 
 
+def furniture_signs(label: str) -> frozenset[str]:
+    """The name and words in a label that announce something else than an article."""
+    tag, *words = label.split(".")
+    if tag in ("html", "body", "main"):
+        return frozenset()
+    return _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
+
+
 def parse(html: str) -> tuple[Element, list[str]]:
     """The tree of a page's elements that hold text, and its text blocks in page order.
 
     Inline markup, comments, scripts and styles vanish, character references are decoded and white
     space is collapsed. Missing and stray end tags are repaired much as a browser would.
+
+    Tags are paired at any depth. From 80 levels down, the tree keeps only furniture, articles, main
+    parts and prose, the outermost of each kind; other elements hand their content to their parent.
     """
     builder, position = _TreeBuilder(), 0
     for token in _TOKEN.finditer(html):
@@ -83,11 +108,44 @@ def _label(name: str, attributes: str) -> str:
     return ".".join([name, *sorted(words)])
 
 
+def _main_part_holders(top: Element) -> set[int]:
+    """The identities of the elements that hold a ``main``, or are or hold a titled article."""
+    elements, titled, holders = [top], set(), set()
+    for element in elements:
+        elements.extend(element.children)
+    for element in reversed(elements):
+        tag = tag_of(element.label)
+        if tag == "h1" or any(id(child) in titled for child in element.children):
+            titled.add(id(element))
+        inside = (tag_of(own.label) == "main" or id(own) in holders for own in element.children)
+        if tag == "article" and id(element) in titled or any(inside):
+            holders.add(id(element))
+    return holders
+
+
+def _flattened(top: Element) -> Element:
+    """Keep every block, and the elements that say something new about the text within them."""
+    flat, holders = Element(top.label, []), _main_part_holders(top)
+    waiting = [(child, flat, frozenset()) for child in reversed(top.children)]
+    while waiting:
+        element, parent, around = waiting.pop()
+        signs = () if id(element) in holders else furniture_signs(element.label)
+        # A header is a kind of its own, as it is no furniture within an article.
+        kinds = {sign if sign == "header" else "furniture" for sign in signs}
+        kinds |= _ARTICLE_TAGS & {tag_of(element.label)}
+        if element.block is not None or kinds - around:
+            parent.children.append(element._replace(children=[]))
+            parent, around = parent.children[-1], around | kinds
+        waiting.extend((child, parent, around) for child in reversed(element.children))
+    return flat
+
+
 class _TreeBuilder:
     def __init__(self):
         self.stack = [Element("#page", [])]
         self.blocks: list[str] = []
         self._names = ["#page"]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
         self._linked_chars = 0
         self._link_depth = 0
@@ -106,23 +164,26 @@ class _TreeBuilder:
             self._end_block()
             while self._is_ended_by(name):
                 self.close_down_to(len(self.stack) - 1)
-            if name not in _VOID and len(self.stack) < _MAX_DEPTH:
+            if name not in _VOID:
+                self._depths[name].append(len(self.stack))
                 self.stack.append(Element(_label(name, attributes) if attributes else name, []))
                 self._names.append(name)
 
     def close(self, name: str) -> None:
         if name == "a":
             self._link_depth = 0
-        elif name in self._names:
-            self.close_down_to(len(self._names) - 1 - self._names[::-1].index(name))
+        elif depths := self._depths.get(name):
+            self.close_down_to(depths[-1])
         elif name not in _INLINE:
             self._end_block()
 
     def close_down_to(self, depth: int) -> None:
         self._end_block()
         while len(self.stack) > depth:
-            self._names.pop()
+            self._depths[self._names.pop()].pop()
             if (element := self.stack.pop()).children:
+                if len(self.stack) == _MAX_DEPTH - 1:
+                    element = _flattened(element)
                 self.stack[-1].children.append(element)
         if self._link_depth > depth:
             self._link_depth = 0

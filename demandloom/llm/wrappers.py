@@ -27,17 +27,6 @@ from demandloom.llm.html_tokens import LINKS, tag_of
 from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import look_up
 
-# Element names, and words in class names, ids and roles, that announce something else than an
-# article.
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form head header label menu nav select svg".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar "
-    "navigation newsletter notice popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe widget".split()
-)
 _CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
 
 _TEMPLATE_PAGES = 3
@@ -66,7 +55,8 @@ def extract_main_text(pages: DataFrame, max_slots: int = 2000) -> DataFrame:
 
     A host's wrapper stops growing at ``max_slots`` slots. Parts that it has no room for are
     identified across pages by their path of labels and their turn among the parts of that path.
-    Either way, every slot is judged by all pages of the host that fill it.
+    Either way, every slot is judged by all pages of the host that fill it. Plain containers nested
+    80 or more deep merge into their parent, as ``html_tokens.parse`` describes.
 
     Null or empty html, or a page of furniture alone, gives an empty text. Pages with a null or
     unreadable url share the empty host. Repeated rows and null ids pass through like any other.
@@ -231,19 +221,19 @@ def _candidates(term: Term, figures: list[dict], in_article: bool = False) -> Te
     """A numbered shape with its host's figures, without its furniture and its lists of links."""
     if term.label == LINKS:
         return None
-    tag, *words = term.label.split(".")
     if not expressions.is_group(term):
         *marks, number = term.marks
         seen = figures[number]
         term = term._replace(repeated=seen["ever_repeats"], marks=marks)
         if not term.children:
             return term._replace(evidence=Evidence(*seen["evidence"]))
-        signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
+        signs = html_tokens.furniture_signs(term.label)
         if in_article:
             signs -= {"header"}
-        if signs and tag not in ("html", "body", "main") and not seen["ever_holds_main"]:
+        if signs and not seen["ever_holds_main"]:
             return None
-    kept = [_candidates(child, figures, in_article or tag == "article") for child in term.children]
+    in_article = in_article or tag_of(term.label) == "article"
+    kept = [_candidates(child, figures, in_article) for child in term.children]
     kept = [child for child in kept if child]
     return term._replace(children=kept) if kept else None
 

@@ -142,6 +142,26 @@ def test_all_pages_of_a_host_count_whatever_the_size_of_its_wrapper(spark, max_s
     assert extracted(spark, pages, max_slots=max_slots) == expected
 
 
+def test_end_tags_of_deep_elements_leave_outer_ones_open():
+    tree, _ = html_tokens.parse(f"<div class=outer>{'<div>' * 200}a{'</div>' * 200}b</div>c")
+    assert [child.label for child in tree.children] == ["div.outer", html_tokens.TEXT]
+
+
+def test_furniture_is_told_from_the_article_at_any_depth(spark):
+    thread = "<div class=comment><article>remark" * 2000
+    bodies = [
+        "<nav>menu</nav><h1>Title</h1><p>story</p><footer>legal</footer>",
+        f"<div>teaser</div><article><header><h1>Title</h1><nav>menu</nav></header>story{thread}",
+        "<div class=sidebar>" * 2000 + "<div class=sidebar>links</div><main>Title story</main>",
+    ]
+    pages = [
+        (depth, f"//site{n}-{depth}.example", "<div>" * depth + body)
+        for n, body in enumerate(bodies)
+        for depth in (0, 77, 78, 79, 80, 3000)
+    ]
+    assert extracted(spark, pages) == Counter((n, url, "Title story") for n, url, _ in pages)
+
+
 def test_the_job_gives_the_content_of_each_article_element(spark, small_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
