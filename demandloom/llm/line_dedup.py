@@ -25,8 +25,9 @@ class LineSimilarity:
     """When two lines count as the same, and how thoroughly such lines are looked for.
 
     Lines of similarity ``s`` share a band with probability ``1 - (1 - s**band_size)**bands``:
-    by default 0.998 at the threshold. Buckets of over ``crowded`` lines are searched by prefix
-    filtering rather than directly, which loses no link.
+    by default 0.998 at the threshold. That is a lower bound for short lines and a close estimate
+    for long ones. Buckets of over ``crowded`` lines are searched by prefix filtering rather than
+    directly, which loses no link.
     """
 
     shingle_chars: int = 8
@@ -137,6 +138,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     A band is a bottom-k MinHash sketch: the ``band_size`` smallest shingle hashes, counted from
     the band's own origin on the circle of hash values. One hashing and sorting serves all bands.
+    On a line with fewer distinct shingles than all bands need, they repeat each other, so such a
+    line gets a second, independent bucket in each band. The first still meets longer lines.
     """
     origins = F.lit([band * 2**32 // similarity.bands - 2**31 for band in range(similarity.bands)])
     hashes = F.sort_array(_shingles("line", similarity, "UTF-16LE", F.hash))
@@ -144,6 +147,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         "line_id",
         F.concat("hashes", "hashes").alias("circle"),
         F.sort_array(F.concat("hashes", origins)).alias("with_origins"),
+        _independent_buckets(F.col("hashes"), similarity).alias("independent"),
     )
     start = F.array_position("with_origins", F.col("origin")).cast("int") - F.col("band")
     near, whole = (
@@ -155,7 +159,27 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Only in a very repetitive line do the next few hashes not hold enough distinct ones.
     enough = F.when(F.size("near") >= similarity.band_size, F.col("near")).otherwise(whole)
     bucket = F.xxhash64("band", F.slice(enough, 1, similarity.band_size))
-    return bands.select("line_id", bucket.alias("bucket"))
+    second = F.coalesce(F.slice("independent", F.col("band") + 1, 1), F.array())
+    return bands.select("line_id", F.explode(F.concat(F.array(bucket), second)).alias("bucket"))
+
+
+def _independent_buckets(hashes: Column, similarity: LineSimilarity) -> Column:
+    """A short line's buckets from a separately seeded MinHash for each entry; null for others."""
+    entries = similarity.bands * similarity.band_size
+
+    def buckets(distinct: Column) -> Column:
+        def least(band: Column, entry: int) -> Column:
+            return F.array_min(F.transform(distinct, lambda it: F.xxhash64(band, F.lit(entry), it)))
+
+        def bucket(band: Column) -> Column:
+            return F.xxhash64(*(least(band, entry) for entry in range(similarity.band_size)))
+
+        return F.transform(F.lit(list(range(similarity.bands))), bucket)
+
+    # For most long lines, the first hashes settle it.
+    few_at_first = F.size(F.array_distinct(F.slice(hashes, 1, entries))) < entries
+    is_short = few_at_first & (F.size(F.array_distinct(hashes)) < entries)
+    return F.when(is_short, computed_once(F.array_distinct(hashes), buckets))
 
 
 def _lines_in_shared_buckets(

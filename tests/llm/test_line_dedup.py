@@ -84,5 +84,19 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_use_no_python(spark):
     assert "Python" not in signatures._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("shared", "turns"), [(4, 1), (8, 1), (12, 1), (40, 1), (4, 50)])
+def test_bands_find_nearly_all_pairs_of_lines_with_few_shingles(spark, shared, turns):
+    writer, lines = Writer(7), []
+    letters = [chr(point) for point in range(0x4E00, 0x5000)]
+    for pair in range(3000):
+        # A cycle has as many shingles as letters. A quarter more make a similarity of exactly 0.8.
+        chosen = "".join(writer.sample(letters, shared + shared // 4))
+        line = (chosen[:shared] * (turns + 2))[: shared * turns + 7]
+        lines += [(pair, line), (pair, line + chosen[shared:])]
+    frame = documents(spark, lines).toDF("line_id", "line")
+    uses = line_dedup._signatures(frame, LineSimilarity()).groupBy("line_id", "bucket").count()
+    assert uses.where("count > 1").select("line_id").distinct().count() >= 0.996 * 3000
+
+
 def test_no_documents_give_no_rows(spark):
     assert line_dedup.drop_similar_lines(documents(spark, [])).count() == 0
