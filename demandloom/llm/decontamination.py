@@ -1,29 +1,35 @@
-"""Finding and removing passages of test items in training documents, without any shuffle."""
+"""Finding and removing passages of test items in training documents, which are not shuffled."""
 
 import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.llm.batches import (
     LETTER_OR_DIGIT,
+    SLICE_BYTES,
     Words,
     run_bounds,
+    slices,
     split_words,
     struct_array,
-    text_function,
 )
 from demandloom.llm.columns import SPANS, unpack_rows, utf8_bytes, without_spans
 from demandloom.llm.scratch import Scratch
 from demandloom.llm.suffix_automaton import SuffixAutomaton
 
-_FOUND = f"struct<n_words: long, hit_words: array<int>, item_ids: array<string>, spans: {SPANS}>"
+_FOUND = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS}>"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+# A task gathers this much text before it loads the stored automata one after another.
+_BYTES_PER_LOADING = 32 << 20
 
 
 def find_overlaps(
@@ -36,31 +42,32 @@ def find_overlaps(
     sorted ``item_ids`` as strings and the byte ``spans`` of the runs of hit words. Columns of
     these names are replaced, others pass through.
 
-    Items are dealt into automata of about ``bytes_per_automaton`` bytes of text, which bounds the
-    broadcast. Each automaton takes one pass over the documents; the result does not depend on it.
+    Tasks build automata of about ``bytes_per_automaton`` bytes of items each; the result does not
+    depend on it, and the documents are read once. A single automaton is broadcast. Several are
+    stored in the shared folder, which ``pyarrow.fs`` must then be able to open, and loaded in turn.
 
     Null and empty texts have no words, on either side, and long ones are read whole. An item with
     a null id hits words but is not listed. Repeated items count once; every document row gets its
     own result. Without items nothing is hit, and without documents the result is empty.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark)
     items = items.select(F.col("item_id").cast("string"), utf8_bytes().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.length("text") + F.length(utf8_bytes("item_id")))).first()
     shards = max(1, math.ceil((size or 0) / bytes_per_automaton))
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FOUND).alias("found"))
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        matcher = spark.sparkContext.broadcast(_matcher(own.toArrow(), window))
-        scan = text_function(partial(_scan, matcher), _FOUND)
-        found = scan(utf8_bytes("row.text"), "found.hit_words", "found.item_ids")
-        rows = rows.withColumn("found", found)
-        if shard < shards - 1:
-            rows = scratch.store(rows)
-            scratch.keep_only(rows)
-            matcher.destroy()
-    results = {name: F.col("found")[name] for name in ("n_words", "item_ids", "spans")}
-    return unpack_rows(rows, {**results, "n_hit": F.size("found.hit_words").cast("long")})
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    by_shard = dealt.repartition(shards, "shard").groupBy("shard")
+    built = by_shard.applyInArrow(
+        lambda own: pa.table({"matcher": [pickle.dumps(_matcher(own, window))]}), "matcher binary"
+    )
+    if shards == 1:
+        matchers = [pickle.loads(row.matcher) for row in built.collect()]
+        shared = docs.sparkSession.sparkContext.broadcast(matchers)
+        scan = _scanner(lambda: shared.value, SLICE_BYTES)
+    else:
+        paths = Scratch(docs.sparkSession).store(built).inputFiles()
+        scan = _scanner(partial(_stored_matchers, paths), _BYTES_PER_LOADING)
+    rows = docs.select(F.struct("*").alias("row")).withColumn("found", scan(utf8_bytes("row.text")))
+    names = "n_words", "item_ids", "spans", "n_hit"
+    return unpack_rows(rows, {name: F.col("found")[name] for name in names})
 
 
 def remove_overlaps(found: DataFrame, max_coverage: float = 0.5) -> DataFrame:
@@ -85,32 +92,73 @@ def _matcher(items: pa.Table, window: int) -> tuple:
     return encoded.dictionary, shortest, tuple(SuffixAutomaton.of(worded, window))
 
 
-def _scan(matcher: Broadcast, texts: pa.Array, hit_words: pa.Array, item_ids: pa.Array) -> pa.Array:
-    """Add one automaton's matches to those of the earlier ones."""
-    vocabulary, shortest, states = matcher.value
-    automaton = SuffixAutomaton(*states)
-    words = split_words(texts, LETTER_OR_DIGIT)
-    numbers = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
-    hits = [set(earlier or ()) for earlier in hit_words.to_pylist()]
-    items = [set(earlier or ()) for earlier in item_ids.to_pylist()]
-
-    # A word that no item has resets the automaton, so short runs between such words are skipped.
-    text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    runs = run_bounds(np.where(numbers < 0, -1, text_of_word))
-    for run in np.flatnonzero((np.diff(runs) >= shortest) & (numbers[runs[:-1]] >= 0)):
-        text, known = text_of_word[runs[run]], numbers[runs[run] : runs[run + 1]].tolist()
-        before = int(runs[run] - words.bounds[text])
-        for start, end, owners in automaton.occurrences(known):
-            hits[text].update(range(before + start, before + end))
-            items[text] |= owners
-
-    hits = [sorted(own) for own in hits]
-    return struct_array(
-        n_words=np.diff(words.bounds),
-        hit_words=pa.array(hits, pa.list_(pa.int32())),
-        item_ids=pa.array([sorted(own - {None}) for own in items], pa.list_(pa.string())),
-        spans=pa.array([_byte_spans(words, *hit) for hit in enumerate(hits)], _SPAN_LIST),
-    )
+def _stored_matchers(paths: list[str]) -> Iterator[tuple]:
+    for path in paths:
+        file_system, location = pyarrow.fs.FileSystem.from_uri(path)
+        with file_system.open_input_file(location) as source:
+            for batch in pq.ParquetFile(source).iter_batches(batch_size=1):
+                yield pickle.loads(batch["matcher"][0].as_buffer())
+
+
+def _scanner(matchers: Callable[[], Iterable[tuple]], size: int):
+    """A Spark function that runs each automaton over about ``size`` bytes of text at a time."""
+
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in _gathered(batches, size):
+            found = [_Matches(texts) for texts in group]
+            for vocabulary, shortest, states in matchers():
+                for own in found:
+                    own.add(vocabulary, shortest, SuffixAutomaton(*states))
+            yield from (own.result() for own in found)
+
+    # The mark keeps the optimizer from copying the call into every filter on its result.
+    return F.arrow_udf(scan, _FOUND).asNondeterministic()
+
+
+def _gathered(batches: Iterable[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """Slices of the texts, in groups of about ``size`` bytes."""
+    group, held = [], 0
+    for texts in (batch[part] for batch in batches for part in slices(batch)):
+        group.append(texts)
+        held += texts.nbytes
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+class _Matches:
+    """Some texts, split into words once, and what the automata have found in them so far."""
+
+    def __init__(self, texts: pa.Array):
+        self._words = split_words(texts, LETTER_OR_DIGIT)
+        self._hits: dict[int, set] = {}
+        self._items: dict[int, set] = {}
+
+    def add(self, vocabulary: pa.Array, shortest: int, automaton: SuffixAutomaton) -> None:
+        bounds = self._words.bounds
+        numbers = pc.index_in(self._words.values, vocabulary).fill_null(-1).to_numpy()
+        # A word that no item has resets the automaton, so short runs between such are skipped.
+        text_of_word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        runs = run_bounds(np.where(numbers < 0, -1, text_of_word))
+        for run in np.flatnonzero((np.diff(runs) >= shortest) & (numbers[runs[:-1]] >= 0)):
+            text, known = int(text_of_word[runs[run]]), numbers[runs[run] : runs[run + 1]].tolist()
+            before = int(runs[run] - bounds[text])
+            for start, end, owners in automaton.occurrences(known):
+                self._hits.setdefault(text, set()).update(range(before + start, before + end))
+                self._items.setdefault(text, set()).update(owners)
+
+    def result(self) -> pa.Array:
+        texts = range(len(self._words.bounds) - 1)
+        hits = [sorted(self._hits.get(text, ())) for text in texts]
+        items = [sorted(self._items.get(text, set()) - {None}) for text in texts]
+        return struct_array(
+            n_words=np.diff(self._words.bounds),
+            n_hit=pa.array(map(len, hits), pa.int64()),
+            item_ids=pa.array(items, pa.list_(pa.string())),
+            spans=pa.array([_byte_spans(self._words, *hit) for hit in enumerate(hits)], _SPAN_LIST),
+        )
 
 
 def _byte_spans(words: Words, text: int, hits: list[int]) -> list[tuple[int, int]]:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from demandloom.literals import literal_rows
 from demandloom.llm import decontamination, queries
@@ -76,6 +77,30 @@ def test_overlaps_equal_brute_force(spark, size):
     )
 
 
+@pytest.mark.parametrize("held", [1, 1 << 20], ids=["batch by batch", "gathered"])
+def test_many_automata_are_built_in_tasks_and_take_one_pass(
+    spark, with_settings, tmp_path, monkeypatch, held
+):
+    items = [(n, f"question number {n}") for n in range(12)]
+    texts = [(n, f"see {text} and {items[n - 1][1]}") for n, text in items]
+    documents(spark, texts).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    build = decontamination._matcher
+
+    def only_in_tasks(*arguments):
+        assert TaskContext.get()
+        return build(*arguments)
+
+    monkeypatch.setattr(decontamination, "_matcher", only_in_tasks)
+    monkeypatch.setattr(decontamination, "_BYTES_PER_LOADING", held, raising=False)
+    found = decontamination.find_overlaps(docs, literal_rows(spark, items, ITEMS), 10, 50)
+    assert set(found.inputFiles()) == set(docs.inputFiles())
+    with with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert {row.doc_id: (row.n_hit, set(row.item_ids)) for row in found.collect()} == {
+            n: (6, {str(n), str((n - 1) % 12)}) for n in range(12)
+        }
+
+
 def test_spans_are_cut_out_and_mostly_copied_documents_go(spark):
     texts = ["Öne two (tiny item) three four tiny-item five.", "A tiny item", "clean", "", None]
     items = literal_rows(spark, [(1, "tiny item")], ITEMS)
