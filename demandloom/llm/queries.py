@@ -1,6 +1,7 @@
 """The corpus jobs, each a function of a session and the folder that holds the tables.
 
-The folder has ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
+The folder has ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each as
+``<name>.parquet``.
 """
 
 import uuid
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm import (
+    alignment,
     chosen_path,
     decontamination,
     language_id,
     line_dedup,
+    matched_packing,
     packing,
     ppm,
     quality,
@@ -20,6 +23,7 @@ from demandloom.llm import (
     tokenization,
     unigrams,
     warc,
+    whitening,
     wrappers,
 )
 from demandloom.llm.columns import in_fold, utf8_bytes
@@ -134,3 +138,57 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def large_item_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in few sequences of 1,024 tokens; only longer ones are cut."""
+    pieces = matched_packing.cut_from_the_end(read_table(spark, data_dir, "documents"))
+    return matched_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def cholesky_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading whitened components, one row for each.
+
+    The vectors are first put on an integer grid, where copies are exact and count once in the fit.
+    """
+    scratch = Scratch(spark)
+    point = whitening.on_grid("embedding", steps=64, origin=1_000_000).alias("embedding")
+    points = scratch.store(read_table(spark, data_dir, "embeddings").select("vec_id", point))
+    distinct = scratch.store(points.select("embedding").distinct())
+    model = whitening.fit(distinct, components=16)
+    error = whitening.identity_error(distinct, model)
+    scratch.release(distinct)
+
+    deviation = whitening.squared_distance("embedding", model.centre).alias("deviation")
+    measured = whitening.whiten(points, model).select("vec_id", deviation, "whitened")
+    coordinates = F.posexplode("whitened").alias("index", "whitened")
+    return measured.select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained()).cast("array<double>"), "index").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two tokenizers' tokens of every document line up, and how usual its links are."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), alignment.SAME_END)
+    groups = F.col("groups")
+    sizes = {
+        "n_a": F.size("a_ids"),
+        "n_b": F.size("b_ids"),
+        "n_groups": F.octet_length(groups) - F.octet_length(F.replace(groups, F.lit("|"))),
+        "n_links": F.size("link_a"),
+    }
+    digests = aligned.select(
+        "doc_id",
+        *(size.cast("long").alias(name) for name, size in sizes.items()),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        "link_a_ids",
+        "link_b_ids",
+    )
+    supported = alignment.with_support(digests)
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")

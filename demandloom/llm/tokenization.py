@@ -54,7 +54,7 @@ def _pieces(
     for batch in sliced(batches, "text"):
         # A worker keeps its copy of a broadcast between tasks, and with it the remembered words.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["json"])
+            shared.value["encoder"] = Encoder(shared.value["json"])
         ids, bounds = shared.value["encoder"].encode(batch["text"])
         doc_tokens = np.diff(bounds) + 1
         counts = -(-doc_tokens // window)
@@ -73,7 +73,7 @@ def _pieces(
         )
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer that, if it is a plain byte-level one, sees each distinct word only once.
 
     Such a tokenizer never merges across the space in front of a word, nor a letter with a comma

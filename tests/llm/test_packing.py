@@ -30,7 +30,7 @@ def ids_of():
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     text = definition(request.param)
-    return tokenization._Encoder(text), Tokenizer.from_str(text)
+    return tokenization.Encoder(text), Tokenizer.from_str(text)
 
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　a1.é語🙂—", "  ", "'s", " the", "<|endoftext|>"]
