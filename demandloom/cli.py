@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandloom.exceptions import NothingToFit
 from demandloom.operators.seasonal import Order
 from demandloom.plans import (
+    calibration,
     dashboard,
     evaluation,
     exploration,
@@ -21,8 +22,11 @@ from demandloom.plans import (
     ingestion,
     maintenance,
     monitoring,
+    point_in_time,
     preparation,
+    retraining,
     serving,
+    stocking,
     training,
 )
 from demandloom.schemas import PANEL_KEY
@@ -30,22 +34,27 @@ from demandloom.session import build_session
 from demandloom.sources import files
 from demandloom.sources.tables import read_panel
 from demandloom.sources.workspace import Workspace
-from demandloom.streaming import demand, service
+from demandloom.streaming import closing, demand, service
 
 log = logging.getLogger(__name__)
 
 _JOB_MODULES = (
     ingestion,
     preparation,
+    point_in_time,
     dashboard,
     exploration,
     forecasting,
     training,
+    calibration,
+    stocking,
     serving,
     evaluation,
     monitoring,
     maintenance,
+    retraining,
     demand,
+    closing,
     service,
 )
 

@@ -70,7 +70,7 @@ def cheapest_multipliers(priced: DataFrame, groups: list[str]) -> DataFrame:
         .groupBy(*groups)
         .agg(F.min(F.when(descent > 0, F.col("kink")).otherwise(0.0)).alias("multiplier"))
     )
-    before, after = _cost(F.lit(1.0)), _cost(F.col("multiplier"))
+    before, after = total_cost(predicted), total_cost(F.col("multiplier") * predicted)
     return (
         pairs.join(broadcast_if_small(checkpoint(multipliers)), groups)
         .groupBy(*groups)
@@ -83,6 +83,7 @@ def cheapest_multipliers(priced: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def _cost(multiplier: Column) -> Column:
-    excess = multiplier * F.col("predicted") - F.col("sales")
+def total_cost(forecast: Column) -> Column:
+    """Aggregate: what a forecast's units too many and too few cost, row by row."""
+    excess = forecast - F.col("sales")
     return F.sum(F.greatest(excess * F.col("over_cost"), -excess * F.col("short_cost")))

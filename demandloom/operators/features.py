@@ -82,10 +82,22 @@ def new_feature_rows(
     first_recent = F.min(F.when(F.col("is_recent"), F.col("date"))).over(whole)
     out_of_reach = F.lead("date", max(LAGS)).over(series) < first_recent
     is_restated = F.col("date") == F.lag("date").over(series)
-    needed = combined.withColumn("is_needed", ~holds(out_of_reach | is_restated)).where("is_needed")
+    # Restated rows go first, or they would count among the rows that a lag reaches across.
+    original = combined.withColumn("is_needed", ~holds(is_restated)).where("is_needed")
+    needed = original.withColumn("is_needed", ~holds(out_of_reach)).where("is_needed")
     return _finish(needed.withColumns(lag_columns()).where("is_recent"), dictionaries)
 
 
+def stale_rows(earlier_panel: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The feature rows of an earlier panel that ``rebuilt`` lacks or has with other sales or lags."""
+    lags = lag_columns(mean_spans=(), std_spans=())
+    earlier = earlier_panel.withColumns(lags).dropna(subset=list(lags))
+    # Within a struct, two nulls are equal.
+    figures = F.struct("sales", *lags).alias("figures")
+    then, now = (rows.select(*PANEL_KEY, figures) for rows in (earlier, rebuilt))
+    return then.join(now, then.columns, "left_anti").select(*PANEL_KEY, "figures.*")
+
+
 def _finish(lagged: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
     complete = lagged.dropna(subset=[f"lag_{lag}" for lag in LAGS])
     dated = complete.withColumns(calendar.calendar_columns())

@@ -13,11 +13,11 @@ _WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 _MONTH = r"\A(?!0000)[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
-def parse_questions(lookups: DataFrame) -> DataFrame:
+def parse_questions(lookups: DataFrame, *carried: str) -> DataFrame:
     """Each question's ``date``, ``brand`` and ``region``; at least one is null if it is bad.
 
     Every token must hold exactly one ``=``. A repeated name keeps its last value, and unknown
-    names are ignored.
+    names are ignored. The ``carried`` columns are kept beside ``lookup_id``.
     """
     tokens = F.array_remove(F.split("question", _WHITE_SPACE), "")
     settings = F.transform(tokens, lambda token: F.split(token, "="))
@@ -26,6 +26,7 @@ def parse_questions(lookups: DataFrame) -> DataFrame:
     first_day = F.concat(month, F.lit("-01")).try_cast("date")
     return lookups.withColumn("settings", settings).select(
         "lookup_id",
+        *carried,
         F.when(well_formed & month.rlike(_MONTH), first_day).alias("date"),
         _last_value("brand").alias("brand"),
         _last_value("region").alias("region"),

@@ -53,11 +53,10 @@ def since_start_of(rows: DataFrame) -> Column:
     return F.col("date") >= rows.select(F.min("date")).scalar()
 
 
-def in_months_of(rows: DataFrame) -> Column:
-    """A condition for the months that occur in ``rows``, as constants that reach the scan."""
+def in_months(months: Sequence[str]) -> Column:
+    """A condition for some months, as constants that reach the scan."""
     # As text, a mistyped year like 0224 survives the way through Python.
-    months = rows.select(F.col("date").cast("string")).distinct().collect()
-    return F.col("date").isin([F.lit(month).cast("date") for (month,) in months])
+    return F.col("date").isin([F.lit(month).cast("date") for month in months])
 
 
 def add_missing_months(

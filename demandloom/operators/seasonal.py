@@ -66,13 +66,17 @@ def gather_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fit_models(
-    series: DataFrame, start: Sequence[Order] = STEPWISE_START, max_order: Order = MAX_ORDER
+    series: DataFrame,
+    start: Sequence[Order] = STEPWISE_START,
+    max_order: Order = MAX_ORDER,
+    differencing: Column | None = None,
 ) -> DataFrame:
     """For each gathered series, the model of lowest AIC that a search from ``start`` finds.
 
     Each step fits the untried neighbours of every series' best order. Series that find nothing
     better drop out, so later steps are small. A candidate that fails is passed over, and the
     model without ARMA terms, which cannot fail, is always among the starting points.
+    ``differencing`` is a struct of ``d`` and ``seasonal_d``; by default variance decides on both.
 
     ``at_max_order`` marks a model that has reached ``max_order`` in some place, so that a wider
     search might improve on it. ``converged`` is false if its estimation ran out of iterations.
@@ -80,8 +84,10 @@ def fit_models(
     start = [tuple(map(min, order, max_order)) for order in start]
     cores = series.sparkSession.sparkContext.defaultParallelism
     filled = series.withColumn("history", _without_gaps(F.col("points"))).drop("points")
+    if differencing is None:
+        differencing = _differencing(F.col("history"))
     state = checkpoint(
-        filled.withColumn("differencing", _differencing(F.col("history"))).select(
+        filled.withColumn("differencing", differencing).select(
             *filled.columns,
             "differencing.d",
             "differencing.seasonal_d",
@@ -116,7 +122,12 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: Column) -> DataFra
     """
     inputs = F.struct("history", "d", "seasonal_d", "sigma2", *arima.POLYNOMIALS)
     paths = models.withColumn("paths", F.pandas_udf(arima.forecast, _PATHS)(inputs, horizon))
-    steps = paths.select(*keys, "last_date", "paths.*").select(
+    return months_ahead(paths.select(*keys, "last_date", "paths.*"), keys)
+
+
+def months_ahead(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unfold the arrays ``expected`` and ``standard_error`` into forecasts after ``last_date``."""
+    steps = paths.select(
         *keys,
         "last_date",
         F.posexplode(F.arrays_zip("expected", "standard_error")).alias("index", "step"),

@@ -45,6 +45,10 @@ class YearSplit:
         """Everything before the test year, for models that need an unbroken series."""
         return F.col("date") < calendar.new_year(self.test_year)
 
+    def last_before_test(self) -> Column:
+        """The December before the test year, from which that year is forecast."""
+        return F.add_months(calendar.new_year(self.test_year), -1)
+
     def labels(self) -> dict[str, Column]:
         """``split``, ``in_final_fit`` and ``drift_side``."""
         train, test = self.in_train(), self.in_test()

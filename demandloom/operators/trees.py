@@ -20,6 +20,9 @@ from demandloom.operators.panel import with_sales
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY, SERIES_KEY
 from demandloom.session import checkpoint
 
+# The working columns of a prediction: the ensemble's input vector and its raw output.
+VECTOR, OUTPUT = "_inputs", "_output"
+
 _ROWS_WORTH_A_TASK = 25_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
@@ -87,9 +90,8 @@ class TreeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never null or negative."""
-        scored = self.ensemble.transform(rows.withColumn("_inputs", self.layout.vector()))
-        predicted = not_negative(F.col("_output"))
-        return scored.withColumn("predicted", predicted).drop("_inputs", "_output")
+        scored = self.ensemble.transform(rows.withColumn(VECTOR, self.layout.vector()))
+        return scored.withColumn("predicted", not_negative(F.col(OUTPUT))).drop(VECTOR, OUTPUT)
 
 
 def training_partitions(rows: int) -> int:
@@ -107,14 +109,14 @@ def importances(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``nodes`` is the node table of a saved ensemble. Its first tree is fitted to sales and the
     others to twice the residual, so their gains are quartered to put all in squared units.
+    If no split removes any error, all shares are 0 and all inputs are top.
     """
     unit = F.when(F.col("treeID") == 0, 1.0).otherwise(0.25)
     removed = F.sum(unit * F.col("nodeData.gain") * F.col("nodeData.rawCount"))
     splits = nodes.where(F.col("nodeData.leftChild") >= 0)
     gains = dict(splits.groupBy("nodeData.split.featureIndex").agg(removed).collect())
-    # An ensemble without any split has no reason to prefer an input.
-    weights = [gains.get(index, 0.0) if gains else 1.0 for index in range(len(names))]
-    shares = [weight / sum(weights) for weight in weights]
+    total = sum(gains.values()) or 1.0
+    shares = [gains.get(index, 0.0) / total for index in range(len(names))]
     ranked = [
         (name, share, place, share == max(shares))
         for place, (share, name) in enumerate(sorted(zip(shares, names)), start=1)
@@ -126,29 +128,42 @@ def importances(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
 def fit_trees(
     features: DataFrame, settings: TreeSettings, scaler: Moments | None = None
 ) -> TreeModel:
-    """Fit sales on the model inputs of stored or checkpointed feature rows.
+    """Fit sales on the model inputs of stored or checkpointed feature rows."""
+    layout, count = fit_layout(features, MODEL_INPUTS, scaler)
+    partitions = training_partitions(count)
+    ensemble = boost(features.withColumn(VECTOR, layout.vector()), settings, partitions)
+    return TreeModel(ensemble, layout, settings, partitions)
+
+
+def fit_layout(
+    features: DataFrame, names: Sequence[str], scaler: Moments | None = None
+) -> tuple[InputLayout, int]:
+    """The layout with the inputs' means over the rows with sales, and the number of those rows."""
+    averages = [F.round(F.avg(value), _MEAN_DECIMALS) for value in _inputs(names, scaler)]
+    count, *means = with_sales(features).agg(F.count("*"), *averages).first()
+    if not count:
+        raise NothingToFit("No feature rows with sales: a series needs 13 months to give one.")
+    return InputLayout(names, [mean or 0.0 for mean in means], scaler), count
+
+
+def boost(vectors: DataFrame, settings: TreeSettings, partitions: int) -> GBTRegressionModel:
+    """Fit the ensemble on the panel rows that have sales and an input vector.
 
     Boosting makes one pass per tree level, so the rows are laid out once for all passes, and
     checkpointed so that a lost executor rereads instead of rebuilding. Spark ML samples by
     partition. The layout therefore follows from the rows' number and keys and from nothing else:
     the same data and seed give the same model on any cluster.
     """
-    labelled = with_sales(features)
-    averages = [F.round(F.avg(value), _MEAN_DECIMALS) for value in _inputs(MODEL_INPUTS, scaler)]
-    count, *means = labelled.agg(F.count("*"), *averages).first()
-    if not count:
-        raise NothingToFit("No feature rows with sales: a series needs 13 months to give one.")
-    layout = InputLayout(MODEL_INPUTS, [mean or 0.0 for mean in means], scaler)
-    partitions = training_partitions(count)
     examples = checkpoint(
-        labelled.repartition(partitions, *PANEL_KEY)
+        with_sales(vectors)
+        .repartition(partitions, *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
-        .select("sales", layout.vector().alias("_inputs"))
+        .select("sales", VECTOR)
     )
     booster = GBTRegressor(
-        featuresCol="_inputs",
+        featuresCol=VECTOR,
         labelCol="sales",
-        predictionCol="_output",
+        predictionCol=OUTPUT,
         lossType="squared",
         maxIter=settings.rounds,
         stepSize=settings.learning_rate,
@@ -159,7 +174,7 @@ def fit_trees(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return TreeModel(booster.fit(examples), layout, settings, partitions)
+    return booster.fit(examples)
 
 
 def forecast_recursively(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators import correlations, diagnostics, factors, features
+from demandloom.operators import change_points, correlations, diagnostics, factors, features
 from demandloom.plans.preparation import open_codes
 from demandloom.schemas import MODEL_INPUTS
 from demandloom.sources.models import read_dictionaries
@@ -20,6 +20,24 @@ def series_anomalies(spark: SparkSession, data_dir: str, *, deviations: float =
     return diagnostics.anomalies(Tables(spark, data_dir).history("sales"), deviations)
 
 
+def series_change_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shortest: int = change_points.SHORTEST_SEGMENT,
+    penalty_factor: float = change_points.PENALTY_FACTOR,
+) -> DataFrame:
+    """When each series' demand moved to a new level, net of its season, and by how much.
+
+    The recent months are included. The season comes from the history alone, so that a recent
+    shift cannot hide in it.
+    """
+    tables = Tables(spark, data_dir)
+    panel = change_points.continued(tables.raw("monthly_demand"), tables.raw("recent_demand"))
+    values = change_points.without_season(panel, tables.history("sales"))
+    return change_points.level_segments(values, shortest, penalty_factor)
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 24) -> DataFrame:
     """Every series' autocorrelation, a guide to moving-average and seasonal orders."""
     return diagnostics.autocorrelation(Tables(spark, data_dir).history("sales"), max_lag)

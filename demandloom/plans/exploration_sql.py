@@ -70,3 +70,15 @@ CORRELATION_MATRIX = f"""
 SELECT unnest(summaries, recursive := true)
 FROM (SELECT [{_PAIR_SUMMARIES}] AS summaries FROM ({FEATURE_TABLE}))
 """
+
+VALUES_WITHOUT_SEASON = f"""
+WITH combined AS (
+    FROM monthly_demand
+    UNION FROM recent_demand ANTI JOIN monthly_demand USING (date, brand, region)),
+usable_indexes AS (
+    SELECT DISTINCT brand, region, month(date) AS month, seasonal FROM ({DECOMPOSITION})
+    QUALIFY min(seasonal) OVER (PARTITION BY brand, region) > 0)
+SELECT date, brand, region, sales / coalesce(seasonal, 1) AS value
+FROM (SELECT *, month(date) AS month FROM combined WHERE sales IS NOT NULL)
+LEFT JOIN usable_indexes USING (brand, region, month)
+"""

@@ -1,6 +1,8 @@
 """From panel to model input: calendar, gaps, codes, features, splits and scaling."""
 
+import logging
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,14 @@ from demandloom.operators import encoding, features, panel, splits
 from demandloom.operators.moments import Moments
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY, PANEL_SCHEMA
+from demandloom.session import run_together
 from demandloom.sources.models import read_dictionaries
 from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def build_feature_table(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -21,7 +26,7 @@ def build_feature_table(
     """Build and store the tree models' table of codes, calendar, lag and rolling features.
 
     Lags count a series' rows, and a row is kept once all three are known. The code dictionaries
-    are fitted anew and stored with the table. No other job replaces either.
+    are fitted anew and stored with the table, as is the state of the history.
     """
     table, _ = _rebuild_features(Workspace(spark, output_dir), Tables(spark, data_dir))
     return table.read()
@@ -35,7 +40,7 @@ def extend_feature_table(
     Stored rows and codes stay as they are. The table is built first if the workspace lacks it.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    table, codes = open_features(workspace, tables)
+    table, codes = open_features(workspace, tables, even_if_stale=True)
     rows = recent_feature_rows(workspace, tables, codes)
     arrived = workspace.table("recent_features").replace(rows).read()
     table.append_new(arrived, PANEL_KEY)
@@ -109,10 +114,18 @@ def standardize_features(
     return table.read([split.test_year]).select(*PANEL_KEY, *inputs)
 
 
-def open_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable, StoredTable]:
-    """The workspace's feature table, with any added months, and its codes. Built if missing."""
-    if _feature_table(workspace).exists():
-        return _feature_table(workspace), open_codes(workspace, tables)
+def open_features(
+    workspace: Workspace, tables: Tables, even_if_stale: bool = False
+) -> tuple[StoredTable, StoredTable]:
+    """The workspace's feature table, with any added months, and its codes.
+
+    Both are built anew if they are missing, or if the history has changed since they were built.
+    """
+    table = _feature_table(workspace)
+    if table.exists():
+        if even_if_stale or table.notes().get("history") == tables.history_state():
+            return table, open_codes(workspace, tables)
+        log.warning("The features in %s are older than the history; rebuilding.", workspace.folder)
     return _rebuild_features(workspace, tables)
 
 
@@ -149,9 +162,12 @@ def store_scaler(workspace: Workspace, training_rows: DataFrame) -> Moments:
 
 def _rebuild_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable, StoredTable]:
     """New codes count only once the table that names their version does."""
-    codes = _code_table(workspace).replace(encoding.fit_codes(tables.raw("monthly_demand"))).at()
+    fit_codes = partial(encoding.fit_codes, tables.raw("monthly_demand"))
+    steps = {"codes": fit_codes, "state": tables.history_state}
+    fitted, state = run_together(workspace.spark, steps).values()
+    codes = _code_table(workspace).replace(fitted).at()
     rows = features.feature_rows(tables.history(), read_dictionaries(codes))
-    return _feature_table(workspace).replace(rows, codes_version=codes.version), codes
+    return _feature_table(workspace).replace(rows, codes_version=codes.version, history=state), codes
 
 
 def _feature_table(workspace: Workspace) -> StoredTable:

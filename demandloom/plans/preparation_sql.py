@@ -1,6 +1,6 @@
 """What the preparation jobs return, in DuckDB SQL."""
 
-from demandloom.plans.shared_sql import HISTORY, PANEL_COLUMNS, RECENT, SOLD
+from demandloom.plans.shared_sql import HISTORY, LAGS_BY_AGE, PANEL_COLUMNS, RECENT, SOLD
 from demandloom.schemas import MODEL_INPUTS
 
 _CODES = ",\n".join(
@@ -69,13 +69,7 @@ earlier AS (
     FROM history h
     JOIN history e ON h.brand = e.brand AND h.region = e.region
                   AND e.date BETWEEN h.date - INTERVAL 12 MONTH AND h.date)
-SELECT date, brand, region, sales,
-       max(past) FILTER (age = 1) AS lag_1,
-       max(past) FILTER (age = 3) AS lag_3,
-       max(past) FILTER (age = 12) AS lag_12,
-       avg(past) FILTER (age BETWEEN 1 AND 3) AS rolling_mean_3,
-       avg(past) FILTER (age BETWEEN 1 AND 6) AS rolling_mean_6,
-       coalesce(stddev_samp(past) FILTER (age BETWEEN 1 AND 3), 0) AS rolling_std_3
+SELECT date, brand, region, sales, {LAGS_BY_AGE}
 FROM earlier GROUP BY date, brand, region, sales
 """
 

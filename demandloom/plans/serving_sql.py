@@ -52,13 +52,13 @@ SELECT region, date, list(brand ORDER BY brand) AS brands,
 FROM forecasts WHERE model = 'champion' AND predicted IS NOT NULL GROUP BY region, date
 """
 
-LOOKUP_ANSWERS = f"""
-WITH {PAIRS},
+QUESTIONS = """
 tokenized AS (
-    SELECT DISTINCT lookup_id, regexp_extract_all(question, '[^ \\t\\n\\v\\f\\r]+') AS tokens
+    SELECT DISTINCT lookup_id, asked_at,
+           regexp_extract_all(question, '[^ \\t\\n\\v\\f\\r]+') AS tokens
     FROM forecast_lookups),
 asked AS (
-    SELECT lookup_id,
+    SELECT lookup_id, asked_at,
            list_filter(tokens, lambda token: starts_with(token, 'brand='))[-1][7:] AS brand,
            list_filter(tokens, lambda token: starts_with(token, 'region='))[-1][8:] AS region,
            list_filter(tokens, lambda token: starts_with(token, 'month='))[-1][7:] AS month,
@@ -66,8 +66,11 @@ asked AS (
            coalesce(
                list_bool_and(list_transform(tokens, lambda token: len(split(token, '=')) = 2))
                AND brand IS NOT NULL AND region IS NOT NULL AND date >= DATE '0001-01-01'
-               AND regexp_full_match(month, '[0-9]{{4}}-[0-9]{{2}}'), false) AS is_good
-    FROM tokenized),
+               AND regexp_full_match(month, '[0-9]{4}-[0-9]{2}'), false) AS is_good
+    FROM tokenized)"""
+
+LOOKUP_ANSWERS = f"""
+WITH {PAIRS}, {QUESTIONS},
 answered AS (
     SELECT lookup_id,
            CASE WHEN NOT is_good THEN 'bad_question'

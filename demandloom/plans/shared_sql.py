@@ -38,3 +38,12 @@ newest_updates AS (
     SELECT *, count(*) OVER (PARTITION BY date, brand, region) AS versions
     FROM valid_updates
     QUALIFY update_id = max(update_id) OVER (PARTITION BY date, brand, region))"""
+
+# Aggregates over the sales ``past`` of months that lie ``age`` months back.
+LAGS_BY_AGE = """
+    max(past) FILTER (age = 1) AS lag_1,
+    max(past) FILTER (age = 3) AS lag_3,
+    max(past) FILTER (age = 12) AS lag_12,
+    avg(past) FILTER (age BETWEEN 1 AND 3) AS rolling_mean_3,
+    avg(past) FILTER (age BETWEEN 1 AND 6) AS rolling_mean_6,
+    coalesce(stddev_samp(past) FILTER (age BETWEEN 1 AND 3), 0) AS rolling_std_3"""

@@ -1,8 +1,8 @@
 """Training, comparing and tuning the boosted-tree models.
 
 The jobs learn from the workspace's feature table, including the months that
-``extend_feature_table`` has added. They build it only if it is missing; ``build_feature_table``
-renews it after the history has changed.
+``extend_feature_table`` has added. They build it anew if it is missing or if the history has
+changed since, so no model learns from stale features.
 """
 
 import logging

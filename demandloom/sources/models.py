@@ -4,17 +4,19 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.exceptions import ModelNotFound
-from demandloom.operators import trees
+from demandloom.operators import stages, trees
 from demandloom.operators.encoding import CODE_COLUMNS
 from demandloom.operators.joins import broadcast_each_if_small
 from demandloom.operators.moments import Moments
 from demandloom.operators.seasonal import ORDER_COLUMNS
 from demandloom.operators.trees import LIVE_MODEL, InputLayout, TreeModel, TreeSettings
 from demandloom.sources.documents import DocumentLog
+from demandloom.sources.files import subfolders
 from demandloom.sources.stored import StoredTable
 from demandloom.sources.workspace import Workspace
 
@@ -33,16 +35,25 @@ def read_dictionaries(codes: StoredTable) -> Mapping[str, DataFrame]:
 
 @dataclass(frozen=True)
 class SavedTrees:
-    """A saved tree model and the category codes that it was trained with."""
+    """A saved tree model, the category codes that it was trained with, and its card's ``details``.
+
+    ``folder`` is a Spark ML pipeline that holds all that a prediction needs.
+    """
 
     model: TreeModel
     codes: StoredTable
     version: int
     folder: str
+    details: Mapping
+
+    def package(self) -> PipelineModel:
+        """The model as plain Spark ML loads it. It takes categories as text."""
+        return PipelineModel.load(self.folder)
 
     def importances(self) -> DataFrame:
         """Each input's share of the model's reduction in squared error."""
-        nodes = self.codes.spark.read.parquet(f"{self.folder}/ensemble/data")
+        _, ensemble = _parts_of(self.codes.spark, self.folder)
+        nodes = self.codes.spark.read.parquet(f"{ensemble}/data")
         return trees.importances(nodes, self.model.layout.names)
 
 
@@ -74,19 +85,20 @@ class ModelStore:
         """Whether any version of the model is saved."""
         return self._cards(name).count() > 0
 
-    def save_trees(self, name: str, model: TreeModel, codes: StoredTable) -> SavedTrees:
-        """Save a tree model as a new version, with its settings, input layout and codes."""
+    def save_trees(self, name: str, model: TreeModel, codes: StoredTable, **details) -> SavedTrees:
+        """Save a tree model with its codes as a new version. ``details`` go on its card."""
         files = f"trees-{uuid.uuid4().hex}"
         folder = f"{self.folder}/{name}/{files}"
-        model.ensemble.save(f"{folder}/ensemble")
-        own_codes = self._codes(folder).replace(codes.read())
+        stages.as_package(model, codes.read()).save(folder)
         card = {
             "files": files,
             "settings": asdict(model.settings),
             "partitions": model.partitions,
             "layout": asdict(model.layout),
+            "details": details,
         }
-        return SavedTrees(model, own_codes, self._cards(name).publish(card), folder)
+        own_codes, _ = _parts_of(self.spark, folder)
+        return SavedTrees(model, own_codes, self._cards(name).publish(card), folder, details)
 
     def load_trees(self, name: str, version: int | None = None) -> SavedTrees:
         """Load a version of a tree model, by default the newest."""
@@ -96,13 +108,14 @@ class ModelStore:
         version, card = self._card(name, version)
         folder, saved = f"{self.folder}/{name}/{card['files']}", card["layout"]
         scaler = Moments(**saved["scaler"]) if saved["scaler"] else None
+        codes, ensemble = _parts_of(self.spark, folder)
         model = TreeModel(
-            GBTRegressionModel.load(f"{folder}/ensemble"),
+            GBTRegressionModel.load(ensemble),
             InputLayout(**{**saved, "scaler": scaler}),
             TreeSettings(**card["settings"]),
             card["partitions"],
         )
-        return SavedTrees(model, self._codes(folder), version, folder)
+        return SavedTrees(model, codes, version, folder, card["details"])
 
     def promote(
         self, name: str, version: int, mape: float, baseline: Moments, trained_before: str
@@ -152,12 +165,16 @@ class ModelStore:
             raise ModelNotFound(f"There is no {which} '{name}' in {self.folder}. Train it first.")
         return wanted, self._cards(name).read(wanted)
 
-    def _codes(self, folder: str) -> StoredTable:
-        return StoredTable(self.spark, f"{folder}/codes", "category")
-
 
 def load_trees(spark: SparkSession, workspace_dir: str | None, name: str) -> SavedTrees:
     """The newest tree model of that name in a workspace. Nothing is trained if it is missing."""
     if workspace_dir is None:
         raise ModelNotFound(f"Name the workspace that holds the model '{name}'.")
     return ModelStore.of(Workspace(spark, workspace_dir)).load_trees(name)
+
+
+def _parts_of(spark: SparkSession, package: str) -> tuple[StoredTable, str]:
+    """The codes of a saved pipeline and the folder of its ensemble, without loading the rest."""
+    folders = [f"{package}/stages/{name}" for name in subfolders(spark, f"{package}/stages")]
+    encoder, *_, ensemble, _floor = folders
+    return stages.code_table(spark, encoder), ensemble

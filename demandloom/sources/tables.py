@@ -56,6 +56,18 @@ class Tables:
         """The training history: its key and the named columns, or all columns."""
         return distinct_panel(self.raw("monthly_demand"), *values)
 
+    def history_state(self) -> dict:
+        """The number of history ``rows`` and a ``digest`` of them, from one scan without a shuffle.
+
+        It tells whether what was built from the history is still current. Moving the rows to other
+        files or folders leaves it the same.
+        """
+        rows = self.raw("monthly_demand")
+        # The hash passes over nulls, so which columns are null is hashed as well.
+        hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+        count, digest = rows.agg(F.count("*"), F.sum(hashes).cast("string")).first()
+        return {"rows": count, "digest": digest}
+
     def recent(self, *values: str) -> DataFrame:
         """The months since training: their key and the named columns, or all columns."""
         return distinct_panel(self.raw("recent_demand"), *values)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from demandloom.session import shared_folder
+from demandloom.sources.by_series import SeriesTable
 from demandloom.sources.documents import DocumentLog
 from demandloom.sources.stored import PARQUET, FileFormat, StoredTable
 
@@ -35,6 +36,10 @@ class Workspace:
         table = StoredTable(self.spark, f"{self.folder}/{name}", partition_by, schema, file_format)
         return table.as_written()
 
+    def series_table(self, name: str) -> SeriesTable:
+        """The table of that name that is bucketed by series."""
+        return SeriesTable(self.spark, f"{self.folder}/{name}")
+
     def documents(self, name: str) -> DocumentLog:
         """The JSON documents of that name."""
         return DocumentLog(self.spark, f"{self.folder}/{name}")

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from demandloom.functions import errors, policy
 from demandloom.functions.arithmetic import total
-from demandloom.operators import accuracy, updates
-from demandloom.operators.joins import broadcast_if_small, salted_join
-from demandloom.operators.panel import in_months_of, with_sales
+from demandloom.operators import accuracy, pairing, updates
+from demandloom.operators.joins import salted_join
+from demandloom.operators.panel import with_sales
 from demandloom.schemas import PANEL_KEY, PANEL_SCHEMA, PANEL_VALUES
 from demandloom.session import checkpoint
 from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables, distinct_panel
 from demandloom.sources.workspace import Workspace
+from demandloom.streaming.batch_keys import BatchKeys, by_series
 from demandloom.streaming.runner import DEFAULT_OPTIONS, StreamOptions, once_each, run_stream
 
 # What a weekly verdict sets in motion.
@@ -57,14 +58,18 @@ def live_panel(workspace: Workspace) -> DataFrame:
 
 
 def compact_live_tables(workspace: Workspace) -> None:
-    """Fold the batches of ``stream_panel_upsert`` and ``stream_brand_totals`` into one write each.
+    """Fold the batches of the live panel, the corrected sales and the pairs into one write each.
 
-    That keeps reads fast and changes no result. Run it while these streams are stopped.
+    That keeps reads fast and changes no result. Run it while their streams are stopped.
     """
-    folds = (_panel_changes(workspace), _newest_records), (_corrections(workspace), _newest_sales)
+    folds = (
+        (_panel_changes(workspace), _newest_records),
+        (_corrections(workspace), _newest_sales),
+        (_pair_changes(workspace), pairing.pair_up),
+    )
     for table, fold in folds:
         if (seen := table.at()).exists():
-            seen.replace(fold(seen.read()))
+            seen.replace(by_series(fold(seen.read())))
 
 
 def stream_brand_totals(
@@ -87,18 +92,17 @@ def stream_brand_totals(
         totals.replace(_brand_totals(_contributions(start)))
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
-        keys = _keys_of(arrived)
-        months = tables.raw("monthly_demand").where(in_months_of(arrived))
-        original = distinct_panel(months.join(keys, PANEL_KEY, "left_semi"), "sales")
-        stored = corrections.read(corrections.partitions_of(arrived))
-        earlier = checkpoint(_newest_sales(stored.join(keys, PANEL_KEY, "left_semi")))
+        keys, history = BatchKeys(arrived), tables.raw("monthly_demand").select(*PANEL_KEY, "sales")
+        own = keys.source_rows(history, workspace.series_table("history_by_series"))
+        original = distinct_panel(own, "sales")
+        earlier = checkpoint(_newest_sales(keys.stored_rows(corrections)))
         newest = checkpoint(_newest_sales(earlier.unionByName(arrived)))
 
         taken_back = _contributions(_corrected(original, earlier), sign=-1)
         changed = totals.read().unionByName(taken_back).unionByName(_contributions(newest))
         # The totals go first: a replay must still find the figures that they take back.
         totals.replace(_brand_totals(changed), batch_id)
-        corrections.append(newest, batch_id)
+        corrections.append(by_series(newest), batch_id)
 
     valid = updates.with_usable_key(options.read(tables, "demand_updates"))
     stream = valid.select(*PANEL_KEY, "sales", "update_id")
@@ -124,8 +128,8 @@ def stream_weekly_monitor(
     follow_ups = workspace.table("weekly_follow_ups")
 
     def write_batch(actuals: DataFrame, batch_id: int) -> None:
-        months = tables.raw("forecast_log").where(in_months_of(actuals))
-        issued = months.join(_keys_of(actuals), PANEL_KEY, "left_semi")
+        log = tables.raw("forecast_log").where(F.col("model") == accuracy.CHAMPION)
+        issued = BatchKeys(actuals).source_rows(log, workspace.series_table("forecasts_by_series"))
         live = accuracy.current_forecasts(issued, accuracy.CHAMPION).dropna(subset="predicted")
         pairs = salted_join(actuals, live, PANEL_KEY, "update_id")
         runs = summaries.replace(_add_to_runs(summaries.read(), pairs), batch_id).read()
@@ -138,6 +142,43 @@ def stream_weekly_monitor(
     return summaries.read().select("run_date", "pairs", "mape", "mape_action")
 
 
+def stream_pair_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Pair forecasts with actuals when both arrive as streams, and show what still waits.
+
+    Spark's own outer join of two streams drops late rows, reports a waiting row only once it has
+    given up on it, and cannot replace a half. So the streams are united, and each batch is joined
+    with the stored pairs of its keys. It appends those keys' current rows to ``forecast_pairs``,
+    which doubles as a feed of changes; ``live_pairs`` reads that table merged.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    changes = _pair_changes(workspace)
+
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
+        if changes.exists():
+            arrived = arrived.union(BatchKeys(arrived).stored_rows(changes).select(*pairing.HALVES))
+        changes.append(by_series(pairing.pair_up(arrived)), batch_id)
+
+    log, received = (options.read(tables, name) for name in ("forecast_log", "demand_updates"))
+    halves = pairing.as_halves(log, received)
+    run_stream(halves, workspace, "pair_forecasts", write_batch, [changes], options)
+    return live_pairs(workspace)
+
+
+def live_pairs(workspace: Workspace) -> DataFrame:
+    """What ``stream_pair_forecasts`` has stored, as one row per forecast or unforecast actual."""
+    return pairing.pair_up(_pair_changes(workspace).read())
+
+
+def _pair_changes(workspace: Workspace) -> StoredTable:
+    return workspace.table("forecast_pairs", partition_by="date", schema=pairing.PAIRS_SCHEMA)
+
+
 def _panel_changes(workspace: Workspace) -> StoredTable:
     schema = f"{PANEL_SCHEMA}, update_id bigint, versions bigint"
     return workspace.table("live_panel", partition_by="date", schema=schema)
@@ -157,10 +198,6 @@ def _newest_sales(versions: DataFrame) -> DataFrame:
     return updates.newest(versions, PANEL_KEY, "update_id", ["sales"])
 
 
-def _keys_of(batch: DataFrame) -> DataFrame:
-    return broadcast_if_small(checkpoint(batch.select(*PANEL_KEY).distinct()))
-
-
 def _add_to_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     covered = pairs.groupBy(F.window("received_at", **_RUN_WINDOW)).agg(
         F.count("*").alias("pairs"),

@@ -26,3 +26,13 @@ SELECT run_at::DATE AS run_date, count(*) AS pairs, {MAPE} AS mape, {STATUS} AS
 FROM nearby_runs WHERE received_at >= run_at - INTERVAL 30 DAY AND received_at < run_at
 GROUP BY run_at
 """
+
+PAIRED_HALVES = f"""
+WITH {FORECASTS}, {NEWEST_UPDATES}
+SELECT model, date, brand, region,
+       CASE WHEN forecast_id IS NULL THEN 'awaiting_forecast'
+            WHEN update_id IS NULL THEN 'awaiting_actual' ELSE 'paired' END AS state,
+       forecast_id, update_id, sales, predicted, sales - predicted AS residual,
+       100 * abs(residual / nullif(sales, 0)) AS ape
+FROM forecasts FULL JOIN newest_updates USING (date, brand, region)
+"""

@@ -62,6 +62,7 @@ def run_stream(
     write_batch: Callable[[DataFrame, int], None],
     outputs: Sequence[StoredTable],
     options: StreamOptions,
+    output_mode: str = "update",
 ) -> None:
     """Hand each batch's new or changed rows to ``write_batch``, until the stream ends.
 
@@ -77,7 +78,7 @@ def run_stream(
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{workspace.folder}/_streams/{name}")
         .trigger(**trigger)

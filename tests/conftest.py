@@ -36,6 +36,18 @@ def with_settings(spark):
     return partial(settings_of, spark)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """The formatted physical plan of a DataFrame."""
+
+    def explain(rows):
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 def _data_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)

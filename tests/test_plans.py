@@ -11,16 +11,6 @@ from demandloom.plans import dashboard, evaluation, exploration, preparation, se
 from demandloom.sources.tables import Tables
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def as_if_large(with_settings):
     """No table is small enough for Spark to broadcast it of its own accord."""

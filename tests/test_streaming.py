@@ -13,7 +13,7 @@ from demandloom.plans import serving
 from demandloom.sources.documents import DocumentLog
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
-from demandloom.streaming import demand, demand_sql, service, service_sql
+from demandloom.streaming import closing, closing_sql, demand, demand_sql, service, service_sql
 from demandloom.streaming.runner import StreamOptions, once_each
 from tests import awkward
 from tests.building import NOON, month, panel_row, values, write_tables
@@ -49,10 +49,12 @@ def run_with_a_stop(spark, job, table, folder, output_dir, monkeypatch):
         (demand.stream_panel_upsert, "demand_updates", demand_sql.NEWEST_RECORDS),
         (demand.stream_brand_totals, "demand_updates", demand_sql.BRAND_TOTALS),
         (demand.stream_weekly_monitor, "demand_updates", demand_sql.WEEKLY_RUNS),
+        (demand.stream_pair_forecasts, "forecast_log", demand_sql.PAIRED_HALVES),
+        (closing.stream_month_close, "demand_updates", closing_sql.MONTH_REVISIONS),
         (service.stream_request_drift, "scoring_requests", service_sql.WEEKLY_INPUT_DRIFT),
         (service.stream_endpoint_alerts, "endpoint_log", service_sql.HOURLY_HEALTH),
     ],
-    ids=["panel", "totals", "weekly", "drift", "alerts"],
+    ids=["panel", "totals", "weekly", "pairs", "close", "drift", "alerts"],
 )
 def test_a_stopped_stream_resumes_without_loss_or_doubles(
     spark, awkward_dir, tmp_path, output_dir, monkeypatch, job, table, statement
