@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from demandloom.llm import csr
-from demandloom.llm.batches import binary_array, bounds_of, flat_bytes, sliced, struct_array
+from demandloom.llm.batches import binary_array, bounds_of, flat_bytes, sliced
 from demandloom.llm.columns import unpack_rows, utf8_bytes
 from demandloom.llm.scratch import Scratch
 from demandloom.llm.tokenization import Encoder
@@ -39,8 +39,8 @@ MAX_BROADCAST_PAIRS = 1 << 20
 
 _ARRAYS = ("a_ids", "b_ids", "link_a", "link_b", "link_a_ids", "link_b_ids", "link_weights")
 _ALIGNED = ", ".join(["doc_id long, groups string", *(f"{name} array<int>" for name in _ARRAYS)])
-_SUPPORT = "n_best long, count_sum long"
-_SLICE_BYTES = 1 << 20
+# The matrices take some hundred bytes for each byte of text.
+_SLICE_BYTES = 256 << 10
 
 # What follows an id in the groups' notation: another id, B's ids, another group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
@@ -110,48 +110,23 @@ def with_support(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PA
     rows = scratch.store_with_ids(aligned.select(F.struct("*").alias("row")), "row_id")
     linked = rows.select("row_id", "row.link_a_ids", "row.link_b_ids")
     counts = scratch.store(pair_counts(linked))
+    pair, uses = ["a_id", "b_id"], linked.select("row_id", _each_link())
     if counts.count() <= max_broadcast_pairs:
-        supported = rows.withColumn("support", _looked_up(counts))
+        counted = uses.join(F.broadcast(counts), pair)
     else:
-        supported = rows.join(_joined(linked, counts, scratch), "row_id", "left")
-    figures = {name: F.zeroifnull(f"support.{name}") for name in ("n_best", "count_sum")}
-    return unpack_rows(supported, figures)
+        counted = salted_join(uses, counts, pair, "row_id")
+    support = counted.groupBy("row_id").agg(
+        F.count_if("is_best").alias("n_best"), F.sum("links").alias("count_sum")
+    )
+    supported = rows.join(scratch.store(support).hint("merge"), "row_id", "left")
+    scratch.release(counts)
+    return unpack_rows(supported, {name: F.zeroifnull(name) for name in ("n_best", "count_sum")})
 
 
 def _each_link() -> Column:
     return F.inline(F.arrays_zip("link_a_ids", "link_b_ids")).alias("a_id", "b_id")
 
 
-def _looked_up(counts: DataFrame) -> Column:
-    table = counts.toArrow().sort_by([("a_id", "ascending"), ("b_id", "ascending")])
-    figures = {"n_best": table["is_best"].to_numpy(), "count_sum": table["links"].to_numpy()}
-    keys = _pair_keys(table["a_id"], table["b_id"])
-    shared = counts.sparkSession.sparkContext.broadcast((keys, figures))
-
-    def support(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
-        keys, figures = shared.value
-        found = np.searchsorted(keys, _pair_keys(a_ids.flatten(), b_ids.flatten()))
-        bounds = bounds_of(a_ids.value_lengths().fill_null(0).to_numpy())
-        sums = {name: np.diff(bounds_of(each[found])[bounds]) for name, each in figures.items()}
-        return struct_array(**sums)
-
-    return F.arrow_udf(support, _SUPPORT).asNondeterministic()("row.link_a_ids", "row.link_b_ids")
-
-
-def _joined(linked: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
-    pair = ["a_id", "b_id"]
-    uses = scratch.store(linked.select("row_id", _each_link()).groupBy("row_id", *pair).count())
-    support = F.struct(
-        F.sum(F.when(F.col("is_best"), F.col("count"))).alias("n_best"),
-        F.sum(F.col("count") * F.col("links")).alias("count_sum"),
-    )
-    return salted_join(uses, counts, pair, "row_id").groupBy("row_id").agg(support.alias("support"))
-
-
-def _pair_keys(a_ids: pa.Array, b_ids: pa.Array) -> np.ndarray:
-    return a_ids.to_numpy().astype(np.int64) << 32 | b_ids.to_numpy()
-
-
 def _align_batches(
     shared: Broadcast, kind: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
