@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 
 from demandloom.llm import csr
 from demandloom.llm.batches import binary_array, bounds_of, flat_bytes, sliced
-from demandloom.llm.columns import unpack_rows, utf8_bytes
+from demandloom.llm.columns import utf8_bytes
 from demandloom.llm.scratch import Scratch
 from demandloom.llm.tokenization import Encoder
 from demandloom.operators.joins import salted_join
@@ -107,8 +107,11 @@ def with_support(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PA
     they have the added names, and an empty table stays empty.
     """
     scratch = Scratch(aligned.sparkSession)
-    rows = scratch.store_with_ids(aligned.select(F.struct("*").alias("row")), "row_id")
-    linked = rows.select("row_id", "row.link_a_ids", "row.link_b_ids")
+    # Numbered columns cannot clash, and unlike a struct's fields they are pruned before a shuffle.
+    numbered = {name: f"_{place}" for place, name in enumerate(aligned.columns)}
+    rows = scratch.store_with_ids(aligned.toDF(*numbered.values()), "row_id")
+    columns = {name: F.col(stored).alias(name) for name, stored in numbered.items()}
+    linked = rows.select("row_id", columns["link_a_ids"], columns["link_b_ids"])
     counts = scratch.store(pair_counts(linked))
     pair, uses = ["a_id", "b_id"], linked.select("row_id", _each_link())
     if counts.count() <= max_broadcast_pairs:
@@ -120,7 +123,8 @@ def with_support(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PA
     )
     supported = rows.join(scratch.store(support).hint("merge"), "row_id", "left")
     scratch.release(counts)
-    return unpack_rows(supported, {name: F.zeroifnull(name) for name in ("n_best", "count_sum")})
+    columns |= {name: F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum")}
+    return supported.select(*columns.values())
 
 
 def _each_link() -> Column:

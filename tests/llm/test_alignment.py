@@ -141,6 +141,11 @@ def test_tied_pairs_are_all_best_whether_broadcast_or_joined(spark, max_broadcas
     assert figures == [(0, 2, 5, "mine"), (1, 3, 5, "mine"), (2, 0, 0, "mine"), (3, 0, 0, "mine")]
 
 
+def test_links_that_the_result_does_not_need_are_not_shuffled(spark, plan_of):
+    found = alignment.with_support(alignment.align(documents(spark, [(1, "some text")])))
+    assert "array" not in plan_of(found.select("doc_id", "n_best"))
+
+
 def test_an_unknown_kind_of_link_is_refused(spark):
     with pytest.raises(ValueError, match="Links are one of"):
         alignment.align(documents(spark, []), "nearest")
