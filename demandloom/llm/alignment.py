@@ -9,6 +9,7 @@ within a group. The texts of a batch lie along the diagonal of one such matrix.
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from demandloom.llm import csr
-from demandloom.llm.batches import binary_array, bounds_of, flat_bytes, sliced
+from demandloom.llm.batches import binary_array, bounds_of, flat_bytes, sliced, slices
 from demandloom.llm.columns import utf8_bytes
 from demandloom.llm.scratch import Scratch
-from demandloom.llm.tokenization import Encoder
+from demandloom.llm.tokenization import ID_BYTES, Encoder
 from demandloom.operators.joins import salted_join
 
 # Which tokens are linked: those that end together, that share a byte, or that share a group.
@@ -40,7 +41,8 @@ MAX_BROADCAST_PAIRS = 1 << 20
 _ARRAYS = ("a_ids", "b_ids", "link_a", "link_b", "link_a_ids", "link_b_ids", "link_weights")
 _ALIGNED = ", ".join(["doc_id long, groups string", *(f"{name} array<int>" for name in _ARRAYS)])
 # The matrices take some hundred bytes for each byte of text.
-_SLICE_BYTES = 256 << 10
+_BYTES_PER_PRODUCT = 256 << 10
+_BYTES_PER_CALL = 1 << 10
 
 # What follows an id in the groups' notation: another id, B's ids, another group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
@@ -58,6 +60,11 @@ class _Tokens(NamedTuple):
         kept = np.repeat(texts, counts)
         return _Tokens(self.ids[kept], self.sizes[kept], bounds_of(counts * texts))
 
+    def part(self, texts: slice) -> "_Tokens":
+        bounds = self.bounds[texts.start : texts.stop + 1]
+        own = slice(bounds[0], bounds[-1])
+        return _Tokens(self.ids[own], self.sizes[own], bounds - bounds[0])
+
 
 def align(
     docs: DataFrame, links: str = SAME_END, a_file: str | None = None, b_file: str | None = None
@@ -134,30 +141,33 @@ def _each_link() -> Column:
 def _align_batches(
     shared: Broadcast, kind: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _SLICE_BYTES):
+    for batch in sliced(batches, "text"):
         if "tokenizers" not in shared.value:
             shared.value["tokenizers"] = _Tokenizers(*shared.value["files"])
         tokenizers = shared.value["tokenizers"]
         a, b = tokenizers.encode(batch["text"])
-        links, a_groups, b_groups = _link(a, b, kind)
-        link_a, link_b, link_bounds = links.rows(), links.columns, links.pointers[a.bounds]
-        owners = np.repeat(np.arange(len(batch)), np.diff(link_bounds))
-        per_link = {
-            "link_a": link_a - a.bounds[owners],
-            "link_b": link_b - b.bounds[owners],
-            "link_a_ids": a.ids[link_a],
-            "link_b_ids": b.ids[link_b],
-            "link_weights": links.values,
-        }
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "groups": tokenizers.written(a, b, a_groups, b_groups),
-                "a_ids": _lists(a.ids, a.bounds),
-                "b_ids": _lists(b.ids, b.bounds),
-                **{name: _lists(values, link_bounds) for name, values in per_link.items()},
-            }
-        )
+        for texts in slices(batch["text"], _BYTES_PER_PRODUCT):
+            aligned = _aligned(tokenizers, a.part(texts), b.part(texts), kind)
+            yield pa.record_batch({"doc_id": batch["doc_id"][texts], **aligned})
+
+
+def _aligned(tokenizers: "_Tokenizers", a: _Tokens, b: _Tokens, kind: str) -> dict[str, pa.Array]:
+    links, a_groups, b_groups = _link(a, b, kind)
+    link_a, link_b, link_bounds = links.rows(), links.columns, links.pointers[a.bounds]
+    owners = np.repeat(np.arange(len(link_bounds) - 1), np.diff(link_bounds))
+    per_link = {
+        "link_a": link_a - a.bounds[owners],
+        "link_b": link_b - b.bounds[owners],
+        "link_a_ids": a.ids[link_a],
+        "link_b_ids": b.ids[link_b],
+        "link_weights": links.values,
+    }
+    return {
+        "groups": tokenizers.written(a, b, a_groups, b_groups),
+        "a_ids": _lists(a.ids, a.bounds),
+        "b_ids": _lists(b.ids, b.bounds),
+        **{name: _lists(values, link_bounds) for name, values in per_link.items()},
+    }
 
 
 def _link(a: _Tokens, b: _Tokens, kind: str) -> tuple[csr.Csr, np.ndarray, np.ndarray]:
@@ -187,16 +197,14 @@ class _Tokenizers:
         self._a, self._b = Encoder(json.dumps(plain)), SentencePieceProcessor(model_proto=b_model)
         self._a_bytes = _byte_level_entries(plain["model"]["vocab"])
         self._b_bytes = pa.array([self._piece_bytes(i) for i in range(self._b.get_piece_size())])
+        self._b_keeps_to_words = not any(map(re.compile(rb"[^ ] ").search, self._b_bytes.tolist()))
         ids = range(max(len(self._a_bytes), len(self._b_bytes)))
         self._labels = pa.array([f"{i}{mark}".encode() for i in ids for mark in _SEPARATORS])
 
     def encode(self, spaced: pa.Array) -> tuple[_Tokens, _Tokens]:
         """Both sides' tokens of those texts that both of them spell exactly."""
-        # B puts the leading space in front by itself.
-        pieces = [self._b.encode(text[1:].decode()) for text in spaced.to_pylist()]
-        b_ids = np.fromiter(chain.from_iterable(pieces), np.uint32)
         a, a_fits = _spelled(self._a_bytes, *self._a.encode(spaced), spaced)
-        b, b_fits = _spelled(self._b_bytes, b_ids, bounds_of(list(map(len, pieces))), spaced)
+        b, b_fits = _spelled(self._b_bytes, *self._b_by_words(spaced), spaced)
         return a.only_of(a_fits & b_fits), b.only_of(a_fits & b_fits)
 
     def written(self, a: _Tokens, b: _Tokens, a_groups: np.ndarray, b_groups: np.ndarray):
@@ -213,6 +221,35 @@ class _Tokenizers:
         data, bounds = flat_bytes(self._labels.take(labels))
         return binary_array(data, bounds[a.bounds + b.bounds]).view(pa.string())
 
+    def _b_by_texts(self, spaced: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # B puts the leading space in front by itself.
+        pieces = [self._b.encode(text[1:].decode()) for text in spaced]
+        return np.fromiter(chain.from_iterable(pieces), "<u4"), bounds_of(list(map(len, pieces)))
+
+    def _b_by_words(self, spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same ids, with each distinct word tokenized once if no piece reaches across two."""
+        if not self._b_keeps_to_words:
+            return self._b_by_texts(spaced.to_pylist())
+        data, bounds = flat_bytes(spaced)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[:-1] != ord(" ")) & (data[1:] == ord(" "))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+
+        # Words are tokenized in rows. One that ends in a space would merge with its successor.
+        distinct, ends = flat_bytes(words.dictionary)
+        is_last = distinct[ends[1:] - 1] == ord(" ")
+        is_last |= np.diff(ends // _BYTES_PER_CALL) > 0
+        rows = binary_array(distinct, np.unique([0, *ends[1:][is_last], ends[-1]]))
+        ids, _ = self._b_by_texts(rows.to_pylist())
+        spelled, token_ends = flat_bytes(self._b_bytes.take(ids))
+        if not np.array_equal(spelled, distinct):
+            return self._b_by_texts(spaced.to_pylist())
+        per_word = binary_array(ids, np.searchsorted(token_ends, ends) * ID_BYTES)
+        ids, word_bounds = flat_bytes(per_word.take(words.indices))
+        return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
+
     def _piece_bytes(self, piece_id: int) -> bytes:
         piece = self._b.id_to_piece(piece_id)
         if self._b.is_byte(piece_id):

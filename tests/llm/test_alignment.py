@@ -4,8 +4,10 @@ import hashlib
 import os
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -114,6 +116,22 @@ def test_links_equal_a_comparison_of_all_byte_ranges(spark, tokens_of, kind):
         assert row.groups == written(a, b)
 
 
+@pytest.fixture(scope="module")
+def tokenizers():
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return alignment._Tokenizers(*((folder / name).read_bytes() for name in names))
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=6))
+def test_tokenizing_each_distinct_word_once_changes_no_id(tokenizers, tokens_of, texts):
+    found = tokenizers.encode(pa.array([text and f" {text}" for text in texts], pa.binary()))
+    for side, expected in zip(found, zip(*map(tokens_of, texts))):
+        ids = [own.tolist() for own in np.split(side.ids, side.bounds[1:-1])]
+        assert ids == [[token for token, *_ in tokens] for tokens in expected]
+
+
 def test_a_very_long_text_a_null_id_and_repeated_rows_are_all_aligned(spark, tokens_of):
     rows = [(None, Writer(7).text(200_000)), (1, "twice"), (1, "twice"), (2, "a" * 5000)]
     found = alignment.align(documents(spark, rows)).select("doc_id", "groups").collect()
