@@ -27,7 +27,7 @@ def cheapest_starts(values: pd.Series, penalty: pd.Series, shortest: pd.Series)
 
 
 def _deviations(values: np.ndarray) -> np.ndarray:
-    """The squared deviation of every prefix from its mean, by prefix sums around the first value."""
+    """Every prefix's squared deviation from its mean, by prefix sums around the first value."""
     shifted = values - values[..., :1]
     counts = np.arange(1, values.shape[-1] + 1)
     return np.maximum((shifted**2).cumsum(-1) - shifted.cumsum(-1) ** 2 / counts, 0.0)

@@ -22,7 +22,8 @@ def continued(history: DataFrame, recent: DataFrame) -> DataFrame:
         rows.select(*PANEL_KEY, "sales", F.lit(rank).alias("rank"))
         for rank, rows in enumerate((history, recent))
     ]
-    return DataFrame.union(*ranked).groupBy(*PANEL_KEY).agg(F.min_by("sales", "rank").alias("sales"))
+    sales = F.min_by("sales", "rank").alias("sales")
+    return DataFrame.union(*ranked).groupBy(*PANEL_KEY).agg(sales)
 
 
 def without_season(panel: DataFrame, history: DataFrame) -> DataFrame:

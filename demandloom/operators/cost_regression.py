@@ -164,7 +164,7 @@ def _measure(rows: DataFrame, searches: dict[str, Search]) -> list:
 
 
 def _whitening(covariance: np.ndarray) -> np.ndarray:
-    """Columns that make uncorrelated inputs of variance 1; none for a direction without variance."""
+    """Columns that make uncorrelated inputs of variance 1; none for a constant direction."""
     deviations = np.sqrt(covariance.diagonal())
     scale = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
     variances, directions = np.linalg.eigh(covariance * np.outer(scale, scale))

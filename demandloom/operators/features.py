@@ -89,7 +89,7 @@ def new_feature_rows(
 
 
 def stale_rows(earlier_panel: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The feature rows of an earlier panel that ``rebuilt`` lacks or has with other sales or lags."""
+    """The feature rows of an earlier panel that ``rebuilt`` lacks or has with other figures."""
     lags = lag_columns(mean_spans=(), std_spans=())
     earlier = earlier_panel.withColumns(lags).dropna(subset=list(lags))
     # Within a struct, two nulls are equal.

@@ -72,7 +72,7 @@ def reconcile(nodes: DataFrame, tolerance: float = 1e-5) -> DataFrame:
 
 
 def roll_up(reconciled: DataFrame, nodes: DataFrame, actuals: DataFrame) -> DataFrame:
-    """The plan: every node's ``members``, their ``sales`` and ``reconciled`` total, and ``base``."""
+    """Every node's ``members``, their ``sales`` and ``reconciled`` total, and ``base``."""
     totals = by_node(reconciled.join(actuals, PANEL_KEY, "left")).agg(
         F.count("*").alias("members"),
         F.sum("sales").alias("sales"),

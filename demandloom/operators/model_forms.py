@@ -30,7 +30,7 @@ def differences_by_test(panel: DataFrame) -> DataFrame:
 
 
 def fit_forms(panel: DataFrame, wanted: DataFrame, max_order: Order = MAX_ORDER) -> DataFrame:
-    """One model for each row of ``wanted``, which names a series, its ``differences`` and a ``form``.
+    """One model for each row of ``wanted``, which has a series, ``differences`` and a ``form``.
 
     The columns that only one form has are null for the other.
     """

@@ -16,7 +16,7 @@ PAIRS_SCHEMA = (
 
 
 def as_halves(log: DataFrame, received: DataFrame) -> DataFrame:
-    """Forecasts and usable updates, as tables or streams, in one layout with the other half null."""
+    """Forecasts and usable updates, as tables or streams, each with the other half null."""
     predicted = not_negative(F.col("predicted")).alias("predicted")
     forecasts = log.select("model", *PANEL_KEY, "forecast_id", predicted)
     actuals = with_usable_key(received).select(*PANEL_KEY, "update_id", "sales")

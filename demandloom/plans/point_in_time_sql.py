@@ -25,7 +25,8 @@ WHERE is_good GROUP BY lookup_id, brand, region, date
 CORRECTED_LAGS = f"""
 WITH corrected AS ({RESTATED_HISTORY}),
 earlier AS (
-    SELECT c.date, brand, region, c.sales, e.sales AS past, date_diff('month', e.date, c.date) AS age
+    SELECT c.date, brand, region, c.sales, e.sales AS past,
+           date_diff('month', e.date, c.date) AS age
     FROM corrected c JOIN corrected e USING (brand, region)
     WHERE e.date BETWEEN c.date - INTERVAL 12 MONTH AND c.date)
 SELECT date, brand, region, sales, {LAGS_BY_AGE}

@@ -4,6 +4,7 @@ import logging
 from dataclasses import asdict
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +124,7 @@ def open_features(
     """
     table = _feature_table(workspace)
     if table.exists():
-        if even_if_stale or table.notes().get("history") == tables.history_state():
+        if even_if_stale or not _is_stale(table, tables):
             return table, open_codes(workspace, tables)
         log.warning("The features in %s are older than the history; rebuilding.", workspace.folder)
     return _rebuild_features(workspace, tables)
@@ -160,6 +161,17 @@ def store_scaler(workspace: Workspace, training_rows: DataFrame) -> Moments:
     return Moments(**saved.read(number))
 
 
+def _is_stale(table: StoredTable, tables: Tables) -> bool:
+    """Data folders without a history leave the stored features as all there is to go by."""
+    try:
+        return table.notes().get("history") != tables.history_state()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("%s has no history to check the stored features against.", tables.folder)
+        return False
+
+
 def _rebuild_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable, StoredTable]:
     """New codes count only once the table that names their version does."""
     fit_codes = partial(encoding.fit_codes, tables.raw("monthly_demand"))
@@ -167,7 +179,8 @@ def _rebuild_features(workspace: Workspace, tables: Tables) -> tuple[StoredTable
     fitted, state = run_together(workspace.spark, steps).values()
     codes = _code_table(workspace).replace(fitted).at()
     rows = features.feature_rows(tables.history(), read_dictionaries(codes))
-    return _feature_table(workspace).replace(rows, codes_version=codes.version, history=state), codes
+    table = _feature_table(workspace).replace(rows, codes_version=codes.version, history=state)
+    return table, codes
 
 
 def _feature_table(workspace: Workspace) -> StoredTable:

@@ -78,6 +78,12 @@ def train_tree_models(
     return predictions
 
 
+def train_live_model(workspace: Workspace, data_dir: str) -> None:
+    """Train and save the standard ``trees_a`` alone, which is what production starts with."""
+    models = {LIVE_MODEL: trees.TREE_MODELS[LIVE_MODEL]}
+    train_tree_models(workspace.spark, data_dir, output_dir=workspace.folder, models=models)
+
+
 def train_and_compare_models(
     spark: SparkSession,
     data_dir: str,

@@ -54,12 +54,17 @@ def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    A session without that setting uses its warehouse, which is shared storage as well.
+    A session without that setting uses its warehouse. On a cluster, one on the driver's own disk
+    is refused.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or in_warehouse)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+            if folder.startswith("file:") and not context.master.startswith("local"):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -18,7 +18,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """The path with its file system, as the catalog needs it, which has a base folder of its own."""
+    """The whole path, with the file system that it lies on."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 

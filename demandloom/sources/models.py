@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
@@ -46,6 +47,11 @@ class SavedTrees:
     folder: str
     details: Mapping
 
+    @cached_property
+    def dictionaries(self) -> Mapping[str, DataFrame]:
+        """The codes by category, measured once however often they are joined."""
+        return read_dictionaries(self.codes)
+
     def package(self) -> PipelineModel:
         """The model as plain Spark ML loads it. It takes categories as text."""
         return PipelineModel.load(self.folder)

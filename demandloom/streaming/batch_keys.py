@@ -1,6 +1,5 @@
 """Reading from a large table only what one batch of a stream needs."""
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -40,10 +39,9 @@ class BatchKeys:
     def source_rows(self, source: DataFrame, copy: SeriesTable) -> DataFrame:
         """From an input table, or for few series from its bucketed ``copy``.
 
-        The copy is written when it is first needed, and again if the input has other files.
+        The copy is written when it is first needed, and again if the input's files change.
         """
-        if self._series:
-            files = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
+        if self._series and (files := _state_of_files(source)):
             if copy.notes() != {"files": files}:
                 copy.replace(source, source.count(), files=files)
             source = copy.read_series(self._series).drop("series")
@@ -68,3 +66,12 @@ class BatchKeys:
 def by_series(rows: DataFrame) -> DataFrame:
     """The order in which to write rows that ``BatchKeys.stored_rows`` will look for."""
     return rows.sortWithinPartitions(*PANEL_KEY)
+
+
+def _state_of_files(source: DataFrame) -> str | None:
+    """A digest of the names, sizes and times of a table's files, none of which is opened."""
+    if not (paths := source.inputFiles()):
+        return None
+    listed = source.sparkSession.read.format("binaryFile").load(paths)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listed.agg(F.hex(digest)).first()[0]

@@ -48,8 +48,8 @@ def stream_month_close(
 
     A month closes at the first Monday 08:00 from the 8th of the next month on, as revision 0.
     Every later Monday with updates for it adds a revision. A run is published once, when arrivals
-    are ``patience`` past it, or when the input ends. With ``more_to_come`` the runs that arrivals
-    have not passed are left for the next start.
+    are ``patience`` past it, or when the input ends. With ``more_to_come``, or if a running stream
+    is stopped, the runs that arrivals have not passed are left for the next start.
 
     An update that turns up after its run was published corrects that run and the later ones.
     ``month_close_log`` keeps every edition with its ``cause`` and the verdict that it replaced.
@@ -60,7 +60,7 @@ def stream_month_close(
     due = valid.withColumn("run_date", month_close.due_run())
     stream = _with_closing_runs(due, patience)
     run_stream(stream, workspace, "month_close", books.take, [], options, output_mode="append")
-    if not more_to_come:
+    if not (more_to_come or options.every):
         books.publish_the_rest()
     return books.published().drop("edition")
 
@@ -139,7 +139,7 @@ class _Books:
         self._log.append(entries.select(*self._log.read().columns))
 
     def _with_overtaken(self, runs: DataFrame) -> DataFrame:
-        """Mark the runs that have been published, or that a published run of their month follows."""
+        """Mark the runs that are published, or that a published run of their month follows."""
         latest = self._log.read().groupBy("date").agg(F.max("run_date").alias("latest"))
         is_overtaken = holds(F.col("run_date") <= F.col("latest"))
         return runs.join(latest, "date", "left").withColumn("is_overtaken", is_overtaken)

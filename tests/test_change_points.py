@@ -28,7 +28,8 @@ def total(series, starts, penalty):
 
 
 def exhaustive(series, penalty, shortest):
-    totals = [(total(series, starts, penalty), starts) for starts in all_starts(len(series), shortest)]
+    candidates = all_starts(len(series), shortest)
+    totals = [(total(series, starts, penalty), starts) for starts in candidates]
     tied = [starts for cost, starts in totals if cost <= min(totals)[0] * (1 + 1e-9)]
     return min(tied, key=lambda starts: (len(starts), starts))
 

@@ -21,7 +21,7 @@ def cost(rows, forecast):
 
 
 def lowest_cost(rows, design):
-    """Some optimum passes through as many rows as the design has rank, so all such sets are tried."""
+    """Some optimum passes through as many rows as the design has rank, so try all such sets."""
     sets = np.array(list(combinations(range(len(rows)), np.linalg.matrix_rank(design))))
     fits = np.linalg.pinv(design[sets]) @ rows.sales.to_numpy()[sets, None]
     return cost(rows, fits[:, :, 0] @ design.T).min()

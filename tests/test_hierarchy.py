@@ -20,7 +20,8 @@ def dense_solution(nodes):
     series = nodes.dropna(subset=["brand", "region"])
     summing = np.array(
         [
-            (pd.isna(brand) | (series.brand == brand)) & (pd.isna(region) | (series.region == region))
+            (pd.isna(brand) | (series.brand == brand))
+            & (pd.isna(region) | (series.region == region))
             for brand, region in zip(nodes.brand, nodes.region)
         ]
     )
@@ -72,7 +73,8 @@ def test_nodes_sum_only_the_series_that_still_sell(spark, tmp_path, empty_dir):
         *series_rows([None, 30, None], "A", "s", start=70),
         *series_rows([999, None, 999], "B", "r", start=70),
     ]
-    plan = forecasting.reconcile_forecasts(spark, write_tables(tmp_path, monthly_demand=history * 2))
+    data = write_tables(tmp_path, monthly_demand=history * 2)
+    plan = forecasting.reconcile_forecasts(spark, data)
     january = plan.where(F.col("date") == month(72))
     assert values(january, "grain", "brand", "region", "members", "sales", "base") == [
         ("brand", "A", None, 2, 7, 25),

@@ -94,14 +94,15 @@ def test_the_whole_fit_takes_one_shuffle(spark, capsys):
 
 
 def test_ties_and_undefined_errors_go_to_trend_and_season(spark):
-    cases = {"lower": (100, 99, 90), "higher": (100, 90, 99), "tie": (100, 90, 110), "zero": (0, 0, 9)}
+    cases = {"lower": (10, 9, 8), "higher": (10, 8, 9), "tie": (10, 9, 11), "zero": (0, 0, 9)}
     rows = [
         (name, "r", form, sales, float(predicted))
         for name, (sales, *both) in cases.items()
         for form, predicted in zip(model_forms.FORMS, both)
     ]
     schema = "brand string, region string, form string, sales bigint, predicted double"
-    chosen = dict(values(model_forms.choose_forms(literal_rows(spark, rows, schema)), "brand", "form"))
+    backtests = literal_rows(spark, rows, schema)
+    chosen = dict(values(model_forms.choose_forms(backtests), "brand", "form"))
     assert chosen == {**dict.fromkeys(cases, "trend_season"), "lower": "differenced"}
 
 
@@ -162,8 +163,8 @@ def test_the_test_year_changes_no_forecast_and_no_history_gives_none(selected):
 
 
 def test_the_chosen_forms_beat_last_year_within_honest_bounds(selected, small_dir):
-    last_year = "SELECT DISTINCT (date + INTERVAL 1 YEAR)::DATE AS date, brand, region, sales AS old"
-    earlier = run_sql(f"{last_year} FROM monthly_demand", small_dir).to_pandas()
+    last_year = "(date + INTERVAL 1 YEAR)::DATE AS date, brand, region, sales AS old"
+    earlier = run_sql(f"SELECT DISTINCT {last_year} FROM monthly_demand", small_dir).to_pandas()
     rows = selected["supplied"][1].to_pandas().merge(earlier, on=PANEL_KEY)
     rows = rows.dropna(subset=["sales", "old", "lower_95"])
     assert set(rows.form) == set(model_forms.FORMS)
@@ -174,8 +175,8 @@ def test_the_chosen_forms_beat_last_year_within_honest_bounds(selected, small_di
 
 def test_the_stored_steps_explain_and_reproduce_the_forecasts(spark, selected, small_dir):
     output_dir, result = selected["supplied"]
-    again = forecasting.select_series_models(spark, small_dir, output_dir=output_dir, use_saved=True)
-    assert_same_rows(again, result)
+    options = {"output_dir": output_dir, "use_saved": True}
+    assert_same_rows(forecasting.select_series_models(spark, small_dir, **options), result)
 
     def stored(name):
         return Workspace(spark, output_dir).table(name).read().toPandas().set_index(SERIES_KEY)

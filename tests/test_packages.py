@@ -38,7 +38,8 @@ def test_a_saved_pipeline_fits_and_saves_the_same_model(spark, small_dir, tmp_pa
     package = PipelineModel.load(f"{tmp_path}/fitted")
 
     encoded = package.stages[0].transform(rows)
-    direct = trees.fit_trees(encoded, ONE_TREE, Moments.fit(encoded, MODEL_INPUTS) if scaled else None)
+    scaler = Moments.fit(encoded, MODEL_INPUTS) if scaled else None
+    direct = trees.fit_trees(encoded, ONE_TREE, scaler)
     expected = direct.predict(encoded).toArrow()
     assert_same_rows(package.transform(rows), expected)
     assert_same_rows(stages.as_package(direct, package.stages[0].codes).transform(rows), expected)

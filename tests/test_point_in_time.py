@@ -27,7 +27,8 @@ def versions(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def questions(spark, small_dir):
-    parsed = lookups.parse_questions(Tables(spark, small_dir).records("forecast_lookups"), "asked_at")
+    asked = Tables(spark, small_dir).records("forecast_lookups")
+    parsed = lookups.parse_questions(asked, "asked_at")
     rows = parsed.dropna(subset=PANEL_KEY).withColumn("series", series_of())
     return Workspace(spark).table("questions").replace(rows).read()
 
@@ -52,8 +53,9 @@ def test_one_series_is_read_from_one_bucket(versions, plan_of):
 
 
 def test_the_other_buckets_are_never_opened(spark, tmp_path):
-    rows = [panel_row(month(0), *name) for name in [("ab", "c"), ("a", "bc"), *zip("defgh", "🙂é語xy")]]
-    table = Workspace(spark, str(tmp_path)).series_table("panel").replace(panel_frame(spark, rows), 7)
+    names = [("ab", "c"), ("a", "bc"), *zip("defgh", "🙂é語xy")]
+    rows = panel_frame(spark, [panel_row(month(0), *name) for name in names])
+    table = Workspace(spark, str(tmp_path)).series_table("panel").replace(rows, len(names))
     assert values(table.read_series([("a", "bc")]), *SERIES_KEY) == [("a", "bc")]
     (own_file,) = table.read_series([("d", "🙂")]).select(F.input_file_name()).first()
     for path in tmp_path.rglob("part-*.parquet"):
@@ -101,7 +103,8 @@ def test_a_question_sees_the_newest_version_that_had_arrived(spark, tmp_path, ou
 
 
 def test_a_small_batch_reads_buckets_and_a_large_one_months(spark, small_dir, plan_of):
-    history, copy = Tables(spark, small_dir).raw("monthly_demand"), Workspace(spark).series_table("h")
+    history = Tables(spark, small_dir).raw("monthly_demand")
+    copy = Workspace(spark).series_table("history")
     batch = panel_frame(spark, [history.first()])
     by_month = BatchKeys(batch, few_series=0).source_rows(history, copy).toArrow()
     assert copy.notes() is None
@@ -109,3 +112,12 @@ def test_a_small_batch_reads_buckets_and_a_large_one_months(spark, small_dir, pl
     assert "EqualTo(series" in plan_of(by_name) and "monthly_demand" not in plan_of(by_name)
     assert by_month.num_rows > 0
     assert_same_rows(by_name, by_month)
+
+
+def test_the_bucketed_copy_follows_a_file_that_is_rewritten_in_place(spark, tmp_path):
+    copy, keys = Workspace(spark).series_table("history"), panel_frame(spark, series_rows([0]))
+    for sales in (1, 2):
+        written = write_tables(tmp_path / str(sales), monthly_demand=series_rows([sales] * sales))
+        shutil.copytree(written, tmp_path / "data", dirs_exist_ok=True)
+        history = Tables(spark, f"{tmp_path}/data").raw("monthly_demand")
+        assert values(BatchKeys(keys).source_rows(history, copy), "sales") == [(sales,)]

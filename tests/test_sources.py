@@ -172,6 +172,7 @@ def test_default_workspaces_are_new_folders_in_the_shared_folder(spark):
 
 class FakeContext:
     folder = None
+    master = "yarn"
 
     def getCheckpointDir(self):
         return self.folder
@@ -187,6 +188,8 @@ def test_the_shared_folder_is_the_configured_one_or_lies_in_the_warehouse():
 
     assert shared_folder(session(**{"spark.checkpoint.dir": "/shared"})) == "/shared"
     assert shared_folder(session()) == "/warehouse/_checkpoints"
+    with pytest.raises(ValueError, match="all executors share"):
+        shared_folder(session(**{"spark.sql.warehouse.dir": "file:/warehouse"}))
 
 
 @pytest.mark.parametrize(("rows", "tasks"), [(0, 1), (25, 3), (500, 8), (10_000, 100)])

@@ -173,6 +173,10 @@ def test_importances_of_two_trees_worked_by_hand(spark, trained, tmp_path):
     expected = [("lag_1", pytest.approx(0.8)), ("promotion", pytest.approx(0.2))]
     assert values(shares.where("importance > 0"), "feature", "importance") == expected
 
+    no_split = trees.fit_trees(rows.withColumn("sales", F.lit(3)), STUMP)
+    shares = ModelStore(spark, str(tmp_path)).save_trees("m", no_split, codes).importances()
+    assert values(shares, "importance", "is_top") == [(0, True)] * len(MODEL_INPUTS)
+
 
 def test_the_standard_models_meet_their_accuracy_bars(spark, small_dir, output_dir, labelled):
     predictions = training.train_tree_models(spark, small_dir, output_dir=output_dir).toPandas()
