@@ -5,13 +5,16 @@ groups of neighbouring terms, and each may be optional or repeated. There is no
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
 from demandloom.llm.html_tokens import Element
 
-_WIDEST_GROUP = 4
+# Narrow repeats are folded first, in order. Any wider ones are then found by a search.
+_NARROW_WIDTHS = range(1, 5)
+_WIDE_REPEAT = re.compile(rf"(.{{{_NARROW_WIDTHS.stop},}}?)\1", re.DOTALL)
 
 
 class Evidence(NamedTuple):
@@ -78,9 +81,11 @@ def of_page(element: Element) -> Term:
     if element.block is not None:
         return Term(element.label, marks=(element.block,))
     terms = [of_page(child) for child in element.children]
-    for width in range(1, _WIDEST_GROUP + 1):
+    for width in _NARROW_WIDTHS:
         if len(terms) >= 2 * width:
             terms = list(_folded(terms, width))
+    while len(terms) >= 2 * _NARROW_WIDTHS.stop and (width := _wide_repeat(terms)):
+        terms = list(_folded(terms, width))
     return Term(element.label, terms)
 
 
@@ -100,6 +105,14 @@ def _outline(term: Term) -> tuple:
     return term.label, frozenset([child.label for child in term.children])
 
 
+def _wide_repeat(terms: Sequence[Term]) -> int:
+    """The width of the first wide stretch that follows itself, or 0."""
+    letters: dict[tuple, str] = {}
+    spelled = "".join(letters.setdefault(_outline(term), chr(len(letters))) for term in terms)
+    repeat = len(letters) < len(terms) and _WIDE_REPEAT.search(spelled)
+    return len(repeat[1]) if repeat else 0
+
+
 def _bracketed(terms: Sequence[Term]) -> Term:
     return terms[0] if len(terms) == 1 else Term(f"({' '.join(t.label for t in terms)})", terms)
 

@@ -37,6 +37,18 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice popup promo related replies reply share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+# Words that leave open whether a box is such furniture or only lies around or beside it, unless
+# it is about readers' comments.
+_CONTENT_WORDS = frozenset(
+    "article body container content entry layout main page post story text wrap wrapper".split()
+)
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+# The leading words of class names like "has-sidebar", which describe a box instead of naming it.
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Within a line, other words such as "comment" or "header" also mark code and linked headings.
+_INLINE_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement hidden promo sponsor sponsored".split()
+)
 _ARTICLE_TAGS = PROSE | {"article", "main"}
 # Expressions are walked recursively, so trees are flattened from this depth on.
 _MAX_DEPTH = 80
@@ -73,11 +85,18 @@ def furniture_signs(label: str) -> frozenset[str]:
     return _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
 
 
+def is_in_doubt(label: str) -> bool:
+    """Whether a box with signs of furniture, like ``div.content.sidebar``, may be the article."""
+    words = set(label.split("."))
+    is_certain = tag_of(label) in _FURNITURE_TAGS or words & (_COMMENT_WORDS | {"hidden"})
+    return bool(words & _CONTENT_WORDS) and not is_certain
+
+
 def parse(html: str) -> tuple[Element, list[str]]:
     """The tree of a page's elements that hold text, and its text blocks in page order.
 
-    Inline markup, comments, scripts and styles vanish, character references are decoded and white
-    space is collapsed. Missing and stray end tags are repaired much as a browser would.
+    Inline markup, inline adverts, comments, scripts and styles vanish, character references are
+    decoded and white space is collapsed. Missing and stray end tags are repaired as browsers do.
 
     Tags are paired at any depth. From 80 levels down, the tree keeps only furniture, articles, main
     parts and prose, the outermost of each kind; other elements hand their content to their parent.
@@ -102,12 +121,20 @@ def _label(name: str, attributes: str) -> str:
     words = set()
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
         if attribute in ("class", "id", "role"):
-            words.update(word for word in re.split(r"[\W_]+", value) if word.isalpha())
+            for parts in (re.findall(r"[^\W_]+", own) for own in value.split()):
+                if _DESCRIBING_WORDS.isdisjoint(parts[:-1]):
+                    words.update(filter(str.isalpha, parts))
         elif attribute == "hidden" or "display:none" in value.replace(" ", ""):
             words.add("hidden")
     return ".".join([name, *sorted(words)])
 
 
+def _is_inline_advert(name: str, attributes: str) -> bool:
+    if name in _VOID or not attributes or attributes.endswith("/"):
+        return False
+    return not _INLINE_FURNITURE_WORDS.isdisjoint(_label(name, attributes).split("."))
+
+
 def _main_part_holders(top: Element) -> set[int]:
     """The identities of the elements that hold a ``main``, or are or hold a titled article."""
     elements, titled, holders = [top], set(), set()
@@ -149,8 +176,12 @@ class _TreeBuilder:
         self._pending: list[str] = []
         self._linked_chars = 0
         self._link_depth = 0
+        # An inline advert that is open, and the elements of the same name within it.
+        self._muted: list[str] = []
 
     def add_text(self, text: str) -> None:
+        if self._muted:
+            return
         self._pending.append(unescape(text))
         if self._link_depth:
             self._linked_chars += len(self._pending[-1].strip())
@@ -160,7 +191,10 @@ class _TreeBuilder:
             self._link_depth = len(self.stack)
         if name == "br":
             self._pending.append(" ")
-        elif name not in _INLINE:
+        elif name in _INLINE:
+            if name in self._muted or not self._muted and _is_inline_advert(name, attributes):
+                self._muted.append(name)
+        else:
             self._end_block()
             while self._is_ended_by(name):
                 self.close_down_to(len(self.stack) - 1)
@@ -170,6 +204,8 @@ class _TreeBuilder:
                 self._names.append(name)
 
     def close(self, name: str) -> None:
+        if name in self._muted:
+            self._muted.pop()
         if name == "a":
             self._link_depth = 0
         elif depths := self._depths.get(name):
@@ -195,6 +231,7 @@ class _TreeBuilder:
         return current == "p" and name not in _VOID or name in _ENDED_BY.get(current, ())
 
     def _end_block(self) -> None:
+        self._muted.clear()
         if not self._pending:
             return
         if text := " ".join("".join(self._pending).split()):

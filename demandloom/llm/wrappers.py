@@ -23,11 +23,12 @@ from demandloom.llm.batches import struct_array, text_function
 from demandloom.llm.columns import utf8_bytes
 from demandloom.llm.expressions import Evidence, Term
 from demandloom.llm.groups import with_group_figures
-from demandloom.llm.html_tokens import LINKS, tag_of
+from demandloom.llm.html_tokens import HEADINGS, LINKS, PROSE, tag_of
 from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import look_up
 
 _CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
+_LISTS_AND_TABLES = frozenset("dl figure ol table ul".split())
 
 _TEMPLATE_PAGES = 3
 _TEMPLATE_WEIGHT = 0.01
@@ -58,6 +59,10 @@ def extract_main_text(pages: DataFrame, max_slots: int = 2000) -> DataFrame:
     Either way, every slot is judged by all pages of the host that fill it. Plain containers nested
     80 or more deep merge into their parent, as ``html_tokens.parse`` describes.
 
+    Text is fixed if three or more different pages fill its slot, all alike. Boxes of fixed text
+    go, but fixed headings, prose, lists and tables within the article stay. Of two equally likely
+    articles on a page, the first is taken.
+
     Null or empty html, or a page of furniture alone, gives an empty text. Pages with a null or
     unreadable url share the empty host. Repeated rows and null ids pass through like any other.
     Other columns are ignored, and an empty table gives an empty table.
@@ -98,10 +103,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
 def _shapes(parsed: DataFrame) -> DataFrame:
     """Each host's distinct shapes that have text, with the ``evidence`` about each slot."""
     numbers = F.array_distinct("blocks.slot")
-    fills = parsed.select("host", "shape_id", "blocks", F.explode(numbers).alias("slot"))
+    page = F.xxhash64("blocks").alias("page")
+    fills = parsed.select("host", "shape_id", "blocks", page).withColumn("slot", F.explode(numbers))
     own = F.filter("blocks", lambda block: block["slot"] == F.col("slot"))
-    fills = fills.withColumn("fill", F.array_join(own["text"], " "))
-    figures = F.count("*"), F.sum(F.length("fill")), F.min(F.hash("fill")), F.max(F.hash("fill"))
+    measures = {"chars": F.length("fill"), "digest": F.hash("fill")}
+    fills = fills.withColumn("fill", F.array_join(own["text"], " ")).withColumns(measures)
+    # Copies of a page are one piece of evidence.
+    fills = fills.select("host", "shape_id", "slot", "page", *measures).distinct()
+    figures = F.count("*"), F.sum("chars"), F.min("digest"), F.max("digest")
     by_slot = fills.groupBy("host", "shape_id", "slot").agg(F.array(*figures).alias("figures"))
     in_order = F.sort_array(F.collect_list(F.struct("slot", "figures")))["figures"]
     evidence = by_slot.groupBy("host", "shape_id").agg(F.to_json(in_order).alias("evidence"))
@@ -213,29 +222,46 @@ def _main_slots(shapes: pa.Array, figures: pa.Array) -> pa.Array:
     chosen = []
     for shape, own in zip(shapes.to_pylist(), figures.to_pylist()):
         page = _numbered(expressions.from_json(shape, marks=zip(count())), count())
-        chosen.append(_article(_candidates(page, json.loads(own))))
+        region = _without_furniture(page, json.loads(own))
+        chosen.append(_article(_narrowed(region)) if region else [])
     return pa.array(chosen, pa.list_(pa.int32()))
 
 
-def _candidates(term: Term, figures: list[dict], in_article: bool = False) -> Term | None:
-    """A numbered shape with its host's figures, without its furniture and its lists of links."""
-    if term.label == LINKS:
-        return None
-    if not expressions.is_group(term):
-        *marks, number = term.marks
-        seen = figures[number]
-        term = term._replace(repeated=seen["ever_repeats"], marks=marks)
-        if not term.children:
-            return term._replace(evidence=Evidence(*seen["evidence"]))
-        signs = html_tokens.furniture_signs(term.label)
-        if in_article:
-            signs -= {"header"}
-        if signs and not seen["ever_holds_main"]:
-            return None
-    in_article = in_article or tag_of(term.label) == "article"
-    kept = [_candidates(child, figures, in_article) for child in term.children]
-    kept = [child for child in kept if child]
-    return term._replace(children=kept) if kept else None
+def _without_furniture(page: Term, figures: list[dict]) -> Term | None:
+    """A numbered shape with its host's figures, without the boxes that are named as furniture.
+
+    Where a name is in doubt the text decides: the box stays if it has most of the varying text.
+    """
+    doubts: list[int] = []
+    admitted: set[int] = set()
+
+    def pruned(term: Term, in_article: bool = False) -> Term | None:
+        if not expressions.is_group(term):
+            *marks, number = term.marks
+            seen = figures[number]
+            term = term._replace(repeated=seen["ever_repeats"], marks=marks)
+            if not term.children:
+                return term._replace(evidence=Evidence(*seen["evidence"]))
+            signs = html_tokens.furniture_signs(term.label) - ({"header"} if in_article else set())
+            if signs and not seen["ever_holds_main"] and number not in admitted:
+                if number not in doubts and html_tokens.is_in_doubt(term.label):
+                    doubts.append(number)
+                return None
+        in_article = in_article or tag_of(term.label) == "article"
+        kept = [own for child in term.children if (own := pruned(child, in_article))]
+        return term._replace(children=kept) if kept else None
+
+    certain = pruned(page)
+    for number in doubts:
+        admitted.add(number)
+        known, wider = len(doubts), pruned(page)
+        before, after = _body_weight(certain), _body_weight(wider)
+        leads_further = after == before and len(doubts) > known
+        if leads_further or after - before > _DOMINANT_SHARE * after:
+            certain = wider
+        else:
+            admitted.remove(number)
+    return certain
 
 
 def _holds_main_part(term: Term) -> bool:
@@ -256,30 +282,84 @@ def _is_template(slot: Term) -> bool:
 
 
 def _weight(term: Term) -> float:
-    """How much varying text a term holds on an average page of its host."""
+    """How much varying text other than links a term holds on an average page of its host."""
     if term.children:
         return sum(map(_weight, term.children))
     return _mean_chars(term) * (_TEMPLATE_WEIGHT if _is_template(term) else 1)
 
 
+def _body_weight(term: Term | None) -> float:
+    if term is None or tag_of(term.label) in HEADINGS:
+        return 0.0
+    return sum(map(_body_weight, term.children)) if term.children else _weight(term)
+
+
 def _mean_chars(slot: Term) -> float:
-    return slot.evidence.chars / slot.evidence.pages
+    return 0.0 if slot.label == LINKS else slot.evidence.chars / slot.evidence.pages
 
 
-def _article(region: Term | None) -> list[int]:
-    """Narrow the page down to the element with most of the text, and leave out its fixed text."""
-    if region is None:
-        return []
+def _varies(term: Term) -> bool:
+    if term.children:
+        return any(map(_varies, term.children))
+    return term.label != LINKS and not _is_template(term)
+
+
+def _ungrouped(term: Term) -> Iterator[Term]:
+    for child in term.children:
+        yield from _ungrouped(child) if expressions.is_group(child) else [child]
+
+
+def _narrowed(region: Term) -> Term:
+    """Go down to the element with most of the text, but never past a title or a lead beside it."""
     while tag_of(region.label) != "article":
-        declared = [child for child in region.children if _has(child, "article", "main")]
+        declared = [own for own in region.children if _has(own, "article", "main") and _weight(own)]
         inner = max(declared or region.children, key=_weight)
         is_container = tag_of(inner.label) in _CONTAINERS and not inner.repeated
-        has_title = any(tag_of(child.label) == "h1" for child in region.children)
+        has_own_prose = any(
+            tag_of(own.label) == "h1" or tag_of(own.label) in PROSE and _varies(own)
+            for own in _ungrouped(region)
+        )
         dominates = _weight(inner) >= _DOMINANT_SHARE * _weight(region)
-        if not (declared or is_container and dominates and not has_title):
+        if not (declared or is_container and dominates and not has_own_prose):
             break
         region = inner
-    found = list(expressions.slots(region))
-    # If even the longest slot never varies, the host's pages are copies of one article.
-    copies = _is_template(max(found, key=_mean_chars))
-    return [mark for slot in found if copies or not _is_template(slot) for mark in slot.marks]
+    return region
+
+
+def _article(region: Term) -> list[int]:
+    longest = max(expressions.slots(region), key=_mean_chars)
+    if longest.label == LINKS:
+        return []
+    # If even the longest slot never varies, the host's pages are versions of one article.
+    if _is_template(longest):
+        region = _as_one_page(region)
+    kept = _content(region, in_article=tag_of(region.label) == "article")
+    return [mark for slot in kept for mark in slot.marks]
+
+
+def _as_one_page(term: Term) -> Term:
+    evidence = term.evidence and term.evidence._replace(pages=1)
+    return term._replace(evidence=evidence, children=list(map(_as_one_page, term.children)))
+
+
+def _content(
+    box: Term, in_article: bool, begun: bool = False, goes_on: bool = False
+) -> Iterator[Term]:
+    """The slots of a box that vary, with the prose, lists and tables among them, fixed or not.
+
+    The varying text may have ``begun`` before the box, and may go on after it. Outside of that
+    text only a declared article keeps its prose, and the lists and tables whose links vary.
+    """
+    children = list(_ungrouped(box))
+    varying = [place for place, child in enumerate(children) if _varies(child)]
+    for place, child in enumerate(children):
+        before, after = begun or place > varying[0], goes_on or place < varying[-1]
+        tag, slots = tag_of(child.label), list(expressions.slots(child))
+        is_within = _varies(child) or before and after
+        if tag in PROSE:
+            yield from slots if is_within or in_article else ()
+        elif tag in _LISTS_AND_TABLES and not _has(child, "p", *HEADINGS):
+            changes = not all(map(_is_template, slots))
+            yield from slots if is_within or in_article and changes else ()
+        elif _varies(child):
+            yield from _content(child, in_article, before, after) if slots else [child]

@@ -35,6 +35,34 @@ def test_mismatches_become_optional_and_repeated_groups(pages, expected):
     assert wrapper_of(*pages) == wrapper_of(*reversed(pages)) == expected
 
 
+def test_repeated_groups_of_any_width_are_found():
+    entry = "".join(f"<{tag}>a</{tag}>" for tag in "h1 h2 h3 h4 h5 h6 pre".split())
+    assert wrapper_of(entry * 3) == f"({wrapper_of(entry)})+"
+
+
+def as_pattern(term):
+    body = "".join(map(as_pattern, term.children)) or term.label
+    if term.children and not expressions.is_group(term):
+        body = f"<{term.label}>{body}</>"
+    return f"(?:{body}){{{int(not term.optional)},{'' if term.repeated else 1}}}"
+
+
+def as_tokens(element):
+    inner = "".join(map(as_tokens, element.children))
+    return f"<{element.label}>{inner}</>" if inner else element.label
+
+
+SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> x".split()), max_size=25)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(SOUP, min_size=1, max_size=4))
+def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
+    trees = [html_tokens.parse("".join(tokens) + "x")[0] for tokens in pages]
+    pattern = as_pattern(reduce(expressions.generalise, map(expressions.of_page, trees)))
+    assert all(re.fullmatch(pattern, as_tokens(tree)) for tree in trees)
+
+
 def test_blocks_are_decoded_and_free_of_markup():
     page = """<head><title>t</title><script>x="</p>"</script><p title='a>b'>un<b>bro</b>ken<br>
         1 < 2 &amp;&#x20AC;&nbsp;<!-- <p>no --></i></div>next<style>p{}</style><p>open <a href="""
@@ -104,6 +132,46 @@ def test_articles_are_extracted_exactly(spark):
     assert extracted(spark, pages) == Counter((n, url, text) for n, url, _, text in pages)
 
 
+# Layouts with a title, a body and other text that change from page to page, and their articles.
+MISLEADING_LAYOUTS = {
+    "<div class=content-sidebar-wrap><h2>{0}</h2><p>{1}<div class=sidebar>{2}": "{0} {1}",
+    "<div class=page-ad-layout><div class=main-sidebar-wrap><p>{1}</div></div>": "{1}",
+    "<article class='post category-social'><h2>{0}</h2><p>{1}</article>": "{0} {1}",
+    "<article><h1>{0}</h1><div class='entry-content has-share-buttons'><p>{1}": "{0} {1}",
+    "<article><h1>{0}</h1><p>{1}</p><div class=post-share><p>{2}": "{0} {1}",
+    "<article><h1>{0}</h1><p>{2}</p><div class=comments-wrapper><p>{1}": "{0} {2}",
+    "<article><h1>{0}</h1><h2>Ingredients</h2><p>{1}": "{0} Ingredients {1}",
+    "<p>Welcome<h1>{0}</h1><div><h2>Ingredients</h2><p>{1}</div><p>Imprint": "{0} Ingredients {1}",
+    "<article><p>{1}<table><tr><td><a href=/>{0}</a><td>{2}</table>": "{1} {0} {2}",
+    "<div><p>{2}</p><div><p>{1}</div></div><ul><li><a href=/>{0}</a></ul>": "{2} {1}",
+    "<article><p>{0} <span class=advert><span>{2}</span> now</span> <span>{1}</span>": "{0} {1}",
+    "<article><p>{0}</article><div>-</div><article class=twin><p>{0}</article>": "{0}",
+}
+
+
+def test_names_and_repeats_do_not_cost_an_article_its_text(spark):
+    writer, pages = Writer(8), []
+    for site, (layout, article) in enumerate(MISLEADING_LAYOUTS.items()):
+        for number in range(4):
+            texts = writer.text(3), writer.text(60), writer.text(8)
+            page, expected = layout.format(*texts), article.format(*texts)
+            pages.append((number, f"//{site}.example", page, expected))
+    quoting, other = writer.text(60), writer.text(60)
+    page = f"<article><p>{quoting}</p><blockquote>So it goes</blockquote>"
+    pages += [(number, "//quote.example", page, f"{quoting} So it goes") for number in range(3)]
+    pages.append((3, "//quote.example", f"<article><p>{other}", other))
+    assert extracted(spark, pages) == Counter((n, url, text) for n, url, _, text in pages)
+
+
+def test_only_alignment_tells_a_fixed_box_from_an_optional_one_like_it(spark):
+    writer, pages = Writer(9), []
+    for number in range(6):
+        title, lead, body = writer.text(3), writer.text(9) * (number % 2), writer.text(40)
+        page = f"<h1>{title}</h1><div>{lead}</div><p>{body}</p><div>Tell your friends</div>"
+        pages.append((number, "//a.example", page, " ".join(filter(None, [title, lead, body]))))
+    assert extracted(spark, pages) == Counter((n, url, text) for n, url, _, text in pages)
+
+
 def test_a_full_wrapper_loses_no_text_and_no_pages_give_no_rows(spark):
     tags = ["p", "h2", "pre"]
     pages = [(n, "//a.example", f"<{tag}>text {n}</{tag}>") for n, tag in enumerate(tags)]
