@@ -114,7 +114,8 @@ def zstandard_archives(
     """
     folder = output_dir or f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    records = Scratch(spark).store(warc.read_archives(spark, folder).drop("headers", "payload"))
+    own = warc.read_archives(spark, folder, max_record_bytes=warc.LARGEST_VALUE_BYTES)
+    records = Scratch(spark).store(own.drop("headers", "payload"))
     content = ["payload_bytes", "payload_digest", "record_type", "refers_to"]
     return warc.resolve_revisits(records).select("page_id", *content, "url", "problem")
 

@@ -1,4 +1,4 @@
-"""Web pages to and from ``.warc.zst`` archives, one archive per task."""
+"""Web pages to and from ``.warc.zst`` archives."""
 
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,8 +19,11 @@ from demandloom.llm.batches import SLICE_BYTES, sliced
 from demandloom.llm.columns import precedence, unpack_rows, utf8_bytes
 from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import look_up, salted_join
+from demandloom.sources.files import absolute
 
 SUFFIX = ".warc.zst"
+# The most that one value can hold in Spark, and so the largest page that can be written.
+LARGEST_VALUE_BYTES = 2**31 - 1
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _DICTIONARY_BYTES = 64 << 10
@@ -36,9 +39,16 @@ _RECORDS = pa.schema(
 )
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
+def write_archives(
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime | None = None,
+    archive_bytes: int = 64 << 20,
+) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new ``folder``.
 
+    A task starts a new archive after about ``archive_bytes`` of html, so that Spark can load each.
+
     Of pages with the same payload, the one with the smallest id is a response and the others
     revisit it. A null id comes last, a tie goes to the first url, and rows that are the same in
     all three columns give the same record. Null html is an empty payload, and long html is written
@@ -56,11 +66,13 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     rows = look_up(rows, repeated, ["content"], "own", "left").drop("content")
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    frames = rows.mapInArrow(partial(_archive, date), "frames binary")
+    parts = max(1, archive_bytes // SLICE_BYTES)
+    frames = rows.mapInArrow(partial(_archives, date, parts), "frames binary")
     # Spark's text writer commits raw bytes on any file system. The separator that it puts after
     # each row is an empty skippable frame, which every Zstandard reader passes over.
     separator = warc_format.EMPTY_FRAME.decode()
-    frames.select(F.col("frames").cast("string")).write.text(folder, "none", separator)
+    writer = frames.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", parts)
+    writer.text(folder, "none", separator)
     _name_archives(pages.sparkSession, folder)
     scratch.release(repeated)
 
@@ -75,13 +87,14 @@ def read_archives(
 
     Gives ``archive``, ``offset``, ``frame_bytes``, ``headers``, ``payload`` (null for a revisit)
     and the usual headers as columns. A damaged or invalid record is a row that names its
-    ``problem``; it never stops the job or hides the records after it.
+    ``problem``; it never stops the job or hides the records after it. As a guard against
+    decompression bombs, that includes a record of more than ``max_record_bytes``.
 
-    Spark loads archives of less than ``streamed_from_bytes`` whole. Larger ones are streamed
-    through PyArrow, so they must lie on a file system that it can open.
+    Spark loads an archive whole, which works on any file system for up to 2 GiB. To save memory,
+    one of ``streamed_from_bytes`` or more is streamed instead if PyArrow knows its file system.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    is_small = F.col("length") < streamed_from_bytes
+    is_small = (F.col("length") < streamed_from_bytes) | F.lit(not _can_stream(spark, folder))
     archives = files.where(is_small).select("path", "content").unionByName(
         files.where(~is_small).select("path"), allowMissingColumns=True
     )
@@ -115,8 +128,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return unpack_rows(rows, {"payload_bytes": size, "refers_to": F.col("page")})
 
 
-def _archive(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's archive in parts. Its dictionary is trained on its first records."""
+def _archives(
+    date: str, parts_each: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's archives in parts. Each opens with a dictionary trained on the first records."""
     pages = (batch.to_pylist() for batch in sliced(batches, "payload"))
     parts = ([_record(page, date) for page in some] for some in pages)
     if not (first := next(parts, None)):
@@ -124,13 +139,14 @@ def _archive(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     try:
         size = min(_DICTIONARY_BYTES, sum(map(len, first)) // 10)
         dictionary = zstandard.train_dictionary(size, first, k=512, d=8, f=16)
-        yield pa.record_batch({"frames": [warc_format.dictionary_frame(dictionary)]})
+        opening = warc_format.dictionary_frame(dictionary)
     except zstandard.ZstdError:
         # A handful of records is too little to train on, and the format needs no dictionary.
-        dictionary = None
+        dictionary, opening = None, b""
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    for records in chain([first], parts):
-        yield pa.record_batch({"frames": [b"".join(map(compressor.compress, records))]})
+    for number, records in enumerate(chain([first], parts)):
+        frames = [b"" if number % parts_each else opening, *map(compressor.compress, records)]
+        yield pa.record_batch({"frames": [b"".join(frames)]})
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -169,6 +185,14 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
                 raise OSError(f"Could not give {folder}/{name} its final name.")
 
 
+def _can_stream(spark: SparkSession, folder: str) -> bool:
+    try:
+        pyarrow.fs.FileSystem.from_uri(absolute(spark, folder))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _records(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for path, stream in _opened(batches):

@@ -96,6 +96,20 @@ def test_reading_goes_on_after_damage():
     assert sum(frame.length for frame in frames) == len(data)
 
 
+def test_archives_roll_over_and_are_read_from_a_folder_that_only_spark_can_open(spark, tmp_path):
+    writer = Writer(16)
+    pages = [(n, "http://a.example", f"{n} {writer.text(100)}" * 20, None) for n in range(400)]
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.crawl.link./archives", tmp_path.as_uri())
+    folder = "viewfs://crawl/archives/rolled"
+    warc.write_archives(literal_rows(spark, pages, SCHEMA).coalesce(1), folder, archive_bytes=1)
+    openings = [path.read_bytes()[:4] for path in tmp_path.glob("rolled/part*.warc.zst")]
+    assert len(openings) > 1 and set(openings) == {struct.pack("<I", 0x184D2A5D)}
+    records = warc.read_archives(spark, folder, streamed_from_bytes=0)
+    found = records.select("page_id", "payload_digest", "problem").collect()
+    assert sorted(found) == [(n, digest(html), None) for n, _, html, _ in pages]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(literal_rows(spark, [], SCHEMA), f"{tmp_path}/none")
     assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
