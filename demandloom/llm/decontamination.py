@@ -2,14 +2,13 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
-import pyarrow.parquet as pq
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +24,20 @@ from demandloom.llm.batches import (
 from demandloom.llm.columns import SPANS, unpack_rows, utf8_bytes, without_spans
 from demandloom.llm.scratch import Scratch
 from demandloom.llm.suffix_automaton import SuffixAutomaton
+from demandloom.session import checkpoint
 
 _FOUND = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS}>"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-# A task gathers this much text before it loads the stored automata one after another.
+# A task gathers this much text before it unpacks several automata one after another.
 _BYTES_PER_LOADING = 32 << 20
 
 
 def find_overlaps(
-    docs: DataFrame, items: DataFrame, window: int = 10, bytes_per_automaton: int = 1 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 10,
+    bytes_per_automaton: int = 1 << 20,
+    max_broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add where each document repeats ``window`` consecutive words of an item, or a shorter item.
 
@@ -42,9 +46,9 @@ def find_overlaps(
     sorted ``item_ids`` as strings and the byte ``spans`` of the runs of hit words. Columns of
     these names are replaced, others pass through.
 
-    Tasks build automata of about ``bytes_per_automaton`` bytes of items each; the result does not
-    depend on it, and the documents are read once. A single automaton is broadcast. Several are
-    stored in the shared folder, which ``pyarrow.fs`` must then be able to open, and loaded in turn.
+    Tasks build automata of about ``bytes_per_automaton`` bytes of items each, which are broadcast
+    compressed. Every ``max_broadcast_bytes`` of them take one pass over the documents. The result
+    depends on neither figure.
 
     Null and empty texts have no words, on either side, and long ones are read whole. An item with
     a null id hits words but is not listed. Repeated items count once; every document row gets its
@@ -56,16 +60,18 @@ def find_overlaps(
     dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
     by_shard = dealt.repartition(shards, "shard").groupBy("shard")
     built = by_shard.applyInArrow(
-        lambda own: pa.table({"matcher": [pickle.dumps(_matcher(own, window))]}), "matcher binary"
+        lambda own: pa.table({"matcher": [_packed(_matcher(own, window))]}), "matcher binary"
     )
-    if shards == 1:
-        matchers = [pickle.loads(row.matcher) for row in built.collect()]
-        shared = docs.sparkSession.sparkContext.broadcast(matchers)
-        scan = _scanner(lambda: shared.value, SLICE_BYTES)
-    else:
-        paths = Scratch(docs.sparkSession).store(built).inputFiles()
-        scan = _scanner(partial(_stored_matchers, paths), _BYTES_PER_LOADING)
-    rows = docs.select(F.struct("*").alias("row")).withColumn("found", scan(utf8_bytes("row.text")))
+    scratch, shared = Scratch(docs.sparkSession), None
+    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FOUND).alias("found"))
+    for matchers in _in_portions(built, max_broadcast_bytes):
+        if shared is not None:
+            rows = scratch.store(rows)
+            scratch.keep_only(rows)
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast({"packed": matchers})
+        scan = _scanner(shared, _BYTES_PER_LOADING if len(matchers) > 1 else SLICE_BYTES)
+        rows = rows.withColumn("found", scan(utf8_bytes("row.text"), "found"))
     names = "n_words", "item_ids", "spans", "n_hit"
     return unpack_rows(rows, {name: F.col("found")[name] for name in names})
 
@@ -92,38 +98,57 @@ def _matcher(items: pa.Table, window: int) -> tuple:
     return encoded.dictionary, shortest, tuple(SuffixAutomaton.of(worded, window))
 
 
-def _stored_matchers(paths: list[str]) -> Iterator[tuple]:
-    for path in paths:
-        file_system, location = pyarrow.fs.FileSystem.from_uri(path)
-        with file_system.open_input_file(location) as source:
-            for batch in pq.ParquetFile(source).iter_batches(batch_size=1):
-                yield pickle.loads(batch["matcher"][0].as_buffer())
+def _packed(matcher: tuple) -> bytes:
+    return zstandard.compress(pickle.dumps(matcher))
 
 
-def _scanner(matchers: Callable[[], Iterable[tuple]], size: int):
-    """A Spark function that runs each automaton over about ``size`` bytes of text at a time."""
+def _in_portions(built: DataFrame, size: int) -> Iterator[list[bytes]]:
+    """The packed automata, in at least one list. Only a single automaton can exceed ``size``."""
+    portion, held = [], 0
+    for (matcher,) in checkpoint(built).toLocalIterator():
+        if portion and held + len(matcher) > size:
+            yield portion
+            portion, held = [], 0
+        portion.append(bytes(matcher))
+        held += len(matcher)
+    yield portion
 
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _unpacked(shared: dict) -> Iterable[tuple]:
+    """One automaton at a time. If there is no other, the worker keeps it between tasks."""
+    matchers = (pickle.loads(zstandard.decompress(packed)) for packed in shared["packed"])
+    if len(shared["packed"]) == 1 and "kept" not in shared:
+        shared["kept"] = list(matchers)
+    return shared.get("kept", matchers)
+
+
+def _scanner(shared: Broadcast, size: int):
+    """A Spark function that runs each automaton over about ``size`` bytes of text at a time.
+
+    It takes the texts and what earlier passes have found in them.
+    """
+
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for group in _gathered(batches, size):
-            found = [_Matches(texts) for texts in group]
-            for vocabulary, shortest, states in matchers():
-                for own in found:
+            for vocabulary, shortest, states in _unpacked(shared.value):
+                for own in group:
                     own.add(vocabulary, shortest, SuffixAutomaton(*states))
-            yield from (own.result() for own in found)
+            yield from (own.result() for own in group)
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(scan, _FOUND).asNondeterministic()
 
 
-def _gathered(batches: Iterable[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+def _gathered(batches: Iterable[tuple], size: int) -> Iterator[list["_Matches"]]:
     """Slices of the texts, in groups of about ``size`` bytes."""
     group, held = [], 0
-    for texts in (batch[part] for batch in batches for part in slices(batch)):
-        group.append(texts)
-        held += texts.nbytes
-        if held >= size:
-            yield group
-            group, held = [], 0
+    for texts, earlier in batches:
+        for part in slices(texts):
+            group.append(_Matches(texts[part], earlier[part]))
+            held += texts[part].nbytes
+            if held >= size:
+                yield group
+                group, held = [], 0
     if group:
         yield group
 
@@ -131,10 +156,16 @@ def _gathered(batches: Iterable[pa.Array], size: int) -> Iterator[list[pa.Array]
 class _Matches:
     """Some texts, split into words once, and what the automata have found in them so far."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, earlier: pa.Array):
         self._words = split_words(texts, LETTER_OR_DIGIT)
         self._hits: dict[int, set] = {}
         self._items: dict[int, set] = {}
+        for text in pc.indices_nonzero(pc.struct_field(earlier, "n_hit")).to_pylist():
+            found = earlier[text].as_py()
+            starts = self._words.starts[slice(*self._words.bounds[text : text + 2])]
+            runs = (np.searchsorted(starts, [own["start"], own["end"]]) for own in found["spans"])
+            self._hits[text] = {word for run in runs for word in range(*run)}
+            self._items[text] = set(found["item_ids"])
 
     def add(self, vocabulary: pa.Array, shortest: int, automaton: SuffixAutomaton) -> None:
         bounds = self._words.bounds

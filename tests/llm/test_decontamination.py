@@ -56,8 +56,10 @@ def test_the_automaton_finds_longest_matches_and_all_windows(items, words, windo
     assert found == occurrences(enumerate(items), words, window)
 
 
-@pytest.mark.parametrize("size", [1 << 20, 200], ids=["one automaton", "several"])
-def test_overlaps_equal_brute_force(spark, size):
+@pytest.mark.parametrize(
+    "sizes", [[1 << 20], [200], [60, 1]], ids=["one automaton", "several", "several passes"]
+)
+def test_overlaps_equal_brute_force(spark, sizes):
     writer = Writer(18)
     question, other = writer.words(25), writer.text(12, "east")
     items = [(2, " ".join(question)), (10, " ".join(question[5:15])), (3, "Tiny, item!"), (4, None)]
@@ -68,7 +70,7 @@ def test_overlaps_equal_brute_force(spark, size):
     texts += ["a TINY item", f"{writer.text(20_000, 'south')} {', '.join(question[3:20])}", "tiny"]
     docs = documents(spark, [(None, text) for text in texts], "found", "spans")
     found = decontamination.find_overlaps(
-        docs, literal_rows(spark, items, ITEMS), 10, size
+        docs, literal_rows(spark, items, ITEMS), 10, *sizes
     ).collect()
     assert Counter((row.text, row.n_words, row.n_hit, *row.item_ids) for row in found) == Counter(
         (text, words, hit, *ids)
@@ -103,9 +105,11 @@ def test_many_automata_are_built_in_tasks_and_take_one_pass(
 
 def test_spans_are_cut_out_and_mostly_copied_documents_go(spark):
     texts = ["Öne two (tiny item) three four tiny-item five.", "A tiny item", "clean", "", None]
+    texts.append("exactly half tiny item")
     items = literal_rows(spark, [(1, "tiny item")], ITEMS)
     found = decontamination.find_overlaps(documents(spark, list(enumerate(texts))), items)
     cleaned = dict(decontamination.remove_overlaps(found).select("doc_id", "text").collect())
+    assert cleaned.pop(5) == "exactly half \n"
     assert cleaned == {0: "Öne two (\n) three four \n five.", 2: "clean", 3: "", 4: None}
 
 
