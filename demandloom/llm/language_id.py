@@ -29,7 +29,6 @@ from demandloom.llm.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
-_EXCERPT_CHARS = 300
 _LONGEST_RUN = 40
 _SEQUENCE_WORDS = 64
 _PURITY_GRADES = 5
@@ -54,13 +53,15 @@ class _Words(NamedTuple):
     ends: np.ndarray
 
 
-def train(docs: DataFrame, max_excerpts: int = 2000, lexicon_share: float = 2e-5) -> LanguageModel:
+def train(
+    docs: DataFrame, max_excerpts: int = 2000, lexicon_share: float = 2e-5, excerpt_chars: int = 300
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter are ignored.
 
     The lexicon is counted over all documents. It holds the words that make up at least
     ``lexicon_share`` of a language, so at most its inverse for each. The weights are fitted on at
-    most ``max_excerpts`` excerpts of 300 characters, equally many per language and chosen by the
-    hash of the text. Runs of their words are spliced together to teach switches of language.
+    most ``max_excerpts`` excerpts of ``excerpt_chars`` characters, equally many per language and
+    chosen by the hash of the text. Runs of their words are spliced to teach switches of language.
     """
     labelled = docs.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -81,7 +82,8 @@ def train(docs: DataFrame, max_excerpts: int = 2000, lexicon_share: float = 2e-5
     lexicon = _lexicon(counts.dropna(), languages, words, lexicon_share)
     scratch.release(counts)
 
-    excerpts = _excerpts(labelled, languages, texts, max(1, max_excerpts // len(languages)))
+    each = max(1, max_excerpts // len(languages))
+    excerpts = _excerpts(labelled, languages, texts, each, excerpt_chars)
     sample = _words(pa.array(excerpts["text"].to_pylist(), pa.binary()))
     labels = np.repeat(excerpts["label"].to_numpy(), np.diff(sample.bounds))
     order = _spliced(len(labels))
@@ -128,19 +130,21 @@ def _lexicon(counts: DataFrame, languages: list[str], sizes: list[int], least: f
     return pd.Series(table["feature"].to_numpy(), table["word"].to_numpy())
 
 
-def _excerpts(labelled: DataFrame, languages: list[str], sizes: list[int], each: int) -> pa.Table:
+def _excerpts(
+    labelled: DataFrame, languages: list[str], sizes: list[int], each: int, chars: int
+) -> pa.Table:
     """Up to ``each`` excerpts per language, from places that the hashes of the texts decide."""
     drawn = labelled.select(_label(languages).alias("label"), "text", F.hash("text").alias("draw"))
     stride = F.lit([math.ceil(size / (2 * each)) for size in sizes])[F.col("label")]
-    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARS).cast("binary")
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - chars, F.lit(1))) + 1
+    excerpt = F.substring("text", start.cast("int"), chars).cast("binary")
     thinned = drawn.where(F.pmod("draw", stride) == 0).withColumn("text", excerpt).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     chosen = thinned.withColumn("place", place).where(F.col("place") <= each).toArrow()
     if missed := set(range(len(languages))).difference(chosen["label"].to_pylist()):
         # Thinning can miss a language whose texts are nearly all copies of each other.
         unthinned = [1 if label in missed else size for label, size in enumerate(sizes)]
-        return _excerpts(labelled, languages, unthinned, each)
+        return _excerpts(labelled, languages, unthinned, each, chars)
     return chosen.sort_by([("label", "ascending"), ("place", "ascending")])
 
 

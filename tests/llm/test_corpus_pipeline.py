@@ -76,5 +76,26 @@ def test_all_that_is_left_is_packed(results):
     assert sum(len(piece.ids) // 4 for piece in results[4]) == sum(tokens.values())
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("line_dedup", [1, 2, 2, 3, 3]),
+        ("ngram_jaccard_join", [1, 2, 3]),
+        ("benchmark_decontamination", [1, 2, 2, 3, 3]),
+        ("packing", [1, 2, 2, 3, 3]),
+    ],
+)
+def test_later_stages_take_null_empty_and_repeated_rows_directly(spark, tmp_path, stage, kept):
+    texts = [(1, None), (2, ""), (2, ""), (3, CLEAN[5]), (3, CLEAN[5])]
+    folder = data_folder(spark, tmp_path, texts)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder).collect()
+    assert sorted(row.doc_id for row in rows) == kept
+    if stage == "packing":
+        assert {row.length for row in rows if row.doc_id < 3} == {1}
+    else:
+        assert {(row.doc_id, row.text) for row in rows} == set(texts)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).count() == 0

@@ -27,6 +27,27 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert np.allclose(found[0], chances) and np.allclose(found[1], counts)
 
 
+def test_the_fit_ends_where_the_enumerated_likelihood_is_flat():
+    words, labels = np.array([0, 1, 2, 0, 2, 1, 1]), np.array([0, 1, 1, 0, 0, 1, 0])
+    bounds = np.array([0, 3, 7])
+    numbers = np.random.default_rng(2).integers(1, 5, (crf._LONGEST_NGRAM, 3))
+    features = crf.Features(numbers=numbers, bounds=np.arange(4))
+
+    def objective(flat):
+        scores, moves = flat[:10].reshape(5, 2)[numbers].sum(axis=0), flat[10:].reshape(2, 2)
+        total = -(flat**2).sum() / 2
+        for places in map(np.arange, bounds[:-1], bounds[1:]):
+            paths = np.array([labels[places], *product(range(2), repeat=len(places))])
+            own = scores[words[places], paths].sum(1) + moves[paths[:, :-1], paths[:, 1:]].sum(1)
+            total += own[0] - np.logaddexp.reduce(own[1:])
+        return total
+
+    fitted = crf.fit(features, words, labels, bounds, (5, 2), rounds=1000)
+    best = np.concatenate([part.ravel() for part in fitted], dtype=float)
+    slopes = [(objective(best + step) - objective(best - step)) / 2e-4 for step in np.eye(14) / 1e4]
+    assert np.abs(best).max() > 0.1 and np.abs(slopes).max() < 1e-3
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     writer = Writer(8)
@@ -60,6 +81,14 @@ def test_odd_rows_have_defined_languages(spark, model):
     assert language_id.identify(documents(spark, []), model).count() == 0
 
 
+def test_a_tie_goes_to_the_first_language(spark, model):
+    flat = model._replace(
+        feature_weights=0 * model.feature_weights, transitions=0 * model.transitions
+    )
+    (row,) = language_id.identify(documents(spark, [(1, "any words")]), flat).collect()
+    assert (row.lang_pred, row.score) == (min(SYLLABLES), pytest.approx(1 / 3))
+
+
 def test_a_language_is_learned_even_from_copies_of_one_text(spark):
     writer = Writer(11)
     rows = [(writer.text(40, language), language) for language in SYLLABLES] * 300

@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from demandloom.llm import line_dedup
+from demandloom.llm import line_dedup, queries
 from demandloom.llm.line_dedup import LineSimilarity
-from tests.llm.corpus import Writer, components, documents, jaccard, rank, words_of
+from tests.llm.corpus import Writer, components, documents, jaccard, rank, table_rows, words_of
 
 
 def by_brute_force(rows, similarity):
@@ -100,3 +100,9 @@ def test_bands_find_nearly_all_pairs_of_lines_with_few_shingles(spark, shared, t
 
 def test_no_documents_give_no_rows(spark):
     assert line_dedup.drop_similar_lines(documents(spark, [])).count() == 0
+
+
+def test_the_job_equals_a_comparison_of_all_pairs_of_lines(spark, small_dir):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents")]
+    found = queries.fuzzy_line_dedup(spark, small_dir).collect()
+    assert Counter(map(tuple, found)) == Counter(by_brute_force(rows, LineSimilarity()))

@@ -80,6 +80,25 @@ def test_cutoffs_keep_the_risk_where_stricter_ones_would_make_fewer_errors(cutof
         assert by_stratum[stratum].p_value <= 0.05 / 4
 
 
+def test_the_cutoff_is_the_middle_one_of_the_best_certified(spark):
+    writer = Writer(15)
+    noise = [writer.uniform(0.0, 0.04) if n % 3 else writer.uniform(0.5, 1.0) for n in range(600)]
+    measured = literal_rows(spark, [(n, "x", own, False) for n, own in enumerate(noise)], MEASURED)
+    labels = measured.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality")
+    holdout = labels.where("pmod(xxhash64(doc_id), 4) > 0").collect()
+    good, bad = ([noise[n] for n, label in holdout if label == own] for own in (1, 0))
+
+    errors, size = {}, len(good)
+    for cutoff in (0.1 * 2 ** (level / 8) for level in range(-16, 49)):
+        rejected = sum(own > cutoff for own in good)
+        tail = sum(math.comb(size, k) * 0.05**k * 0.95 ** (size - k) for k in range(rejected + 1))
+        if tail <= 0.05 / 2:
+            errors[cutoff] = rejected + sum(own <= cutoff for own in bad)
+    tied = [cutoff for cutoff, count in errors.items() if count == min(errors.values())]
+    found = [row.cutoffs[0] for row in quality.calibrate(measured, labels, POLICY).collect()]
+    assert len(tied) > 2 and found == pytest.approx([tied[len(tied) // 2]] * 2)
+
+
 @pytest.mark.parametrize(("pooling", "small"), [(True, (False, "pool")), (False, (True, "none"))])
 def test_each_stratum_is_judged_by_its_own_certificate(spark, cutoffs, pooling, small):
     rows = [(1, "calm", 5.0, False), (2, None, 5.0, False), (3, None, 0.0, True)]
