@@ -39,7 +39,7 @@ def calibrate_tree_intervals(
     output_dir: str | None = None,
     split: YearSplit = DEFAULT_SPLIT,
     settings: TreeSettings = CALIBRATION_SETTINGS,
-    cuts: int = 3,
+    cuts: int = splits.FOLDS,
     use_saved: bool = False,
 ) -> DataFrame:
     """Forecast the test year of every active series with trees, within 95% bounds per horizon.
