@@ -175,3 +175,20 @@ def test_a_trend_line_is_exact_on_a_straight_series_with_a_gap(spark, tmp_path):
         ("last_year", None, 1, 0, 120, 60, 50),
         ("trend_line", None, 1, *[approx(0, abs=1e-9)] * 3, approx(-10)),
     ]
+
+
+def test_the_trend_line_of_a_noisy_series_with_gaps_is_its_least_squares_line(spark, tmp_path):
+    sales = (500 + 6 * np.arange(30) + np.random.default_rng(4).normal(0, 40, 30)).astype(int)
+    gaps, asked = [3, 20, 21], np.arange(24, 30)
+    log = issued(*(("champion", int(time), "A", 600) for time in asked))
+    data = write_tables(tmp_path, monthly_demand=series_rows(sales, skip=gaps), forecast_log=log)
+
+    def line_at(time):
+        seen = np.setdiff1d(np.arange(time), gaps)
+        return np.polyval(np.polyfit(seen, sales[seen], 1), time)
+
+    excess = np.array([*map(line_at, asked)]) - sales[asked]
+    found = evaluation.forecast_value_added(spark, data).where("method = 'trend_line'").first()
+    assert (found.over_units, found.short_units, found.mape) == approx(
+        (excess.clip(0).sum(), (-excess).clip(0).sum(), 100 * np.abs(excess / sales[asked]).mean())
+    )
