@@ -40,6 +40,18 @@ def grain() -> Column:
     )
 
 
+def as_series(nodes: DataFrame) -> DataFrame:
+    """Nodes with keys that can be joined on: ``*`` where summed over, else ``=`` and the name."""
+    keys = {key: F.coalesce(F.concat(F.lit("="), key), F.lit("*")) for key in SERIES_KEY}
+    return nodes.withColumns(keys)
+
+
+def as_nodes(series: DataFrame) -> DataFrame:
+    """The inverse of ``as_series``."""
+    keys = {key: F.when(F.col(key) != "*", F.substr(key, F.lit(2))) for key in SERIES_KEY}
+    return series.withColumns(keys)
+
+
 def reconcile(nodes: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Each series' ``reconciled`` value, from a stored table of all nodes' ``base`` forecasts.
 
@@ -82,6 +94,15 @@ def roll_up(reconciled: DataFrame, nodes: DataFrame, actuals: DataFrame) -> Data
     return plan.select(grain().alias("grain"), "*")
 
 
+def with_reconciled(nodes: DataFrame) -> DataFrame:
+    """Add each stored node's ``grain``, its ``members`` and their ``reconciled`` total."""
+    totals = by_node(reconcile(nodes.select(*PANEL_KEY, "base"))).agg(
+        F.count("*").alias("members"), F.sum("reconciled").alias("reconciled")
+    )
+    values = ["members", *nodes.drop(*PANEL_KEY).columns, "reconciled"]
+    return _side_by_side(totals, nodes, values).select(grain().alias("grain"), "*")
+
+
 def check_coherent(plan: DataFrame) -> None:
     """Refuse a plan in which any node is not the total of its series."""
     totals = by_node(plan.where(grain() == "series")).agg(F.sum("reconciled").alias("total"))

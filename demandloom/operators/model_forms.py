@@ -50,15 +50,14 @@ def fit_forms(panel: DataFrame, wanted: DataFrame, max_order: Order = MAX_ORDER)
     return together.drop("differences")
 
 
-def forecast_year(models: DataFrame, year: int) -> DataFrame:
-    """The twelve months of ``year`` from stored models of either form, wherever their data end."""
-    january = calendar.new_year(year)
-    horizon = calendar.month_index(january) + 11 - calendar.month_index("last_date")
+def forecast_months(models: DataFrame, first: Column, months: int) -> DataFrame:
+    """The months from ``first`` on, by stored models of either form, wherever their data end."""
+    horizon = calendar.month_index(first) + months - 1 - calendar.month_index("last_date")
     forecasts = [
         forecast(models.where(F.col("form") == form), [*SERIES_KEY, "form"], horizon)
         for form, forecast in _FORECASTERS.items()
     ]
-    return reduce(DataFrame.unionByName, forecasts).where(F.col("date") >= january)
+    return reduce(DataFrame.unionByName, forecasts).where(F.col("date") >= first)
 
 
 def choose_forms(backtests: DataFrame) -> DataFrame:

@@ -13,14 +13,18 @@ from demandloom.operators.conformal import Calibration
 from demandloom.operators.panel import with_sales
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
 from demandloom.operators.trees import TreeModel, TreeSettings
+from demandloom.plans.forecasting import check_horizon
 from demandloom.schemas import PANEL_KEY, SERIES_KEY
 from demandloom.session import checkpoint, run_together
+from demandloom.sources.issued import issue
 from demandloom.sources.models import ModelStore, read_dictionaries
 from demandloom.sources.stored import StoredTable
 from demandloom.sources.tables import Tables
 from demandloom.sources.workspace import Workspace
 
+# The model that is scored on the test year, and the one for planning, which has seen that year.
 BOUNDED_MODEL = "trees_bounded"
+PLANNING_MODEL = "trees_bounded_full"
 
 # Every cut needs a model of its own, so these take fewer and larger steps than the standard pair.
 CALIBRATION_SETTINGS = TreeSettings(rounds=60, learning_rate=0.1, min_leaf_rows=5)
@@ -52,10 +56,8 @@ def calibrate_tree_intervals(
     workspace, history = Workspace(spark, output_dir), Tables(spark, data_dir).history()
     known = checkpoint(history.where(split.before_test()))
     if not use_saved:
-        _fit_and_calibrate(workspace, known, settings, cuts)
-    saved = ModelStore.of(workspace).load_trees(BOUNDED_MODEL)
-    calibration = Calibration(**saved.details["calibration"])
-    bounded = calibration.bound(_forecast(saved.model, saved.codes, known))
+        _fit_and_calibrate(workspace, BOUNDED_MODEL, "backtest_errors", known, settings, cuts)
+    bounded = _bounded_forecasts(workspace, BOUNDED_MODEL, known)
     actuals = history.where(split.in_test()).select(*PANEL_KEY, "sales")
     figures = ["sales", "predicted", "lower_95", "upper_95", "calibration_errors"]
     tested = bounded.join(actuals, PANEL_KEY, "left")
@@ -66,8 +68,51 @@ def calibrate_tree_intervals(
     return table.read()
 
 
+def issue_bounded_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    horizon: int = 6,
+    settings: TreeSettings = CALIBRATION_SETTINGS,
+    cuts: int = splits.FOLDS,
+    use_saved: bool = False,
+    issue_as: str = BOUNDED_MODEL,
+) -> DataFrame:
+    """Issue tree forecasts of the months after the history, within calibrated 95% bounds.
+
+    Model and calibration come from the whole history, and ``planning_backtest_errors`` keeps the
+    errors behind the bounds. ``use_saved`` applies the saved ones to the history as it is now.
+    Every series with a complete last year is forecast. The rows go to the workspace's forecast log
+    under the model name ``issue_as``, where ``accuracy.interval_quality`` can check their bounds.
+    A rerun issues only the forecasts whose figure or bounds have changed.
+    """
+    check_horizon(horizon)
+    workspace, known = Workspace(spark, output_dir), checkpoint(Tables(spark, data_dir).history())
+    if not use_saved:
+        errors_table = "planning_backtest_errors"
+        _fit_and_calibrate(workspace, PLANNING_MODEL, errors_table, known, settings, cuts)
+    bounded = _bounded_forecasts(workspace, PLANNING_MODEL, known, horizon)
+    described = bounded.withColumns({"model": F.lit(issue_as), "method": F.lit("trees")})
+    figures = ["horizon", "predicted", "lower_95", "upper_95"]
+    return issue(workspace, checkpoint(described)).select("model", *PANEL_KEY, *figures)
+
+
+def _bounded_forecasts(
+    workspace: Workspace, name: str, known: DataFrame, horizon: int = _HORIZON
+) -> DataFrame:
+    saved = ModelStore.of(workspace).load_trees(name)
+    calibration = Calibration(**saved.details["calibration"])
+    return calibration.bound(_forecast(saved.model, saved.codes, known, horizon))
+
+
 def _fit_and_calibrate(
-    workspace: Workspace, known: DataFrame, settings: TreeSettings, cuts: int
+    workspace: Workspace,
+    name: str,
+    errors_table: str,
+    known: DataFrame,
+    settings: TreeSettings,
+    cuts: int,
 ) -> None:
     def backtest(cut: date) -> DataFrame:
         seen = known.where(F.col("date") <= cut)
@@ -76,13 +121,13 @@ def _fit_and_calibrate(
 
     backtests = {cut: partial(backtest, cut) for cut in _cut_dates(known)[:cuts]}
     final = partial(_fit, known, settings)
-    results = run_together(workspace.spark, {BOUNDED_MODEL: final, **backtests})
-    model, codes = results.pop(BOUNDED_MODEL)
+    results = run_together(workspace.spark, {name: final, **backtests})
+    model, codes = results.pop(name)
     none = literal_rows(workspace.spark, [], _ERRORS_SCHEMA)
     scored = reduce(DataFrame.unionByName, results.values(), none)
-    stored = workspace.table("backtest_errors", partition_by="cut_date").replace(scored).read()
+    stored = workspace.table(errors_table, partition_by="cut_date").replace(scored).read()
     calibration = asdict(Calibration.fit(stored, _HORIZON))
-    ModelStore.of(workspace).save_trees(BOUNDED_MODEL, model, codes, calibration=calibration)
+    ModelStore.of(workspace).save_trees(name, model, codes, calibration=calibration)
 
 
 def _cut_dates(known: DataFrame) -> list[date]:
@@ -98,6 +143,8 @@ def _fit(seen: DataFrame, settings: TreeSettings) -> tuple[TreeModel, StoredTabl
     return trees.fit_trees(checkpoint(features.feature_rows(seen, dictionaries)), settings), codes
 
 
-def _forecast(model: TreeModel, codes: StoredTable, seen: DataFrame) -> DataFrame:
-    forecasts = trees.forecast_recursively(model, seen, read_dictionaries(codes), _HORIZON)
+def _forecast(
+    model: TreeModel, codes: StoredTable, seen: DataFrame, horizon: int = _HORIZON
+) -> DataFrame:
+    forecasts = trees.forecast_recursively(model, seen, read_dictionaries(codes), horizon)
     return conformal.with_scale(forecasts, seen)
