@@ -98,10 +98,11 @@ def training_partitions(rows: int) -> int:
     """How many partitions a fit uses. That shapes the model, so it depends on the rows alone.
 
     Both a partition's rows and the number of histograms to merge grow with the square root of the
-    rows, until a partition is full.
+    rows, until a partition is full. A task costs about as much as the rows that are worth one, so
+    a partition too many takes cores from the fits that run beside this one.
     """
     balanced = math.sqrt(rows / _ROWS_WORTH_A_TASK)
-    return max(math.ceil(balanced), math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return max(round(balanced), math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 def importances(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
