@@ -16,6 +16,7 @@ from demandloom.llm.batches import (
     LETTER_OR_DIGIT,
     SLICE_BYTES,
     Words,
+    ranges,
     run_bounds,
     slices,
     split_words,
@@ -24,6 +25,7 @@ from demandloom.llm.batches import (
 from demandloom.llm.columns import SPANS, unpack_rows, utf8_bytes, without_spans
 from demandloom.llm.scratch import Scratch
 from demandloom.llm.suffix_automaton import SuffixAutomaton
+from demandloom.llm.window_routes import Routes, windows_of
 from demandloom.session import checkpoint
 
 _FOUND = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS}>"
@@ -47,8 +49,9 @@ def find_overlaps(
     these names are replaced, others pass through.
 
     Tasks build automata of about ``bytes_per_automaton`` bytes of items each, which are broadcast
-    compressed. Every ``max_broadcast_bytes`` of them take one pass over the documents. The result
-    depends on neither figure.
+    compressed. Of several, each streams only the stretches of text that window hashes route to it.
+    Every ``max_broadcast_bytes`` of them take one pass over the documents. The result depends on
+    neither figure.
 
     Null and empty texts have no words, on either side, and long ones are read whole. An item with
     a null id hits words but is not listed. Repeated items count once; every document row gets its
@@ -60,7 +63,8 @@ def find_overlaps(
     dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
     by_shard = dealt.repartition(shards, "shard").groupBy("shard")
     built = by_shard.applyInArrow(
-        lambda own: pa.table({"matcher": [_packed(_matcher(own, window))]}), "matcher binary"
+        lambda own: pa.table({"matcher": [[*map(_packed, _matcher(own, window))]]}),
+        "matcher array<binary>",
     )
     scratch, shared = Scratch(docs.sparkSession), None
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FOUND).alias("found"))
@@ -88,51 +92,71 @@ def remove_overlaps(found: DataFrame, max_coverage: float = 0.5) -> DataFrame:
 
 
 def _matcher(items: pa.Table, window: int) -> tuple:
-    """The items' vocabulary, the length of their shortest window and their automaton."""
+    """The items' hashed windows, and their vocabulary, shortest window and automaton."""
     words = split_words(pa.array(items["text"].to_pylist(), pa.binary()), LETTER_OR_DIGIT)
     encoded = words.values.dictionary_encode()
     numbers = np.split(encoded.indices.to_numpy(), words.bounds[1:-1])
     ids = items["item_id"].to_pylist()
     worded = [(item, own.tolist()) for item, own in zip(ids, numbers) if len(own)]
     shortest = min([window, *(len(own) for _, own in worded)])
-    return encoded.dictionary, shortest, tuple(SuffixAutomaton.of(worded, window))
+    states = SuffixAutomaton.of(worded, window).to_arrays()
+    return windows_of(words, window), (encoded.dictionary, shortest, states)
 
 
-def _packed(matcher: tuple) -> bytes:
-    return zstandard.compress(pickle.dumps(matcher))
+def _packed(part: tuple) -> bytes:
+    return zstandard.compress(pickle.dumps(part))
 
 
-def _in_portions(built: DataFrame, size: int) -> Iterator[list[bytes]]:
+def _unpacked(part: bytes) -> tuple:
+    return pickle.loads(zstandard.decompress(part))
+
+
+def _in_portions(built: DataFrame, size: int) -> Iterator[list[tuple[bytes, bytes]]]:
     """The packed automata, in at least one list. Only a single automaton can exceed ``size``."""
     portion, held = [], 0
-    for (matcher,) in checkpoint(built).toLocalIterator():
-        if portion and held + len(matcher) > size:
+    for ((windows, automaton),) in checkpoint(built).toLocalIterator():
+        own = len(windows) + len(automaton)
+        if portion and held + own > size:
             yield portion
             portion, held = [], 0
-        portion.append(bytes(matcher))
-        held += len(matcher)
+        portion.append((bytes(windows), bytes(automaton)))
+        held += own
     yield portion
 
 
-def _unpacked(shared: dict) -> Iterable[tuple]:
-    """One automaton at a time. If there is no other, the worker keeps it between tasks."""
-    matchers = (pickle.loads(zstandard.decompress(packed)) for packed in shared["packed"])
-    if len(shared["packed"]) == 1 and "kept" not in shared:
-        shared["kept"] = list(matchers)
-    return shared.get("kept", matchers)
+def _loaded(packed: bytes) -> tuple[pa.Array, int, SuffixAutomaton]:
+    vocabulary, shortest, states = _unpacked(packed)
+    return vocabulary, shortest, SuffixAutomaton.from_arrays(states)
+
+
+def _match(shared: dict, group: list["_Matches"]) -> None:
+    """Run the automata. A worker keeps a single one between tasks, and of several the routes."""
+    packed = shared["packed"]
+    if len(packed) == 1:
+        if "kept" not in shared:
+            shared["kept"] = _loaded(packed[0][1])
+        for own in group:
+            own.add(*shared["kept"], own.words.bounds[:-1], np.diff(own.words.bounds))
+    elif packed:
+        if "routes" not in shared:
+            shared["routes"] = Routes([_unpacked(windows) for windows, _ in packed])
+        routed = [shared["routes"].stretches(own.words) for own in group]
+        for shard in set().union(*routed):
+            matcher = _loaded(packed[shard][1])
+            for own, stretches in zip(group, routed):
+                if shard in stretches:
+                    own.add(*matcher, *stretches[shard])
 
 
 def _scanner(shared: Broadcast, size: int):
-    """A Spark function that runs each automaton over about ``size`` bytes of text at a time.
+    """A Spark function that runs the automata over about ``size`` bytes of text at a time.
 
     It takes the texts and what earlier passes have found in them.
     """
 
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for group in _gathered(batches, size):
-            for vocabulary, shortest, states in _unpacked(shared.value):
-                for own in group:
-                    own.add(vocabulary, shortest, SuffixAutomaton(*states))
+            _match(shared.value, group)
             yield from (own.result() for own in group)
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
@@ -157,38 +181,47 @@ class _Matches:
     """Some texts, split into words once, and what the automata have found in them so far."""
 
     def __init__(self, texts: pa.Array, earlier: pa.Array):
-        self._words = split_words(texts, LETTER_OR_DIGIT)
+        self.words = split_words(texts, LETTER_OR_DIGIT)
         self._hits: dict[int, set] = {}
         self._items: dict[int, set] = {}
         for text in pc.indices_nonzero(pc.struct_field(earlier, "n_hit")).to_pylist():
             found = earlier[text].as_py()
-            starts = self._words.starts[slice(*self._words.bounds[text : text + 2])]
+            starts = self.words.starts[slice(*self.words.bounds[text : text + 2])]
             runs = (np.searchsorted(starts, [own["start"], own["end"]]) for own in found["spans"])
             self._hits[text] = {word for run in runs for word in range(*run)}
             self._items[text] = set(found["item_ids"])
 
-    def add(self, vocabulary: pa.Array, shortest: int, automaton: SuffixAutomaton) -> None:
-        bounds = self._words.bounds
-        numbers = pc.index_in(self._words.values, vocabulary).fill_null(-1).to_numpy()
+    def add(
+        self,
+        vocabulary: pa.Array,
+        shortest: int,
+        automaton: SuffixAutomaton,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+    ) -> None:
+        """Stream stretches of the words through an automaton. Each lies within one text."""
+        bounds, places = self.words.bounds, ranges(starts, lengths)
+        numbers = pc.index_in(self.words.values.take(places), vocabulary).fill_null(-1).to_numpy()
         # A word that no item has resets the automaton, so short runs between such are skipped.
-        text_of_word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        runs = run_bounds(np.where(numbers < 0, -1, text_of_word))
-        for run in np.flatnonzero((np.diff(runs) >= shortest) & (numbers[runs[:-1]] >= 0)):
-            text, known = int(text_of_word[runs[run]]), numbers[runs[run] : runs[run + 1]].tolist()
-            before = int(runs[run] - bounds[text])
+        runs = run_bounds(np.where(numbers < 0, -1, np.repeat(starts, lengths)))
+        long = np.flatnonzero((np.diff(runs) >= shortest) & (numbers[runs[:-1]] >= 0))
+        texts = np.searchsorted(bounds, places[runs[long]], "right") - 1
+        for run, text in zip(long.tolist(), texts.tolist()):
+            known = numbers[runs[run] : runs[run + 1]].tolist()
+            before = int(places[runs[run]] - bounds[text])
             for start, end, owners in automaton.occurrences(known):
                 self._hits.setdefault(text, set()).update(range(before + start, before + end))
                 self._items.setdefault(text, set()).update(owners)
 
     def result(self) -> pa.Array:
-        texts = range(len(self._words.bounds) - 1)
+        texts = range(len(self.words.bounds) - 1)
         hits = [sorted(self._hits.get(text, ())) for text in texts]
         items = [sorted(self._items.get(text, set()) - {None}) for text in texts]
         return struct_array(
-            n_words=np.diff(self._words.bounds),
+            n_words=np.diff(self.words.bounds),
             n_hit=pa.array(map(len, hits), pa.int64()),
             item_ids=pa.array(items, pa.list_(pa.string())),
-            spans=pa.array([_byte_spans(self._words, *hit) for hit in enumerate(hits)], _SPAN_LIST),
+            spans=pa.array([_byte_spans(self.words, *hit) for hit in enumerate(hits)], _SPAN_LIST),
         )
 
 

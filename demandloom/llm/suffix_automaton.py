@@ -1,6 +1,8 @@
 """A generalised suffix automaton over the words of test items (Blumer et al., 1987)."""
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 
@@ -14,13 +16,13 @@ class SuffixAutomaton(NamedTuple):
     moves: list[dict[int, int]]
     suffix: list[int]
     longest: list[int]
-    reports: dict[int, dict[int, set]]
+    reports: list[dict[int, set]]
     next_report: list[int]
 
     @classmethod
     def of(cls, items: Sequence[tuple[str | None, Sequence[int]]], window: int):
         """The automaton of all substrings of ``items``, which are pairs of id and word numbers."""
-        automaton = cls([{}], [-1], [0], {}, [])
+        automaton = cls([{}], [-1], [0], [{}], [])
         for _, words in items:
             state = 0
             for word in words:
@@ -30,6 +32,24 @@ class SuffixAutomaton(NamedTuple):
         automaton._link_reports()
         return automaton
 
+    @classmethod
+    def from_arrays(cls, arrays: tuple):
+        """The inverse of ``to_arrays``. Only the states that are visited get unpacked."""
+        moves, suffix, longest, reports, next_report, owners = arrays
+        states = range(len(suffix))
+        return cls(_Rows(*moves, states), suffix, longest, _Rows(*reports, owners), next_report)
+
+    def to_arrays(self) -> tuple:
+        """The states as flat arrays, which load without an object for each, and the item sets."""
+        owners: dict[frozenset, int] = {}
+        reports = [
+            {length: owners.setdefault(frozenset(items), len(owners)) for length, items in own}
+            for own in map(dict.items, self.reports)
+        ]
+        suffix, longest = array("i", self.suffix), array("i", self.longest)
+        next_report = array("i", self.next_report)
+        return _flat(self.moves), suffix, longest, _flat(reports), next_report, list(owners)
+
     def stream(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word, the state and the length of the longest match that ends with it."""
         moves, suffix, longest = self.moves, self.suffix, self.longest
@@ -45,7 +65,7 @@ class SuffixAutomaton(NamedTuple):
     def occurrences(self, words: Iterable[int]) -> Iterator[tuple[int, int, set]]:
         """The start, the end and the items of every window that occurs in ``words``."""
         for end, (state, matched) in enumerate(self.stream(words), 1):
-            if state not in self.reports:
+            if not self.reports[state]:
                 state = self.next_report[state]
             while state:
                 for length, items in self.reports[state].items():
@@ -57,6 +77,7 @@ class SuffixAutomaton(NamedTuple):
         self.moves.append(moves)
         self.suffix.append(suffix)
         self.longest.append(longest)
+        self.reports.append({})
         return len(self.moves) - 1
 
     def _extend(self, last: int, word: int) -> int:
@@ -90,10 +111,28 @@ class SuffixAutomaton(NamedTuple):
             while self.longest[self.suffix[state]] >= length:
                 state = self.suffix[state]
             if read >= length:
-                self.reports.setdefault(state, {}).setdefault(length, set()).add(item)
+                self.reports[state].setdefault(length, set()).add(item)
 
     def _link_reports(self) -> None:
         self.next_report.extend([0] * len(self.moves))
         for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
             parent = self.suffix[state]
-            self.next_report[state] = parent if parent in self.reports else self.next_report[parent]
+            self.next_report[state] = parent if self.reports[parent] else self.next_report[parent]
+
+
+def _flat(rows: list[dict[int, int]]) -> tuple[array, array, array]:
+    bounds = array("i", accumulate(map(len, rows), initial=0))
+    values = chain.from_iterable(map(dict.values, rows))
+    return bounds, array("i", chain.from_iterable(rows)), array("i", values)
+
+
+class _Rows(dict):
+    """Flattened rows, each a dictionary from its first use on. Values are places in ``targets``."""
+
+    def __init__(self, bounds: array, labels: array, places: array, targets: Sequence):
+        self._bounds, self._labels, self._places, self._targets = bounds, labels, places, targets
+
+    def __missing__(self, row: int) -> dict:
+        entries = range(self._bounds[row], self._bounds[row + 1])
+        self[row] = {self._labels[at]: self._targets[self._places[at]] for at in entries}
+        return self[row]

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,9 @@ from pyspark import TaskContext
 
 from demandloom.literals import literal_rows
 from demandloom.llm import decontamination, queries
+from demandloom.llm.batches import LETTER_OR_DIGIT, split_words
 from demandloom.llm.suffix_automaton import SuffixAutomaton
+from demandloom.llm.window_routes import Routes, windows_of
 from tests.llm.corpus import Writer, documents, lower_ascii, table_rows
 
 ITEMS = "item_id long, text string"
@@ -54,6 +57,32 @@ def test_the_automaton_finds_longest_matches_and_all_windows(items, words, windo
     assert [length for _, length in automaton.stream(words)] == longest
     found = {(a, b, item) for a, b, owners in automaton.occurrences(words) for item in owners}
     assert found == occurrences(enumerate(items), words, window)
+    reloaded = SuffixAutomaton.from_arrays(automaton.to_arrays())
+    assert list(reloaded.occurrences(words)) == list(automaton.occurrences(words))
+
+
+TEXTS = st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=4)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TEXTS, min_size=1, max_size=3), TEXTS, st.integers(1, 5))
+def test_a_shard_gets_exactly_the_words_in_its_windows(shards, texts, window):
+    def split(numbers):
+        joined = [" ".join(map(str, own)).encode() for own in numbers]
+        return split_words(pa.array(joined, pa.binary()), LETTER_OR_DIGIT)
+
+    words = split(texts)
+    routed = Routes([windows_of(split(items), window) for items in shards]).stretches(words)
+    for shard, items in enumerate(shards):
+        stretches = [set(range(at, at + n)) for at, n in zip(*routed.get(shard, ()))]
+        windows = [
+            set(range(before + start, before + end))
+            for before, text in zip(words.bounds, texts)
+            for start, end, _ in occurrences(enumerate(items), text, window)
+        ]
+        assert set().union(*stretches) == set().union(*windows)
+        assert all(any(own <= stretch for stretch in stretches) for own in windows)
+        assert not any({at - 1, at} <= stretch for stretch in stretches for at in words.bounds)
 
 
 @pytest.mark.parametrize(
