@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,16 @@ class JaccardJoin:
         raise ValueError(f"A recall of {self.recall} is out of reach.")
 
 
+class _Candidates(NamedTuple):
+    """Links that span the likely pairs, and each set's final buckets, null for a dense one."""
+
+    links: DataFrame
+    buckets: DataFrame
+
+    def union(self, other: "_Candidates") -> "_Candidates":
+        return _Candidates(self.links.union(other.links), self.buckets.union(other.buckets))
+
+
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Per row: ``doc_id``, ``key``, ``class_id``, ``class_size``, ``n_links`` and ``is_first``.
 
@@ -102,13 +113,13 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     )
     sets = scratch.store(sets)
 
-    likely = _likely_links(sets.select("set_id", "signature"), join, scratch)
+    likely, buckets = _likely_links(sets.select("set_id", "signature"), join, scratch)
     members = connected_components(likely, scratch).toDF("set_id", "neighbourhood")
     members = scratch.store(members.join(sets.select("set_id", "first.key", "copies"), "set_id"))
     texts = docs.select(text_key().alias("key"), "text").join(broadcast_if_small(members), "key")
     shingles = text_function(partial(_shingle_lists, join.words), "array<long>")(utf8_bytes())
     members = texts.dropDuplicates(["set_id"]).withColumn("shingles", shingles).drop("key", "text")
-    linked = count_links(scratch.store(members), join.threshold, scratch)
+    linked = count_links(scratch.store(members), join.threshold, scratch, buckets=buckets)
 
     related = sets.drop("signature").join(linked, "set_id", "left")
     related = related.withColumns(
@@ -141,21 +152,21 @@ def keep_first_of_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return rows.join(firsts, "key", "semi").select("row.*")
 
 
-def _likely_links(sets: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
-    """Links that span the likely pairs. Runs are added if paths grew longer than planned."""
-    links, done, depth = [], 0, _PLANNED_DEPTH
+def _likely_links(sets: DataFrame, join: JaccardJoin, scratch: Scratch) -> _Candidates:
+    """The candidates of all runs. Runs are added if paths grew longer than planned."""
+    found, done, depth = [], 0, _PLANNED_DEPTH
     while done < (needed := join.runs(depth)):
         paths = sets.withColumn("path", F.explode(F.sequence(F.lit(done), F.lit(needed - 1))))
         rounds = list(_split_until_small(paths, sets, join, scratch))
-        links += rounds
+        found += rounds
         done, depth = needed, max(depth, len(rounds) * _SPLITS_PER_ROUND)
-    return reduce(DataFrame.union, links)
+    return reduce(_Candidates.union, found)
 
 
 def _split_until_small(
     paths: DataFrame, sets: DataFrame, join: JaccardJoin, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """The links of each round of splitting.
+) -> Iterator[_Candidates]:
+    """The candidates of each round of splitting.
 
     A large bucket whose sets are similar on average would never shrink. It is not split but
     linked as a whole, so that the exact comparison sees all of it.
@@ -172,14 +183,17 @@ def _split_until_small(
         is_small = F.col("size") <= join.brute_force
         buckets = _gathered(members.where(is_small).join(sets, "set_id"))
         links = buckets.mapInArrow(partial(_brute_force, join.likely), "set_id long, hub long")
+        in_small = members.where(is_small).select("set_id", F.col("path").alias("bucket"))
+        found = _Candidates(links, in_small)
         if sizes.where(~is_small).isEmpty():
-            yield links
+            yield found
             return
         large = members.where(~is_small).join(sets, "set_id")
         is_drawn = F.pmod(F.xxhash64("signature", "path"), "size") < _DENSITY_SAMPLE
         sample = _gathered(large.where(is_drawn))
         dense = scratch.store(sample.mapInArrow(partial(_dense, join.likely), "path long"))
-        yield links.union(members.join(dense, "path").select("set_id", "hub"))
+        to_hubs = members.join(dense, "path").select("set_id", "hub")
+        yield found.union(_Candidates(to_hubs, to_hubs.select("set_id", F.lit(None))))
         paths = scratch.store(members.where(~is_small).join(dense, "path", "anti"))
         if paths.isEmpty():
             return

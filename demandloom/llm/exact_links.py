@@ -3,29 +3,42 @@
 A group of near copies has quadratically many links. Its *core*, the sets close to one pivot, is
 linked throughout by the triangle inequality and needs no comparison. The other sets are compared
 in tiles of bounded size, each of which returns one row per set.
+
+A large neighbourhood need not be a group of near copies: overlapping excerpts of a book form one
+long chain. There a set visits only the tiles in which it meets a set from one of its own buckets,
+so the work follows the length of the chain and not its square.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.llm.batches import run_bounds
 from demandloom.llm.groups import connected_components, with_group_figures
 from demandloom.llm.scratch import Scratch
+from demandloom.operators.joins import broadcast_if_small
 
 _SETS_PER_BLOCK = 512
 _SHINGLES_PER_BLOCK = 300_000
 _CELLS_AT_ONCE = 1 << 22
+# With this few blocks, a set would find a bucket mate in nearly every one.
+_FEW_BLOCKS = 4
 _FINDINGS = "set_id long, links long, partner long"
 
 
 def count_links(
-    members: DataFrame, threshold: float, scratch: Scratch, block_sets: int = _SETS_PER_BLOCK
+    members: DataFrame,
+    threshold: float,
+    scratch: Scratch,
+    block_sets: int = _SETS_PER_BLOCK,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """For each linked ``set_id``: the copies of its partners (``links``) and its ``component``.
 
     ``members`` is a stored table of ``set_id``, ``neighbourhood``, ``copies`` and ``shingles``.
+    ``buckets`` has a ``set_id`` and its ``bucket`` of bounded size, or null for a dense one. Sets
+    of one neighbourhood that share a bucket are always compared, and without ``buckets`` all are.
     """
     prominence = F.struct("copies", F.xxhash64("shingles"))
     pivot = F.max_by(F.struct("set_id", "shingles"), prominence)
@@ -46,7 +59,8 @@ def count_links(
     )
     others = F.col("core_copies") - F.col("copies")
     in_cores = placed.where(in_core).select("set_id", others, "pivot")
-    in_tiles = _tiles(placed).applyInArrow(lambda tile: _compare(threshold, tile), _FINDINGS)
+    tiles = _visits(placed, buckets, scratch).groupBy("neighbourhood", "tile")
+    in_tiles = tiles.applyInArrow(lambda tile: _compare(threshold, tile), _FINDINGS)
     findings = scratch.store(in_tiles.union(in_cores).where(F.col("links") > 0))
     components = connected_components(findings.select("set_id", "partner"), scratch)
     counts = findings.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -69,22 +83,35 @@ def _blocks(included: Column, block_sets: int) -> Column:
     return F.least(by_load, F.count_if(included))
 
 
-def _tiles(placed: DataFrame):
-    """Groups of two blocks. Rim blocks are numbered first, and core blocks meet only those."""
+def _visits(placed: DataFrame, buckets: DataFrame | None, scratch: Scratch) -> DataFrame:
+    """Each set with every ``tile`` of two blocks that it takes part in.
+
+    Rim blocks are numbered first, and core blocks meet only those.
+    """
     rim, core = F.col("rim_blocks"), F.col("core_blocks")
     spread = F.xxhash64("set_id")
     own = F.when(F.col("in_core"), rim + F.pmod(spread, core)).otherwise(F.pmod(spread, rim))
     met = F.when(F.col("in_core"), rim).otherwise(rim + core)
-    dealt = placed.where(rim > 0).select(
-        "neighbourhood",
-        "set_id",
-        "copies",
-        "shingles",
-        own.alias("block"),
-        F.explode(F.sequence(F.lit(0), met - 1)).alias("other"),
+    dealt, others = placed.where(rim > 0).withColumn("block", own), F.sequence(F.lit(0), met - 1)
+    if buckets is not None:
+        mates = scratch.store(_blocks_of_mates(dealt.where(rim > _FEW_BLOCKS), buckets))
+        dealt = dealt.join(broadcast_if_small(mates), "set_id", "left")
+        others = F.coalesce(F.filter("mate_blocks", lambda block: block < met), others)
+    visits = dealt.select(
+        "neighbourhood", "set_id", "copies", "shingles", "block", F.explode(others).alias("other")
     )
     tile = F.struct(F.least("block", "other"), F.greatest("block", "other"))
-    return dealt.withColumn("tile", tile).groupBy("neighbourhood", "tile")
+    return visits.withColumn("tile", tile)
+
+
+def _blocks_of_mates(dealt: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The blocks that hold each set's bucket mates. A set with a dense bucket gets no row."""
+    entries = buckets.join(dealt.select("set_id", "neighbourhood", "block"), "set_id")
+    is_dense = F.col("bucket").isNull()
+    present = F.collect_set("block").over(Window.partitionBy("bucket", "neighbourhood"))
+    mates = entries.where(~is_dense).withColumn("present", present).groupBy("set_id")
+    blocks = F.array_distinct(F.flatten(F.collect_list("present"))).alias("mate_blocks")
+    return mates.agg(blocks).join(entries.where(is_dense), "set_id", "anti")
 
 
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:

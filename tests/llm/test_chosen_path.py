@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs of documents."""
 
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -67,6 +68,26 @@ def test_classes_and_link_counts_equal_brute_force(spark, brute_force):
     assert all(row.is_first == (row.doc_id == row.class_id) for row in classes)
 
 
+def test_a_chain_of_excerpts_keeps_its_links_without_meeting_every_block(spark, monkeypatch):
+    book, writer = [f"w{number}" for number in range(3100)], Writer(19)
+    excerpts = [" ".join(book[at : at + 104]) for at in range(0, 3000, 10)]
+    variants = [writer.edited(excerpts[150], writer.randint(1, 2)) for _ in range(40)]
+    rows, visits, plan = list(enumerate(excerpts + variants)), [], exact_links._visits
+
+    def counted(*arguments):
+        planned = plan(*arguments)
+        visits.extend(row["count"] for row in planned.groupBy("set_id").count().collect())
+        return planned
+
+    monkeypatch.setattr(exact_links, "_visits", counted)
+    monkeypatch.setattr(chosen_path, "count_links", partial(exact_links.count_links, block_sets=8))
+    classes = chosen_path.similarity_classes(documents(spark, rows), JaccardJoin(brute_force=16))
+    found = Counter((row.doc_id, row.class_id, row.n_links) for row in classes.collect())
+    assert found == by_brute_force(rows)
+    # The variants lie in dense buckets and meet all blocks; an excerpt meets only a few.
+    assert max(visits) >= 35 and sorted(visits)[280] <= 16
+
+
 def test_tiles_and_the_core_count_every_link_once(spark):
     writer, scratch = Writer(17), Scratch(spark)
     sets = [set(writer.sample(range(100), writer.randint(75, 100))) for _ in range(50)]
