@@ -40,7 +40,8 @@ MAX_BROADCAST_PAIRS = 1 << 20
 
 _ARRAYS = ("a_ids", "b_ids", "link_a", "link_b", "link_a_ids", "link_b_ids", "link_weights")
 _ALIGNED = ", ".join(["doc_id long, groups string", *(f"{name} array<int>" for name in _ARRAYS)])
-# The matrices take some hundred bytes for each byte of text.
+# Tokenizing takes some tens of bytes for each byte of text, and the matrices some hundred.
+_BYTES_PER_ENCODING = 768 << 10
 _BYTES_PER_PRODUCT = 256 << 10
 _BYTES_PER_CALL = 1 << 10
 
@@ -141,7 +142,7 @@ def _each_link() -> Column:
 def _align_batches(
     shared: Broadcast, kind: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text"):
+    for batch in sliced(batches, "text", _BYTES_PER_ENCODING):
         if "tokenizers" not in shared.value:
             shared.value["tokenizers"] = _Tokenizers(*shared.value["files"])
         tokenizers = shared.value["tokenizers"]
@@ -149,6 +150,8 @@ def _align_batches(
         for texts in slices(batch["text"], _BYTES_PER_PRODUCT):
             aligned = _aligned(tokenizers, a.part(texts), b.part(texts), kind)
             yield pa.record_batch({"doc_id": batch["doc_id"][texts], **aligned})
+        # Arrow would otherwise keep its freed pages, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
 
 
 def _aligned(tokenizers: "_Tokenizers", a: _Tokens, b: _Tokens, kind: str) -> dict[str, pa.Array]:
