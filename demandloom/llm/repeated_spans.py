@@ -32,6 +32,8 @@ from demandloom.session import settings_of
 
 # The tags of a block's list of texts, of its decided and undecided windows, and of range borders.
 _TEXTS, _REPEATED, _UNDECIDED, _BORDERS = -2, 0, 1, 2
+# The line of a block's string that tells where a whole window starts.
+_STARTS_WINDOW = 2
 _PIECES_PER_BLOCK = 8
 _RECORDS_PER_ROW = 256
 _PASSES = 4
@@ -137,7 +139,8 @@ def _by_suffix_array(width: int, block_bytes: int, scratch: Scratch, texts: Data
             width,
             scratch,
             partial(_compare_neighbours, layout.blocks),
-            partial(_whole_windows, width),
+            partial(_windows, width),
+            marks=_STARTS_WINDOW,
         )
     first_owners: dict[int, int] = {}
     for (data,) in findings.where(F.col("tag") == _BORDERS).select("data").collect():
@@ -160,10 +163,9 @@ def _block(width: int, texts: pa.Table) -> pa.Table:
     return packed.to_table([(block, suffix_array.OWN, string), (block, _TEXTS, listing)])
 
 
-def _whole_windows(width: int, string: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Those suffixes that start a window, with a 64-bit hash of that prefix and with its owner."""
-    symbols, owners, starts_window = string
-    offsets = offsets[starts_window[offsets] > 0]
+def _windows(width: int, string: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Some suffixes, each with a 64-bit hash of the window that it starts and with its owner."""
+    symbols, owners, _ = string
     prefixes = minimizers.window_hashes((symbols - 1).astype(np.uint8), width, offsets)
     return np.array([offsets, prefixes.view(np.int64), owners[offsets]])
 

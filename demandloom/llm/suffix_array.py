@@ -4,6 +4,7 @@ The text lies in *blocks*, each a string of its own, and the suffixes of all blo
 together. A level names the triples at the positions that 3 does not divide, recurses on the
 strings of names, and merges the remaining suffixes in. Naming and merging are sample sorts: blocks
 send their records to *ranges* of about the size of a block, and the ranges reply with ranks.
+Each level ranks only those suffixes that the level above will look up.
 """
 
 import math
@@ -23,6 +24,10 @@ from demandloom.llm.scratch import Scratch
 OWN = -1
 _SAMPLES_PER_RANGE = 64
 _LARGEST_SPELLED_ALPHABET = 1 << 10
+# The recursion ends where two triples cover the depth.
+_LAST_DEPTH = 6
+# The line of a string of names that marks the suffixes to be ranked.
+_LOOKED_UP = 1
 # A suffix record: its offset, two symbols, and the ranks of the next two sampled suffixes.
 _OFFSET, _FIRST, _SECOND, _NEAR, _FAR = range(5)
 _SUFFIX_FIELDS = 5
@@ -69,22 +74,24 @@ def visit_in_order(
     scratch: Scratch,
     visit: Visit,
     describe: Describe | None = None,
+    marks: int = 0,
 ) -> DataFrame:
-    """Sort all suffixes by at least their first ``depth`` symbols, and store what ``visit`` gives.
+    """Sort suffixes by at least their first ``depth`` symbols, and store what ``visit`` gives.
 
     ``strings`` is a stored packed table with a row tagged ``OWN`` for each non-empty block. The
     first line of its matrix holds the symbols, all positive; further lines are the caller's.
-    ``describe`` gets that matrix and some offsets, and returns the wanted ones with any lines to
-    carry along below them. ``visit`` gets the number of a range and, in suffix order, the blocks
-    and the described records of its suffixes. Equal suffixes may lie in neighbouring ranges.
+    Suffixes are sorted where the line ``marks`` is positive: by default all, and at least one.
+    ``describe`` gets that matrix and some offsets, and returns them with any lines to carry along
+    below them. ``visit`` gets the number of a range and, in suffix order, the blocks and the
+    described records of its suffixes. Equal suffixes may lie in neighbouring ranges.
     """
     callers_tables = scratch.tables()
-    reduced = scratch.store(_strings_of_names(strings, layout))
-    if depth <= 3:
-        ranks = packed.each_row(reduced, partial(_names_as_ranks, layout.blocks))
+    if depth <= _LAST_DEPTH:
+        ranks = scratch.store(_ranks_by_prefixes(strings, layout.sampled(), marks))
     else:
-        reply = partial(_reply_with_ranks, layout.blocks)
-        ranks = visit_in_order(reduced, layout.sampled(), math.ceil(depth / 3), scratch, reply)
+        reduced = scratch.store(_strings_of_names(strings, layout, marks))
+        reply, rest = partial(_reply_with_ranks, layout.blocks), math.ceil(depth / 3)
+        ranks = visit_in_order(reduced, layout.sampled(), rest, scratch, reply, marks=_LOOKED_UP)
     # Half of the blocks at a time, which like the passes below only serves to bound the disk.
     halves = [strings.union(ranks).where(f"target % 2 = {half}") for half in range(2)]
     halves = [scratch.store(packed.each_target(half, _with_sample_ranks)) for half in halves]
@@ -92,23 +99,30 @@ def visit_in_order(
     scratch.keep_only(*callers_tables, *halves)
     scratch.release(strings)
 
-    splitters = _splitters(ranked, layout, partial(_sample_suffixes, describe), _suffix_order)
-    visited = []
+    splitters = _splitters(ranked, layout, partial(_sample_suffixes, marks), _suffix_order)
+    send, visited = partial(_send_suffixes, describe, marks, splitters), []
     for turn, firsts in enumerate(layout.passes(splitters)):
-        sent = packed.each_row(ranked, partial(_send_suffixes, describe, splitters, turn, firsts))
+        sent = packed.each_row(ranked, partial(send, turn, firsts))
         visited.append(scratch.store(packed.each_target(sent, partial(_merge_range, visit))))
     scratch.release(*halves)
     return reduce(DataFrame.union, visited)
 
 
-def _strings_of_names(strings: DataFrame, layout: Layout) -> DataFrame:
+def _strings_of_names(strings: DataFrame, layout: Layout, marks: int) -> DataFrame:
     """Each block's sampled triples as numbers that keep their order among those of all blocks."""
     if layout.alphabet <= _LARGEST_SPELLED_ALPHABET:
-        return packed.each_row(strings, partial(_spelled_names, layout.alphabet))
-    splitters = _splitters(strings, layout.sampled(), _sample_triples, _triple_order)
+        return packed.each_row(strings, partial(_spelled_names, layout.alphabet, marks))
+    splitters = _splitters(strings, layout.sampled(), _sample_triples, _field_order)
     asked = packed.each_row(strings, partial(_send_triples, splitters))
     names = packed.each_target(asked, partial(_reply_with_names, layout.blocks))
-    return packed.each_target(strings.union(names), _renamed)
+    return packed.each_target(strings.union(names), partial(_renamed, marks))
+
+
+def _ranks_by_prefixes(strings: DataFrame, sampled: Layout, marks: int) -> DataFrame:
+    """End the recursion: rank the sampled suffixes by their first two triples."""
+    splitters = _splitters(strings, sampled, partial(_sample_prefixes, marks), _field_order)
+    asked = packed.each_row(strings, partial(_send_prefixes, marks, splitters))
+    return packed.each_target(asked, partial(_rank_prefixes, sampled.blocks))
 
 
 def _splitters(rows: DataFrame, layout: Layout, sample: Callable, order: Callable) -> np.ndarray:
@@ -129,9 +143,9 @@ def _splitters(rows: DataFrame, layout: Layout, sample: Callable, order: Callabl
     return records[:, order(records)[places]] if records.size else records
 
 
-def _cut_at(splitters: np.ndarray, records: np.ndarray, order: Callable) -> Iterator[tuple]:
+def _cut_at(splitters: np.ndarray, records: np.ndarray) -> Iterator[tuple]:
     """Each range's number and records: they are sorted with the splitters and cut at those."""
-    places = order(np.hstack([records, splitters]) if splitters.size else records)
+    places = _field_order(np.hstack([records, splitters]) if splitters.size else records)
     cuts = np.flatnonzero(places >= records.shape[1]).tolist()
     for number, (start, end) in enumerate(zip([-1, *cuts], [*cuts, len(places)])):
         if start + 1 < end:
@@ -149,20 +163,33 @@ def _triples(matrix: np.ndarray) -> np.ndarray:
     return np.concatenate([symbols[1:-2], symbols[2:-1]]).reshape(-1, 3).T.copy()
 
 
-def _spelled_names(alphabet: int, block: int, matrix: np.ndarray) -> Iterator[Row]:
+def _sampled_positions(matrix: np.ndarray) -> np.ndarray:
+    """Where the triples start."""
+    starts = np.arange(0, matrix.shape[1], 3)
+    return np.concatenate([starts + 1, starts + 2])
+
+
+def _looked_up(marked: np.ndarray) -> np.ndarray:
+    """For each triple, whether the record of a marked suffix holds the rank at its position."""
+    rest, ones, twos = _padded(marked > 0)[:-3].reshape(-1, 3).T
+    return np.concatenate([rest | ones | np.append(False, twos[:-1]), rest | ones | twos])
+
+
+def _spelled_names(alphabet: int, marks: int, block: int, matrix: np.ndarray) -> Iterator[Row]:
     """Over a small alphabet, a triple read as a number is its own name."""
     first, second, third = _triples(matrix)
-    yield block, OWN, ((first * alphabet + second) * alphabet + third)[None]
+    names = (first * alphabet + second) * alphabet + third
+    yield block, OWN, np.array([names, _looked_up(matrix[marks])])
 
 
-def _triple_order(triples: np.ndarray) -> np.ndarray:
-    """Stable, so that in every block a triple falls on the same side of an equal splitter."""
-    return sort_order(*triples)
+def _field_order(records: np.ndarray) -> np.ndarray:
+    """Stable, so that in every block a record falls on the same side of an equal splitter."""
+    return sort_order(*records)
 
 
 def _names(triples: np.ndarray) -> np.ndarray:
     """The place of each triple among the distinct ones."""
-    order = _triple_order(triples)
+    order = _field_order(triples)
     ordered, is_new = triples.take(order, axis=1), np.ones(len(order), bool)
     is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
     names = np.empty_like(order)
@@ -177,7 +204,7 @@ def _sample_triples(matrix: np.ndarray, draw: Callable) -> np.ndarray:
 
 def _send_triples(splitters: np.ndarray, block: int, matrix: np.ndarray) -> Iterator[Row]:
     """However frequent a triple is, its range hears of it only once per block."""
-    for number, part in _cut_at(splitters, _triples(matrix), _triple_order):
+    for number, part in _cut_at(splitters, _triples(matrix)):
         is_new = np.append(True, (part[:, 1:] != part[:, :-1]).any(axis=0))
         yield number, block, part.compress(is_new, axis=1)
 
@@ -202,16 +229,35 @@ def _reply_with_names(blocks: int, number: int, received: Received) -> Iterator[
     return _replies(number, names.max() + 1, packed.dealt(names[None], senders, blocks))
 
 
-def _renamed(block: int, received: Received) -> Iterator[Row]:
+def _renamed(marks: int, block: int, received: Received) -> Iterator[Row]:
     (tag, matrix), *replies = received
     if tag == OWN:
-        yield block, OWN, _numbered_through(replies)[:, _names(_triples(matrix))]
+        names = _numbered_through(replies)[0][_names(_triples(matrix))]
+        yield block, OWN, np.array([names, _looked_up(matrix[marks])])
+
+
+def _prefixes(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The first symbols of some sampled suffixes, then their places, which spread equal ones."""
+    symbols, starts = np.pad(matrix[0], (0, _LAST_DEPTH + 1)), _sampled_positions(matrix)[places]
+    return np.array([*(symbols[step:][starts] for step in range(_LAST_DEPTH)), places])
+
 
+def _sample_prefixes(marks: int, matrix: np.ndarray, draw: Callable) -> np.ndarray:
+    places = np.flatnonzero(_looked_up(matrix[marks]))
+    return _prefixes(matrix, places[draw(len(places))])
 
-def _names_as_ranks(blocks: int, block: int, names: np.ndarray) -> Iterator[Row]:
-    """End the recursion. Ties go by block, so that equal suffixes can be spread over ranges."""
-    ranks = np.array([np.arange(names.shape[1]), names[0] * blocks + block])
-    yield block, 0, np.pad(ranks, ((0, 0), (0, 1)))
+
+def _send_prefixes(
+    marks: int, splitters: np.ndarray, block: int, matrix: np.ndarray
+) -> Iterator[Row]:
+    records = _prefixes(matrix, np.flatnonzero(_looked_up(matrix[marks])))
+    return ((number, block, part) for number, part in _cut_at(splitters, records))
+
+
+def _rank_prefixes(blocks: int, number: int, received: Received) -> Iterator[Row]:
+    senders, records = packed.side_by_side(received)
+    order = _field_order(records[:-1])
+    return _reply_with_ranks(blocks, number, senders[order], records[-1][order])
 
 
 def _reply_with_ranks(blocks: int, number: int, senders: np.ndarray, offsets: np.ndarray):
@@ -224,18 +270,20 @@ def _with_sample_ranks(block: int, received: Received) -> Iterator[Row]:
     (tag, matrix), *replies = received
     if tag == OWN:
         places, ranks = _numbered_through(replies)
-        remainder, third = np.divmod(places, len(places) // 2)
-        by_position = np.zeros(len(places) // 2 * 3, np.int64)
-        by_position[3 * third + remainder + 1] = ranks
+        by_position = np.zeros(matrix.shape[1] + 2, np.int64)
+        by_position[_sampled_positions(matrix)[places]] = ranks
         yield block, OWN, np.vstack([matrix, by_position[: matrix.shape[1]]])
 
 
-def _sample_suffixes(describe: Describe | None, matrix: np.ndarray, draw: Callable) -> np.ndarray:
-    return _suffix_records(describe, matrix, draw(matrix.shape[1]))
+def _sample_suffixes(marks: int, matrix: np.ndarray, draw: Callable) -> np.ndarray:
+    """Splitters are suffixes at 1 modulo 3, so that all of them compare by the same fields."""
+    offsets = 3 * np.flatnonzero(matrix[marks, 1::3]) + 1
+    return _suffix_records(None, matrix, offsets[draw(len(offsets))])
 
 
 def _send_suffixes(
     describe: Describe | None,
+    marks: int,
     splitters: np.ndarray,
     turn: int,
     firsts: range,
@@ -243,18 +291,33 @@ def _send_suffixes(
     matrix: np.ndarray,
 ) -> Iterator[Row]:
     """The records of one pass. A range that two passes share becomes two ranges."""
-    offsets = np.flatnonzero((matrix[0] >= firsts.start) & (matrix[0] < firsts.stop))
-    records = _suffix_records(describe, matrix, offsets)
-    for number, part in _cut_at(splitters, records, _suffix_order):
-        yield number + turn, block, part
+    is_due = (matrix[0] >= firsts.start) & (matrix[0] < firsts.stop) & (matrix[marks] > 0)
+    records = _suffix_records(describe, matrix, np.flatnonzero(is_due))
+    parts = packed.dealt(records, _range_numbers(splitters, records), splitters.shape[1] + 1)
+    return ((number + turn, block, part) for number, part in enumerate(parts) if part.size)
+
+
+def _range_numbers(splitters: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """How many splitters precede each suffix: by its rank, or by its symbol and the next rank."""
+    numbers, is_rest = np.empty(records.shape[1], np.int64), records[_OFFSET] % 3 == 0
+    rest, sampled = np.flatnonzero(is_rest), np.flatnonzero(~is_rest)
+    numbers[sampled] = np.searchsorted(splitters[_NEAR], records[_NEAR][sampled])
+    # NumPy orders complex numbers as pairs, and they hold ranks up to 2**53 exactly.
+    pairs = np.sort(splitters[_FIRST] + 1j * splitters[_FAR])
+    numbers[rest] = np.searchsorted(pairs, records[_FIRST][rest] + 1j * records[_NEAR][rest])
+    return numbers
 
 
 def _suffix_records(describe: Describe | None, matrix: np.ndarray, at: np.ndarray) -> np.ndarray:
     described = describe(matrix[:-1], at) if describe else at[None]
-    offsets, symbols, ranks = described[0], _padded(matrix[0]), _padded(matrix[-1])
-    remainder = offsets % 3
-    near, far = ranks[offsets + (remainder == 0)], ranks[offsets + 2 - (remainder == 1)]
-    return np.array([offsets, symbols[offsets], symbols[offsets + 1], near, far, *described[1:]])
+    remainder = at % 3
+
+    def ahead(line: int, steps: np.ndarray | int) -> np.ndarray:
+        positions = at + steps
+        return matrix[line].take(positions, mode="clip") * (positions < matrix.shape[1])
+
+    near, far = ahead(-1, remainder == 0), ahead(-1, 2 - (remainder == 1))
+    return np.array([at, matrix[0][at], ahead(0, 1), near, far, *described[1:]])
 
 
 def _suffix_order(records: np.ndarray) -> np.ndarray:
