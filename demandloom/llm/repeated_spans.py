@@ -30,8 +30,9 @@ from demandloom.llm.scratch import Scratch
 from demandloom.operators.joins import salted_join
 from demandloom.session import settings_of
 
-# The tags of a block's list of texts, of its decided and undecided windows, and of range borders.
-_TEXTS, _REPEATED, _UNDECIDED, _BORDERS = -2, 0, 1, 2
+# The tags of a block's list of texts, of decided and undecided windows, of the runs at the borders
+# of ranges, and of the news that such a run has an earlier owner in another range.
+_TEXTS, _REPEATED, _UNDECIDED, _BORDERS, _BEATEN = -2, 0, 1, 2, 3
 # The line of a block's string that tells where a whole window starts.
 _STARTS_WINDOW = 2
 _PIECES_PER_BLOCK = 8
@@ -142,13 +143,14 @@ def _by_suffix_array(width: int, block_bytes: int, scratch: Scratch, texts: Data
             partial(_windows, width),
             marks=_STARTS_WINDOW,
         )
-    first_owners: dict[int, int] = {}
-    for (data,) in findings.where(F.col("tag") == _BORDERS).select("data").collect():
-        for prefix, owner in packed.unpack(data).T.tolist():
-            first_owners[prefix] = min(owner, first_owners.get(prefix, owner))
-    by_block = findings.where(F.col("tag") != _BORDERS).union(listings)
-    spans = partial(_repeated_spans, width, first_owners)
-    return _gathered(packed.each_target(by_block, spans, minimizers.TEXT_SPANS), "text_id")
+    repeated, undecided, borders = (
+        findings.where(F.col("tag") == tag) for tag in (_REPEATED, _UNDECIDED, _BORDERS)
+    )
+    beaten = packed.each_target(borders, _beaten_borders)
+    settled = packed.each_target(undecided.union(beaten), partial(_settle_border, layout.blocks))
+    by_block = repeated.union(settled).union(listings)
+    spans = packed.each_target(by_block, partial(_repeated_spans, width), minimizers.TEXT_SPANS)
+    return _gathered(spans, "text_id")
 
 
 def _block(width: int, texts: pa.Table) -> pa.Table:
@@ -182,25 +184,38 @@ def _compare_neighbours(
     runs = run_bounds(prefixes)
     first_owners = np.minimum.reduceat(owners, runs[:-1])
     repeated = owners > np.repeat(first_owners, np.diff(runs))
-    undecided = ~repeated
-    undecided[runs[1] : runs[-2]] = False
-    yield number, _BORDERS, np.array([prefixes[[0, -1]], first_owners[[0, -1]]])
-    verdicts = (_REPEATED, offsets[None], repeated), (_UNDECIDED, suffixes, undecided)
-    for tag, records, chosen in verdicts:
-        parts = enumerate(packed.dealt(records[:, chosen], senders[chosen], blocks))
-        yield from ((block, tag, part) for block, part in parts if part.size)
-
-
-def _repeated_spans(
-    width: int, first_owners: dict[int, int], block: int, received: packed.Received
-) -> pa.Table:
+    yield from _tell_blocks(blocks, senders[repeated], offsets[repeated])
+    for side, run in enumerate(sorted({0, len(first_owners) - 1})):
+        border, members = 2 * number + side, np.arange(runs[run], runs[run + 1])
+        undecided = members[~repeated[members]]
+        yield int(prefixes[runs[run]]), _BORDERS, np.array([[border], [first_owners[run]]])
+        yield border, _UNDECIDED, np.array([senders[undecided], offsets[undecided]])
+
+
+def _beaten_borders(prefix: int, received: packed.Received) -> Iterator[packed.Row]:
+    """Compare the first owners of a prefix. However frequent it is, each range sends just one."""
+    borders, owners = packed.side_by_side(received)[1]
+    first = owners.min(keepdims=True)
+    return ((border, _BEATEN, first[None]) for border in borders[owners > first].tolist())
+
+
+def _settle_border(blocks: int, border: int, received: packed.Received) -> Iterator[packed.Row]:
+    (_, (senders, offsets)), *earlier_owners = received
+    if earlier_owners:
+        yield from _tell_blocks(blocks, senders, offsets)
+
+
+def _tell_blocks(blocks: int, senders: np.ndarray, offsets: np.ndarray) -> Iterator[packed.Row]:
+    parts = enumerate(packed.dealt(offsets[None], senders, blocks))
+    return ((block, _REPEATED, part) for block, part in parts if part.size)
+
+
+def _repeated_spans(width: int, block: int, received: packed.Received) -> pa.Table:
     (_, (text_ids, sizes)), *findings = received
     bounds = bounds_of(sizes)
     repeated = np.zeros(bounds[-1], bool)
-    for tag, records in findings:
-        if tag == _UNDECIDED:
-            records = records[:, records[2] > [first_owners[prefix] for prefix in records[1]]]
-        repeated[records[0]] = True
+    for _, (found,) in findings:
+        repeated[found] = True
     offsets = np.flatnonzero(repeated)
     texts = np.searchsorted(bounds, offsets, "right") - 1
     runs = run_bounds(offsets + texts - np.arange(len(offsets)))
