@@ -16,14 +16,15 @@ SHORTEST_SEGMENT = 6
 PENALTY_FACTOR = 3.0
 
 
-def continued(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """Key and sales of both panels, each key once. Where both have a key, ``history`` wins."""
+def continued(history: DataFrame, recent: DataFrame, *others: str) -> DataFrame:
+    """Key, sales and ``others`` of both panels, each key once. In a shared key, history wins."""
+    values = ["sales", *others]
     ranked = [
-        rows.select(*PANEL_KEY, "sales", F.lit(rank).alias("rank"))
+        rows.select(*PANEL_KEY, *values, F.lit(rank).alias("rank"))
         for rank, rows in enumerate((history, recent))
     ]
-    sales = F.min_by("sales", "rank").alias("sales")
-    return DataFrame.union(*ranked).groupBy(*PANEL_KEY).agg(sales)
+    winners = (F.min_by(name, "rank").alias(name) for name in values)
+    return DataFrame.union(*ranked).groupBy(*PANEL_KEY).agg(*winners)
 
 
 def without_season(panel: DataFrame, history: DataFrame) -> DataFrame:

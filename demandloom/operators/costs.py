@@ -83,7 +83,12 @@ def cheapest_multipliers(priced: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
+def row_cost(forecast: Column) -> Column:
+    """What a forecast's units too many or too few cost; null without sales."""
+    excess = forecast - F.col("sales")
+    return F.greatest(excess * F.col("over_cost"), -excess * F.col("short_cost"))
+
+
 def total_cost(forecast: Column) -> Column:
     """Aggregate: what a forecast's units too many and too few cost, row by row."""
-    excess = forecast - F.col("sales")
-    return F.sum(F.greatest(excess * F.col("over_cost"), -excess * F.col("short_cost")))
+    return F.sum(row_cost(forecast))

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators import change_points, correlations, diagnostics, factors, features
+from demandloom.operators import (
+    change_points,
+    correlations,
+    diagnostics,
+    factors,
+    features,
+    shared_shifts,
+)
 from demandloom.plans.preparation import open_codes
 from demandloom.schemas import MODEL_INPUTS
 from demandloom.sources.models import read_dictionaries
@@ -38,6 +45,20 @@ def series_change_points(
     return change_points.level_segments(values, shortest, penalty_factor)
 
 
+def shared_level_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    false_alarm_rate: float = shared_shifts.FALSE_ALARM_RATE,
+) -> DataFrame:
+    """In which quarters more of a brand's or region's series shifted than chance explains.
+
+    Such a shift has a common cause, like a launch or a closed dealer network, and the models need
+    it as an input or a retraining. Shifts that the whole market has alike are not marked.
+    """
+    return shared_shifts.shifts_by_group(series_change_points(spark, data_dir), false_alarm_rate)
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 24) -> DataFrame:
     """Every series' autocorrelation, a guide to moving-average and seasonal orders."""
     return diagnostics.autocorrelation(Tables(spark, data_dir).history("sales"), max_lag)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.arithmetic import not_negative
-from demandloom.operators import accuracy, cost_regression, costs, features
+from demandloom.operators import accuracy, cost_regression, costs, features, stock_orders
+from demandloom.operators.change_points import continued
 from demandloom.operators.joins import broadcast_if_small
 from demandloom.operators.panel import since_start_of, with_sales
 from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
@@ -71,6 +72,31 @@ def cost_aware_forecasts(
     return coefficients.join(learned, "brand").join(tested, "brand", "left").fillna(0)
 
 
+def plan_stock_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model: str = accuracy.CHAMPION,
+    policy: stock_orders.OrderPolicy = stock_orders.DEFAULT_POLICY,
+) -> DataFrame:
+    """Turn a model's current forecasts into the units to order, saved as ``stock_orders``.
+
+    Each brand's factor is learned anew for every month from earlier months alone. Rows without
+    sales are the orders to place; the others show what the rule would really have saved. A missing
+    price is the brand's mean from before the first forecast.
+    """
+    tables = Tables(spark, data_dir)
+    log, history = tables.raw("forecast_log"), tables.raw("monthly_demand")
+    actuals = continued(history, tables.raw("recent_demand"), "price_avg")
+    before = tables.history("price_avg").where(~since_start_of(log))
+    priced = costs.with_unit_costs(
+        actuals.where(since_start_of(log)), before, tables.raw("brand_catalog")
+    )
+    orders = stock_orders.plan_orders(accuracy.current_forecasts(log, model), priced, policy)
+    return Workspace(spark, output_dir).table("stock_orders").replace(orders).read()
+
+
 def _live_forecasts(log: DataFrame, priced: DataFrame) -> DataFrame:
     """The live model's priced pairs, as issued and ``uplifted`` by its season's best multiplier."""
     issued = accuracy.current_forecasts(log, accuracy.CHAMPION)
