@@ -2,6 +2,7 @@
 
 Equal windows have the same smallest hash among their shorter substrings. A window whose minimizer
 is found in no other text is therefore unique, and that is known from about one record in seven.
+Smallest hashes also tell where to cut the rest, so that near copies fall into equal parts.
 """
 
 import math
@@ -14,13 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.llm import packed
-from demandloom.llm.batches import chained_hash, flat_bytes, run_bounds, sliced
+from demandloom.llm.batches import (
+    binary_array,
+    bounds_of,
+    chained_hash,
+    flat_bytes,
+    ranges,
+    run_bounds,
+    sliced,
+)
 
 TEXT_SPANS = "text_id long, start long, end long"
 
 _RECORDS_PER_GROUP = 1 << 19
 _SLICE_BYTES = 4 << 20
 _CACHED_BYTES = 64 << 10
+_CUT_BYTES = 256 << 10
 _SHARED, _UNKNOWN = range(2)
 _TEXT, _START, _WINDOWS, _HASH = range(4)
 
@@ -49,12 +59,54 @@ def possibly_shared(texts: DataFrame, width: int) -> DataFrame:
     return packed.each_target(anchors, spans, TEXT_SPANS)
 
 
+def cut_by_content(parts: DataFrame, width: int) -> DataFrame:
+    """Cut each row's ``bytes`` into overlapping parts that hold each of its windows once.
+
+    A part begins at a window whose hash is the smallest of those around it (Bjørner et al., 2010).
+    Texts that share a stretch therefore share its inner parts, wherever they differ. Rows have at
+    least ``width`` bytes. ``start`` moves with each cut, and other columns are repeated.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "bytes", _CUT_BYTES):
+            data, bounds = flat_bytes(batch["bytes"])
+            starts = np.union1d(_local_minima(data, bounds, width), bounds[:-1])
+            rows = np.searchsorted(bounds, starts, "right") - 1
+            ends = np.minimum(np.append(starts[1:], len(data)) + width - 1, bounds[rows + 1])
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns = {name: own.take(rows) for name, own in columns.items() if name != "bytes"}
+            columns["start"] = (columns["start"].to_numpy() + starts - bounds[rows]).astype("i4")
+            columns["bytes"] = binary_array(
+                data[ranges(starts, ends - starts)], bounds_of(ends - starts)
+            )
+            yield pa.record_batch(columns, schema=batch.schema)
+
+    return parts.mapInArrow(cut, parts.schema)
+
+
+def _local_minima(data: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The windows with the first smallest hash within a reach that meets no other text's."""
+    reach, none = max(width * 3 // 4, 1), np.iinfo(np.uint64).max
+    hashes = np.full(len(data) + 2 * reach, none, np.uint64)
+    own = hashes[reach:-reach]
+    own[:] = window_hashes(data, width, slice(len(data)))
+    own[bounds[1:, None] - np.arange(1, width)] = none
+    least = _sliding_minima(hashes, reach)
+    return np.flatnonzero((own < least[: len(data)]) & (own <= least[reach + 1 :]))
+
+
+def _sliding_minima(values: np.ndarray, span: int) -> np.ndarray:
+    """The least of every ``span`` consecutive values."""
+    covered = 1
+    while step := min(covered, span - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _minimizers(texts: pa.RecordBatch, width: int, substring: int) -> np.ndarray:
     """A record for each run of windows with the same minimizer."""
     data, bounds = flat_bytes(texts["bytes"])
-    least, covered = window_hashes(data, substring, slice(len(data))), 1
-    while step := min(covered, width - substring + 1 - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    least = _sliding_minima(window_hashes(data, substring, slice(len(data))), width - substring + 1)
     ends = bounds[1:] - width + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[run_bounds(least)] = is_cut[bounds] = is_cut[ends] = True

@@ -1,8 +1,9 @@
 """Removal of the byte strings that an earlier document already has, through a suffix array.
 
 Sorting suffixes shuffles many bytes for each byte of text, so the text is first reduced without
-loss: copies collapse, and what provably occurs in one text only is set aside. All the rest is
-suffix-sorted, and neighbours in that order decide what is removed (Lee et al., 2022).
+loss: copies collapse, what provably occurs in one text only is set aside, and the equal parts of
+near copies collapse in turn. All the rest is suffix-sorted, and neighbours in that order decide
+what is removed (Lee et al., 2022).
 """
 
 import math
@@ -37,7 +38,7 @@ _TEXTS, _REPEATED, _UNDECIDED, _BORDERS, _BEATEN = -2, 0, 1, 2, 3
 _STARTS_WINDOW = 2
 _PIECES_PER_BLOCK = 8
 _RECORDS_PER_ROW = 256
-_PASSES = 4
+_PASSES = 2
 _ALPHABET = 257
 
 
@@ -63,9 +64,12 @@ def remove_repeated_spans(
     spans = F.transform(starts, lambda start: span(start, start + stride + width - 1))
 
     def in_pieces(pieces: DataFrame) -> DataFrame:
-        shared = _gathered(minimizers.possibly_shared(pieces, width), "text_id")
+        # Lists do not shrink before a shuffle, so they are only built after it.
+        found = minimizers.possibly_shared(pieces, width).repartition("text_id")
+        shared = _gathered(found, "text_id")
         suspects = pieces.join(scratch.store(shared), "text_id")
-        segments = scratch.store(_parts(suspects.withColumnRenamed("text_id", "parent")))
+        stretches = _parts(suspects.withColumnRenamed("text_id", "parent"))
+        segments = scratch.store(minimizers.cut_by_content(stretches, width))
         scratch.release(pieces)
         sort = partial(_by_suffix_array, width, block_bytes, scratch)
         return _once_per_copy(segments, sort, scratch).withColumnRenamed("parent", "text_id")
@@ -88,8 +92,7 @@ def _parts(texts: DataFrame) -> DataFrame:
 
         return F.transform("spans", part)
 
-    parts = texts.select("parent", "owner", F.inline(computed_once(F.col("bytes"), cut)))
-    return parts.withColumns({"size": F.length("bytes"), "digest": F.unhex(F.sha2("bytes", 256))})
+    return texts.select("parent", "owner", F.inline(computed_once(F.col("bytes"), cut)))
 
 
 def _gathered(spans: DataFrame, key: str) -> DataFrame:
@@ -105,12 +108,13 @@ def _once_per_copy(
 
     A part with a later owner goes as a whole.
     """
-    distinct = parts.groupBy("digest", "size").agg(
+    named = parts.withColumns({"size": F.length("bytes"), "digest": F.unhex(F.sha2("bytes", 256))})
+    distinct = named.groupBy("digest", "size").agg(
         F.min("owner").alias("owner"), F.first("bytes").alias("bytes")
     )
     distinct = scratch.store_with_ids(distinct, "text_id")
     firsts = scratch.store(distinct.select("digest", "text_id", F.col("owner").alias("first")))
-    places = scratch.store(parts.drop("bytes"))
+    places = scratch.store(named.drop("bytes"))
     scratch.release(parts)
     verdicts = firsts.join(search(distinct), "text_id", "left")
     judged = salted_join(places, verdicts, ["digest"], "parent")
