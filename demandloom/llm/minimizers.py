@@ -47,7 +47,8 @@ def window_hashes(data: np.ndarray, width: int, at: np.ndarray | slice) -> np.nd
 def possibly_shared(texts: DataFrame, width: int) -> DataFrame:
     """Spans (``text_id``, ``start``, ``end``) that cover every window found in several texts.
 
-    ``texts`` is a stored table of ``text_id``, ``size`` and at least ``width`` ``bytes``.
+    ``texts`` is a stored table of ``text_id``, ``size`` and at least ``width`` ``bytes``. The
+    spans of a text neither overlap nor touch.
     """
     substring = math.ceil(width * 3 / 4)
     records = (texts.agg(F.sum("size")).first()[0] or 0) * 2 / (width - substring + 2)
@@ -55,8 +56,8 @@ def possibly_shared(texts: DataFrame, width: int) -> DataFrame:
     anchors = texts.select("text_id", "bytes").mapInArrow(
         partial(_deal_minimizers, width, substring, groups), packed.SCHEMA
     )
-    spans = partial(_shared_spans, width)
-    return packed.each_target(anchors, spans, TEXT_SPANS)
+    by_text = packed.each_target(anchors, partial(_shared_runs, groups))
+    return packed.each_target(by_text, partial(_joined_runs, width), TEXT_SPANS)
 
 
 def cut_by_content(parts: DataFrame, width: int) -> DataFrame:
@@ -153,11 +154,23 @@ def _deal_minimizers(
         yield from packed.to_table(rows).to_batches()
 
 
-def _shared_spans(width: int, group: int, received: packed.Received) -> pa.Table:
+def _shared_runs(groups: int, group: int, received: packed.Received) -> Iterator[packed.Row]:
+    """Send each run of windows whose minimizer is shared to the group of its text."""
     found = [records for tag, records in received if tag == _SHARED]
     del received[: len(found)]
     if received:
         records, is_shared = _by_hash(packed.side_by_side(received)[1])
         found.append(records[:_HASH, is_shared & (records[_WINDOWS] > 0)])
-    texts, starts, windows = np.hstack(found)
-    return pa.table({"text_id": texts, "start": starts, "end": starts + windows + width - 1})
+    runs = np.hstack(found)
+    targets = chained_hash([runs[_TEXT].astype(np.uint64)]) % np.uint64(groups)
+    parts = enumerate(packed.dealt(runs, targets.astype(np.int64), groups))
+    return ((target, group, part) for target, part in parts if part.size)
+
+
+def _joined_runs(width: int, group: int, received: packed.Received) -> pa.Table:
+    runs = packed.side_by_side(received)[1]
+    texts, starts, windows = runs.take(packed.sort_order(runs[_TEXT], runs[_START]), axis=1)
+    ends = starts + windows + width - 1
+    is_apart = (texts[1:] != texts[:-1]) | (starts[1:] > ends[:-1])
+    opens, closes = np.append(True, is_apart), np.append(is_apart, True)
+    return pa.table({"text_id": texts[opens], "start": starts[opens], "end": ends[closes]})

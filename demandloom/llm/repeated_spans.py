@@ -64,9 +64,8 @@ def remove_repeated_spans(
     spans = F.transform(starts, lambda start: span(start, start + stride + width - 1))
 
     def in_pieces(pieces: DataFrame) -> DataFrame:
-        # Lists do not shrink before a shuffle, so they are only built after it.
-        found = minimizers.possibly_shared(pieces, width).repartition("text_id")
-        shared = _gathered(found, "text_id")
+        found = minimizers.possibly_shared(pieces, width).groupBy("text_id")
+        shared = found.agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
         suspects = pieces.join(scratch.store(shared), "text_id")
         stretches = _parts(suspects.withColumnRenamed("text_id", "parent"))
         segments = scratch.store(minimizers.cut_by_content(stretches, width))
