@@ -68,12 +68,13 @@ def remove_repeated_spans(
         shared = found.agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
         suspects = pieces.join(scratch.store(shared), "text_id")
         stretches = _parts(suspects.withColumnRenamed("text_id", "parent"))
-        segments = scratch.store(minimizers.cut_by_content(stretches, width))
+        segments = scratch.store(_with_digests(minimizers.cut_by_content(stretches, width)))
         scratch.release(pieces)
         sort = partial(_by_suffix_array, width, block_bytes, scratch)
         return _once_per_copy(segments, sort, scratch).withColumnRenamed("parent", "text_id")
 
-    removed = _once_per_copy(_parts(texts.withColumn("spans", spans)), in_pieces, scratch)
+    all_pieces = _with_digests(_parts(texts.withColumn("spans", spans)))
+    removed = _once_per_copy(all_pieces, in_pieces, scratch)
     scratch.keep_only(removed)
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("parent"))
     spans = F.coalesce("spans", F.array().cast(SPANS))
@@ -94,6 +95,10 @@ def _parts(texts: DataFrame) -> DataFrame:
     return texts.select("parent", "owner", F.inline(computed_once(F.col("bytes"), cut)))
 
 
+def _with_digests(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({"size": F.length("bytes"), "digest": F.unhex(F.sha2("bytes", 256))})
+
+
 def _gathered(spans: DataFrame, key: str) -> DataFrame:
     """The rows of ``start`` and ``end`` of each text as its maximal ``spans``."""
     listed = F.collect_set(span(F.col("start"), F.col("end")))
@@ -107,13 +112,12 @@ def _once_per_copy(
 
     A part with a later owner goes as a whole.
     """
-    named = parts.withColumns({"size": F.length("bytes"), "digest": F.unhex(F.sha2("bytes", 256))})
-    distinct = named.groupBy("digest", "size").agg(
+    distinct = parts.groupBy("digest", "size").agg(
         F.min("owner").alias("owner"), F.first("bytes").alias("bytes")
     )
     distinct = scratch.store_with_ids(distinct, "text_id")
     firsts = scratch.store(distinct.select("digest", "text_id", F.col("owner").alias("first")))
-    places = scratch.store(named.drop("bytes"))
+    places = scratch.store(parts.drop("bytes"))
     scratch.release(parts)
     verdicts = firsts.join(search(distinct), "text_id", "left")
     judged = salted_join(places, verdicts, ["digest"], "parent")
