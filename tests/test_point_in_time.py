@@ -121,3 +121,10 @@ def test_the_bucketed_copy_follows_a_file_that_is_rewritten_in_place(spark, tmp_
         shutil.copytree(written, tmp_path / "data", dirs_exist_ok=True)
         history = Tables(spark, f"{tmp_path}/data").raw("monthly_demand")
         assert values(BatchKeys(keys).source_rows(history, copy), "sales") == [(sales,)]
+
+
+def test_a_longer_history_gets_more_buckets_and_not_larger_ones(spark, plan_of):
+    rows = panel_frame(spark, series_rows([1, 2]))
+    table = Workspace(spark).series_table("long").replace(rows, expected_rows=10_000_000)
+    one_series = table.read_series([("a", "b")]).groupBy("series").count()
+    assert "SelectedBucketsCount: 1 out of 20" in plan_of(one_series)
