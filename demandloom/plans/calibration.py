@@ -54,7 +54,7 @@ def calibrate_tree_intervals(
     ``bounded_forecast_coverage`` reports how the bounds held in the test year.
     """
     workspace, history = Workspace(spark, output_dir), Tables(spark, data_dir).history()
-    known = checkpoint(history.where(split.before_test()))
+    known = _with_lags(history.where(split.before_test()))
     if not use_saved:
         _fit_and_calibrate(workspace, BOUNDED_MODEL, "backtest_errors", known, settings, cuts)
     bounded = _bounded_forecasts(workspace, BOUNDED_MODEL, known)
@@ -88,7 +88,7 @@ def issue_bounded_forecasts(
     A rerun issues only the forecasts whose figure or bounds have changed.
     """
     check_horizon(horizon)
-    workspace, known = Workspace(spark, output_dir), checkpoint(Tables(spark, data_dir).history())
+    workspace, known = Workspace(spark, output_dir), _with_lags(Tables(spark, data_dir).history())
     if not use_saved:
         errors_table = "planning_backtest_errors"
         _fit_and_calibrate(workspace, PLANNING_MODEL, errors_table, known, settings, cuts)
@@ -98,6 +98,16 @@ def issue_bounded_forecasts(
     return issue(workspace, checkpoint(described)).select("model", *PANEL_KEY, *figures)
 
 
+def _with_lags(panel: DataFrame) -> DataFrame:
+    """Lags only look back, so one stored table has the features of every cut."""
+    return _stored(panel.withColumns(features.lag_columns()))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as Parquet, which takes far less disk than a checkpoint."""
+    return Workspace(rows.sparkSession).table("rows").replace(rows).read()
+
+
 def _bounded_forecasts(
     workspace: Workspace, name: str, known: DataFrame, horizon: int = _HORIZON
 ) -> DataFrame:
@@ -117,7 +127,7 @@ def _fit_and_calibrate(
     def backtest(cut: date) -> DataFrame:
         seen = known.where(F.col("date") <= cut)
         forecasts = _forecast(*_fit(seen, settings), seen).withColumn("cut_date", F.lit(cut))
-        return checkpoint(conformal.score_errors(forecasts, known.where(F.col("date") > cut)))
+        return _stored(conformal.score_errors(forecasts, known.where(F.col("date") > cut)))
 
     backtests = {cut: partial(backtest, cut) for cut in _cut_dates(known)[:cuts]}
     final = partial(_fit, known, settings)
@@ -132,15 +142,14 @@ def _fit_and_calibrate(
 
 def _cut_dates(known: DataFrame) -> list[date]:
     """Where the training months of the expanding folds end, latest first."""
-    lagged = known.withColumns(features.lag_columns(mean_spans=(), std_spans=()))
-    learnable = with_sales(lagged).dropna(subset=[f"lag_{lag}" for lag in features.LAGS])
+    learnable = with_sales(known).dropna(subset=[f"lag_{lag}" for lag in features.LAGS])
     return sorted((fold.train_to for fold in splits.fold_ranges(learnable).collect()), reverse=True)
 
 
 def _fit(seen: DataFrame, settings: TreeSettings) -> tuple[TreeModel, StoredTable]:
     codes = Workspace(seen.sparkSession).table("codes", partition_by="category")
     dictionaries = read_dictionaries(codes.replace(encoding.fit_codes(seen)))
-    return trees.fit_trees(checkpoint(features.feature_rows(seen, dictionaries)), settings), codes
+    return trees.fit_trees(features.complete_rows(seen, dictionaries), settings), codes
 
 
 def _forecast(
