@@ -1,51 +1,86 @@
-"""A task's share of an asymmetric absolute cost, smoothed so that Newton's method applies."""
+"""A task's share of an asymmetric absolute cost, smoothed so that Newton's method applies.
+
+A block holds some rows of one group, with a line for each input, the target and the two unit costs.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 
+# The figures of this many rows at all points stay in a core's cache.
+_BLOCK_ROWS = 2048
 
-def partial_sums(probes: Broadcast, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up ``measure`` over a partition, for the groups that ``probes`` has arguments for.
 
-    A batch has the columns ``group``, the inputs, the target and the two unit costs.
-    """
+def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of a ``group`` and numbers into blocks, each with its count of ``lines``."""
+    schema = pa.schema({"group": pa.string(), "lines": pa.int32(), "numbers": pa.binary()})
+    for batch in batches:
+        groups = batch["group"].dictionary_encode("encode")
+        codes, names = groups.indices.to_numpy(), groups.dictionary.to_pylist()
+        numbers = np.array([own.to_numpy(zero_copy_only=False) for own in batch.columns[1:]])
+        starts = np.union1d(np.flatnonzero(np.diff(codes)) + 1, range(0, len(codes), _BLOCK_ROWS))
+        blocks = [own.tobytes() for own in np.hsplit(numbers, starts[1:])]
+        columns = [[names[code] for code in codes[starts]], [len(numbers)] * len(blocks), blocks]
+        yield pa.record_batch(columns, schema=schema)
+
+
+def partial_sums(
+    step: Callable, arguments: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up ``step`` over a partition's blocks, for the groups that have ``arguments``."""
     sums = defaultdict(float)
     for batch in batches:
-        rows = batch.drop(columns="group").to_numpy()
-        for group, own in batch.groupby("group").indices.items():
-            if group in probes.value:
-                sums[group] += measure(rows[own], *probes.value[group])
+        for group, lines, numbers in zip(batch["group"].to_pylist(), *batch.columns[1:]):
+            if group in arguments.value:
+                block = np.frombuffer(numbers.as_buffer()).reshape(lines.as_py(), -1)
+                sums[group] += step(block, *arguments.value[group])
     if sums:
-        yield pd.DataFrame({"group": list(sums), "sums": [own.ravel() for own in sums.values()]})
+        yield pa.record_batch([pa.array(sums, pa.string()), list(sums.values())], ["group", "sums"])
+
+
+def cross_products(block: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The number of rows, then the products of the inputs and the target around ``centre``."""
+    centred = block[:-2] - centre[:, None]
+    return np.append(block.shape[1], centred @ centred.T)
 
 
 def measure(
-    rows: np.ndarray, basis: np.ndarray, points: np.ndarray, smoothings: np.ndarray, reach: float
+    block: np.ndarray, basis: np.ndarray, points: np.ndarray, smoothings: np.ndarray, reach: float
 ) -> np.ndarray:
-    """For each point and smoothing: cost, smoothed cost, its gradient and its Hessian's triangle.
+    """Per point: cost, smoothed cost, its gradient and Hessian's triangle, then a sharper gradient.
 
+    The last is under the second of the two ``smoothings``.
     ``basis`` turns a point into an intercept and coefficients. The smoothing is the log barrier of
     the linear program with its slack variables minimised out, so rows keep no state of their own.
     A barrier pushes an error that costs nothing towards infinity. A surcharge that shrinks with
     the smoothing holds it near ``reach``.
     """
-    inputs = basis[0] + rows[:, :-3] @ basis[1:]
-    target, over_cost, short_cost = rows[:, -3:].T
-    residual, smoothing = target - points @ inputs.T, smoothings[:, None]
-    weight, tilt = (short_cost + over_cost) / 2 + smoothing / reach, (short_cost - over_cost) / 2
-    kink = weight * residual
-    root = np.sqrt(kink**2 + smoothing**2)
-    bound = root + smoothing
-    left, right = np.triu_indices(inputs.shape[1])
+    inputs = basis[0][:, None] + basis[1:].T @ block[:-3]
+    target, over_cost, short_cost = block[-3:]
+    residual = target - points @ inputs
+    mean_cost, tilt = (short_cost + over_cost) / 2, (short_cost - over_cost) / 2
+
+    def smoothed(smoothing: float) -> tuple[np.ndarray, ...]:
+        weight = mean_cost + smoothing / reach
+        kink = weight * residual
+        root = np.sqrt(kink * kink + smoothing**2)
+        bound = root + smoothing
+        share = weight / bound
+        return -((share * kink + tilt) @ inputs.T), bound, share, weight, root
+
+    smoothing, sharper = smoothings
+    gradient, bound, share, weight, root = smoothed(smoothing)
+    barrier = smoothing * np.log(bound * (1 / smoothing)).sum(axis=1)
+    products = np.vstack([line * inputs[first:] for first, line in enumerate(inputs)])
     return np.column_stack(
         [
-            np.maximum(short_cost * residual, -over_cost * residual).sum(axis=1),
-            (bound - smoothing * np.log(bound / smoothing) + tilt * residual).sum(axis=1),
-            -(weight * kink / bound + tilt) @ inputs,
-            (weight**2 * smoothing / (bound * root)) @ (inputs[:, left] * inputs[:, right]),
+            np.abs(residual) @ mean_cost + residual @ tilt,
+            bound.sum(axis=1) - barrier + residual @ tilt,
+            gradient,
+            (share * (weight * smoothing) / root) @ products.T,
+            smoothed(sharper)[0],
         ]
-    )
+    ).ravel()

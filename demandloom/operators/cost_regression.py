@@ -3,14 +3,13 @@
 This is quantile regression with a weight and a quantile for each row (Koenker and Bassett, 1978),
 solved by an interior-point method: Newton steps on a smoothed cost whose smoothing shrinks.
 A pass over the rows adds up gradients and Hessians for all groups and several step lengths at
-once. The rows are never shuffled, so a group may be of any size, and the driver holds only one
-small matrix per group. Groups are taken to be few, like brands.
+once. The rows are packed into blocks for all passes and never shuffled, so a group may be of any
+size, and the driver holds only one small matrix per group. Groups are taken to be few, like brands.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -51,15 +50,19 @@ def fit_cheapest(
     matrix = rows.select(
         F.col(group).alias("group"), *(F.col(name).cast("double") for name in numbers)
     )
-    with cached(matrix.sortWithinPartitions("group")) as laid_out:
-        searches = _least_squares_starts(laid_out, inputs, tolerance)
+    blocks = matrix.sortWithinPartitions("group").mapInArrow(
+        smoothed_cost.to_blocks, "group string, lines int, numbers binary"
+    )
+    with cached(blocks) as laid_out:
+        searches = _least_squares_starts(laid_out, _centres(matrix, [*inputs, "sales"]), tolerance)
         for passes in range(_MOST_PASSES):
             running = {name: search for name, search in searches.items() if not search.is_done}
             if not running:
                 log.info("Fitted %d groups in %d passes.", len(searches), passes)
                 break
-            for name, sums in _measure(laid_out, running):
-                running[name].advance(np.array(sums))
+            probes = {name: search.probes() for name, search in running.items()}
+            for name, sums in _add_up(laid_out, smoothed_cost.measure, probes).items():
+                running[name].advance(sums)
         else:
             raise ArithmeticError(f"The fit of {sorted(running)} has not converged.")
     names = ["intercept", *(f"coef_{name}" for name in inputs)]
@@ -95,17 +98,16 @@ class Search:
 
     def probes(self) -> tuple:
         """The arguments of ``smoothed_cost.measure``: every step length under both smoothings."""
-        points = self._point + np.outer(np.tile(_STEPS, len(_SHRINKING)), self._direction)
-        smoothings = np.repeat(_SHRINKING * (self._smoothing or 1.0), len(_STEPS))
-        return self._basis, points, smoothings, self._reach
+        points = self._point + np.outer(_STEPS, self._direction)
+        return self._basis, points, _SHRINKING * (self._smoothing or 1.0), self._reach
 
     def advance(self, sums: np.ndarray) -> None:
         """Move to the best of the measured ``probes``, and choose the next direction."""
-        present, sharper = sums.reshape(len(_SHRINKING), len(_STEPS), -1)
+        present, sharper = np.hsplit(sums.reshape(len(_STEPS), -1), [-len(self._point)])
         best = np.nanargmin(present[:, 1])
         self._point = self._point + _STEPS[best] * self._direction
         cost_per_row = present[best, 0] / self.rows
-        direction, promise = self._newton(present[best], present[best])
+        direction, promise = self._newton(present[best, 2 : 2 + len(self._point)], present[best])
         if cost_per_row <= _NEGLIGIBLE:
             self.is_done = True
         elif self._smoothing is None:
@@ -121,46 +123,48 @@ class Search:
             reach = _STEPS[-2] * np.linalg.norm(self._direction) / np.linalg.norm(direction)
             self._direction = direction * min(reach, 1.0)
 
-    def _newton(self, for_slope: np.ndarray, for_curvature: np.ndarray) -> tuple[np.ndarray, float]:
+    def _newton(self, gradient: np.ndarray, for_curvature: np.ndarray) -> tuple[np.ndarray, float]:
         """A Newton step, and twice the fall in cost that it promises."""
         size = len(self._point)
-        gradient, hessian = for_slope[2 : 2 + size], _symmetric(for_curvature[2 + size :], size)
+        hessian = _symmetric(for_curvature[2 + size :], size)
         step = -np.linalg.solve(hessian + _RIDGE * hessian.trace() * np.eye(size), gradient)
         return step, -gradient @ step
 
 
-def _least_squares_starts(
-    rows: DataFrame, inputs: Sequence[str], tolerance: float
-) -> dict[str, Search]:
-    columns = [*inputs, "sales"]
-    pairs = combinations_with_replacement(columns, 2)
-    moments = rows.groupBy("group").agg(
-        F.count("*"),
-        F.array(*map(F.avg, columns)),
-        F.array(*(F.covar_pop(*pair) for pair in pairs)),
-    )
-    groups = moments.limit(MAX_GROUPS + 1).collect()
+def _centres(rows: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """Each group's means. That of a constant is exact, so that it gets no variance by rounding."""
+    means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in columns]
+    groups = rows.groupBy("group").agg(F.array(*means)).limit(MAX_GROUPS + 1).collect()
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"One call fits at most {MAX_GROUPS} groups; pass them in several parts.")
-    return {
-        name: Search(count, np.array(means), _symmetric(triangle, len(columns)), tolerance)
-        for name, count, means, triangle in groups
-    }
-
-
-def _measure(rows: DataFrame, searches: dict[str, Search]) -> list:
-    """One pass: each group with the sums over its rows, which Spark adds up cell by cell."""
-    context = rows.sparkSession.sparkContext
-    probes = context.broadcast({name: search.probes() for name, search in searches.items()})
-    shares = rows.mapInPandas(
-        partial(smoothed_cost.partial_sums, probes), "group string, sums array<double>"
+    return {name: np.array(centre) for name, centre in groups}
+
+
+def _least_squares_starts(
+    blocks: DataFrame, centres: dict[str, np.ndarray], tolerance: float
+) -> dict[str, Search]:
+    arguments, searches = {name: (centre,) for name, centre in centres.items()}, {}
+    for name, sums in _add_up(blocks, smoothed_cost.cross_products, arguments).items():
+        covariance = sums[1:].reshape(len(centres[name]), -1) / sums[0]
+        searches[name] = Search(int(sums[0]), centres[name], covariance, tolerance)
+    return searches
+
+
+def _add_up(blocks: DataFrame, step: Callable, arguments: dict) -> dict[str, np.ndarray]:
+    """One pass: each group's sums of ``step`` over its blocks, which Spark adds up cell by cell."""
+    shared = blocks.sparkSession.sparkContext.broadcast(arguments)
+    shares = blocks.mapInArrow(
+        partial(smoothed_cost.partial_sums, step, shared), "group string, sums array<double>"
     )
     cells = shares.select("group", F.posexplode("sums").alias("cell", "share"))
     try:
         totals = cells.groupBy("group", "cell").agg(F.sum("share").alias("total")).toArrow()
     finally:
-        probes.destroy()
-    return list(totals.sort_by("cell").to_pandas().groupby("group")["total"])
+        shared.destroy()
+    groups = totals.sort_by("cell").group_by("group", use_threads=False)
+    listed = groups.aggregate([("total", "list")])
+    sums = (own.values.to_numpy() for own in listed["total_list"])
+    return dict(zip(listed["group"].to_pylist(), sums))
 
 
 def _whitening(covariance: np.ndarray) -> np.ndarray:

@@ -62,6 +62,17 @@ def test_small_and_degenerate_groups_reach_their_exact_optimum(spark):
             assert cost(own, design @ coefficients) <= 1.001 * lowest_cost(own, design) + len(own)
 
 
+def test_passes_read_blocks_and_lose_no_row(spark, monkeypatch):
+    held, cached = [], cost_regression.cached
+    monkeypatch.setattr(cost_regression, "cached", lambda own: held.append(own) or cached(own))
+    rows = sample(9000, 1).assign(name=["a", "b", "b"] * 3000, flag=0.1)
+    fitted = cost_regression.fit_cheapest(spark.createDataFrame(rows).coalesce(1), "name", ["flag"])
+    assert {(row.name, row.train_rows, row.coef_flag) for row in fitted.collect()} == {
+        ("a", 3000, 0), ("b", 6000, 0)
+    }
+    assert held[0].count() < 10
+
+
 def test_too_many_groups_are_refused_before_they_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(cost_regression, "MAX_GROUPS", 1)
     rows = spark.createDataFrame(sample(2, 1).assign(name=["a", "b"]))
