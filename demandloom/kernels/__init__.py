@@ -1,7 +1,7 @@
 """The few numerical steps that Spark SQL cannot express, as NumPy over Arrow batches.
 
-These modules import nothing else from the library and travel inside the tasks that use them, so
-executors need NumPy and pandas but no copy of the package.
+These modules import nothing from the rest of the library and travel inside the tasks that use them,
+so executors need NumPy and pandas but no copy of the package.
 """
 
 import sys

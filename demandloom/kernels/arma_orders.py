@@ -1,4 +1,4 @@
-"""The two regressions of Hannan and Rissanen (1982), on cross products that Spark adds up."""
+"""The two regressions of Hannan and Rissanen (1982), on each series' cross products."""
 
 from itertools import product
 
@@ -16,15 +16,12 @@ _MIN_VARIANCE = 1e-8
 _RANK_TOLERANCE = 1e-10
 
 
-def lowest_aic(products: pd.Series, observations: pd.Series) -> pd.DataFrame:
+def lowest_aic(gram: np.ndarray, n: np.ndarray) -> pd.DataFrame:
     """Per series, the ARMA coefficients of lowest AIC, and their sum of ``squared_shocks``.
 
-    ``products`` is the upper triangle of the cross products of a value and its lags. A candidate
+    ``gram`` holds the cross products of a value and its lags, over ``n`` observations. A candidate
     that is not stationary, not invertible or not finite is skipped; white noise always remains.
     """
-    n, (rows, columns) = observations.to_numpy(), np.triu_indices(COLUMNS)
-    gram = np.zeros((len(n), COLUMNS, COLUMNS))
-    gram[:, rows, columns] = gram[:, columns, rows] = np.stack(products)
     gram = _with_shocks(gram)
 
     orders = sorted(product(range(MAX_P + 1), range(MAX_Q + 1)), key=sum)
@@ -64,7 +61,11 @@ def _regress(gram: np.ndarray, on: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dies_out(weights: np.ndarray) -> np.ndarray:
-    """Whether a recursion with these weights forgets its start, by its companion matrix."""
-    companion = np.tile(np.eye(weights.shape[1], k=-1), (len(weights), 1, 1))
-    companion[:, :1] = weights[:, None]
-    return np.abs(np.linalg.eigvals(companion)).max(axis=1, initial=0.0) < _MAX_ROOT
+    """Whether a recursion with these weights forgets its start, by the Schur-Cohn test."""
+    terms = -weights.T / _MAX_ROOT ** np.arange(1, weights.shape[1] + 1)[:, None]
+    dies_out = np.ones(len(weights), bool)
+    while len(terms):
+        dies_out &= np.abs(terms[-1]) < 1
+        reflection, rest = np.where(dies_out, terms[-1], 0.0), terms[:-1]
+        terms = (rest - reflection * rest[::-1]) / (1 - reflection**2)
+    return dies_out

@@ -1,23 +1,24 @@
 """Twelve month effects and a linear trend, with ARMA errors, for any number of series.
 
-The whole fit takes one shuffle. Windows give the least-squares effects and trend in closed form,
-one aggregate adds up the cross products of the errors and their lags, and the ARMA orders are
-chosen from those sums alone.
+The whole fit takes one shuffle, which gathers each series into a row. Least squares in closed form
+and the ARMA recursion then run on batches of such rows.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions import arrays, calendar
-from demandloom.kernels import arma_orders
-from demandloom.operators.panel import add_missing_months, with_sales
-from demandloom.operators.seasonal import months_ahead
+from demandloom.kernels import trend_errors
+from demandloom.operators.seasonal import gather_series, months_ahead
 
-_ARMA = "ar array<double>, ma array<double>, squared_shocks double, aic double"
-_MEMORY = max(arma_orders.MAX_P, arma_orders.MAX_Q)
+_FIT = (
+    "counts array<bigint>, mean_times array<double>, mean_sales array<double>, slope double, "
+    "time_scatter double, ar array<double>, ma array<double>, squared_shocks double, aic double, "
+    "squared_errors double, errors array<double>, shocks array<double>"
+)
+_AHEAD = "errors array<double>, variances array<double>"
 
 
 def fit_models(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,32 +28,20 @@ def fit_models(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     and ``slope`` is the growth per month from there. A missing month takes no part in the fit,
     and where it is a lag its error counts as 0.
     """
-    in_order = Window.partitionBy(*keys).orderBy("date")
-    lags = {
-        f"error_{lag}": F.zeroifnull(F.lag("error", lag).over(in_order))
-        for lag in range(arma_orders.COLUMNS)
-    }
-    products = [
-        f"sum(if(error IS NULL, 0, {left} * {right}))"
-        for left, right in combinations_with_replacement(lags, 2)
-    ]
-    months = [F.max(F.when(F.month("date") == month, F.col("month"))) for month in range(1, 13)]
-    summed = (
-        add_missing_months(_regression_errors(rows, keys), keys)
-        .withColumns(lags)
-        .groupBy(*keys)
-        .agg(
-            F.count("error").alias("observations"),
-            F.max("date").alias("last_date"),
-            F.array(*months).alias("months"),
-            F.max("slope").alias("slope"),
-            F.max("time_scatter").alias("time_scatter"),
-            F.array(*map(F.expr, products)).alias("products"),
-            F.sort_array(F.collect_list(F.struct("date", "error")))["error"].alias("errors"),
-        )
-    )
-    fit = F.pandas_udf(arma_orders.lowest_aic, _ARMA)("products", "observations")
-    fitted = summed.withColumn("fit", fit).select(*summed.columns, "fit.*")
+    return fit_gathered(gather_series(rows, keys), keys)
+
+
+def fit_gathered(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``fit_models`` for the rows of ``seasonal.gather_series``."""
+
+    def month(count: Column, index: Column) -> Column:
+        means = (F.col(f"mean_{name}")[index] for name in ("times", "sales"))
+        fields = zip((count, *means), ("count", "time", "sales"))
+        return F.when(count > 0, F.struct(*(value.alias(name) for value, name in fields)))
+
+    fit = F.pandas_udf(trend_errors.fit, _FIT)("points.time", "points.sales")
+    fitted = series.withColumn("fit", fit).select(*keys, "observations", "last_date", "fit.*")
+    fitted = fitted.withColumn("months", F.transform("counts", month))
 
     free = F.col("observations") - F.size(F.array_compact("months")) - 1
     return fitted.select(
@@ -66,10 +55,10 @@ def fit_models(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.size("ma").alias("q"),
         "ar",
         "ma",
-        _variance(F.col("products")[0], free).alias("error_variance"),
+        _variance(F.col("squared_errors"), free).alias("error_variance"),
         _variance(F.col("squared_shocks"), free - F.size("ar") - F.size("ma")).alias("sigma2"),
         "aic",
-        F.aggregate("errors", _at_rest(), _observe).alias("state"),
+        F.struct("errors", "shocks").alias("state"),
     )
 
 
@@ -80,9 +69,8 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: Column) -> DataFra
     A calendar month that never had sales is put midway between the others.
     """
     steps = F.sequence(F.lit(1), horizon)
-    errors = _unfold(F.col("state"), steps)
-    unit_shock = _observe(_at_rest(), F.lit(1.0))
-    responses = F.concat(F.array(F.lit(1.0)), _unfold(unit_shock, steps))
+    recursion = F.struct("ar", "ma", "state.errors", "state.shocks")
+    ahead = F.pandas_udf(trend_errors.unfold, _AHEAD)(recursion, horizon)
 
     def target(step: Column) -> Column:
         own = F.element_at("months", F.month(F.add_months("last_date", step)))
@@ -92,43 +80,18 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: Column) -> DataFra
         level = month["sales"] + F.col("slope") * lead
         return F.struct(level.alias("level"), leverage.alias("leverage"))
 
-    def standard_error(leverage: Column, index: Column) -> Column:
-        so_far = F.slice("responses", 1, index + 1)
-        shocks = F.col("sigma2") * arrays.dot(so_far, so_far)
-        return F.sqrt(shocks + F.col("error_variance") * leverage)
+    def standard_error(leverage: Column, variance: Column) -> Column:
+        return F.sqrt(F.col("sigma2") * variance + F.col("error_variance") * leverage)
 
-    unfolded = models.withColumn("average_month", _average_month()).withColumns(
-        {"targets": F.transform(steps, target), "errors": errors, "responses": responses}
-    )
+    unfolded = models.withColumns({"average_month": _average_month(), "ahead": ahead})
+    unfolded = unfolded.withColumn("targets", F.transform(steps, target))
     paths = {
-        "expected": F.zip_with("targets.level", "errors", lambda level, error: level + error),
-        "standard_error": F.transform("targets.leverage", standard_error),
+        "expected": F.zip_with("targets.level", "ahead.errors", lambda level, error: level + error),
+        "standard_error": F.zip_with("targets.leverage", "ahead.variances", standard_error),
     }
     return months_ahead(unfolded.withColumns(paths), keys)
 
 
-def _regression_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Least squares in two steps: centre within calendar months, then fit one slope to the rest."""
-    series, same_month = Window.partitionBy(*keys), Window.partitionBy(*keys, F.month("date"))
-    month = F.struct(
-        F.count("*").over(same_month).alias("count"),
-        F.avg(calendar.month_index()).over(same_month).alias("time"),
-        F.avg("sales").over(same_month).alias("sales"),
-    )
-    time = calendar.month_index() - F.col("month.time")
-    sales = F.col("sales") - F.col("month.sales")
-    scatter = F.sum(time * time).over(series)
-    slope = F.zeroifnull(F.try_divide(F.sum(time * sales).over(series), scatter))
-    return (
-        with_sales(rows)
-        .select(*keys, "date", "sales")
-        .repartition(*keys)
-        .withColumn("month", month)
-        .withColumns({"slope": slope, "time_scatter": scatter})
-        .withColumn("error", sales - F.col("slope") * time)
-    )
-
-
 def _variance(squares: Column, degrees_of_freedom: Column) -> Column:
     return squares / F.greatest(degrees_of_freedom, F.lit(1))
 
@@ -137,38 +100,3 @@ def _average_month() -> Column:
     seen = F.array_compact("months")
     means = [arrays.array_mean(seen[field]).alias(field) for field in ("time", "sales")]
     return F.struct(F.lit(1).cast("long").alias("count"), *means)
-
-
-def _at_rest() -> Column:
-    """The state of the recursion: the latest ``errors`` and ``shocks``, newest first."""
-    zeros = F.array_repeat(F.lit(0.0), _MEMORY).cast("array<double>")
-    return F.struct(zeros.alias("errors"), zeros.alias("shocks"))
-
-
-def _observe(state: Column, error: Column) -> Column:
-    """The state one month on. Without an ``error``, the month turns out as expected."""
-
-    def weighted(weights: str, past: str) -> Column:
-        return arrays.dot(F.col(weights), F.slice(state[past], 1, F.size(weights)))
-
-    def advanced(expected: Column) -> Column:
-        newest = {"errors": F.coalesce(error, expected), "shocks": F.zeroifnull(error - expected)}
-        return F.struct(
-            *(
-                F.slice(F.concat(F.array(value), state[past]), 1, _MEMORY).alias(past)
-                for past, value in newest.items()
-            )
-        )
-
-    return arrays.computed_once(weighted("ar", "errors") + weighted("ma", "shocks"), advanced)
-
-
-def _unfold(state: Column, steps: Column) -> Column:
-    """The errors to be expected after ``state``, one for each of ``steps``."""
-
-    def extend(states: Column, _: Column) -> Column:
-        following = _observe(F.element_at(states, -1), F.lit(None).cast("double"))
-        return F.concat(states, F.array(following))
-
-    states = F.slice(F.aggregate(steps, F.array(state), extend), 2, F.size(steps))
-    return F.transform(states, lambda reached: reached["errors"][0])

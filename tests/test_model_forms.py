@@ -93,6 +93,20 @@ def test_the_whole_fit_takes_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_the_fit_works_on_a_row_per_series_and_keeps_neighbours_apart(spark, plan_of):
+    def fitted(*names):
+        noisy = {name: CLEAN + arma_noise(len(name), 84, ar=[0.6]) for name in names}
+        rows = [row for name, y in noisy.items() for row in series_rows(y[: 20 * len(name)], name)]
+        return trend_season.fit_models(panel_frame(spark, rows).coalesce(1), SERIES_KEY)
+
+    together = fitted("a", "bbb", "cccc")
+    assert "Window" not in plan_of(together)
+    (among,), (alone,) = together.where("observations = 60").collect(), fitted("bbb").collect()
+    assert among.ar + among.ma + among.state.errors + among.state.shocks == approx(
+        alone.ar + alone.ma + alone.state.errors + alone.state.shocks
+    )
+
+
 def test_ties_and_undefined_errors_go_to_trend_and_season(spark):
     cases = {"lower": (10, 9, 8), "higher": (10, 8, 9), "tie": (10, 9, 11), "zero": (0, 0, 9)}
     rows = [
