@@ -3,9 +3,14 @@
 Such a table has the columns ``target`` (the group that a row goes to), ``tag`` (where it comes
 from, or what it holds) and ``data``: a matrix with one line per field and one column per record.
 Each field takes only the bytes that the range of its values needs.
+
+Where every group writes to every other, rows get shorter as the data grow. Short rows are therefore
+packed and unpacked many at a time, so that the work follows the records and not the rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +18,8 @@ from pyspark.sql import DataFrame
 
 SCHEMA = "target long, tag long, data binary"
 _ARROW_SCHEMA = pa.schema({"target": pa.int64(), "tag": pa.int64(), "data": pa.binary()})
+# Rows are handled together up to this many numbers, which stay in a core's cache.
+_NUMBERS_AT_ONCE = 1 << 15
 
 Row = tuple[int, int, np.ndarray]
 Received = list[tuple[int, np.ndarray]]
@@ -38,6 +45,74 @@ def unpack(data: bytes) -> np.ndarray:
     return matrix
 
 
+def _pack_together(matrices: Sequence[np.ndarray]) -> list[bytes]:
+    """``pack`` of each of one or more matrices, as ``_in_runs`` has put them together."""
+    if len(matrices) == 1:
+        return [pack(matrices[0])]
+    shapes = np.array([matrix.shape for matrix in matrices], np.int64)
+    bounds, excess = np.append(0, shapes[:, 1].cumsum()), _joined(matrices)
+    bases = np.minimum.reduceat(excess, bounds[:-1], axis=1)
+    excess -= np.repeat(bases, shapes[:, 1], axis=1)
+    used_bits = np.bitwise_or.reduceat(excess, bounds[:-1], axis=1).T
+    anywhere, used = _used_planes(used_bits)
+    planes, headers = _byte_planes(excess)[anywhere], np.hstack([shapes, bases.T, used_bits])
+    return [
+        header.tobytes() + planes[own, start:end].tobytes()
+        for header, own, (start, end) in zip(headers, used, pairwise(bounds.tolist()))
+    ]
+
+
+def _unpack_together(cells: Sequence[pa.Buffer]) -> list[np.ndarray]:
+    """The inverse of ``_pack_together``."""
+    if len(cells) == 1:
+        return [unpack(cells[0])]
+    fields, cells = _shape(cells[0])[0], [np.frombuffer(cell, np.uint8) for cell in cells]
+    head = 16 * (fields + 1)
+    headers = np.array([cell[:head] for cell in cells]).view(np.int64)
+    sizes, (bases, used_bits) = headers[:, 1], np.hsplit(headers[:, 2:], 2)
+    bounds, (anywhere, used) = [0, *sizes.cumsum().tolist()], _used_planes(used_bits)
+    planes = np.zeros((used.shape[1], bounds[-1]), np.uint8)
+    for cell, own, (start, end) in zip(cells, used, pairwise(bounds)):
+        planes[own, start:end] = cell[head:].reshape(-1, end - start)
+    matrix = np.zeros((fields, bounds[-1]), np.int64)
+    _byte_planes(matrix)[anywhere] = planes
+    matrix += np.repeat(bases.T, sizes, axis=1)
+    return [matrix[:, start:end] for start, end in pairwise(bounds)]
+
+
+def _in_runs(items: Iterable, shape_of: Callable) -> Iterator[list]:
+    """Short neighbours with the same fields together, and long or empty ones alone."""
+    run, room, run_fields = [], 0, None
+    for item in items:
+        fields, records = shape_of(item)
+        numbers = fields * records
+        if not 0 < numbers <= _NUMBERS_AT_ONCE // 8:
+            numbers = _NUMBERS_AT_ONCE
+        if fields != run_fields or numbers > room:
+            if run:
+                yield run
+            run, room, run_fields = [], _NUMBERS_AT_ONCE, fields
+        run.append(item)
+        room -= numbers
+    if run:
+        yield run
+
+
+def _joined(matrices: Sequence[np.ndarray]) -> np.ndarray:
+    return np.ascontiguousarray(np.concatenate(matrices, axis=1))
+
+
+def _shape(data: pa.Buffer) -> tuple[int, int]:
+    return struct.unpack_from("2q", data)
+
+
+def _used_planes(used_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each field that any row uses, and for each row which of those it does."""
+    used = np.ascontiguousarray(used_bits)[:, :, None].view(np.uint8) > 0
+    anywhere = used.any(axis=0)
+    return anywhere, used[:, anywhere]
+
+
 def _byte_planes(matrix: np.ndarray) -> np.ndarray:
     return matrix[:, :, None].view(np.uint8).transpose(0, 2, 1)
 
@@ -72,14 +147,20 @@ def sort_order(*fields: np.ndarray) -> np.ndarray:
 
 def to_table(rows: Iterable[Row]) -> pa.Table:
     """Rows of target, tag and matrix for Spark."""
-    records = [{"target": target, "tag": tag, "data": pack(data)} for target, tag, data in rows]
-    return pa.Table.from_pylist(records, _ARROW_SCHEMA)
+    targets, tags, cells = [], [], []
+    for run in _in_runs(rows, lambda row: row[2].shape):
+        own_targets, own_tags, matrices = zip(*run)
+        targets += own_targets
+        tags += own_tags
+        cells += _pack_together(matrices)
+    return pa.table([targets, tags, cells], schema=_ARROW_SCHEMA)
 
 
 def from_table(table: pa.Table | pa.RecordBatch) -> Iterator[Row]:
     """The inverse of ``to_table``."""
-    matrices = (unpack(data.as_buffer()) for data in table["data"])
-    return zip(table["target"].to_pylist(), table["tag"].to_pylist(), matrices)
+    runs = _in_runs((data.as_buffer() for data in table["data"]), _shape)
+    matrices = (matrix for run in runs for matrix in _unpack_together(run))
+    return zip(table["target"].to_numpy().tolist(), table["tag"].to_numpy().tolist(), matrices)
 
 
 def each_row(rows: DataFrame, step: Callable[[int, np.ndarray], Iterable[Row]]) -> DataFrame:
@@ -118,5 +199,9 @@ def side_by_side(received: Received) -> tuple[np.ndarray, np.ndarray]:
 def dealt(records: np.ndarray, targets: np.ndarray, count: int) -> list[np.ndarray]:
     """The records of each of ``count`` targets, in their order."""
     order = np.argsort(targets.astype(np.min_scalar_type(count)), kind="stable")
-    cuts = np.cumsum(np.bincount(targets, minlength=count))[:-1]
-    return np.split(records.take(order, axis=1), cuts, axis=1)
+    return cut(records.take(order, axis=1), np.bincount(targets, minlength=count).cumsum())
+
+
+def cut(records: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The records up to each of the rising ``ends``."""
+    return [records[:, start:end] for start, end in pairwise([0, *ends.tolist()])]

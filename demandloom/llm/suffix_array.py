@@ -143,13 +143,17 @@ def _splitters(rows: DataFrame, layout: Layout, sample: Callable, order: Callabl
     return records[:, order(records)[places]] if records.size else records
 
 
-def _cut_at(splitters: np.ndarray, records: np.ndarray) -> Iterator[tuple]:
-    """Each range's number and records: they are sorted with the splitters and cut at those."""
+def _sorted_among(splitters: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records in order, and where each range ends: they are sorted with the splitters."""
     places = _field_order(np.hstack([records, splitters]) if splitters.size else records)
-    cuts = np.flatnonzero(places >= records.shape[1]).tolist()
-    for number, (start, end) in enumerate(zip([-1, *cuts], [*cuts, len(places)])):
-        if start + 1 < end:
-            yield number, records.take(places[start + 1 : end], axis=1)
+    is_splitter = places >= records.shape[1]
+    ends = np.append(np.flatnonzero(is_splitter), len(places))
+    return records.take(places[~is_splitter], axis=1), ends - np.arange(len(ends))
+
+
+def _to_ranges(block: int, ordered: np.ndarray, ends: np.ndarray) -> Iterator[Row]:
+    parts = enumerate(packed.cut(ordered, ends))
+    return ((number, block, part) for number, part in parts if part.size)
 
 
 def _padded(symbols: np.ndarray) -> np.ndarray:
@@ -204,29 +208,32 @@ def _sample_triples(matrix: np.ndarray, draw: Callable) -> np.ndarray:
 
 def _send_triples(splitters: np.ndarray, block: int, matrix: np.ndarray) -> Iterator[Row]:
     """However frequent a triple is, its range hears of it only once per block."""
-    for number, part in _cut_at(splitters, _triples(matrix)):
-        is_new = np.append(True, (part[:, 1:] != part[:, :-1]).any(axis=0))
-        yield number, block, part.compress(is_new, axis=1)
+    ordered, ends = _sorted_among(splitters, _triples(matrix))
+    new = np.flatnonzero(np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)))
+    return _to_ranges(block, ordered.take(new, axis=1), new.searchsorted(ends))
 
 
-def _replies(number: int, total: int, parts: list[np.ndarray]) -> Iterator[Row]:
+def _replies(
+    blocks: int, number: int, total: int, senders: np.ndarray, records: np.ndarray
+) -> Iterator[Row]:
     """Every block learns the ``total`` of each range, in an extra last record, to number on."""
-    for block, part in enumerate(parts):
-        yield block, number, np.hstack([part, np.full((len(part), 1), total)])
+    records = np.hstack([records, np.full((len(records), blocks), total)])
+    parts = packed.dealt(records, np.append(senders, np.arange(blocks)), blocks)
+    return ((block, number, part) for block, part in enumerate(parts))
 
 
 def _numbered_through(replies: Received) -> np.ndarray:
     """The replies' records, with their last line counted over all ranges and from 1."""
     earlier = bounds_of([reply[-1, -1] for _, reply in replies])
-    for (_, reply), count in zip(replies, earlier):
-        reply[-1] += count + 1
-    return np.hstack([reply[:, :-1] for _, reply in replies])
+    records = np.hstack([reply[:, :-1] for _, reply in replies])
+    records[-1] += np.repeat(earlier[:-1] + 1, [reply.shape[1] - 1 for _, reply in replies])
+    return records
 
 
 def _reply_with_names(blocks: int, number: int, received: Received) -> Iterator[Row]:
     senders, triples = packed.side_by_side(received)
     names = _names(triples)
-    return _replies(number, names.max() + 1, packed.dealt(names[None], senders, blocks))
+    return _replies(blocks, number, names.max() + 1, senders, names[None])
 
 
 def _renamed(marks: int, block: int, received: Received) -> Iterator[Row]:
@@ -251,7 +258,7 @@ def _send_prefixes(
     marks: int, splitters: np.ndarray, block: int, matrix: np.ndarray
 ) -> Iterator[Row]:
     records = _prefixes(matrix, np.flatnonzero(_looked_up(matrix[marks])))
-    return ((number, block, part) for number, part in _cut_at(splitters, records))
+    return _to_ranges(block, *_sorted_among(splitters, records))
 
 
 def _rank_prefixes(blocks: int, number: int, received: Received) -> Iterator[Row]:
@@ -262,7 +269,7 @@ def _rank_prefixes(blocks: int, number: int, received: Received) -> Iterator[Row
 
 def _reply_with_ranks(blocks: int, number: int, senders: np.ndarray, offsets: np.ndarray):
     ranked = np.vstack([offsets, np.arange(len(senders))])
-    return _replies(number, len(senders), packed.dealt(ranked, senders, blocks))
+    return _replies(blocks, number, len(senders), senders, ranked)
 
 
 def _with_sample_ranks(block: int, received: Received) -> Iterator[Row]:

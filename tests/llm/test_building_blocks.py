@@ -36,6 +36,27 @@ def test_packed_records_round_trip(records):
     assert np.array_equal(packed.unpack(packed.pack(matrix)), matrix)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=4), max_size=9))
+def test_rows_of_any_shape_round_trip_in_one_table(lines):
+    matrices = [np.array([line] * (1 + len(line) // 3), np.int64) for line in lines]
+    table = packed.to_table((target, -1, own) for target, own in enumerate(matrices))
+    assert table["data"].to_pylist() == [packed.pack(own) for own in matrices]
+    found = [(target, tag, own.tolist()) for target, tag, own in packed.from_table(table)]
+    assert found == [(target, -1, own.tolist()) for target, own in enumerate(matrices)]
+
+
+def test_short_rows_to_many_targets_are_not_handled_one_by_one(monkeypatch):
+    random, calls, byte_planes = np.random.default_rng(1), [], packed._byte_planes
+    records, targets = random.integers(0, 2**40, (3, 60_000)), random.integers(0, 3000, 60_000)
+    monkeypatch.setattr(packed, "_byte_planes", lambda own: calls.append(1) or byte_planes(own))
+    parts = enumerate(packed.dealt(records, targets, 3000))
+    table = packed.to_table((target, 0, part) for target, part in parts)
+    for target, _, part in packed.from_table(table):
+        assert np.array_equal(part, records[:, targets == target])
+    assert len(table) == 3000 and len(calls) < 50
+
+
 def test_spans_merge_when_they_overlap_or_touch_and_can_be_cut_out(spark):
     given_spans = [{"start": start, "end": end} for start, end in [(7, 8), (1, 4), (2, 3), (4, 5)]]
     rows = literal_rows(spark, [(given_spans,), ([],)], f"spans {SPANS}")
