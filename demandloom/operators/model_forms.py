@@ -15,6 +15,7 @@ from demandloom.functions.arithmetic import holds
 from demandloom.operators import diagnostics, seasonal, trend_season
 from demandloom.operators.seasonal import MAX_ORDER, Order
 from demandloom.schemas import SERIES_KEY
+from demandloom.session import checkpoint
 
 DIFFERENCED, TREND_SEASON = FORMS = ("differenced", "trend_season")
 SEASONAL_MEAN = "seasonal_mean"
@@ -34,16 +35,18 @@ def fit_forms(panel: DataFrame, wanted: DataFrame, max_order: Order = MAX_ORDER)
 
     The columns that only one form has are null for the other.
     """
+    forms = wanted.select(*SERIES_KEY, "differences", "form")
+    gathered = checkpoint(seasonal.gather_series(panel, SERIES_KEY))
 
     def series_of(form: str) -> DataFrame:
-        return wanted.where(F.col("form") == form).select(*SERIES_KEY, "differences")
+        return gathered.join(forms.where(F.col("form") == form).drop("form"), SERIES_KEY)
 
-    gathered = seasonal.gather_series(panel, SERIES_KEY).join(series_of(DIFFERENCED), SERIES_KEY)
     differencing = F.struct(F.col("differences").alias("d"), F.lit(1).alias("seasonal_d"))
-    steady = panel.join(series_of(TREND_SEASON), SERIES_KEY, "left_semi")
     models = {
-        DIFFERENCED: seasonal.fit_models(gathered, max_order=max_order, differencing=differencing),
-        TREND_SEASON: trend_season.fit_models(steady, SERIES_KEY),
+        DIFFERENCED: seasonal.fit_models(
+            series_of(DIFFERENCED), max_order=max_order, differencing=differencing
+        ),
+        TREND_SEASON: trend_season.fit_gathered(series_of(TREND_SEASON), SERIES_KEY),
     }
     named = [rows.withColumn("form", F.lit(form)) for form, rows in models.items()]
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

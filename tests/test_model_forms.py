@@ -107,6 +107,22 @@ def test_the_fit_works_on_a_row_per_series_and_keeps_neighbours_apart(spark, pla
     )
 
 
+def test_both_forms_share_one_reading_of_the_panel(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    panel = panel_frame(spark, series_rows(CLEAN))
+    wanted = panel.select(*SERIES_KEY).distinct().withColumn("differences", F.lit(0))
+    wanted = wanted.withColumn("form", F.explode(F.lit(list(model_forms.FORMS))))
+    models = model_forms.fit_forms(panel.mapInArrow(counted, panel.schema), wanted, (0, 0, 0, 0))
+    assert sorted(row.form for row in models.collect()) == sorted(model_forms.FORMS)
+    assert reads.value == len(CLEAN)
+
+
 def test_ties_and_undefined_errors_go_to_trend_and_season(spark):
     cases = {"lower": (10, 9, 8), "higher": (10, 8, 9), "tie": (10, 9, 11), "zero": (0, 0, 9)}
     rows = [
