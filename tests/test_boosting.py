@@ -1,6 +1,7 @@
 """The booster for large tables, made to take a small one."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from demandloom.kernels import histograms
 from demandloom.operators import trees
 from demandloom.operators.trees import TreeSettings
 from demandloom.schemas import MODEL_INPUTS, PANEL_KEY
@@ -107,3 +109,26 @@ def test_constant_sales_give_no_split(spark, as_large):
     model = trees.fit_trees(rows, replace(SETTINGS, rounds=2, max_depth=2))
     assert model.ensemble.totalNumNodes == 2
     assert set(values(model.predict(rows), "predicted")) == {(123_456_789,)}
+
+
+@pytest.mark.parametrize("row_fraction", [0.8, 1.0])
+def test_five_growing_trees_get_their_own_sums_from_two_scatters(monkeypatch, row_fraction):
+    random, scatters = np.random.default_rng(2), []
+    bins, residuals = random.integers(0, 256, (4, 1001), np.uint8), random.normal(size=1001)
+    levels = [[(place, depth, 99) for place in range(2**depth)] for depth in range(4)]
+    growing = [((7, depth), levels[:depth]) for depth in reversed(range(5))]
+
+    def sums_of(some):
+        block = (0, bins, residuals)
+        return next(histograms.partial_sums([], some, [{0: 256}], row_fraction, [block]))
+
+    alone = np.concatenate([sums_of([tree]) for tree in growing])
+    counting = SimpleNamespace(at=lambda *given: scatters.append(np.add.at(*given)))
+    monkeypatch.setattr(histograms, "np", SimpleNamespace(**vars(np) | {"add": counting}))
+    together = sums_of(growing)
+    assert len(scatters) == 2 and np.allclose(together, alone)
+    if row_fraction == 1:
+        leaves = np.array([8, 4, 2, 1]) @ (bins > 99)
+        assert together[:16, 0].real.sum(axis=1) == pytest.approx(
+            np.bincount(leaves, residuals), abs=1e-4
+        )
