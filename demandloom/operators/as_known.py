@@ -7,7 +7,7 @@ groups, windows and joins here begin with ``series``, so a bucketed history is n
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions import calendar
@@ -50,30 +50,43 @@ def question_features(
 ) -> DataFrame:
     """For each question, the calendar lags of its month from what was known when it was asked.
 
-    ``questions`` is a stored table of ``lookup_id``, ``asked_at``, ``series`` and the panel key.
+    ``questions`` has ``lookup_id``, ``asked_at``, ``series`` and the panel key; copies count once.
     They travel to the history's buckets, except those of a series with more than ``crowd``
     questions: its versions travel to them. A series without any version keeps its question.
     """
-    past = versions.select("series", F.col("date").alias("month"), "sales", "update_id", "known_at")
+    questions = checkpoint(questions.distinct())
     counted = questions.groupBy("series").count()
     crowded = checkpoint(counted.where(F.col("count") > crowd).select("series"))
+    past = _in_succession(versions).hint("merge")
     if crowded.isEmpty():
-        return _answers(questions.join(past.hint("merge"), "series", "left"))
+        return _answers(questions.join(past, "series", "left"))
     crowded = broadcast_if_small(crowded)
     few, many = (questions.join(crowded, "series", how) for how in ("left_anti", "left_semi"))
-    in_buckets = few.join(past.hint("merge"), "series", "left")
-    spread = salted_join(many, past, ["series"], "lookup_id", "left")
-    return _answers(in_buckets).union(_answers(spread))
+    crowded_past = _in_succession(versions.join(crowded, "series", "left_semi"))
+    spread = salted_join(many, crowded_past, ["series"], "lookup_id", "left")
+    return _answers(few.join(past, "series", "left")).union(_answers(spread))
+
+
+def _in_succession(versions: DataFrame) -> DataFrame:
+    """Each version of a ``month`` with its ``successor``: the first known of those that outrank it.
+
+    At any moment, at most one version of a month is known while its successor is not.
+    """
+    by_rank = Window.partitionBy("series", "date").orderBy(_rank().desc())
+    outranking = by_rank.rowsBetween(Window.unboundedPreceding, -1)
+    # Within a struct, the null of a version that has always been known counts as earliest.
+    successor = F.min(F.struct("known_at")).over(outranking).alias("successor")
+    return versions.select("series", F.col("date").alias("month"), "sales", "known_at", successor)
 
 
 def _answers(joined: DataFrame) -> DataFrame:
-    question = ["series", "lookup_id", *SERIES_KEY, "date"]
-    counts = _is_known(F.col("asked_at")) & (F.col("month") < F.col("date"))
-    months = joined.groupBy(*question, F.when(counts, F.col("month")).alias("month")).agg(
-        F.max_by("sales", F.when(counts, _rank())).alias("sales")
-    )
+    """A task keeps one running total per question, however many months stream past it."""
+    asked_at, successor = F.col("asked_at"), F.col("successor")
+    is_replaced = successor.isNotNull() & ~holds(successor["known_at"] > asked_at)
+    counts = _is_known(asked_at) & ~is_replaced & (F.col("month") < F.col("date"))
+    in_force = joined.withColumn("sales", F.when(counts, F.col("sales")))
     figures = [figure.alias(name) for name, figure in _figures().items()]
-    return months.groupBy(*question).agg(*figures).drop("series")
+    return in_force.groupBy("series", "lookup_id", *SERIES_KEY, "date").agg(*figures).drop("series")
 
 
 def _figures() -> Mapping[str, Column]:

@@ -15,7 +15,7 @@ from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
 from demandloom.operators.trees import TreeModel, TreeSettings
 from demandloom.plans.forecasting import check_horizon
 from demandloom.schemas import PANEL_KEY, SERIES_KEY
-from demandloom.session import checkpoint, run_together
+from demandloom.session import FREE_SHUFFLES, checkpoint, run_together, settings_of
 from demandloom.sources.issued import issue
 from demandloom.sources.models import ModelStore, read_dictionaries
 from demandloom.sources.stored import StoredTable
@@ -54,9 +54,10 @@ def calibrate_tree_intervals(
     ``bounded_forecast_coverage`` reports how the bounds held in the test year.
     """
     workspace, history = Workspace(spark, output_dir), Tables(spark, data_dir).history()
-    known = _with_lags(history.where(split.before_test()))
-    if not use_saved:
-        _fit_and_calibrate(workspace, BOUNDED_MODEL, "backtest_errors", known, settings, cuts)
+    with settings_of(spark, FREE_SHUFFLES):
+        known = _with_lags(history.where(split.before_test()))
+        if not use_saved:
+            _fit_and_calibrate(workspace, BOUNDED_MODEL, "backtest_errors", known, settings, cuts)
     bounded = _bounded_forecasts(workspace, BOUNDED_MODEL, known)
     actuals = history.where(split.in_test()).select(*PANEL_KEY, "sales")
     figures = ["sales", "predicted", "lower_95", "upper_95", "calibration_errors"]
@@ -88,14 +89,16 @@ def issue_bounded_forecasts(
     A rerun issues only the forecasts whose figure or bounds have changed.
     """
     check_horizon(horizon)
-    workspace, known = Workspace(spark, output_dir), _with_lags(Tables(spark, data_dir).history())
-    if not use_saved:
-        errors_table = "planning_backtest_errors"
-        _fit_and_calibrate(workspace, PLANNING_MODEL, errors_table, known, settings, cuts)
-    bounded = _bounded_forecasts(workspace, PLANNING_MODEL, known, horizon)
-    described = bounded.withColumns({"model": F.lit(issue_as), "method": F.lit("trees")})
-    figures = ["horizon", "predicted", "lower_95", "upper_95"]
-    return issue(workspace, checkpoint(described)).select("model", *PANEL_KEY, *figures)
+    with settings_of(spark, FREE_SHUFFLES):
+        workspace = Workspace(spark, output_dir)
+        known = _with_lags(Tables(spark, data_dir).history())
+        if not use_saved:
+            errors_table = "planning_backtest_errors"
+            _fit_and_calibrate(workspace, PLANNING_MODEL, errors_table, known, settings, cuts)
+        bounded = _bounded_forecasts(workspace, PLANNING_MODEL, known, horizon)
+        described = bounded.withColumns({"model": F.lit(issue_as), "method": F.lit("trees")})
+        issued = issue(workspace, checkpoint(described))
+    return issued.select("model", *PANEL_KEY, "horizon", "predicted", "lower_95", "upper_95")
 
 
 def _with_lags(panel: DataFrame) -> DataFrame:
@@ -127,7 +130,8 @@ def _fit_and_calibrate(
     def backtest(cut: date) -> DataFrame:
         seen = known.where(F.col("date") <= cut)
         forecasts = _forecast(*_fit(seen, settings), seen).withColumn("cut_date", F.lit(cut))
-        return _stored(conformal.score_errors(forecasts, known.where(F.col("date") > cut)))
+        ahead = (F.col("date") > cut) & (F.col("date") <= F.add_months(F.lit(cut), _HORIZON))
+        return _stored(conformal.score_errors(forecasts, known.where(ahead)))
 
     backtests = {cut: partial(backtest, cut) for cut in _cut_dates(known)[:cuts]}
     final = partial(_fit, known, settings)

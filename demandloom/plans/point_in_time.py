@@ -25,7 +25,7 @@ def point_in_time_features(
     tables = Tables(spark, data_dir)
     versions = open_versions(Workspace(spark, output_dir), tables)
     parsed = lookups.parse_questions(tables.records("forecast_lookups"), "asked_at")
-    questions = checkpoint(parsed.dropna(subset=PANEL_KEY).withColumn("series", series_of()))
+    questions = parsed.dropna(subset=PANEL_KEY).withColumn("series", series_of())
     return as_known.question_features(questions, versions.read())
 
 

@@ -128,3 +128,24 @@ def test_a_longer_history_gets_more_buckets_and_not_larger_ones(spark, plan_of):
     table = Workspace(spark).series_table("long").replace(rows, expected_rows=10_000_000)
     one_series = table.read_series([("a", "b")]).groupBy("series").count()
     assert "SelectedBucketsCount: 1 out of 20" in plan_of(one_series)
+
+
+@pytest.mark.parametrize("crowd", [1, as_known.MOST_QUESTIONS_PER_TASK])
+def test_a_task_keeps_one_group_per_question_and_none_per_month(spark, plan_of, crowd):
+    figures = [(n, 10 * n, None, None) for n in range(3)]
+    figures += [(2, 7, 9, NOON), (2, 8, 8, NOON + DAY), (2, 6, 7, NOON - DAY), (2, 7, 9, NOON)]
+    history = spark.createDataFrame(
+        [("1:Ar", month(n), *version) for n, *version in figures],
+        "series string, date date, sales long, update_id long, known_at timestamp_ntz",
+    )
+    moments = [NOON - 2 * DAY, NOON - DAY, NOON, NOON + DAY, None]
+    asked = spark.createDataFrame(
+        [(n, at, "1:Ar", "A", "r", month(3)) for n, at in enumerate(moments)] * 2,
+        "lookup_id long, asked_at timestamp_ntz, series string, brand string, region string, "
+        "date date",
+    )
+    answers = as_known.question_features(asked, history, crowd)
+    groups = re.findall(r"^Keys \[.*lookup_id.*", plan_of(answers), re.MULTILINE)
+    assert groups and not any("month" in keys or "_groupingexpression" in keys for keys in groups)
+    expected = [(n, 3, sales) for n, sales in enumerate([20, 6, 7, 7, 7])]
+    assert values(answers, "lookup_id", "observations", "lag_1") == expected
