@@ -5,6 +5,7 @@ bounds are read off the errors that such forecasts made from earlier cut dates (
 2018). An error is measured against the size of its series, so all series calibrate each other.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,9 +16,13 @@ from demandloom.functions import errors
 from demandloom.operators.ordering import number_rows
 from demandloom.operators.panel import with_sales
 from demandloom.schemas import PANEL_KEY, SERIES_KEY
+from demandloom.session import checkpoint
 
 COVERAGE = Fraction(95, 100)
 
+# Below the coverage by far more than the error in rank of an approximate percentile.
+_TAIL_START = float(COVERAGE) - 0.01
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -31,12 +36,22 @@ class Calibration:
 
     @classmethod
     def fit(cls, scored: DataFrame, horizon: int) -> "Calibration":
-        """Of each horizon's n scores, take exactly the ``ceil(0.95 * (n + 1))``-th smallest."""
+        """Of each horizon's n scores, take exactly the ``ceil(0.95 * (n + 1))``-th smallest.
+
+        Only the upper tail is sorted, and the rank is counted from the top. ``scored`` is read
+        more than once, so pass a stored table.
+        """
         scores = scored.select("horizon", "score", F.xxhash64(*PANEL_KEY).alias("lot"))
-        size = F.col("group_size")
+        # Nulls sort first and NaNs last.
+        ordered = F.nanvl(F.coalesce("score", F.lit(-math.inf)), F.lit(math.inf))
+        starts = scores.groupBy("horizon").agg(
+            F.count("*").alias("size"), F.percentile_approx(ordered, _TAIL_START).alias("start")
+        )
+        tail = scores.join(F.broadcast(checkpoint(starts)), "horizon")
+        tail, size = tail.where(ordered >= F.col("start")).drop("start"), F.col("size")
         rank = F.ceil((size + 1) * COVERAGE.numerator / COVERAGE.denominator)
-        chosen = number_rows(scores, ["score", "lot"], ["horizon"]).where(
-            F.col("position") == F.least(rank, size)
+        chosen = number_rows(tail, ["score", "lot"], ["horizon"]).where(
+            size - F.col("group_size") + F.col("position") == F.least(rank, size)
         )
         limits = chosen.select("horizon", size, F.when(rank <= size, F.col("score")))
         found = {step: rest for step, *rest in limits.collect()}

@@ -15,7 +15,8 @@ from demandloom.operators.splits import DEFAULT_SPLIT, YearSplit
 from demandloom.operators.trees import TreeModel, TreeSettings
 from demandloom.plans.forecasting import check_horizon
 from demandloom.schemas import PANEL_KEY, SERIES_KEY
-from demandloom.session import FREE_SHUFFLES, checkpoint, run_together, settings_of
+from demandloom.session import FREE_SHUFFLES, run_together, settings_of
+from demandloom.sources import files
 from demandloom.sources.issued import issue
 from demandloom.sources.models import ModelStore, read_dictionaries
 from demandloom.sources.stored import StoredTable
@@ -29,6 +30,9 @@ PLANNING_MODEL = "trees_bounded_full"
 # Every cut needs a model of its own, so these take fewer and larger steps than the standard pair.
 CALIBRATION_SETTINGS = TreeSettings(rounds=60, learning_rate=0.1, min_leaf_rows=5)
 
+# A fit keeps its rows on disk until it ends, so those side by side hold about this many at most.
+_MOST_ROWS_IN_FITS = 10_000_000
+
 _HORIZON = 12
 _ERRORS_SCHEMA = (
     "cut_date date, horizon int, date date, brand string, region string, sales bigint, "
@@ -97,7 +101,7 @@ def issue_bounded_forecasts(
             _fit_and_calibrate(workspace, PLANNING_MODEL, errors_table, known, settings, cuts)
         bounded = _bounded_forecasts(workspace, PLANNING_MODEL, known, horizon)
         described = bounded.withColumns({"model": F.lit(issue_as), "method": F.lit("trees")})
-        issued = issue(workspace, checkpoint(described))
+        issued = issue(workspace, _stored(described))
     return issued.select("model", *PANEL_KEY, "horizon", "predicted", "lower_95", "upper_95")
 
 
@@ -127,19 +131,24 @@ def _fit_and_calibrate(
     settings: TreeSettings,
     cuts: int,
 ) -> None:
+    spark, scratch = workspace.spark, Workspace(workspace.spark)
+
     def backtest(cut: date) -> DataFrame:
         seen = known.where(F.col("date") <= cut)
         forecasts = _forecast(*_fit(seen, settings), seen).withColumn("cut_date", F.lit(cut))
         ahead = (F.col("date") > cut) & (F.col("date") <= F.add_months(F.lit(cut), _HORIZON))
-        return _stored(conformal.score_errors(forecasts, known.where(ahead)))
+        errors = conformal.score_errors(forecasts, known.where(ahead))
+        return scratch.table(f"errors-{cut}").replace(errors).read()
 
     backtests = {cut: partial(backtest, cut) for cut in _cut_dates(known)[:cuts]}
     final = partial(_fit, known, settings)
-    results = run_together(workspace.spark, {name: final, **backtests})
+    at_once = max(_MOST_ROWS_IN_FITS // max(known.count(), 1), 1)
+    results = run_together(spark, {name: final, **backtests}, at_once)
     model, codes = results.pop(name)
-    none = literal_rows(workspace.spark, [], _ERRORS_SCHEMA)
+    none = literal_rows(spark, [], _ERRORS_SCHEMA)
     scored = reduce(DataFrame.unionByName, results.values(), none)
     stored = workspace.table(errors_table, partition_by="cut_date").replace(scored).read()
+    files.delete_own_folder(spark, scratch.folder)
     calibration = asdict(Calibration.fit(stored, _HORIZON))
     ModelStore.of(workspace).save_trees(name, model, codes, calibration=calibration)
 
