@@ -1,5 +1,6 @@
 """The booster for large tables, made to take a small one."""
 
+import gc
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -132,3 +133,34 @@ def test_five_growing_trees_get_their_own_sums_from_two_scatters(monkeypatch, ro
         assert together[:16, 0].real.sum(axis=1) == pytest.approx(
             np.bincount(leaves, residuals), abs=1e-4
         )
+
+
+def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(
+    spark, as_large, monkeypatch
+):
+    tracked, partial_sums = spark.sparkContext.accumulator(0), histograms.partial_sums
+
+    def watched(*given):
+        tracked.add(len(gc.get_objects()))
+        return partial_sums(*given)
+
+    monkeypatch.setattr(histograms, "partial_sums", watched)
+    trees.fit_trees(examples(spark, 500), replace(SETTINGS, rounds=1, max_depth=2))
+    assert 0 < tracked.value <= 2 * 10_000
+
+
+def test_a_split_that_several_trees_have_is_applied_to_a_block_once(monkeypatch):
+    random, packed = np.random.default_rng(3), []
+    bins, residuals = random.integers(0, 256, (3, 1001), np.uint8), random.normal(size=1001)
+    levels, steps = [[(0, 0, 99)], [(1, 1, 30)], [(0, 1, 30), (3, 2, 200)]], random.normal(size=8)
+
+    def packbits(*given, **named):
+        packed.append(np.packbits(*given, **named))
+        return packed[-1]
+
+    monkeypatch.setattr(histograms, "np", SimpleNamespace(**vars(np) | {"packbits": packbits}))
+    *_, left_over = histograms.corrected([(levels, steps)] * 4, (0, bins, residuals))
+    first, second, third = bins > np.array([[99], [30], [200]])
+    leaves = np.where(first, 4 + second * (2 + third), second)
+    assert left_over == pytest.approx(residuals - 4 * steps[leaves])
+    assert len(packed) == 3
