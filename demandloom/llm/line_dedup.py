@@ -6,6 +6,9 @@ link is verified by its exact Jaccard similarity, and each connected component k
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,7 +100,8 @@ def _line_components(lines: DataFrame, similarity: LineSimilarity, scratch: Scra
     that are still apart after that are searched further.
     """
     involved = _lines_in_shared_buckets(lines, similarity, scratch)
-    members, texts = scratch.store(_bucket_members(involved)), involved.select("line_id", "line")
+    members = scratch.store(_bucket_members(involved))
+    texts = involved.select("line_id", "line", "size")
     to_pivots = members.select("line_id", "size", F.explode("pivots").alias("pivot"))
     to_pivots = to_pivots.where(_sizes_allow(F.col("size"), F.col("pivot.size"), similarity))
     links = _verified(to_pivots.select("line_id", "pivot.line_id"), texts, similarity)
@@ -141,31 +145,33 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     On a line with fewer distinct shingles than all bands need, they repeat each other, so such a
     line gets a second, independent bucket in each band. The first still meets longer lines.
     """
-    origins = F.lit([band * 2**32 // similarity.bands - 2**31 for band in range(similarity.bands)])
-    hashes = F.sort_array(_shingles("line", similarity, "UTF-16LE", F.hash))
-    circles = lines.select("line_id", hashes.alias("hashes")).select(
-        "line_id",
-        F.concat("hashes", "hashes").alias("circle"),
-        F.sort_array(F.concat("hashes", origins)).alias("with_origins"),
-        _independent_buckets(F.col("hashes"), similarity).alias("independent"),
-    )
-    start = F.array_position("with_origins", F.col("origin")).cast("int") - F.col("band")
-    near, whole = (
-        F.array_distinct(F.slice("circle", "start", length))
-        for length in (2 * similarity.band_size, F.size("circle"))
-    )
-    bands = circles.select("*", F.posexplode(origins).alias("band", "origin"))
-    bands = bands.withColumn("start", start).withColumn("near", near)
-    # Only in a very repetitive line do the next few hashes not hold enough distinct ones.
-    enough = F.when(F.size("near") >= similarity.band_size, F.col("near")).otherwise(whole)
-    bucket = F.xxhash64("band", F.slice(enough, 1, similarity.band_size))
+    points = [band * 2**32 // similarity.bands - 2**31 for band in range(similarity.bands)]
+    origins, ends, width = F.lit(points), F.lit([*points[1:], 2**31 - 1]), similarity.band_size
+    # The origins are sorted along as marks. A hash that equals one counts as a mark too.
+    circle = F.sort_array(F.concat(_shingles("line", similarity, "UTF-16LE", F.hash), origins))
+    bands = lines.select("line_id", circle.alias("circle"))
+    bands = bands.withColumn("independent", _independent_buckets(origins, similarity))
+    bands = bands.select("*", F.posexplode(origins).alias("band", "origin"))
+    bands = bands.withColumn("mark", F.array_position("circle", F.col("origin")).cast("int"))
+
+    # Mostly the very next hashes are distinct and precede the next mark, so no set is needed.
+    following = [F.get("circle", F.col("mark") + step) for step in range(width)]
+    in_turn = pairwise([F.col("origin"), *following, F.get(ends, "band")])
+    is_plain = reduce(and_, (earlier < later for earlier, later in in_turn))
+    next_few = F.array_except(F.slice("circle", F.col("mark") + 1, 3 * width), origins)
+    bands = bands.withColumn("near", F.when(is_plain, F.array(*following)).otherwise(next_few))
+    # Only in a very repetitive line or at the circle's end do those not hold enough distinct ones.
+    turned = F.concat(F.slice("circle", "mark", F.size("circle")), "circle")
+    whole = F.array_except(turned, origins)
+    enough = F.when(F.size("near") >= width, F.col("near")).otherwise(whole)
+    bucket = F.xxhash64("band", F.slice(enough, 1, width))
     second = F.coalesce(F.slice("independent", F.col("band") + 1, 1), F.array())
     return bands.select("line_id", F.explode(F.concat(F.array(bucket), second)).alias("bucket"))
 
 
-def _independent_buckets(hashes: Column, similarity: LineSimilarity) -> Column:
+def _independent_buckets(origins: Column, similarity: LineSimilarity) -> Column:
     """A short line's buckets from a separately seeded MinHash for each entry; null for others."""
-    entries = similarity.bands * similarity.band_size
+    circle, needed = F.col("circle"), similarity.bands * (similarity.band_size + 1)
 
     def buckets(distinct: Column) -> Column:
         def least(band: Column, entry: int) -> Column:
@@ -177,9 +183,9 @@ def _independent_buckets(hashes: Column, similarity: LineSimilarity) -> Column:
         return F.transform(F.lit(list(range(similarity.bands))), bucket)
 
     # For most long lines, the first hashes settle it.
-    few_at_first = F.size(F.array_distinct(F.slice(hashes, 1, entries))) < entries
-    is_short = few_at_first & (F.size(F.array_distinct(hashes)) < entries)
-    return F.when(is_short, computed_once(F.array_distinct(hashes), buckets))
+    few_at_first = F.size(F.array_distinct(F.slice(circle, 1, needed))) < needed
+    is_short = few_at_first & (F.size(F.array_distinct(circle)) < needed)
+    return F.when(is_short, computed_once(F.array_except(circle, origins), buckets))
 
 
 def _lines_in_shared_buckets(
@@ -302,10 +308,11 @@ def _verified(
     pairs = pairs.where(F.col("a") < F.col("b")).distinct()
     ends = pairs.withColumn("line_id", F.explode(F.array("a", "b")))
     ends = salted_join(ends, texts, ["line_id"], F.struct("a", "b"))
-    both = ends.groupBy("a", "b").agg(F.collect_list(F.struct(node, "line")).alias("ends"))
+    both = ends.groupBy("a", "b").agg(F.collect_list(F.struct(node, "line", "size")).alias("ends"))
     one, other = (_shingles(F.col("ends")[end]["line"], similarity) for end in (0, 1))
     # As the output of a generator, the shingles cannot be copied into each of their uses.
     sets = both.select("ends", F.inline_outer(F.array(F.struct(one, other))).alias("one", "other"))
-    jaccard = F.size(F.array_intersect("one", "other")) / F.size(F.array_union("one", "other"))
-    similar = sets.where(jaccard >= similarity.threshold)
+    united = F.explode_outer(F.array(F.size(F.array_union("one", "other")))).alias("united")
+    shared = F.col("ends")[0]["size"] + F.col("ends")[1]["size"] - F.col("united")
+    similar = sets.select("ends", united).where(shared / F.col("united") >= similarity.threshold)
     return similar.select(F.col("ends")[0][node], F.col("ends")[1][node])

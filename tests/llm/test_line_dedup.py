@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandloom.llm import line_dedup, queries
 from demandloom.llm.line_dedup import LineSimilarity
@@ -98,6 +99,33 @@ def test_bands_find_nearly_all_pairs_of_lines_with_few_shingles(spark, shared, t
     assert uses.where("count > 1").select("line_id").distinct().count() >= 0.996 * 3000
 
 
+def test_one_sort_gives_each_band_the_next_distinct_hashes_after_its_origin(spark):
+    writer, similarity = Writer(5), LineSimilarity()
+    texts = ["a", "ab" * 90, *(writer.text(n) * turns for n in (2, 9, 60) for turns in (1, 2, 30))]
+    lines = documents(spark, list(enumerate(texts))).toDF("line_id", "line")
+    hashes, sketches = line_dedup._shingles("line", similarity, "UTF-16LE", F.hash), []
+    for line_id, own in lines.select("line_id", hashes).collect():
+        for band in range(similarity.bands):
+            origin = band * 2**32 // similarity.bands - 2**31
+            around = sorted(set(own), key=lambda value: (value - origin) % 2**32)
+            sketches.append((line_id, band, around[: similarity.band_size]))
+    expected = spark.createDataFrame(sketches, "line_id long, band int, sketch array<int>")
+    expected = expected.select("line_id", F.xxhash64("band", "sketch"))
+    signatures = line_dedup._signatures(lines, similarity)
+    assert set(map(tuple, expected.collect())) <= set(map(tuple, signatures.collect()))
+    assert signatures._jdf.queryExecution().optimizedPlan().toString().count("sort_array") == 1
+
+
+def test_a_pair_at_the_threshold_is_verified_with_one_set(spark):
+    rows = [(1, "abcdefghijk", 4), (2, "abcdefghijkl", 5), (3, "abcdefghijklm", 6)]
+    texts = spark.createDataFrame(rows, "line_id long, line string, size int")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    links = line_dedup._verified(pairs, texts, LineSimilarity())
+    assert [sorted(link) for link in links.collect()] == [[1, 2]]
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_union") + plan.count("array_intersect") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert line_dedup.drop_similar_lines(documents(spark, [])).count() == 0
 
